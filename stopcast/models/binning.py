@@ -35,10 +35,10 @@ from stopcast.validation import InputError, require_columns
 BLOCK_ROWS = 1 << 17
 _MAX_ROWS_PER_TASK = 200_000_000
 
-# Cut points lie closer together towards both ends, where a skewed feature's values lie far apart.
-# Two cuts are kept back to give the filled values a bin of their own.
-_CUT_FRACTIONS = (1 - np.cos(np.linspace(0, math.pi, MAX_BINS - 2, endpoint=False)[1:])) / 2
-_CUT_RANK_ERROR = 0.0002
+# The quantiles to cut at. They lie closer together towards both ends, where a skewed feature's
+# values lie far apart. Two more cuts give the filled values a bin of their own.
+_CUT_FRACTIONS = (1 - np.cos(np.linspace(0, math.pi, MAX_BINS - 3, endpoint=False))) / 2
+_CUT_RANK_ERROR = 0.0005
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,8 @@ class Binner:
     def inputs(self, rows: DataFrame) -> list[Column]:
         """The features as finite doubles."""
         require_columns(rows, self.features)
-        return [to_number(rows.schema[name]) for name in self.features]
+        fields = (rows.schema[name] for name in self.features)
+        return [to_number(field).alias(f"input_{at}") for at, field in enumerate(fields)]
 
     def to_bins(self, columns: Sequence[pa.Array]) -> np.ndarray:
         """Fill and bin a batch of ``inputs``."""
@@ -83,6 +84,11 @@ class Block(NamedTuple):
         """The cells at the given positions."""
         return Block(self.bins.take(positions, axis=1), self.figures.take(positions, axis=1))
 
+    @classmethod
+    def concatenate(cls, blocks: Iterable[Block]) -> Block:
+        """The cells of several blocks."""
+        return cls(*map(np.hstack, zip(*blocks, strict=True)))
+
     def sums(self) -> np.ndarray:
         """Each cell's weight, weighted target and rows: what histograms add up."""
         target, weight, rows = self.figures.astype(float)
@@ -102,9 +108,9 @@ class Block(NamedTuple):
 
 
 def unpack(batches: Iterable[pa.RecordBatch], n_features: int) -> Iterator[Block]:
-    """The blocks in the ``block`` column of a task's batches."""
+    """The blocks in the ``data`` column of a task's batches."""
     for batch in batches:
-        for packed in batch["block"]:
+        for packed in batch["data"]:
             yield Block.from_bytes(packed.as_py(), n_features)
 
 
@@ -130,7 +136,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = np.frombuffer(b"".join(batch["bins"].to_pylist()), np.uint8).reshape(len(batch), -1)
         count = batch["count"].to_numpy()
         block = Block(bins.T, np.stack([batch["target"].to_numpy(), count, count]))
-        yield pa.record_batch({"block": [block.to_bytes()]})
+        yield pa.record_batch({"data": [block.to_bytes()]})
 
 
 @dataclass(frozen=True)
@@ -151,7 +157,7 @@ def _fit_binner(numbers: DataFrame, features: Sequence[str], target: str) -> tup
         .agg(
             F.count("value").alias("n_values"),
             exact_mean("value").alias("mean"),
-            quantiles("value", [0, *_CUT_FRACTIONS[1:]], _CUT_RANK_ERROR).alias("cuts"),
+            quantiles("value", _CUT_FRACTIONS, _CUT_RANK_ERROR).alias("cuts"),
         )
     )
     found = {row.column_name: row for row in summary.collect()}
@@ -180,7 +186,7 @@ def binned(rows: DataFrame, features: Sequence[str], target: str = TARGET) -> It
         .groupBy("bins", "target")
         .count()
         .coalesce(max(task_slots(rows.sparkSession), n_rows // _MAX_ROWS_PER_TASK))
-        .mapInArrow(_pack, "block binary")
+        .mapInArrow(_pack, "data binary")
     )
     with cached(blocks):
         yield BinnedTable(blocks, binner, n_rows, target_mean)

@@ -13,12 +13,14 @@ shows along which features residuals remain, and the next grid puts its threshol
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,43 +32,62 @@ from stopcast.schema import RAW_PREDICTION, TARGET
 
 # The depth of the one-feature trees whose splits are a feature's first candidates.
 _PROPOSAL_DEPTH = 8
+# A feature's share of the cuts grows with this power of the error it explains on its own. The
+# power is low so that features which matter only in combination keep some cuts.
+_PROMISE_EXPONENT = 0.25
 # Where a pass reports the sums of the grid's boxes; a feature's number marks those of its bins.
 _GRID = -1
 
 
-class _Stage:
-    """A grid, and consecutive trees that are expressed in its coordinates."""
+class _Sums(NamedTuple):
+    """The non-empty boxes of a grid, or bins of a feature, with their rows and residual sums."""
 
-    def __init__(self, cuts: dict[int, list[int]]):
-        cuts = cuts or {0: []}
-        every_bin = np.arange(trees.MAX_BINS)
-        self.slots = {f: np.searchsorted(sorted(at), every_bin).astype(np.uint8) for f, at in cuts.items()}
+    slots: np.ndarray
+    rows: np.ndarray
+    residuals: np.ndarray
+
+
+class _Grid:
+    """The crossing of some cuts per feature. Features without a cut have no axis."""
+
+    def __init__(self, cuts: Mapping[int, Sequence[int]]):
+        cuts, every_bin = cuts or {0: []}, np.arange(trees.MAX_BINS)
         self.shape = tuple(len(at) + 1 for at in cuts.values())
-        self.trees: list[np.ndarray] = []
-        self._table = None
+        self._slots = {
+            feature: np.searchsorted(sorted(at), every_bin).astype(np.uint8)
+            for feature, at in cuts.items()
+        }
 
     def coordinates(self, bins: np.ndarray) -> np.ndarray:
-        return np.stack([slots.take(bins[feature]) for feature, slots in self.slots.items()])
+        """Each row's place along each axis. The grid's trees split on these."""
+        return np.stack([slots.take(bins[feature]) for feature, slots in self._slots.items()])
 
     def boxes(self, bins: np.ndarray) -> np.ndarray:
+        """The number of each row's box."""
         return np.ravel_multi_index(self.coordinates(bins), self.shape)
 
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        """The sum of the trees, looked up in a table that each task fills once."""
-        if self._table is None:
-            self._table = np.zeros(self.shape)
-            for tree in self.trees:
-                self._paint(tree.tolist(), 0, [slice(0, size) for size in self.shape])
-        return self._table.take(self.boxes(bins))
-
-    def _paint(self, nodes: list[tuple], node: int, region: list[slice]) -> None:
-        left, axis, cut, value = nodes[node]
-        if left == node:
-            self._table[tuple(region)] += value
-            return
-        halves = slice(region[axis].start, cut + 1), slice(cut + 1, region[axis].stop)
-        for child, half in enumerate(halves, left):
-            self._paint(nodes, child, [*region[:axis], half, *region[axis + 1 :]])
+    def tabulate(self, grid_trees: Sequence[np.ndarray]) -> np.ndarray:
+        """The sum of some trees in every box."""
+        table = np.zeros(self.shape)
+        pending = [(tree, 0, [slice(0, size) for size in self.shape]) for tree in grid_trees]
+        while pending:
+            tree, node, region = pending.pop()
+            left, axis, cut, value = tree[node].item()
+            if left == node:
+                table[tuple(region)] += value
+                continue
+            halves = slice(region[axis].start, cut + 1), slice(cut + 1, region[axis].stop)
+            for child, half in enumerate(halves, left):
+                pending.append((tree, child, [*region[:axis], half, *region[axis + 1 :]]))
+        return table.ravel()
+
+
+class _Stage(NamedTuple):
+    """Consecutive trees on one grid, and their sum per box, of which there are a fixed number."""
+
+    grid: _Grid
+    trees: Sequence[np.ndarray]
+    table: Broadcast
 
 
 @dataclass(frozen=True)
@@ -79,7 +100,8 @@ class BoostedModel:
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The predictions for a batch of binned rows."""
-        return sum((stage.predict(bins) for stage in self.stages), np.full(bins.shape[1], self.base))
+        steps = (table.value.take(grid.boxes(bins)) for grid, _, table in self.stages)
+        return sum(steps, np.full(bins.shape[1], self.base))
 
     def transform(self, rows: DataFrame, output: str = RAW_PREDICTION) -> DataFrame:
         """Add the unrounded prediction."""
@@ -87,11 +109,9 @@ class BoostedModel:
 
     def loss_curve(self, rows: DataFrame, target: str = TARGET) -> DataFrame:
         """Rows ``(n_trees, n_rows, mse)`` for the first 0, 1, 2, ... trees, from one scan."""
-        columns = [to_number(rows.schema[target]), *self.binner.inputs(rows)]
         return (
             labelled(rows, target)
-            .select(*columns)
-            .toDF(*(f"column_{at}" for at in range(len(columns))))
+            .select(to_number(rows.schema[target]).alias("target"), *self.binner.inputs(rows))
             .mapInArrow(partial(_squared_errors, self), "n_trees long, n_rows long, total double")
             .groupBy("n_trees")
             .agg(F.sum("n_rows").alias("n_rows"), F.expr("sum(total) / sum(n_rows) AS mse"))
@@ -118,30 +138,35 @@ class Boosting(TreeLearner):
         """Add the trees a stage at a time. No state is kept per row, so the lineage stays flat."""
         random = np.random.default_rng(self.seed)
         model = BoostedModel(table.binner, table.target_mean)
-        sums = _residual_sums(table, model, _Stage({}))
+        context = table.blocks.sparkSession.sparkContext
+        sums = _residual_sums(table, model, _Grid({}))
         for done in range(0, self.n_trees, self.trees_per_pass):
-            stage = _Stage(self._choose_cuts(sums, random))
-            sums = _residual_sums(table, model, stage)
-            self._fit_stage(stage, *sums[_GRID], min(self.trees_per_pass, self.n_trees - done))
+            grid = _Grid(self._choose_cuts(sums, random))
+            sums = _residual_sums(table, model, grid)
+            grown = self._fit_trees(grid, sums[_GRID], min(self.trees_per_pass, self.n_trees - done))
+            stage = _Stage(grid, grown, context.broadcast(grid.tabulate(grown)))
             model = BoostedModel(model.binner, model.base, (*model.stages, stage))
         return model
 
-    def _fit_stage(self, stage: _Stage, boxes, rows, residuals, n_trees: int) -> None:
-        coordinates = np.stack(np.unravel_index(boxes, stage.shape)).astype(np.uint8)
-        rule = trees.SplitRule(l2=self.l2)
+    def _fit_trees(self, grid: _Grid, sums: _Sums, n_trees: int) -> list[np.ndarray]:
+        """Fit trees one after the other, taking each one's values off the boxes' residuals."""
+        boxes, rows, residuals = sums
+        coordinates = np.stack(np.unravel_index(boxes, grid.shape)).astype(np.uint8)
+        rule, grown = trees.SplitRule(l2=self.l2), []
         for _ in range(n_trees):
             tree, _ = trees.grow(coordinates, np.stack([rows, residuals, rows]), self.depth, rule)
             tree["value"] *= self.rate
             residuals = residuals - rows * trees.predict(tree, coordinates)
-            stage.trees.append(tree)
+            grown.append(tree)
+        return grown
 
-    def _choose_cuts(self, sums: dict, random: np.random.Generator) -> dict[int, list[int]]:
+    def _choose_cuts(self, sums: dict[int, _Sums], random: np.random.Generator) -> dict[int, list[int]]:
         """Fill the grid with each feature's best thresholds; promising features get more."""
         candidates = []
         for feature in sorted(sums.keys() - {_GRID}):
-            bins, rows, residuals = sums[feature]
-            promise = (residuals**2 / rows).sum() ** 0.25
-            ranked = enumerate(_rank_cuts(bins, rows, residuals, random), 1)
+            _, rows, residuals = sums[feature]
+            promise = (residuals**2 / rows).sum() ** _PROMISE_EXPONENT
+            ranked = enumerate(_rank_cuts(sums[feature], random), 1)
             candidates += [(-promise / rank, rank, feature, cut) for rank, cut in ranked]
         cuts, n_boxes = {}, 1
         for *_, feature, cut in sorted(candidates):
@@ -152,8 +177,9 @@ class Boosting(TreeLearner):
         return dict(sorted(cuts.items()))
 
 
-def _rank_cuts(bins, rows, residuals, random: np.random.Generator) -> list[int]:
+def _rank_cuts(by_bin: _Sums, random: np.random.Generator) -> list[int]:
     """A feature's cuts: first those that explain most on their own, then the rest at random."""
+    bins, rows, residuals = by_bin
     positions = np.arange(len(bins), dtype=np.uint8)[None]
     sums = np.stack([rows, residuals, rows])
     tree, gains = trees.grow(positions, sums, _PROPOSAL_DEPTH, trees.SplitRule())
@@ -162,11 +188,11 @@ def _rank_cuts(bins, rows, residuals, random: np.random.Generator) -> list[int]:
     return bins[np.concatenate([useful, rest])].tolist()
 
 
-def _residual_sums(table: BinnedTable, model: BoostedModel, stage: _Stage) -> dict:
-    """One pass: the slots, rows and residual sums of the grid and of each feature's bins."""
+def _residual_sums(table: BinnedTable, model: BoostedModel, grid: _Grid) -> dict[int, _Sums]:
+    """One pass over the table: the model's residuals by box of the grid and by bin of each feature."""
     sums = (
         table.blocks.mapInArrow(
-            partial(_add_residuals, model, stage), "axis long, slot long, rows double, residual double"
+            partial(_add_residuals, model, grid), "axis long, slot long, rows double, residual double"
         )
         .groupBy("axis", "slot")
         .sum("rows", "residual")
@@ -174,18 +200,18 @@ def _residual_sums(table: BinnedTable, model: BoostedModel, stage: _Stage) -> di
         .sort_by("slot")
     )
     axis, *columns = (column.to_numpy() for column in sums.columns)
-    return {each: [column[axis == each] for column in columns] for each in np.unique(axis).tolist()}
+    return {each: _Sums(*(column[axis == each] for column in columns)) for each in set(axis.tolist())}
 
 
-def _add_residuals(model: BoostedModel, stage: _Stage, batches) -> Iterator[pa.RecordBatch]:
+def _add_residuals(model: BoostedModel, grid: _Grid, batches) -> Iterator[pa.RecordBatch]:
     n_features = len(model.binner.features)
     totals = {feature: np.zeros((2, trees.MAX_BINS)) for feature in range(n_features)}
-    totals[_GRID] = np.zeros((2, math.prod(stage.shape)))
+    totals[_GRID] = np.zeros((2, math.prod(grid.shape)))
     for block in unpack(batches, n_features):
         rows, target_sums, _ = block.sums()
         residuals = target_sums - rows * model.predict(block.bins)
         for axis, total in totals.items():
-            slots = stage.boxes(block.bins) if axis == _GRID else block.bins[axis]
+            slots = grid.boxes(block.bins) if axis == _GRID else block.bins[axis]
             for line, values in zip(total, (rows, residuals), strict=True):
                 line += np.bincount(slots, values, len(line))
     for axis, (rows, residuals) in totals.items():
@@ -200,7 +226,7 @@ def _squared_errors(model: BoostedModel, batches) -> Iterator[pa.RecordBatch]:
         residuals = batch.column(0).to_numpy() - model.base
         totals = [np.square(residuals).sum()]
         for stage in model.stages:
-            coordinates = stage.coordinates(bins)
+            coordinates = stage.grid.coordinates(bins)
             for tree in stage.trees:
                 residuals -= trees.predict(tree, coordinates)
                 totals.append(np.square(residuals).sum())

@@ -18,40 +18,29 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 
 from stopcast.cluster import task_slots
 from stopcast.models import trees
-from stopcast.models.binning import BinnedTable, Block, TreeLearner, unpack
-from stopcast.models.bootstrap import Bootstrap
+from stopcast.models.binning import BinnedTable, TreeLearner
 from stopcast.models.forest_model import (
     CompactForest,
     ForestLimits,
     ForestModel,
     ForestSummary,
     StoredForest,
-    graft,
-    positions_by_value,
     subtree_table,
 )
+from stopcast.models.forest_tasks import ForestTasks, histogram_bytes
 from stopcast.sources.storage import materialize
 
-# Per feature and bin, a histogram holds the weight, the weighted target, the rows and the cells.
-_HISTOGRAM_LINES = 4
-_SPLIT_SCHEMA = (
-    "tree long, node long, value double, gain double, feature long, cut long, "
-    "child_values array<double>, child_rows array<double>, child_cells array<double>"
-)
-_BRANCH_SCHEMA = "tree long, node long, nodes binary, gains array<double>"
-_BRANCH_CELLS_PER_TASK = 4_000_000
+_BRANCH_CELLS_PER_TASK = 2_000_000
 
 
 class _OpenNode(NamedTuple):
@@ -59,14 +48,17 @@ class _OpenNode(NamedTuple):
 
     tree: int
     node: int
-    depth: int
+    levels_left: int
     rows: float
     cells: float
 
 
 @dataclass(frozen=True)
 class RandomForest(TreeLearner):
-    """The settings of a regression forest. Every split considers all features."""
+    """The settings of a regression forest. Every split considers all features.
+
+    ``min_leaf`` is the fewest rows of a leaf, and ``min_split`` the fewest of a node that is split.
+    """
 
     n_trees: int = 100
     depth: int = 30
@@ -76,14 +68,9 @@ class RandomForest(TreeLearner):
     seed: int = 42
     limits: ForestLimits = ForestLimits()
 
-    @property
-    def rule(self) -> trees.SplitRule:
-        """When a node may be split."""
-        return trees.SplitRule(self.min_leaf, self.min_split)
-
-    def feature_order(self, tree: int, node: int, n_features: int) -> list[int]:
-        """A random order to try features in, so that none is favoured when gains tie."""
-        return np.random.default_rng([self.seed, tree, node]).permutation(n_features).tolist()
+    def __post_init__(self):
+        if min(self.n_trees, self.depth, self.min_leaf) < 1:
+            raise ValueError("n_trees, depth and min_leaf must be at least 1")
 
     def fit_binned(self, table: BinnedTable) -> ForestModel:
         """Grow the trees, in waves if their trunks might not fit one broadcast together."""
@@ -107,90 +94,82 @@ class RandomForest(TreeLearner):
 def _summarise(table: BinnedTable, gains: np.ndarray) -> ForestSummary:
     """A feature's importance is its share of each tree's gain, averaged over trees that split."""
     splitting = gains[gains.sum(axis=1) > 0]
-    shares = (splitting / splitting.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(splitting), 1)
-    return ForestSummary(table.binner, len(gains), table.n_rows, shares.tolist())
+    shares = splitting / splitting.sum(axis=1, keepdims=True)
+    mean_shares = shares.sum(axis=0) / max(len(shares), 1)
+    return ForestSummary(table.binner, len(gains), table.n_rows, mean_shares.tolist())
 
 
 class _Growth:
     """Some trees of a forest while they are grown. Their gains are added to ``gains``."""
 
     def __init__(self, forest: RandomForest, table: BinnedTable, wave: range, gains: np.ndarray):
-        self.forest, self.table, self.gains = forest, table, gains
+        self.forest, self.blocks, self.gains = forest, table.blocks, gains
         self.spark = table.blocks.sparkSession
         self.n_features = len(table.binner.features)
         self.trunks = {tree: trees.leaves([table.target_mean]) for tree in wave}
-        self.large = [_OpenNode(tree, 0, 0, table.n_rows, table.n_rows) for tree in wave]
+        self.large = [_OpenNode(tree, 0, forest.depth, table.n_rows, table.n_rows) for tree in wave]
         self.small: list[_OpenNode] = []
 
-    def _over_nodes(self, task, nodes: Sequence[_OpenNode], schema: str) -> DataFrame:
-        """Run ``task`` over the blocks, giving it the trunks and those of their nodes to work on."""
+    def _tasks(self, nodes: Sequence[_OpenNode], n_partitions: int) -> ForestTasks:
+        """The tasks of a pass over some nodes, which are dealt out to partitions by size."""
         wanted = defaultdict(list)
-        for open_node in nodes:
-            wanted[open_node.tree].append(open_node.node)
-        plan = {tree: (self.trunks[tree], numbers) for tree, numbers in wanted.items()}
-        shared = self.spark.sparkContext.broadcast(plan)
-        return self.table.blocks.mapInArrow(partial(task, self.forest, self.n_features, shared), schema)
+        for rank, node in enumerate(sorted(nodes, key=lambda node: -node.cells)):
+            lap, place = divmod(rank, n_partitions)
+            partition = n_partitions - 1 - place if lap % 2 else place
+            wanted[node.tree].append((node.node, node.levels_left, partition))
+        plan = {tree: (self.trunks[tree], its_nodes) for tree, its_nodes in wanted.items()}
+        return ForestTasks(
+            plan=self.spark.sparkContext.broadcast(plan),
+            n_partitions=n_partitions,
+            n_features=self.n_features,
+            rule=trees.SplitRule(self.forest.min_leaf, self.forest.min_split),
+            bootstrap=self.forest.bootstrap,
+            seed=self.forest.seed,
+        )
 
     def grow_trunks(self) -> None:
         """Split nodes from histograms until every open node is small enough for one task."""
-        histogram_bytes = 8 * _HISTOGRAM_LINES * self.n_features * trees.MAX_BINS
-        per_pass = max(1, self.forest.limits.histogram_bytes // histogram_bytes)
-        forest, n_features = self.forest, self.n_features
-
-        def choose(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _choose_split(forest, n_features, key, batches)
-
+        per_pass = max(1, self.forest.limits.histogram_bytes // histogram_bytes(self.n_features))
         while self.large:
             nodes, self.large = self.large[:per_pass], self.large[per_pass:]
-            splits = (
-                self._over_nodes(_add_histograms, nodes, "tree long, node long, histogram binary")
-                .repartition(min(task_slots(self.spark), len(nodes)), "tree", "node")
-                .groupBy("tree", "node")
-                .applyInArrow(choose, _SPLIT_SCHEMA)
-            )
+            splits = self._tasks(nodes, min(task_slots(self.spark), len(nodes))).splits(self.blocks)
             self._apply_splits(nodes, {(row.tree, row.node): row for row in splits.collect()})
 
     def _apply_splits(self, nodes: Sequence[_OpenNode], splits: dict[tuple, Row]) -> None:
         new_values = defaultdict(list)
-        for tree, node, depth, *_ in nodes:
-            trunk, split = self.trunks[tree], splits.get((tree, node))
-            if split is None:
+        for tree, node, levels_left, *_ in nodes:
+            # The sample of a tiny table can be empty, which leaves the root as it is.
+            if (split := splits.get((tree, node))) is None:
                 continue
+            trunk = self.trunks[tree]
             trunk["value"][node] = split.value
-            if not split.gain or depth == self.forest.depth:
+            if not split.gain:
                 continue
             left = len(trunk) + len(new_values[tree])
             trunk[node] = (left, split.feature, split.cut, split.value)
             new_values[tree] += split.child_values
             self.gains[tree, split.feature] += split.gain
-            for side, (rows, cells) in enumerate(zip(split.child_rows, split.child_cells)):
-                if depth + 1 < self.forest.depth and cells > 1:
+            sizes = zip(split.child_rows, split.child_cells, strict=True)
+            for child, (rows, cells) in enumerate(sizes, left):
+                if levels_left > 1 and cells > 1:
                     queue = self.large if cells > self.forest.limits.branch_cells else self.small
-                    queue.append(_OpenNode(tree, left + side, depth + 1, rows, cells))
+                    queue.append(_OpenNode(tree, child, levels_left - 1, rows, cells))
         for tree, values in new_values.items():
             trunk = self.trunks[tree]
             self.trunks[tree] = np.concatenate([trunk, trees.leaves(values, len(trunk))])
 
     def node_bound(self) -> float:
         """The most nodes that the finished trees can have."""
-        depth, min_leaf = self.forest.depth, self.forest.min_leaf
-        most_leaves = (min(1 << (depth - n.depth), n.cells, n.rows / min_leaf) for n in self.small)
+        most_leaves = (
+            min(2**node.levels_left, node.cells, node.rows / self.forest.min_leaf)
+            for node in self.small
+        )
         return sum(map(len, self.trunks.values())) + 2 * sum(most_leaves)
 
     def _branches(self) -> DataFrame:
-        forest, n_features = self.forest, self.n_features
-        depths = self.spark.sparkContext.broadcast({(n.tree, n.node): n.depth for n in self.small})
-
-        def grow(key: tuple, pieces: pa.Table) -> pa.Table:
-            return _grow_branch(forest, n_features, depths, key, pieces)
-
-        by_size = math.ceil(sum(node.cells for node in self.small) / _BRANCH_CELLS_PER_TASK)
-        return (
-            self._over_nodes(_deal_cells, self.small, "tree long, node long, block binary")
-            .repartition(max(2 * task_slots(self.spark), by_size), "tree", "node")
-            .groupBy("tree", "node")
-            .applyInArrow(grow, _BRANCH_SCHEMA)
-        )
+        slots, cells = task_slots(self.spark), sum(node.cells for node in self.small)
+        n_partitions = slots * max(1, math.ceil(cells / slots / _BRANCH_CELLS_PER_TASK))
+        return self._tasks(self.small, n_partitions).branches(self.blocks)
 
     def collect_trees(self) -> list[np.ndarray]:
         """Grow the branches and graft them onto their trunks."""
@@ -198,96 +177,12 @@ class _Growth:
         for tree, node, nodes, gains in sorted(self._branches().collect()):
             branches[tree][node] = np.frombuffer(nodes, trees.NODE)
             self.gains[tree] += gains
-        return [graft(trunk, branches[tree]) for tree, trunk in self.trunks.items()]
+        return [trees.graft(trunk, branches[tree]) for tree, trunk in self.trunks.items()]
 
     def store_subtrees(self) -> DataFrame:
         """Grow the branches into a table, and add the trunks to it."""
-        trunks = subtree_table(self.spark, self.trunks)
-        subtrees = materialize(self._branches().unionByName(trunks, allowMissingColumns=True))
-        totals = subtrees.selectExpr("tree", "posexplode(gains)").groupBy("tree", "pos").sum("col")
+        branches = materialize(self._branches())
+        totals = branches.selectExpr("tree", "posexplode(gains)").groupBy("tree", "pos").sum("col")
         for tree, feature, gain in totals.collect():
             self.gains[tree, feature] += gain
-        return subtrees.drop("gains")
-
-
-def _samples(forest: RandomForest, n_features: int, plan: Broadcast, batches):
-    """For each block and tree: the sampled cells in the wanted nodes, and which of them each is in."""
-    for block in unpack(batches, n_features):
-        bootstrap = Bootstrap(block, forest.seed)
-        for tree, (trunk, nodes) in plan.value.items():
-            sample = bootstrap.draw(tree) if forest.bootstrap else block
-            slots = np.full(len(trunk), -1)
-            slots[nodes] = range(len(nodes))
-            slot = slots.take(trees.descend(trunk, sample.bins))
-            wanted = (slot >= 0).nonzero()[0]
-            if len(wanted) < len(slot):
-                sample, slot = sample.take(wanted), slot.take(wanted)
-            if len(slot):
-                yield tree, nodes, sample, slot
-
-
-def _add_histograms(forest: RandomForest, n_features: int, plan: Broadcast, batches):
-    totals = {}
-    for tree, nodes, sample, slot in _samples(forest, n_features, plan, batches):
-        if tree not in totals:
-            totals[tree] = np.zeros((len(nodes), _HISTOGRAM_LINES, n_features, trees.MAX_BINS))
-        lines, first_key = [*sample.sums(), None], slot * trees.MAX_BINS
-        for feature, bins in enumerate(sample.bins):
-            keys = first_key + bins
-            for line, values in enumerate(lines):
-                sums = np.bincount(keys, values, len(nodes) * trees.MAX_BINS)
-                totals[tree][:, line, feature] += sums.reshape(len(nodes), -1)
-    for tree, histograms in totals.items():
-        nodes, packed = plan.value[tree][1], [histogram.tobytes() for histogram in histograms]
-        yield pa.record_batch({"tree": [tree] * len(nodes), "node": nodes, "histogram": packed})
-
-
-def _choose_split(forest: RandomForest, n_features: int, key: tuple, batches) -> pa.RecordBatch:
-    tree, node = (part.as_py() for part in key)
-    order = forest.feature_order(tree, node, n_features)
-    parts = (np.frombuffer(part.as_py()) for batch in batches for part in batch["histogram"])
-    histogram = sum(parts).reshape(_HISTOGRAM_LINES, n_features, -1)[:, order]
-
-    keys = np.flatnonzero(histogram[0])
-    running = histogram.reshape(_HISTOGRAM_LINES, -1)[:, keys].cumsum(axis=1)
-    gains, cuts = trees.best_cuts(keys, trees.BIN_BITS, running, forest.rule)
-    best = gains.argmax()
-    sides = np.split(histogram[:, best], [cuts[best] + 1], axis=1)
-    weight, total, rows, cells = np.stack([side.sum(axis=1) for side in sides], axis=1)
-    split = {
-        "tree": tree,
-        "node": node,
-        "value": total.sum() / weight.sum(),
-        "gain": gains[best] if rows.sum() >= forest.min_split else 0.0,
-        "feature": order[best],
-        "cut": cuts[best],
-        "child_values": total / np.maximum(weight, 1),
-        "child_rows": rows,
-        "child_cells": cells,
-    }
-    return pa.RecordBatch.from_pylist([split])
-
-
-def _deal_cells(forest: RandomForest, n_features: int, plan: Broadcast, batches):
-    for tree, nodes, sample, slot in _samples(forest, n_features, plan, batches):
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"tree": tree, "node": nodes[each], "block": sample.take(positions).to_bytes()}
-                for each, positions in positions_by_value(slot)
-            ]
-        )
-
-
-def _grow_branch(forest: RandomForest, n_features: int, depths: Broadcast, key: tuple, pieces):
-    tree, node = (part.as_py() for part in key)
-    block = Block(*map(np.hstack, zip(*unpack(pieces.to_batches(), n_features))))
-    nodes, gains = trees.grow(
-        block.bins,
-        block.sums(),
-        forest.depth - depths.value[tree, node],
-        forest.rule,
-        forest.feature_order(tree, node, n_features),
-    )
-    by_feature = np.bincount(nodes["feature"], gains, n_features)
-    branch = {"tree": tree, "node": node, "nodes": nodes.tobytes(), "gains": by_feature}
-    return pa.Table.from_pylist([branch])
+        return branches.drop("gains").union(materialize(subtree_table(self.spark, self.trunks)))

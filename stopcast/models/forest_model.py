@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 
 from stopcast.models import trees
 from stopcast.models.binning import Binner, in_blocks
-from stopcast.schema import RAW_PREDICTION, ROW_ID
+from stopcast.schema import RAW_PREDICTION
 from stopcast.sources import storage
 from stopcast.sources.tables import small_table
-from stopcast.validation import InputError, require_columns
+from stopcast.validation import InputError
 
 # Node 0 of a tree holds its trunk; any other row holds the branch below that node of the trunk.
 _SUBTREE_SCHEMA = "tree long, node long, nodes binary"
 _SUMMARY_FILE = "_forest.json"
+_ROW_NO = "_row_no"
 
 
 @dataclass(frozen=True)
@@ -68,27 +69,6 @@ class ForestSummary:
         return sorted(pairs, key=lambda pair: (-pair[1], pair[0]))
 
 
-def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct value of an array of small numbers, with the positions that hold it."""
-    counts = np.bincount(values)
-    present = counts.nonzero()[0]
-    order = values.astype(np.min_scalar_type(len(counts))).argsort(kind="stable")
-    return zip(present.tolist(), np.split(order, counts[present].cumsum()[:-1]), strict=True)
-
-
-def graft(trunk: np.ndarray, branches: Mapping[int, np.ndarray]) -> np.ndarray:
-    """One tree from a trunk and the branches that replace some of its leaves."""
-    parts, size = [trunk.copy()], len(trunk)
-    for node, branch in branches.items():
-        if len(branch) > 1:
-            moved = branch.copy()
-            moved["left"] += size - 1
-            parts[0][node] = moved[0]
-            parts.append(moved[1:])
-            size += len(moved) - 1
-    return np.concatenate(parts)
-
-
 def subtree_table(spark: SparkSession, trunks: Mapping[int, np.ndarray]) -> DataFrame:
     """Trunks, or whole trees, as rows of a table of subtrees."""
     rows = [(tree, 0, nodes.tobytes()) for tree, nodes in trunks.items()]
@@ -162,20 +142,19 @@ class CompactForest(ForestModel):
 
 
 class StoredForest(ForestModel):
-    """A forest of any size. The rows it scores must have a unique ``row_id``."""
+    """A forest of any size, as a table of subtrees. It scores tables but not streams."""
 
     def __init__(self, summary: ForestSummary, subtrees: DataFrame, waves: Sequence[range]):
         super().__init__(summary)
         self.subtrees, self.waves = subtrees, waves
 
     def transform(self, rows: DataFrame, output: str = RAW_PREDICTION) -> DataFrame:
-        require_columns(rows, [ROW_ID])
-        features = self.summary.binner.inputs(rows)
-        inputs = rows.select(F.col(ROW_ID).cast("long"), *features)
-        inputs = inputs.toDF(ROW_ID, *(f"feature_{at}" for at in range(len(features))))
+        # Numbers handed out by position only hold once the rows are written down.
+        rows = storage.materialize(rows.withColumn(_ROW_NO, F.monotonically_increasing_id()))
+        inputs = rows.select(_ROW_NO, *self.summary.binner.inputs(rows))
         votes = reduce(DataFrame.union, (self._votes_of(wave, inputs) for wave in self.waves))
-        means = votes.groupBy(ROW_ID).agg((F.sum("vote") / self.summary.n_trees).alias(output))
-        return rows.join(means, ROW_ID)
+        means = votes.groupBy(_ROW_NO).agg((F.sum("vote") / self.summary.n_trees).alias(output))
+        return rows.join(means, _ROW_NO).drop(_ROW_NO)
 
     def _votes_of(self, wave: range, inputs: DataFrame) -> DataFrame:
         """Send the rows down the trunks, then stream them past the branches they reach."""
@@ -184,13 +163,13 @@ class StoredForest(ForestModel):
         shared = inputs.sparkSession.sparkContext.broadcast(trunks)
         parcels = inputs.mapInArrow(
             partial(_send_down_trunks, self.summary.binner, shared),
-            "tree long, node long, value double, row_ids binary, bins binary",
+            "tree long, node long, value double, row_nos binary, bins binary",
         )
         return (
             parcels.unionByName(subtrees.where("node > 0"), allowMissingColumns=True)
             .repartition("tree", "node")
             .sortWithinPartitions("tree", "node", F.col("nodes").isNull())
-            .mapInArrow(_vote_in_branches, f"{ROW_ID} long, vote float")
+            .mapInArrow(_vote_in_branches, f"{_ROW_NO} long, vote float")
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -199,7 +178,7 @@ class StoredForest(ForestModel):
 
 def _send_down_trunks(binner: Binner, trunks: Broadcast, batches):
     for batch in in_blocks(batches):
-        row_ids, bins = batch[ROW_ID].to_numpy(), binner.to_bins(batch.columns[1:])
+        row_nos, bins = batch[_ROW_NO].to_numpy(), binner.to_bins(batch.columns[1:])
         for tree, packed in trunks.value.items():
             trunk = np.frombuffer(packed, trees.NODE)
             parcels = [
@@ -207,10 +186,10 @@ def _send_down_trunks(binner: Binner, trunks: Broadcast, batches):
                     "tree": tree,
                     "node": node,
                     "value": trunk["value"][node],
-                    "row_ids": row_ids.take(positions).tobytes(),
+                    "row_nos": row_nos.take(positions).tobytes(),
                     "bins": bins.take(positions, axis=1).tobytes(),
                 }
-                for node, positions in positions_by_value(trees.descend(trunk, bins))
+                for node, positions in trees.positions_by_leaf(trees.descend(trunk, bins))
             ]
             yield pa.RecordBatch.from_pylist(parcels)
 
@@ -224,6 +203,6 @@ def _vote_in_branches(batches):
                 place, branch = (row["tree"], row["node"]), np.frombuffer(row["nodes"], trees.NODE)
                 continue
             subtree = branch if place == (row["tree"], row["node"]) else trees.leaves([row["value"]])
-            row_ids = np.frombuffer(row["row_ids"], np.int64)
-            bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(row_ids))
-            yield pa.record_batch({ROW_ID: row_ids, "vote": _votes(subtree, bins)})
+            row_nos = np.frombuffer(row["row_nos"], np.int64)
+            bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(row_nos))
+            yield pa.record_batch({_ROW_NO: row_nos, "vote": _votes(subtree, bins)})

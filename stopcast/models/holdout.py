@@ -12,7 +12,7 @@ from stopcast.models.base import Learner, Model, score_each
 from stopcast.models.binning import fit_each
 from stopcast.operators.metrics import Errors, measure_errors
 from stopcast.operators.sampling import with_holdout
-from stopcast.schema import HELD_OUT, TARGET
+from stopcast.schema import HELD_OUT, KEY, ROW_ID, TARGET
 from stopcast.sources.storage import materialize
 from stopcast.sources.tables import spread
 
@@ -36,15 +36,16 @@ def run_holdout(
     rows: DataFrame,
     features: Sequence[str],
     seed: int,
-    keep: Sequence[str],
+    ids: Sequence[str] = (ROW_ID,),
 ) -> Holdout:
     """Hold out a fifth of the rows, train each learner on the rest, and measure its errors.
 
-    The results have the columns ``keep``, ``held_out``, and each learner's name for its head
+    The results have the ``ids``, the visit key, ``held_out``, and each learner's name for its head
     counts. The predictions are computed once, however often they are read.
     """
-    rows = spread(with_holdout(rows, seed))
+    rows = with_holdout(rows, seed, ids=ids)
     train, test = rows.where(~F.col(HELD_OUT)), rows.where(HELD_OUT)
-    models = fit_each(learners, train, features)
-    scored = materialize(score_each(models, test).select(*keep, HELD_OUT, TARGET, *models))
-    return Holdout(models, measure_errors(scored, list(models)), train.select(*keep, HELD_OUT), scored)
+    models = fit_each(learners, spread(train, *ids), features)
+    kept = [*ids, KEY, HELD_OUT]
+    scored = materialize(score_each(models, spread(test, *ids)).select(*kept, TARGET, *models))
+    return Holdout(models, measure_errors(scored, list(models)), train.select(kept), scored)

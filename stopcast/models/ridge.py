@@ -1,69 +1,138 @@
-"""Ridge regression on a wide, sparse one-hot matrix, solved by MLlib."""
+"""Ridge regression on a wide one-hot matrix, from one scan of its rows.
+
+A row has only a handful of non-zero terms, so the normal equations are sparse: they have an entry
+for each two terms that ever occur together. Spark sums those entries, and conjugate gradients
+solve the system. Its size follows the number of lines and stations, not the number of visits.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopcast.cluster import in_few_tasks
+from stopcast.functions.sql_text import quoted
 from stopcast.models.base import NO_TRAINING_ROWS
 from stopcast.operators.one_hot import Vocabulary, position_column
 from stopcast.operators.scaling import Scaler
 from stopcast.schema import TARGET
+from stopcast.sources.storage import materialize
 from stopcast.sources.tables import small_table
 from stopcast.validation import InputError
 
-# The solver holds a few dozen vectors with one number per term.
-MAX_TERMS = 5_000_000
+# Equations with up to this many entries are collected. Larger ones stay a table, and each step of
+# the solver is a pass over that table.
+COLLECTED_ENTRIES = 2_000_000
+# The solver holds and broadcasts vectors with one number per term.
+MAX_TERMS = 10_000_000
+
+# How far the coefficients may lie from the optimum, and the most steps taken to get there.
+_TOLERANCE = 1e-5
+_MAX_STEPS = 20_000
+
+
+def _equations(rows: DataFrame, dense: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
+    """Rows ``(i, j, total)`` for i <= j: the summed products of terms. Indicators come first."""
+    terms = [(quoted(position_column(name)), "1") for name in vocabulary.blocks]
+    terms += enumerate(dense, vocabulary.width)
+    indexes = f"array({', '.join(str(index) for index, _ in terms)})"
+    values = f"array({', '.join(f'double({value})' for _, value in terms)})"
+    return (
+        vocabulary.locate(rows)
+        .selectExpr(f"{indexes} AS indexes", f"{values} AS values")
+        .selectExpr("*", "posexplode(indexes) AS (first, i)")
+        .selectExpr("*", "posexplode(indexes) AS (second, j)")
+        .where("i <= j")
+        .groupBy("i", "j")
+        .agg(F.expr("sum(values[first] * values[second]) AS total"))
+    )
+
+
+def _multiply(entries: pa.Table | pa.RecordBatch, vector: np.ndarray) -> np.ndarray:
+    """The product with the symmetric matrix of which ``entries`` are (part of) the upper half."""
+    i, j, total = (column.to_numpy() for column in entries.columns)
+    upper = np.bincount(i, total * vector[j], len(vector))
+    return upper + np.bincount(j, total * vector[i] * (i != j), len(vector))
 
 
-def _assemble(rows: DataFrame, numbers: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
-    """Add ``features``: the numbers, then one indicator per level in vocabulary order."""
-    rows = vocabulary.locate(rows)
-    for name, block in vocabulary.blocks.items():
-        size = {"ml_attr": {"type": "nominal", "num_vals": block.width + 1}}
-        within_block = (F.col(position_column(name)) - block.start).alias(name, metadata=size)
-        rows = rows.withColumn(name, within_block)
-    # The encoder drops its last level, which is the unused one declared above.
-    vectors = [f"_indicators_of_{name}" for name in vocabulary.blocks]
-    encoder = OneHotEncoder(inputCols=list(vocabulary.blocks), outputCols=vectors)
-    assembler = VectorAssembler(inputCols=[*numbers, *vectors], outputCol="features")
-    return assembler.transform(encoder.fit(rows).transform(rows))
+def _multiply_parts(vector: Broadcast, batches) -> Iterator[pa.RecordBatch]:
+    product = sum((_multiply(batch, vector.value) for batch in batches), np.zeros(1))
+    yield pa.record_batch({"i": product.nonzero()[0], "value": product[product != 0]})
+
+
+def _multiply_in_tasks(entries: DataFrame, vector: np.ndarray) -> np.ndarray:
+    shared = entries.sparkSession.sparkContext.broadcast(vector)
+    parts = in_few_tasks(entries).mapInArrow(partial(_multiply_parts, shared), "i long, value double")
+    i, value = (column.to_numpy() for column in parts.groupBy("i").sum("value").toArrow().columns)
+    shared.destroy()
+    return np.bincount(i, value, len(vector))
+
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray],
+    right_side: np.ndarray,
+    diagonal: np.ndarray,
+    small_residual: float,
+) -> np.ndarray:
+    solution, residual = np.zeros_like(right_side), right_side
+    direction = scaled = residual / diagonal
+    for _ in range(_MAX_STEPS):
+        if np.linalg.norm(residual) <= small_residual:
+            return solution
+        image, progress = times(direction), residual @ scaled
+        step = progress / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        scaled = residual / diagonal
+        direction = scaled + (residual @ scaled) / progress * direction
+    raise ArithmeticError("the ridge fit does not converge; use a larger penalty")
 
 
 def one_hot_ridge(
-    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], penalty: float
+    rows: DataFrame,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    penalty: float,
+    collected_entries: int = COLLECTED_ENTRIES,
 ) -> DataFrame:
     """Rows ``(term, coefficient)`` for z-scored numbers, unscaled indicators and an intercept.
 
-    They minimise the mean squared error plus ``penalty`` times the summed squared coefficients.
-    The rows must be complete and are scanned several times. Up to 4,096 terms MLlib solves the
-    normal equations from one scan; beyond that it iterates.
+    They minimise the mean squared error plus ``penalty`` times the summed squared coefficients,
+    the intercept aside. The rows must be complete and cheap to scan.
     """
     scaler = Scaler.fit(rows, [*numbers, TARGET])
-    if not scaler.stats[TARGET].n_values:
+    target = scaler.stats[TARGET]
+    if not target.n_values:
         raise InputError(NO_TRAINING_ROWS)
     vocabulary = Vocabulary.fit(rows, categories)
     if vocabulary.width > MAX_TERMS:
         raise InputError(f"{vocabulary.width} levels are too many to give each its own effect")
 
-    matrix = _assemble(scaler.only(numbers).standardize(rows), numbers, vocabulary)
-    # MLlib divides the penalty by the target's deviation.
-    model = LinearRegression(
-        labelCol=TARGET,
-        regParam=penalty * scaler.stats[TARGET].deviation,
-        standardization=False,
-        maxIter=5_000,
-        tol=1e-13,
-    ).fit(in_few_tasks(matrix.select("features", TARGET)))
-
-    spark, values = rows.sparkSession, model.coefficients.toArray().tolist()
-    fixed_terms = [("intercept", model.intercept), *zip(numbers, values)]
-    effects = small_table(spark, enumerate(values[len(numbers) :]), "feature_index int, value double")
-    return small_table(spark, fixed_terms, "term string, coefficient double").union(
-        vocabulary.table.join(effects, "feature_index").select("feature", "value")
+    # After the indicators come the numbers, then the intercept, and last of all the target.
+    dense = [*map(quoted, numbers), "1", TARGET]
+    n_terms = vocabulary.width + len(numbers) + 1
+    entries = materialize(_equations(scaler.standardize(in_few_tasks(rows)), dense, vocabulary))
+    if entries.count() <= collected_entries:
+        multiply = partial(_multiply, entries.toArrow().combine_chunks())
+    else:
+        multiply = partial(_multiply_in_tasks, entries)
+
+    ridge = np.append(np.full(n_terms - 1, penalty * target.n_rows), 0)
+    solution = target.deviation * _conjugate_gradients(
+        lambda vector: multiply(np.append(vector, 0))[:-1] + ridge * vector,
+        right_side=multiply(np.append(np.zeros(n_terms), 1))[:-1],
+        diagonal=_multiply(entries.where("i = j").toArrow(), np.ones(n_terms + 1))[:-1] + ridge,
+        small_residual=_TOLERANCE * ridge[0] / target.deviation,
+    )
+
+    spark, (*effects, offset) = rows.sparkSession, solution.tolist()
+    named = [("intercept", target.mean + offset), *zip(numbers, effects[vocabulary.width :], strict=True)]
+    numbered = small_table(spark, enumerate(effects), "feature_index int, coefficient double")
+    return small_table(spark, named, "term string, coefficient double").union(
+        vocabulary.table.join(numbered, "feature_index").select("feature", "coefficient")
     )

@@ -10,7 +10,7 @@ Bins are held as a matrix with one line per feature.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -60,6 +60,27 @@ def predict(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
     return tree["value"][descend(tree, bins)]
 
 
+def positions_by_leaf(leaf_of_row: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf that has rows, with the positions of those rows."""
+    counts = np.bincount(leaf_of_row)
+    present = counts.nonzero()[0]
+    order = leaf_of_row.astype(np.min_scalar_type(len(counts))).argsort(kind="stable")
+    return zip(present.tolist(), np.split(order, counts[present].cumsum()[:-1]), strict=True)
+
+
+def graft(trunk: np.ndarray, branches: Mapping[int, np.ndarray]) -> np.ndarray:
+    """One tree from a trunk and the branches that replace some of its leaves."""
+    parts, size = [trunk.copy()], len(trunk)
+    for node, branch in branches.items():
+        if len(branch) > 1:
+            moved = branch.copy()
+            moved["left"] += size - 1
+            parts[0][node] = moved[0]
+            parts.append(moved[1:])
+            size += len(moved) - 1
+    return np.concatenate(parts)
+
+
 def _run_ends(values: np.ndarray) -> np.ndarray:
     changes = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=changes[:-1])

@@ -47,7 +47,10 @@ def cells(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> D
     whose size does not depend on that number. The cells are combined before any shuffle.
     """
     require_columns(table, [*keep, *names])
-    return table.unpivot(list(map(quoted, keep)), list(map(quoted, names)), "column_name", "value")
+    kept = list(map(quoted, keep))
+    if not names:
+        return table.selectExpr(*kept, "'' AS column_name", "double(NULL) AS value").where("false")
+    return table.unpivot(kept, list(map(quoted, names)), "column_name", "value")
 
 
 def by_column(table: DataFrame, names: Sequence[str]) -> GroupedData:

@@ -46,9 +46,9 @@ class _Range(NamedTuple):
 class Lottery:
     """A repeatable random order of a table's rows. Draws for different purposes are unrelated."""
 
-    def __init__(self, table: DataFrame, seed: int, purpose: str):
-        require_columns(table, [ROW_ID])
-        self._ticket = F.xxhash64(F.lit(f"{purpose}:{seed}"), ROW_ID)
+    def __init__(self, table: DataFrame, seed: int, purpose: str, ids: Sequence[str] = (ROW_ID,)):
+        require_columns(table, ids)
+        self._ticket = F.xxhash64(F.lit(f"{purpose}:{seed}"), *ids)
         self._tickets = table.select(self._ticket.alias("ticket"))
         self._ranges = self._divide([_Range(-(1 << 63), 64, 0, 0)], 64 - _BITS_PER_SCAN)
         self.n_rows = sum(part.rows for part in self._ranges)
@@ -90,9 +90,14 @@ def _share(n_rows: int, percent: float) -> Fraction:
     return n_rows * Fraction(str(percent)) / 100
 
 
-def with_holdout(table: DataFrame, seed: int = DEFAULT_SEED, percent: float = 20) -> DataFrame:
-    """Add ``held_out``, true for exactly ``percent`` of the rows, rounded up."""
-    lottery = Lottery(table, seed, "holdout")
+def with_holdout(
+    table: DataFrame, seed: int = DEFAULT_SEED, percent: float = 20, ids: Sequence[str] = (ROW_ID,)
+) -> DataFrame:
+    """Add ``held_out``, true for exactly ``percent`` of the rows, rounded up.
+
+    ``ids`` are the columns that together tell the rows apart.
+    """
+    lottery = Lottery(table, seed, "holdout", ids)
     (held_out,) = lottery.first(math.ceil(_share(lottery.n_rows, percent)))
     return table.withColumn(HELD_OUT, held_out)
 

@@ -9,7 +9,6 @@ from stopcast.cluster import map_concurrently
 from stopcast.operators.coercion import conform
 from stopcast.operators.columns import keep_columns
 from stopcast.operators.features import encode_visits, training_rows, training_vocabulary
-from stopcast.operators.one_hot import Vocabulary
 from stopcast.plans.splits import EXPERIMENT_SEED, with_experiment_sides
 from stopcast.schema import ROW_ID, TARGET, VISIT_COLUMNS, VISIT_TYPES
 from stopcast.sources.inputs import load_visits
@@ -21,10 +20,6 @@ from stopcast.validation import require_rows
 _EXPORTED_NAMES = {"arrival_hour_2": "arrival_hour^2", "arrival_hour_3": "arrival_hour^3"}
 
 
-def _flat_matrix(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    return vocabulary.flatten(encoded.drop(ROW_ID, TARGET).withColumnsRenamed(_EXPORTED_NAMES))
-
-
 def export_training_set(
     spark: SparkSession,
     source: str,
@@ -42,19 +37,22 @@ def export_training_set(
     require_rows(visits)
     sides = with_experiment_sides(conform(visits, VISIT_TYPES), seed)
     sample = materialize(sides.where("side != 'unsampled'"))
-    train, test = (sample.where(F.col("side") == side).drop("side") for side in ("train", "test"))
+    train, test = sample.where("side = 'train'"), sample.where("side = 'test'")
 
     output = OutputFolder(spark, output_dir)
     vocabulary = training_vocabulary(train, output.path("vocabulary"))
-    exported = materialize(encode_visits(training_rows(train), vocabulary))
-    matrices = {
-        "train_X": _flat_matrix(spread(exported), vocabulary),
-        "test_X": _flat_matrix(encode_visits(test, vocabulary), vocabulary),
-    }
-    map_concurrently(spark, lambda name: output.write_csv(name, matrices[name]), matrices)
-
-    role = F.expr("if(side != 'train', side, if(indicators IS NULL, 'dropped', 'exported'))")
-    width = F.lit(len(matrices["train_X"].columns))
-    return sides.join(exported, ROW_ID, "left").select(
-        ROW_ID, role.alias("role"), "arrival_hour", "indicators", width.alias("export_width")
+    encoded = materialize(encode_visits(training_rows(train).union(test), vocabulary))
+    flat = vocabulary.flatten(spread(encoded).drop(ROW_ID, TARGET).withColumnsRenamed(_EXPORTED_NAMES))
+
+    def export(side: str) -> None:
+        output.write_csv(f"{side}_X", flat.where(F.col("side") == side).drop("side"))
+
+    map_concurrently(spark, export, ["train", "test"])
+    exported = encoded.where("side = 'train'").drop("side")
+    return sides.join(exported, ROW_ID, "left").selectExpr(
+        ROW_ID,
+        "if(side != 'train', side, if(indicators IS NULL, 'dropped', 'exported')) AS role",
+        "arrival_hour",
+        "indicators",
+        f"{len(flat.columns) - 1} AS export_width",
     )

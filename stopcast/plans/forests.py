@@ -158,7 +158,7 @@ def repeated_holdout(
     filled = Scaler.fit(visits, MODEL_FEATURES).fill(visits)
     holdouts = map_concurrently(
         spark,
-        lambda seed: run_holdout({PREDICTION: learner}, filled, MODEL_FEATURES, seed, [ROW_ID]),
+        lambda seed: run_holdout({PREDICTION: learner}, filled, MODEL_FEATURES, seed),
         seeds,
     )
 

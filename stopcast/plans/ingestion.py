@@ -19,7 +19,7 @@ from stopcast.validation import InputError
 
 def _delivered_files(spark: SparkSession, tables: str) -> DataFrame:
     files = spread(read_table(spark, tables, DELIVERIES), "file_id")
-    return deliveries.with_detected_encoding(files)
+    return deliveries.with_encoding(files)
 
 
 def encoding_profile(spark: SparkSession, tables: str) -> DataFrame:

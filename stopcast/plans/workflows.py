@@ -36,7 +36,7 @@ from stopcast.schema import (
     TARGET,
     TEXT_COLUMNS,
 )
-from stopcast.sources.inputs import ORIGIN_COLUMNS, load_records, load_visits
+from stopcast.sources.inputs import RECORD_ID, all_records, load_files, load_visits
 from stopcast.sources.outputs import OutputFolder, predictions_name
 from stopcast.sources.storage import materialize
 from stopcast.sources.tables import PAST_VISITS, RAW_VISITS, small_table, spread
@@ -48,7 +48,7 @@ CANDIDATES = {
     "gradient_boosting": presets.GRADIENT_BOOSTING,
     "regularized_boosting": presets.REGULARIZED_BOOSTING,
 }
-_NOT_NUMBERS = (*ORIGIN_COLUMNS, KEY)
+_NOT_NUMBERS = (ROW_ID, *RECORD_ID, KEY)
 
 
 def _candidates(numbers: DataFrame) -> list[str]:
@@ -74,9 +74,10 @@ def _fill_and_scale(numbers: DataFrame, candidates: Sequence[str]) -> tuple[Data
 
 
 def _predict_held_out(
-    learner: Learner, numbers: DataFrame, seed: int, keep: Sequence[str] = (ROW_ID, KEY)
+    learner: Learner, numbers: DataFrame, seed: int, ids: Sequence[str] = (ROW_ID,)
 ) -> Holdout:
-    return run_holdout({PREDICTION: learner}, *_fill_and_scale(numbers, _candidates(numbers)), seed, keep)
+    scaled, features = _fill_and_scale(numbers, _candidates(numbers))
+    return run_holdout({PREDICTION: learner}, scaled, features, seed, ids)
 
 
 def _deliver(output: OutputFolder, holdout: Holdout, seed: int, run: str | None = None) -> None:
@@ -118,10 +119,10 @@ def predict_all_numeric(
 
     Writes ``predicted_passengers_up_random_forest``, ``metrics.csv`` and ``importances.csv``.
     """
-    records = load_records(spark, source)
+    records = all_records(load_files(spark, source))
     require_columns(records, [KEY, TARGET])
     numbers = materialize(with_products(to_numbers(records, other_columns(records, _NOT_NUMBERS))))
-    holdout = _predict_held_out(forest, numbers, seed, keep=["file_id", "record_no", KEY])
+    holdout = _predict_held_out(forest, numbers, seed, RECORD_ID)
 
     output = OutputFolder(spark, output_dir)
     _deliver(output, holdout, seed, "random_forest")
@@ -179,7 +180,7 @@ def compare_models(
     require_columns(visits, [ROW_ID, KEY, TARGET])
     numbers = materialize(to_numbers(spread(visits), other_columns(visits, _NOT_NUMBERS)))
     scaled, features = _fill_and_scale(numbers, _select_features(numbers, threshold))
-    holdout = run_holdout(learners, scaled, features, seed, keep=[ROW_ID, KEY])
+    holdout = run_holdout(learners, scaled, features, seed)
     winner = best_model(holdout.errors)
 
     output = OutputFolder(spark, output_dir)
@@ -188,7 +189,7 @@ def compare_models(
             output.write_predictions(holdout.test.where(F.lit(name == winner)), name, prediction=name)
     metrics = [[name, *errors, name == winner] for name, errors in holdout.errors.items()]
     output.report("metrics", ["model", *Errors._fields, "is_best"], metrics)
-    matrix = correlate_all(numbers, other_columns(numbers, ORIGIN_COLUMNS))
+    matrix = correlate_all(numbers, other_columns(numbers, [ROW_ID]))
     output.write_csv("correlations", matrix.hint("rebalance"))
     return holdout.all_rows().withColumns(
         {"features": F.lit(",".join(features)), "best_model": F.lit(winner)}

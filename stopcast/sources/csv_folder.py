@@ -23,6 +23,8 @@ from stopcast.validation import InputError
 
 # Files up to this size are read whole by one task.
 WHOLE_FILE_BYTES = 32 << 20
+# The files' numbers are broadcast if their paths take no more than this together.
+_BROADCAST_PATH_BYTES = 64 << 20
 
 # A quote at the start of a cell, up to the quote that closes it or the end of the data.
 _QUOTED_CELL = re.compile(rb'"(?<![^,\r\n]")(?:[^"]++|"")*+(?:"|\Z)')
@@ -49,8 +51,8 @@ def read_csv_files(
     """
     listing = _reader(spark, path).load(str(path), "binaryFile")
     listing = listing.select(F.col("_metadata.file_path").alias("file_name"), "length", "content")
-    n_files, largest = listing.selectExpr("count(*)", "max(length)").first()
-    if not n_files:
+    path_bytes, largest = listing.selectExpr("sum(length(file_name))", "max(length)").first()
+    if not largest:
         raise InputError(f"the input is empty: there are no CSV records at {path}")
 
     whole, pieces = F.col("length") <= whole_file_bytes, None
@@ -66,7 +68,8 @@ def read_csv_files(
     if encoding:
         files = files.withColumn("encoding", F.lit(encoding))
     numbered = with_row_numbers(listing.select("file_name"), ["file_name"], "file_id")
-    return files.join(numbered, "file_name")
+    strategy = "broadcast" if path_bytes <= _BROADCAST_PATH_BYTES else "shuffle_hash"
+    return files.join(numbered.hint(strategy), "file_name")
 
 
 def _reader(spark: SparkSession, path: str) -> DataFrameReader:

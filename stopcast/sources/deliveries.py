@@ -30,10 +30,11 @@ _RECORDS_PER_BATCH = 5_000
 _RECORD_FIELDS = "record_no long, cells array<string>, header_width int, positions array<int>"
 
 
-def with_detected_encoding(files: DataFrame) -> DataFrame:
-    """Add the ``encoding`` that the other functions of this module read each file in."""
+def with_encoding(files: DataFrame, encoding: str | None = None) -> DataFrame:
+    """Add the ``encoding`` to read each file in: the given one, or else the detected one."""
     require_columns(files, ["file_bytes"])
-    return files.withColumn("encoding", detect_encoding(F.col("file_bytes")))
+    detected = detect_encoding(F.col("file_bytes"))
+    return files.withColumn("encoding", F.lit(encoding) if encoding else detected)
 
 
 def _lines(data: pa.Scalar, encoding: pa.Scalar) -> Iterator[list[str]]:

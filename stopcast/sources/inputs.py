@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from stopcast.operators.coercion import apply_types
-from stopcast.operators.columns import keep_columns
-from stopcast.operators.ordering import with_row_numbers
 from stopcast.schema import ROW_ID
 from stopcast.sources import storage
 from stopcast.sources.csv_folder import read_csv_files
-from stopcast.sources.deliveries import accepted, header_names, read_records, with_detected_encoding
+from stopcast.sources.deliveries import accepted, header_names, read_records, with_encoding
 from stopcast.sources.tables import DELIVERIES, spread, table_path
 from stopcast.validation import InputError
 
-# Where a record came from. These columns are never features.
-ORIGIN_COLUMNS = (ROW_ID, "file_id", "record_no")
-_RESERVED_NAMES = {*ORIGIN_COLUMNS, "rejected_cells", "_file_no", ""}
+# Together these tell a delivered record from all others.
+RECORD_ID = ("file_id", "record_no")
 
-# A table cell holds at most 2 GB, and so fewer records than this.
-_RECORDS_PER_CELL = 1 << 30
+_RESERVED_NAMES = {*RECORD_ID, ROW_ID, "rejected_cells", ""}
 _RECORDS_PER_FILE = 1 << 38
 
 
@@ -35,20 +30,21 @@ def _parquet_path(spark: SparkSession, source: str, table: str) -> str | None:
     return None
 
 
-def _all_records(files: DataFrame, file_no: Column, records_per_file: int) -> DataFrame:
-    """The well-formed records under every column that a header names, as text."""
-    names = [name for name in header_names(files) if name.lower() not in _RESERVED_NAMES]
-    records = read_records(files.withColumn("_file_no", file_no), names, ["file_id", "_file_no"])
-    numbered = accepted(records).withColumn(ROW_ID, F.expr(f"_file_no * {records_per_file} + record_no"))
-    return apply_types(keep_columns(numbered, [*ORIGIN_COLUMNS, *names]), dict.fromkeys(names, "string"))
+def load_files(spark: SparkSession, source: str, encoding: str | None = None) -> DataFrame:
+    """Delivered files with their ``encoding``, from a table of deliveries or from CSV on disk."""
+    path = _parquet_path(spark, source, DELIVERIES)
+    if path is None:
+        return read_csv_files(spark, source, encoding)
+    return with_encoding(spread(spark.read.parquet(path), "file_id"), encoding)
 
 
-def read_csv(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
-    """Headed CSV files as one table of text, with the ``ORIGIN_COLUMNS`` of each record.
+def all_records(files: DataFrame) -> DataFrame:
+    """The well-formed records as text, under ``RECORD_ID`` and every column that a header names.
 
-    Missing-value tokens are null. A ``row_id`` column in the files is ignored.
+    Missing-value tokens are null. Unnamed columns, and any named like an id, are ignored.
     """
-    return _all_records(read_csv_files(spark, path, encoding), F.col("file_id"), _RECORDS_PER_FILE)
+    names = [name for name in header_names(files) if name.lower() not in _RESERVED_NAMES]
+    return apply_types(accepted(read_records(files, names)), dict.fromkeys(names, "string"))
 
 
 def load_visits(
@@ -57,28 +53,11 @@ def load_visits(
     """Visits with a ``row_id``, for a job that scans them several times.
 
     ``source`` is a folder of tables that includes ``table``, a Parquet table, or headed CSV: one
-    file or a folder of them. CSV is parsed once, in ``encoding`` or else in the detected one.
+    file or a folder of them. CSV is parsed once, in ``encoding`` or else in the detected one, and
+    its row ids ascend with the file's path and the record's place in it.
     """
     if path := _parquet_path(spark, source, table):
         return spark.read.parquet(path)
-    return storage.materialize(read_csv(spark, source, encoding).drop("file_id", "record_no"))
-
-
-def load_files(spark: SparkSession, source: str, encoding: str | None = None) -> DataFrame:
-    """Delivered files with their ``encoding``, from a table of deliveries or from CSV on disk."""
-    path = _parquet_path(spark, source, DELIVERIES)
-    if path is None:
-        return read_csv_files(spark, source, encoding)
-    files = spread(spark.read.parquet(path), "file_id")
-    return files.withColumn("encoding", F.lit(encoding)) if encoding else with_detected_encoding(files)
-
-
-def load_records(spark: SparkSession, source: str) -> DataFrame:
-    """Like ``read_csv``, from a table of deliveries or from CSV on disk."""
-    path = _parquet_path(spark, source, DELIVERIES)
-    if path is None:
-        return read_csv(spark, source)
-    files = spark.read.parquet(path)
-    numbered = with_row_numbers(files.select("file_id"), ["file_id"], "file_no")
-    files = with_detected_encoding(spread(files, "file_id").join(numbered, "file_id"))
-    return _all_records(files, F.col("file_no"), _RECORDS_PER_CELL)
+    records = all_records(read_csv_files(spark, source, encoding))
+    numbered = records.selectExpr(f"file_id * {_RECORDS_PER_FILE} + record_no AS {ROW_ID}", "*")
+    return storage.materialize(numbered.drop(*RECORD_ID))

@@ -47,15 +47,15 @@ def needs_spreading(table: DataFrame) -> bool:
     return storage.total_bytes(spark, map(unquote, files)) < slots * _ROW_GROUP_BYTES
 
 
-def spread(table: DataFrame, key: str = ROW_ID) -> DataFrame:
-    """Deal the rows of a few small files out to all task slots, by a unique key.
+def spread(table: DataFrame, *ids: str) -> DataFrame:
+    """Deal the rows of a few small files out to all task slots, by ``ids`` or by row id.
 
     A Parquet row group is read by one task, so costly work on such files would run on a few
     cores. Inputs with enough files or bytes are left alone and are not shuffled.
     """
     if not needs_spreading(table):
         return table
-    return table.repartition(task_slots(table.sparkSession), key)
+    return table.repartition(task_slots(table.sparkSession), *(ids or [ROW_ID]))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

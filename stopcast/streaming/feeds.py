@@ -38,7 +38,7 @@ def stream_ingest_files(spark: SparkSession, tables: str, output_dir: str | None
     Typed records go to the table ``visits``, and those with too many cells to ``quarantine``.
     """
     output = OutputFolder(spark, output_dir)
-    files = deliveries.with_detected_encoding(first_deliveries(stream_table(spark, tables, DELIVERIES)))
+    files = deliveries.with_encoding(first_deliveries(stream_table(spark, tables, DELIVERIES)))
     records = deliveries.read_visits(files, _FILE_COLUMNS)
 
     def load(batch: DataFrame, batch_id: int) -> None:

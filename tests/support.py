@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from stopcast.schema import MODEL_FEATURES, ROW_ID, TARGET
+from stopcast.schema import KEY, MODEL_FEATURES, PREDICTION, ROW_ID, TARGET
 
 
 def add_part(folder, name, table: pa.Table):
@@ -22,6 +22,10 @@ def add_part(folder, name, table: pa.Table):
     pq.write_table(table, place / f"part-{len(list(place.iterdir())):05}.parquet")
 
 
+def with_column(table: pa.Table, name, values) -> pa.Table:
+    return table.set_column(table.column_names.index(name), name, values)
+
+
 def read_arrow(folder, name) -> pa.Table:
     return pq.read_table(Path(folder) / f"{name}.parquet")
 
@@ -97,6 +101,15 @@ def read_csv_output(path):
     return list(header), records
 
 
+def assert_written(path, result: pd.DataFrame, column=PREDICTION):
+    """A prediction output holds the key and the prediction of each row that has one."""
+    predicted = result.dropna(subset=column)
+    pairs = zip(predicted[KEY].fillna(""), predicted[column].astype(int).astype(str), strict=True)
+    header, records = read_csv_output(path)
+    assert header == [KEY, TARGET], header
+    assert sorted(records) == sorted(map(list, pairs)), "the written predictions differ"
+
+
 def filled(visits: pd.DataFrame, names=MODEL_FEATURES) -> pd.DataFrame:
     values = visits[list(names)].astype(float).replace([np.inf, -np.inf], np.nan)
     return values.fillna(values.mean())
