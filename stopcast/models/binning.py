@@ -25,7 +25,7 @@ from stopcast.functions.numbers import to_number
 from stopcast.models.base import NO_TRAINING_ROWS, Learner, Model
 from stopcast.models.trees import MAX_BINS
 from stopcast.operators.coercion import to_numbers
-from stopcast.operators.columns import cells, keep_columns
+from stopcast.operators.columns import keep_columns, other_columns, summarise_columns
 from stopcast.operators.labels import labelled
 from stopcast.operators.scaling import exact_mean
 from stopcast.operators.sketches import quantiles
@@ -149,27 +149,28 @@ class BinnedTable:
     target_mean: float
 
 
-def _fit_binner(numbers: DataFrame, features: Sequence[str], target: str) -> tuple[Binner, int, float]:
-    """The binner, the number of rows and the target's mean, from one scan."""
-    summary = (
-        cells(in_few_tasks(numbers), [*features, target])
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("n_values"),
-            exact_mean("value").alias("mean"),
-            quantiles("value", _CUT_FRACTIONS, _CUT_RANK_ERROR).alias("cuts"),
-        )
+def _fit_binner(numbers: DataFrame, target: str) -> tuple[Binner, int, float]:
+    """The binner of the other columns, the number of rows and the target's mean, from one scan."""
+    summary = summarise_columns(
+        in_few_tasks(numbers),
+        numbers.columns,
+        F.count("value").alias("n_values"),
+        exact_mean("value").alias("mean"),
+        quantiles("value", _CUT_FRACTIONS, _CUT_RANK_ERROR).alias("cuts"),
     )
     found = {row.column_name: row for row in summary.collect()}
-    if not found:
-        raise InputError(NO_TRAINING_ROWS)
     n_rows = found[target].n_values
-    fills = [found[name].mean or 0.0 for name in features]
-    cuts = []
+    if not n_rows:
+        raise InputError(NO_TRAINING_ROWS)
+
+    features = other_columns(numbers, [target])
+    fills, cuts = [found[name].mean or 0.0 for name in features], []
     for name, fill in zip(features, fills, strict=True):
-        around_fill = [math.nextafter(fill, -math.inf), fill] if found[name].n_values < n_rows else []
-        cuts.append(sorted({*(found[name].cuts or []), *around_fill}))
-    return Binner(list(features), fills, cuts), n_rows, found[target].mean
+        points = set(found[name].cuts or [])
+        if found[name].n_values < n_rows:
+            points |= {math.nextafter(fill, -math.inf), fill}
+        cuts.append(sorted(points))
+    return Binner(features, fills, cuts), n_rows, found[target].mean
 
 
 @contextmanager
@@ -177,7 +178,7 @@ def binned(rows: DataFrame, features: Sequence[str], target: str = TARGET) -> It
     """Bin the rows that have a target, and keep them cached for the length of a ``with`` block."""
     used = [*features, target]
     numbers = to_numbers(keep_columns(labelled(rows, target), used), used)
-    binner, n_rows, target_mean = _fit_binner(numbers, features, target)
+    binner, n_rows, target_mean = _fit_binner(numbers, target)
     blocks = (
         numbers.select(
             binner.apply(numbers, _as_keys, "binary").alias("bins"),

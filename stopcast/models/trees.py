@@ -42,17 +42,20 @@ def leaves(values: Sequence[float], first: int = 0) -> np.ndarray:
     return nodes
 
 
+def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values[..., positions]`` for positions known to be valid, which spares checking them."""
+    return values.take(positions, axis=-1, mode="wrap")
+
+
 def descend(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The leaf that each row falls into."""
     n_rows = bins.shape[1]
     left, cut = tree["left"].astype(np.intp), tree["cut"].copy()
     offset = tree["feature"].astype(np.intp) * n_rows
     flat, row, node = bins.ravel(), np.arange(n_rows), np.zeros(n_rows, np.intp)
-    while True:
-        child = left.take(node) + (flat.take(offset.take(node) + row) > cut.take(node))
-        if np.array_equal(child, node):
-            return node
-        node = child
+    while not np.array_equal(child := _pick(left, node), node):
+        node = child + (_pick(flat, _pick(offset, node) + row) > _pick(cut, node))
+    return node
 
 
 def predict(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
@@ -100,21 +103,21 @@ def best_cuts(
     last = _run_ends(owner)
 
     def sides(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        edges = np.concatenate([[0], sums.take(last)])
-        return sums - edges.take(owner), edges[1:].take(owner) - sums
+        edges = np.concatenate([[0], _pick(sums, last)])
+        return sums - _pick(edges, owner), _pick(edges[1:], owner) - sums
 
     (left_weight, right_weight), (left_total, right_total) = sides(running[0]), sides(running[1])
     right_weight[last] = 1
     score = left_total**2 / (left_weight + rule.l2) + right_total**2 / (right_weight + rule.l2)
-    uncut = score.take(last)
+    uncut = _pick(score, last)
     if rule.min_leaf > 1:
         score *= np.minimum(*sides(running[2])) >= rule.min_leaf
 
     top, best = np.zeros(len(last)), last.copy()
     np.maximum.at(top, owner, score)
-    winners = (score == top.take(owner)).nonzero()[0]
-    np.minimum.at(best, owner.take(winners), winners)
-    halfway_to_next_bin = (keys.take(best) + keys.take(np.minimum(best + 1, last)) - 1) >> 1
+    winners = (score == _pick(top, owner)).nonzero()[0]
+    np.minimum.at(best, _pick(owner, winners), winners)
+    halfway_to_next_bin = (_pick(keys, best) + _pick(keys, np.minimum(best + 1, last)) - 1) >> 1
     gain = top - uncut
     return gain * (gain > _NOISE * uncut), halfway_to_next_bin & ((1 << bits) - 1)
 
@@ -124,11 +127,12 @@ def _running_sums(keys: np.ndarray, n_slots: int, columns: Sequence[np.ndarray])
     if n_slots <= _SLOTS_PER_CELL * len(keys):
         sums = [np.bincount(keys, column) for column in columns]
         present = (sums[0] > 0).nonzero()[0]
-        return present, [column.take(present).cumsum() for column in sums]
-    tagged = np.sort((keys << 32) | np.arange(len(keys)))
+        return present, [_pick(column, present).cumsum() for column in sums]
+    tagged = (keys << 32) | np.arange(len(keys))
+    tagged.sort()
     keys, order = tagged >> 32, tagged & 0xFFFFFFFF
     ends = _run_ends(keys)
-    return keys.take(ends), [column.take(order).cumsum().take(ends) for column in columns]
+    return _pick(keys, ends), [_pick(_pick(column, order).cumsum(), ends) for column in columns]
 
 
 def _best_splits(node, n_nodes, bins, columns, features, rule):
@@ -152,26 +156,31 @@ def grow(
     tried in ``order`` if that is given.
     """
     features = [f for f in order or range(len(bins)) if bins[f].min() < bins[f].max()]
-    node = np.zeros(bins.shape[1], np.intp)
+    fewest_rows = max(rule.min_split, 2 * rule.min_leaf)
+    node, n_nodes = np.zeros(bins.shape[1], np.intp), 1
     levels, gains, size = [], [], 0
-    for level in range(depth + 1):
-        weight, total, rows = (np.bincount(node, column) for column in sums)
-        nodes = leaves(total / (weight + rule.l2), size)
-        size += len(nodes)
+    while n_nodes:
+        # Cells whose node was not split have the number just past this level's nodes.
+        weight, total, rows = (np.bincount(node, line, n_nodes + 1)[:n_nodes] for line in sums)
+        levels.append(leaves(total / (weight + rule.l2), size))
+        gains.append(np.zeros(n_nodes))
+        size += n_nodes
+        is_open = np.append(rows >= fewest_rows, False)
+        if len(levels) > depth or not is_open.any():
+            break
+        going_on, open_nodes = _pick(is_open, node).nonzero()[0], is_open.nonzero()[0]
+        if len(going_on) < len(node):
+            node, bins, sums = (_pick(array, going_on) for array in (node, bins, sums))
+            node = _pick(is_open.cumsum() - 1, node)
+
         columns = sums if rule.min_leaf > 1 else sums[:2]
-        tried = features if level < depth else []
-        gain, feature, cut = _best_splits(node, len(nodes), bins, columns, tried, rule)
-        splits = (gain > 0) & (rows >= rule.min_split)
-        left = 2 * (splits.cumsum() - 1)
+        gain, feature, cut = _best_splits(node, len(open_nodes), bins, columns, features, rule)
+        splits = gain > 0
+        left, n_nodes = 2 * (splits.cumsum() - 1), 2 * np.count_nonzero(splits)
         for field, values in (("left", size + left), ("feature", feature), ("cut", cut)):
-            nodes[field][splits] = values[splits]
-        levels.append(nodes)
-        gains.append(gain * splits)
-        if not splits.any():
-            break
-        if not splits.all():
-            going_on = splits.take(node).nonzero()[0]
-            node, bins, sums = (array.take(going_on, axis=-1) for array in (node, bins, sums))
-        own_bin = bins.ravel().take((feature * len(node)).take(node) + np.arange(len(node)))
-        node = left.take(node) + (own_bin > cut.take(node))
+            levels[-1][field][open_nodes[splits]] = values[splits]
+        gains[-1][open_nodes] = gain
+        left[~splits], cut[~splits] = n_nodes, MAX_BINS - 1
+        own_bin = _pick(bins.ravel(), _pick(feature * len(node), node) + np.arange(len(node)))
+        node = _pick(left, node) + (own_bin > _pick(cut.astype(np.uint8), node))
     return np.concatenate(levels), np.concatenate(gains)

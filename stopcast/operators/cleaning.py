@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from stopcast.functions.numbers import to_number
 from stopcast.functions.sql_text import quoted
-from stopcast.operators.columns import by_column, keep_columns, other_columns
+from stopcast.operators.columns import keep_columns, other_columns, summarise_columns
 from stopcast.schema import ROW_ID
 from stopcast.validation import require_columns
 
@@ -60,7 +60,9 @@ def profile_gaps(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column, how often it is missing, and how often it is its row's only gap."""
     counted = null_non_finite(table).withColumn("_gaps", count_nulls(names))
     gaps = counted.withColumns({n: F.expr(f"if({quoted(n)} IS NULL, _gaps, 0)") for n in names})
-    return by_column(gaps, names).agg(
+    return summarise_columns(
+        gaps,
+        names,
         F.expr("count_if(value > 0) AS n_missing"),
         F.expr("try_divide(count_if(value > 0), count(value)) AS missing_share"),
         F.expr("count_if(value = 1) AS n_sole_gap"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stopcast.functions import numbers
 from stopcast.functions.sql_text import quoted
-from stopcast.operators.columns import by_column
+from stopcast.operators.columns import summarise_columns
 from stopcast.validation import require_columns
 
 _PARSERS = {
@@ -68,18 +68,14 @@ def profile_types(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
     One odd cell decides. A column with nothing but missing cells counts as double.
     """
-    require_columns(table, names)
-    kinds = table.withColumns({name: numbers.cell_kind(name) for name in names})
-    counts = {f"n_{kind}": F.expr(f"count_if(value = '{kind}')") for kind in _CELL_KINDS}
-    return (
-        by_column(kinds, names)
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .select(
-            "column_name",
-            F.array_position(F.lit(list(names)), F.col("column_name")).cast("int").alias("position"),
-            *counts,
-            _inferred_type().alias("inferred_type"),
-        )
+    counts = [F.expr(f"count_if(value = '{kind}') AS n_{kind}") for kind in _CELL_KINDS]
+    profile = summarise_columns(table, names, *counts, cell=numbers.cell_kind("value"))
+    position = F.array_position(F.lit(list(names)), F.col("column_name")).cast("int")
+    return profile.select(
+        "column_name",
+        position.alias("position"),
+        *profile.columns[1:],
+        _inferred_type().alias("inferred_type"),
     )
 
 

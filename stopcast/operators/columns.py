@@ -1,10 +1,14 @@
-"""Choosing columns, and turning columns into rows for per-column summaries."""
+"""Choosing columns, and turning columns into rows for per-column summaries.
+
+Grouping cells by their column summarises any number of columns in one scan, with generated code
+whose size does not depend on that number. The cells are combined before any shuffle.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +16,9 @@ from stopcast.functions.sql_text import quoted
 from stopcast.sources.tables import small_table
 from stopcast.validation import require_columns
 
+# SQL for the table's number of rows among the aggregates of ``summarise_columns``.
+ROWS_SUMMARISED = "(count(*) - 1)"
+
 
 def keep_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named columns in that order; an absent one is an error."""
@@ -41,11 +48,7 @@ def numeric_columns(table: DataFrame, excluded: Collection[str] = (), flags: boo
 
 
 def cells(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row ``(*keep, column_name, value)`` per cell of some columns of one type.
-
-    Grouping these by ``column_name`` summarises any number of columns in one scan, with code
-    whose size does not depend on that number. The cells are combined before any shuffle.
-    """
+    """One row ``(*keep, column_name, value)`` per cell of some columns of one type."""
     require_columns(table, [*keep, *names])
     kept = list(map(quoted, keep))
     if not names:
@@ -53,14 +56,22 @@ def cells(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> D
     return table.unpivot(kept, list(map(quoted, names)), "column_name", "value")
 
 
-def by_column(table: DataFrame, names: Sequence[str]) -> GroupedData:
-    """The cells of some columns, grouped by ``column_name`` and ready for aggregates of ``value``.
+def summarise_columns(
+    table: DataFrame, names: Sequence[str], *aggregates: Column, cell: Column | None = None
+) -> DataFrame:
+    """One row per named column: ``column_name`` and some aggregates of its cells, called ``value``.
 
-    Every group holds one extra null, so that an empty table still has a group for each column.
+    The columns must be of one type. ``cell``, an expression of ``value``, is applied to each cell
+    first. The aggregates also see one extra null, so that an empty table still gives every row.
     """
-    long = cells(table, names)
-    padding = small_table(table.sparkSession, [(name, None) for name in names], long.schema.toNullable())
-    return long.unionByName(padding).groupBy("column_name")
+    require_columns(table, names)
+    long = table.selectExpr(f"posexplode(array({', '.join(map(quoted, names))})) AS (_at, value)")
+    if cell is not None:
+        long = long.withColumn("value", cell)
+    nulls = [(at, None) for at in range(len(names))]
+    padded = long.union(small_table(table.sparkSession, nulls, long.schema.toNullable()).coalesce(1))
+    name = F.lit(list(names))[F.col("_at")].alias("column_name")
+    return padded.groupBy("_at").agg(*aggregates).select(name, "*").drop("_at")
 
 
 def levels(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ positions of their indicators, until a flat export asks for one column per level
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -44,9 +44,15 @@ def _own_indicator(name: str) -> Column:
     return indicator_name(F.lit(name), F.expr(f"string({quoted(name)})"))
 
 
+def _without_nulls(values: Iterable[Column], impossible: int | str) -> Column:
+    # Unlike array_compact, this does not take the whole projection out of generated code.
+    gap = F.lit(impossible)
+    return F.array_remove(F.array(gap, *(F.coalesce(value, gap) for value in values)), gap)
+
+
 def indicator_names(names: Sequence[str]) -> Column:
     """The names of a row's indicators when every value counts as a level."""
-    return F.array_compact(F.array(*map(_own_indicator, names)))
+    return _without_nulls(map(_own_indicator, names), "")
 
 
 def position_column(name: str) -> str:
@@ -127,8 +133,8 @@ class Vocabulary:
         positions = {name: F.col(quoted(position_column(name))) for name in self.blocks}
         names = [F.when(at.isNotNull(), _own_indicator(name)) for name, at in positions.items()]
         encoded = {
-            "indicators": F.array_compact(F.array(*names).cast("array<string>")),
-            "active": F.array_compact(F.array(*positions.values()).cast("array<int>")),
+            "indicators": _without_nulls(names, ""),
+            "active": _without_nulls(positions.values(), -1),
         }
         return self.locate(rows).withColumns(encoded).drop(*map(position_column, self.blocks))
 

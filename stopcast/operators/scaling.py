@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stopcast.functions.numbers import z_score
 from stopcast.functions.sql_text import double, quoted
 from stopcast.operators.coercion import to_numbers
-from stopcast.operators.columns import cells
+from stopcast.operators.columns import ROWS_SUMMARISED, summarise_columns
 from stopcast.sources.tables import small_table
 from stopcast.validation import require_columns
 
@@ -25,10 +25,10 @@ class ColumnStats(NamedTuple):
     A constant column has deviation 1. A wholly missing one also has no mean.
     """
 
-    n_rows: int = 0
-    n_values: int = 0
-    mean: float | None = None
-    deviation: float = 1.0
+    n_rows: int
+    n_values: int
+    mean: float | None
+    deviation: float
 
 
 def exact_mean(name: str) -> Column:
@@ -46,18 +46,17 @@ class Scaler:
     @classmethod
     def fit(cls, table: DataFrame, names: Sequence[str]) -> Scaler:
         """Measure the named columns in one scan, reading them as numbers."""
-        summary = (
-            cells(to_numbers(table, names), names)
-            .groupBy("column_name")
-            .agg(
-                F.count("*"),
-                F.count("value"),
-                exact_mean("value"),
-                F.expr("if(min(value) < max(value), sqrt(var_pop(value) * count(value) / count(*)), 1)"),
-            )
+        deviation = f"sqrt(var_pop(value) * try_divide(count(value), {ROWS_SUMMARISED}))"
+        summary = summarise_columns(
+            to_numbers(table, names),
+            names,
+            F.expr(ROWS_SUMMARISED),
+            F.count("value"),
+            exact_mean("value"),
+            F.expr(f"if(min(value) < max(value), {deviation}, 1)"),
         )
         found = {name: ColumnStats(*figures) for name, *figures in summary.collect()}
-        return cls({name: found.get(name, ColumnStats()) for name in names})
+        return cls({name: found[name] for name in names})
 
     def non_empty(self, names: Sequence[str]) -> list[str]:
         """Those of the named columns that held at least one number."""

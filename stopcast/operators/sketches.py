@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from stopcast.cluster import in_few_tasks
 from stopcast.functions.sql_text import double, quoted
 from stopcast.operators.coercion import to_numbers
-from stopcast.operators.columns import as_text, by_column, cells
+from stopcast.operators.columns import as_text, summarise_columns
+from stopcast.validation import require_columns
 
 # A distinct count is exact up to 2 ** _DISTINCT_BITS values; beyond, its standard error is 0.8 %.
 _DISTINCT_BITS = 14
@@ -39,30 +40,33 @@ def frequent_values(name: str, share: float) -> Column:
 
 def count_levels(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column, the exact number of non-null values and an estimate of the distinct ones."""
-    # The sketch skips empty text, which is a level here, so it is given hashes.
-    hashed = F.expr("if(value IS NULL, NULL, xxhash64(value))")
-    return by_column(in_few_tasks(as_text(table, names)), names).agg(
+    require_columns(table, names)
+    # Hashes have one type for all columns, and the sketch would skip empty text, which is a level.
+    hashed = table.withColumns(
+        {name: F.expr(f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)") for name in names}
+    )
+    return summarise_columns(
+        in_few_tasks(hashed),
+        names,
         F.count("value").alias("n_values"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _DISTINCT_BITS)).alias("approx_levels"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("value", _DISTINCT_BITS)).alias("approx_levels"),
     )
 
 
 def frequent_levels(table: DataFrame, names: Sequence[str], share: float) -> DataFrame:
     """The levels that about ``share`` of the rows or more have, with their estimated rows."""
-    return (
-        cells(in_few_tasks(as_text(table, names)), names)
-        .groupBy(F.col("column_name").alias("source_column"))
-        .agg(frequent_values("value", share).alias("frequent"))
-        .select("source_column", F.inline("frequent").alias("level", "approx_rows"))
+    frequent = frequent_values("value", share).alias("frequent")
+    return summarise_columns(in_few_tasks(as_text(table, names)), names, frequent).selectExpr(
+        "column_name AS source_column", "inline(frequent) AS (level, approx_rows)"
     )
 
 
 def split_points(table: DataFrame, names: Sequence[str], bins: int) -> DataFrame:
     """Per feature, the ``bins - 1`` values that cut it into bins of about equal size."""
-    fractions = [cut_no / bins for cut_no in range(1, bins)]
+    cuts = quantiles("value", [cut_no / bins for cut_no in range(1, bins)]).alias("cuts")
+    n_values = F.count("value").alias("n_values")
     return (
-        by_column(in_few_tasks(to_numbers(table, names)), names)
-        .agg(F.count("value").alias("n_values"), quantiles("value", fractions).alias("cuts"))
+        summarise_columns(in_few_tasks(to_numbers(table, names)), names, n_values, cuts)
         .withColumn("cut_no", F.expr(f"explode(sequence(1, {bins - 1}))"))
         .selectExpr("column_name AS feature", "cut_no", "n_values", "cuts[cut_no - 1] AS cut_value")
     )

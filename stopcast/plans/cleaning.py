@@ -10,6 +10,7 @@ from stopcast.operators.cleaning import count_copies, count_nulls, null_non_fini
 from stopcast.operators.columns import other_columns
 from stopcast.operators.features import training_rows
 from stopcast.schema import KEY, ROW_ID, TARGET
+from stopcast.sources.inputs import load_visits
 from stopcast.sources.outputs import OutputFolder
 from stopcast.sources.tables import PAST_VISITS, read_table
 
@@ -20,15 +21,17 @@ def missing_value_profile(spark: SparkSession, tables: str) -> DataFrame:
     return profile_gaps(visits, other_columns(visits, [ROW_ID]))
 
 
-def drop_duplicate_rows(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+def drop_duplicate_rows(
+    spark: SparkSession, source: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the first copy of each visit that was delivered more than once, and count its copies.
 
-    The kept rows go to a ``stop_visits`` table, so the output folder can be the next job's input.
+    The table ``distinct_visits`` gets the kept rows with all their columns and ``n_copies``.
+    ``source`` may also be a Parquet table, such as that one, or headed CSV.
     """
-    first_copies = count_copies(read_table(spark, tables, PAST_VISITS))
-    output = OutputFolder(spark, output_dir)
-    output.write_table(f"{PAST_VISITS}.parquet", first_copies.drop("n_copies"))
-    return first_copies.select(ROW_ID, KEY, TARGET, "n_copies")
+    first_copies = count_copies(load_visits(spark, source, PAST_VISITS).drop("n_copies"))
+    stored = OutputFolder(spark, output_dir).write_table("distinct_visits", first_copies)
+    return stored.select(ROW_ID, KEY, TARGET, "n_copies")
 
 
 def clean_visits(spark: SparkSession, tables: str) -> DataFrame:

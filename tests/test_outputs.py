@@ -49,8 +49,9 @@ def test_an_output_cannot_be_the_folder_itself_or_lie_outside_it(spark, tmp_path
 
 def test_deduplicating_the_written_table_removes_nothing(spark, awkward_tables, tmp_path):
     kept = cleaning.drop_duplicate_rows(spark, awkward_tables, tmp_path).collect()
-    assert read_arrow(tmp_path, "stop_visits").column_names == [ROW_ID, *VISIT_COLUMNS]
-    assert_rows(cleaning.drop_duplicate_rows(spark, tmp_path), [(*row[:-1], 1) for row in kept])
+    written = str(tmp_path / "distinct_visits")
+    assert spark.read.parquet(written).columns == [ROW_ID, *VISIT_COLUMNS, "n_copies"]
+    assert_rows(cleaning.drop_duplicate_rows(spark, written), [(*row[:-1], 1) for row in kept])
 
 
 def test_the_pruned_table_has_the_kept_columns_as_numbers(spark, awkward_tables, tmp_path):
