@@ -75,7 +75,7 @@ class ForestTasks:
         return np.random.default_rng([self.seed, tree, node]).permutation(self.n_features).tolist()
 
     def _samples(self, blocks: Batches) -> Iterator[tuple[int, Block, np.ndarray]]:
-        """Per block and tree: the sampled cells in wanted leaves, and each one's leaf in the plan."""
+        """Per block and tree: the sampled cells in wanted leaves, and each one's planned leaf."""
         for block in unpack(blocks, self.n_features):
             bootstrap = Bootstrap(block, self.seed)
             for tree, (trunk, wanted) in self.plan.value.items():
@@ -90,7 +90,8 @@ class ForestTasks:
                     yield tree, sample, slots
 
     def _pieces(self, tree: int, data: dict[int, bytes]) -> pa.RecordBatch:
-        nodes, levels_left, partitions = zip(*(self.plan.value[tree][1][slot] for slot in data), strict=True)
+        _, wanted = self.plan.value[tree]
+        nodes, levels_left, partitions = zip(*(wanted[slot] for slot in data), strict=True)
         return pa.record_batch(
             {
                 "tree": [tree] * len(data),
@@ -121,23 +122,23 @@ class ForestTasks:
         """Add up one node's histograms, one at a time, and find its best split."""
         first = next(pieces)
         tree, node = first["tree"][0].as_py(), first["node"][0].as_py()
-        parts = (np.frombuffer(part.as_py()) for batch in chain([first], pieces) for part in batch["data"])
+        parts = chain.from_iterable(batch["data"] for batch in chain([first], pieces))
+        summed = sum(np.frombuffer(part.as_py()) for part in parts)
         order = self._feature_order(tree, node)
-        histogram = sum(parts).reshape(_LINES, self.n_features, -1)[:, order]
+        histogram = summed.reshape(_LINES, self.n_features, -1)[:, order]
 
-        keys = np.flatnonzero(histogram[0])
-        running = histogram.reshape(_LINES, -1)[:, keys].cumsum(axis=1)
-        gains, cuts = trees.best_cuts(keys, trees.BIN_BITS, running, self.rule)
-        best = gains.argmax()
-        sides = np.split(histogram[:, best], [cuts[best] + 1], axis=1)
+        slots, totals = np.flatnonzero(histogram[0]), histogram[:, 0].sum(axis=1, keepdims=True)
+        lines = histogram.reshape(_LINES, -1)[:, slots]
+        (gain,), (feature,), (cut,), _ = trees.best_splits(slots, lines, totals, self.rule)
+        sides = np.split(histogram[:, feature], [cut + 1], axis=1)
         weight, total, rows, cells = np.stack([side.sum(axis=1) for side in sides], axis=1)
         split = {
             "tree": tree,
             "node": node,
             "value": total.sum() / weight.sum(),
-            "gain": gains[best] if rows.sum() >= self.rule.min_split else 0.0,
-            "feature": order[best],
-            "cut": cuts[best],
+            "gain": gain if rows.sum() >= self.rule.min_split else 0.0,
+            "feature": order[feature],
+            "cut": cut,
             "child_values": total / np.maximum(weight, 1),
             "child_rows": rows,
             "child_cells": cells,

@@ -21,8 +21,6 @@ NODE = np.dtype([("left", "<i4"), ("feature", "<u2"), ("cut", "u1"), ("value", "
 
 # A gain below this share of the node's own score is rounding noise.
 _NOISE = 1e-12
-# Beyond this many histogram slots per cell, sorting the cells is faster than filling the slots.
-_SLOTS_PER_CELL = 3
 
 
 class SplitRule(NamedTuple):
@@ -33,6 +31,15 @@ class SplitRule(NamedTuple):
     l2: float = 0.0
 
 
+class Splits(NamedTuple):
+    """The best split of each of some nodes. ``entry`` is the last histogram entry to go left."""
+
+    gain: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    entry: np.ndarray
+
+
 def leaves(values: Sequence[float], first: int = 0) -> np.ndarray:
     """Leaf records for the positions of a tree from ``first`` on."""
     nodes = np.zeros(len(values), NODE)
@@ -84,67 +91,83 @@ def graft(trunk: np.ndarray, branches: Mapping[int, np.ndarray]) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _run_ends(values: np.ndarray) -> np.ndarray:
-    changes = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=changes[:-1])
-    return changes.nonzero()[0]
+def best_splits(
+    slots: np.ndarray, histograms: Sequence[np.ndarray], totals: np.ndarray, rule: SplitRule
+) -> Splits:
+    """Each node's best split. Its gain is 0 if none helps, and the earlier feature wins a tie.
+
+    ``slots`` lists the nodes' non-empty bins as ``feature * MAX_BINS + bin``, node after node and
+    ascending within each; several nodes need at least two features. ``histograms`` holds those
+    entries' weight, weighted target and, if leaves have a minimum size, rows. ``totals`` holds
+    the same three lines for the nodes.
+    """
+    feature = slots >> BIN_BITS
+    last = np.append(feature[1:] != feature[:-1], True).nonzero()[0].reshape(totals.shape[1], -1)
+    sizes = np.diff(last[:, -1], prepend=-1)
+    starts = sizes.cumsum() - sizes
+
+    def sides(line: int) -> tuple[np.ndarray, np.ndarray]:
+        # Taking the node's total off each feature's last entry lets the running sum start anew.
+        left = histograms[line].copy()
+        left[last] -= totals[line][:, None]
+        left.cumsum(out=left)
+        return left, totals[line].repeat(sizes) - left
+
+    score = np.zeros(len(slots))
+    for weight, total in zip(sides(0), sides(1), strict=True):
+        weight[last] = np.inf
+        total *= total
+        total /= weight + rule.l2 if rule.l2 else weight
+        score += total
+    if rule.min_leaf > 1:
+        score *= np.minimum(*sides(2)) >= rule.min_leaf
+
+    top, uncut = np.maximum.reduceat(score, starts), totals[1] ** 2 / (totals[0] + rule.l2)
+    winners = (score == top.repeat(sizes)).nonzero()[0]
+    best = winners[winners.searchsorted(starts)]
+    halfway_to_next_bin = (slots[best] + _pick(slots, best + 1) - 1) // 2
+    gain = np.where(top - uncut > _NOISE * uncut, top - uncut, 0)
+    return Splits(gain, feature[best].astype(np.intp), halfway_to_next_bin % MAX_BINS, best)
 
 
-def best_cuts(
-    keys: np.ndarray, bits: int, running: Sequence[np.ndarray], rule: SplitRule
-) -> tuple[np.ndarray, np.ndarray]:
-    """The gain and the bin of the best cut in each of several histograms.
+class _Histograms:
+    """Which histogram entry each cell adds to, per feature, on the current level of a tree.
 
-    ``keys`` lists their non-empty bins in ascending order as ``histogram << bits | bin``.
-    ``running`` holds the running sums over that list of the weight, of the weighted target and,
-    if leaves have a minimum size, of the rows. The gain is 0 where no allowed cut helps.
+    The next level lists all left children and then all right ones. Their entries are two copies
+    of the current ones, less those that stay empty, so they remain in order without any sorting.
     """
-    owner = keys >> bits
-    last = _run_ends(owner)
 
-    def sides(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        edges = np.concatenate([[0], _pick(sums, last)])
-        return sums - _pick(edges, owner), _pick(edges[1:], owner) - sums
-
-    (left_weight, right_weight), (left_total, right_total) = sides(running[0]), sides(running[1])
-    right_weight[last] = 1
-    score = left_total**2 / (left_weight + rule.l2) + right_total**2 / (right_weight + rule.l2)
-    uncut = _pick(score, last)
-    if rule.min_leaf > 1:
-        score *= np.minimum(*sides(running[2])) >= rule.min_leaf
-
-    top, best = np.zeros(len(last)), last.copy()
-    np.maximum.at(top, owner, score)
-    winners = (score == _pick(top, owner)).nonzero()[0]
-    np.minimum.at(best, _pick(owner, winners), winners)
-    halfway_to_next_bin = (_pick(keys, best) + _pick(keys, np.minimum(best + 1, last)) - 1) >> 1
-    gain = top - uncut
-    return gain * (gain > _NOISE * uncut), halfway_to_next_bin & ((1 << bits) - 1)
-
-
-def _running_sums(keys: np.ndarray, n_slots: int, columns: Sequence[np.ndarray]):
-    """The distinct keys in ascending order, and each column's running sum over them."""
-    if n_slots <= _SLOTS_PER_CELL * len(keys):
-        sums = [np.bincount(keys, column) for column in columns]
-        present = (sums[0] > 0).nonzero()[0]
-        return present, [_pick(column, present).cumsum() for column in sums]
-    tagged = (keys << 32) | np.arange(len(keys))
-    tagged.sort()
-    keys, order = tagged >> 32, tagged & 0xFFFFFFFF
-    ends = _run_ends(keys)
-    return _pick(keys, ends), [_pick(_pick(column, order).cumsum(), ends) for column in columns]
-
-
-def _best_splits(node, n_nodes, bins, columns, features, rule):
-    """The gain, feature and cut of each node's best split; the earlier feature wins a tie."""
-    gain, (feature, cut) = np.zeros(n_nodes), np.zeros((2, n_nodes), np.intp)
-    for candidate in features:
-        bits = int(bins[candidate].max()).bit_length()
-        keys, running = _running_sums((node << bits) | bins[candidate], n_nodes << bits, columns)
-        its_gain, its_cut = best_cuts(keys, bits, running, rule)
-        better = (its_gain > gain).nonzero()[0]
-        gain[better], feature[better], cut[better] = its_gain[better], candidate, its_cut[better]
-    return gain, feature, cut
+    def __init__(self, bins: np.ndarray):
+        self.slots = np.arange(len(bins) * MAX_BINS, dtype=np.int32)
+        self.entries = bins + MAX_BINS * np.arange(len(bins))[:, None]
+
+    def keep(self, cells: np.ndarray) -> None:
+        """Go on with these cells only."""
+        self.entries = _pick(self.entries, cells)
+
+    def _sum(self, line: np.ndarray) -> np.ndarray:
+        # Near the root the entries are few, and it is faster to take one feature at a time.
+        if len(self.slots) < len(line) // 2:
+            return sum(np.bincount(entries, line, len(self.slots)) for entries in self.entries)
+        return np.bincount(self.entries.ravel(), np.tile(line, len(self.entries)))
+
+    def add_up(self, lines: np.ndarray) -> list[np.ndarray]:
+        """Sum each line of the cells per entry, and forget the entries that no cell has."""
+        sums = list(map(self._sum, lines))
+        filled, renumbered = (sums[0] > 0).nonzero()[0], np.empty(len(self.slots), np.intp)
+        self.slots, renumbered[filled] = _pick(self.slots, filled), np.arange(len(filled))
+        for entries in self.entries:
+            entries[:] = _pick(renumbered, entries)
+        return [_pick(line, filled) for line in sums]
+
+    def split(self, node_of_cell: np.ndarray, splits: Splits) -> np.ndarray:
+        """Move on to the next level, and tell which cells go right."""
+        n_cells = len(node_of_cell)
+        deciding = _pick(splits.feature * n_cells, node_of_cell) + np.arange(n_cells)
+        goes_right = _pick(self.entries.ravel(), deciding) > _pick(splits.entry, node_of_cell)
+        self.entries += len(self.slots) * goes_right
+        self.slots = np.tile(self.slots, 2)
+        return goes_right
 
 
 def grow(
@@ -155,32 +178,33 @@ def grow(
     ``sums`` has three lines: each cell's weight, its weighted target and its rows. Features are
     tried in ``order`` if that is given.
     """
-    features = [f for f in order or range(len(bins)) if bins[f].min() < bins[f].max()]
-    fewest_rows = max(rule.min_split, 2 * rule.min_leaf)
-    node, n_nodes = np.zeros(bins.shape[1], np.intp), 1
-    levels, gains, size = [], [], 0
-    while n_nodes:
+    varying = [f for f in order or range(len(bins)) if bins[f].min() < bins[f].max()]
+    features = np.resize(varying or [0], max(len(varying), 2))
+    histograms, node = _Histograms(bins[features]), np.zeros(bins.shape[1], np.intp)
+    gains = np.zeros(min(2 * len(node), 2 << depth))
+    tree, size, level = leaves(gains), 1, np.array([0])
+    for levels_left in range(depth, -1, -1):
         # Cells whose node was not split have the number just past this level's nodes.
-        weight, total, rows = (np.bincount(node, line, n_nodes + 1)[:n_nodes] for line in sums)
-        levels.append(leaves(total / (weight + rule.l2), size))
-        gains.append(np.zeros(n_nodes))
-        size += n_nodes
-        is_open = np.append(rows >= fewest_rows, False)
-        if len(levels) > depth or not is_open.any():
+        totals = np.stack([np.bincount(node, line)[: len(level)] for line in sums])
+        tree["value"][level] = totals[1] / (totals[0] + rule.l2)
+        is_open = np.append(totals[2] >= max(rule.min_split, 2 * rule.min_leaf), False)
+        if not levels_left or not is_open.any():
             break
-        going_on, open_nodes = _pick(is_open, node).nonzero()[0], is_open.nonzero()[0]
-        if len(going_on) < len(node):
-            node, bins, sums = (_pick(array, going_on) for array in (node, bins, sums))
-            node = _pick(is_open.cumsum() - 1, node)
-
-        columns = sums if rule.min_leaf > 1 else sums[:2]
-        gain, feature, cut = _best_splits(node, len(open_nodes), bins, columns, features, rule)
-        splits = gain > 0
-        left, n_nodes = 2 * (splits.cumsum() - 1), 2 * np.count_nonzero(splits)
-        for field, values in (("left", size + left), ("feature", feature), ("cut", cut)):
-            levels[-1][field][open_nodes[splits]] = values[splits]
-        gains[-1][open_nodes] = gain
-        left[~splits], cut[~splits] = n_nodes, MAX_BINS - 1
-        own_bin = _pick(bins.ravel(), _pick(feature * len(node), node) + np.arange(len(node)))
-        node = _pick(left, node) + (own_bin > _pick(cut.astype(np.uint8), node))
-    return np.concatenate(levels), np.concatenate(gains)
+        cells, open_nodes = _pick(is_open, node).nonzero()[0], is_open.nonzero()[0]
+        if len(cells) < len(node):
+            histograms.keep(cells)
+            node, sums = _pick(is_open.cumsum() - 1, _pick(node, cells)), _pick(sums, cells)
+
+        lines = histograms.add_up(sums if rule.min_leaf > 1 else sums[:2])
+        splits = best_splits(histograms.slots, lines, _pick(totals, open_nodes), rule)
+        made = splits.gain > 0
+        parents = level[open_nodes[made]]
+        left = size + 2 * np.arange(len(parents))
+        tree["left"][parents], gains[parents] = left, splits.gain[made]
+        tree["feature"][parents] = features[splits.feature[made]]
+        tree["cut"][parents] = splits.cut[made]
+
+        level, size = np.concatenate([left, left + 1]), size + 2 * len(parents)
+        child = _pick(made.cumsum() - 1, node) + len(parents) * histograms.split(node, splits)
+        node = np.where(_pick(made, node), child, len(level))
+    return tree[:size], gains[:size]

@@ -16,7 +16,9 @@ from tests.plain_trees import fitted_values, noisy_rows
     n_rows=st.integers(1, 150),
     seed=st.integers(0, 1000),
     depth=st.sampled_from([1, 3, 30]),
-    rule=st.builds(trees.SplitRule, st.integers(1, 4), st.integers(2, 9), st.sampled_from([0, 1.0])),
+    rule=st.builds(
+        trees.SplitRule, st.integers(1, 4), st.integers(2, 9), st.sampled_from([0, 1.0])
+    ),
 )
 def test_a_tree_is_the_greedy_one(n_rows, seed, depth, rule):
     x, y = noisy_rows(n_rows, seed, levels=(256, 12, 2, 1))
@@ -28,7 +30,9 @@ def test_a_tree_is_the_greedy_one(n_rows, seed, depth, rule):
 
 
 def test_a_cut_lies_halfway_between_the_bins_it_parts():
-    tree, gains = trees.grow(np.uint8([[10, 20]]), np.array([[1, 1], [0, 4.0], [1, 1]]), 5, trees.SplitRule())
+    tree, gains = trees.grow(
+        np.uint8([[10, 20]]), np.array([[1, 1], [0, 4.0], [1, 1]]), 5, trees.SplitRule()
+    )
     assert trees.predict(tree, np.uint8([[0, 14, 16, 255]])).tolist() == [0, 0, 4, 4]
     assert gains.tolist() == [8, 0, 0]
 
@@ -45,7 +49,9 @@ def draws_per_cell(rows, tree, seed=1):
     counts = np.full(len(cell), rows)
     block = Block(np.uint8([cell % 256]), np.float32([cell // 256, counts, counts]))
     sample = Bootstrap(block, seed).draw(tree)
-    return np.bincount(sample.figures[0].astype(int) * 256 + sample.bins[0], sample.figures[1], len(cell))
+    return np.bincount(
+        sample.figures[0].astype(int) * 256 + sample.bins[0], sample.figures[1], len(cell)
+    )
 
 
 @pytest.mark.parametrize("rows", [1, 3, 32, 33, 10_000])
