@@ -17,10 +17,16 @@ from stopcast import plans, streaming
 from stopcast.validation import InputError
 
 
+def _number_or_none(text: str) -> int | None:
+    return None if text.lower() == "none" else int(text)
+
+
 def _parsing(annotation) -> dict | None:
     """How to read an argument of this type from the command line, if that is possible."""
     if isinstance(annotation, UnionType):
         (annotation,) = set(get_args(annotation)) - {NoneType}
+        if annotation is int:
+            return {"type": _number_or_none}
     if get_origin(annotation) is list:
         return {"type": get_args(annotation)[0], "nargs": "+"}
     return {"type": annotation} if annotation in (str, int, float) else None

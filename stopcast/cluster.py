@@ -34,7 +34,7 @@ def in_few_tasks(table: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table in the executors' memory or on their disks for the length of a ``with`` block."""
+    """Keep a table in the executors' memory or on their disks during a ``with`` block."""
     table.persist()
     try:
         yield table

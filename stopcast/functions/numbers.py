@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stopcast.functions.sql_text import double, quoted
+from stopcast.functions.sql_text import double, quoted, text
 
 # Cell contents that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "NaN", "nan", "NULL", "null", "None")
@@ -26,8 +26,7 @@ def _finite(value: str) -> str:
 
 
 def _is_token(cell: str) -> str:
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return f"{cell} IN ({tokens})"
+    return f"{cell} IN ({', '.join(map(text, MISSING_TOKENS))})"
 
 
 def _integer(cell: str) -> str:
@@ -102,7 +101,8 @@ def z_score(field: T.StructField, mean: float | None, deviation: float) -> Colum
     """``to_number`` centred and scaled; 0 if the value or the mean is missing."""
     if mean is None:
         return F.expr(double(0))
-    return F.expr(f"coalesce(try_divide({_number(field)} - {double(mean)}, {double(deviation)}), 0)")
+    centred = f"{_number(field)} - {double(mean)}"
+    return F.expr(f"coalesce(try_divide({centred}, {double(deviation)}), 0)")
 
 
 def to_float32(name: str) -> Column:

@@ -6,12 +6,29 @@ rather than in one call per operator.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 
 def quoted(name: str) -> str:
     """A column name made safe for SQL; names from file headers and levels may hold anything."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def array(names: Iterable[str]) -> str:
+    """The values of some columns as an array."""
+    return f"array({', '.join(map(quoted, names))})"
+
+
+def text(value: str) -> str:
+    """A text constant. Dollar signs are escaped too, lest Spark substitute a setting for them."""
+    return "'" + "".join(f"\\u{ord(c):04x}" if c in "'\\$" else c for c in value) + "'"
+
+
+def text_array(values: Iterable[str]) -> str:
+    """An array of text constants."""
+    return f"CAST(array({', '.join(map(text, values))}) AS array<string>)"
+
+
 def double(value: float) -> str:
     """A constant that parses back to exactly this double."""
     return f"double('{float(value)!r}')"

@@ -73,6 +73,22 @@ class Binner:
 
         return from_bins(*self.inputs(rows))
 
+    def pattern(self, rows: DataFrame) -> Column:
+        """A row's bins as one binary value. To a tree, rows with the same pattern are alike."""
+        return self.apply(rows, to_patterns, "binary")
+
+
+def to_patterns(bins: np.ndarray) -> pa.Array:
+    """Each row's bins as one binary value."""
+    buffers = [None, pa.py_buffer(bins.T.tobytes())]
+    return pa.Array.from_buffers(pa.binary(len(bins)), bins.shape[1], buffers).cast(pa.binary())
+
+
+def from_patterns(patterns: pa.Array) -> np.ndarray:
+    """The reverse of ``to_patterns``, for at least one row."""
+    joined = b"".join(patterns.to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined, np.uint8).reshape(len(patterns), -1).T.copy()
+
 
 class Block(NamedTuple):
     """Some cells: their bins, and three lines with each cell's target, weight and rows."""
@@ -126,16 +142,10 @@ def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
-def _as_keys(bins: np.ndarray) -> pa.Array:
-    data = pa.py_buffer(bins.T.tobytes())
-    return pa.Array.from_buffers(pa.binary(len(bins)), bins.shape[1], [None, data]).cast(pa.binary())
-
-
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_blocks(batches):
-        bins = np.frombuffer(b"".join(batch["bins"].to_pylist()), np.uint8).reshape(len(batch), -1)
-        count = batch["count"].to_numpy()
-        block = Block(bins.T, np.stack([batch["target"].to_numpy(), count, count]))
+        target, count = batch["target"].to_numpy(), batch["count"].to_numpy()
+        block = Block(from_patterns(batch["pattern"]), np.stack([target, count, count]))
         yield pa.record_batch({"data": [block.to_bytes()]})
 
 
@@ -181,10 +191,10 @@ def binned(rows: DataFrame, features: Sequence[str], target: str = TARGET) -> It
     binner, n_rows, target_mean = _fit_binner(numbers, target)
     blocks = (
         numbers.select(
-            binner.apply(numbers, _as_keys, "binary").alias("bins"),
+            binner.pattern(numbers).alias("pattern"),
             numbers[len(features)].cast("float").alias("target"),
         )
-        .groupBy("bins", "target")
+        .groupBy("pattern", "target")
         .count()
         .coalesce(max(task_slots(rows.sparkSession), n_rows // _MAX_ROWS_PER_TASK))
         .mapInArrow(_pack, "data binary")

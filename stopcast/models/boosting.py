@@ -37,6 +37,7 @@ _PROPOSAL_DEPTH = 8
 _PROMISE_EXPONENT = 0.25
 # Where a pass reports the sums of the grid's boxes; a feature's number marks those of its bins.
 _GRID = -1
+_SUMS_SCHEMA = "axis long, slot long, rows double, residual double"
 
 
 class _Sums(NamedTuple):
@@ -143,7 +144,8 @@ class Boosting(TreeLearner):
         for done in range(0, self.n_trees, self.trees_per_pass):
             grid = _Grid(self._choose_cuts(sums, random))
             sums = _residual_sums(table, model, grid)
-            grown = self._fit_trees(grid, sums[_GRID], min(self.trees_per_pass, self.n_trees - done))
+            n_trees = min(self.trees_per_pass, self.n_trees - done)
+            grown = self._fit_trees(grid, sums[_GRID], n_trees)
             stage = _Stage(grid, grown, context.broadcast(grid.tabulate(grown)))
             model = BoostedModel(model.binner, model.base, (*model.stages, stage))
         return model
@@ -160,7 +162,9 @@ class Boosting(TreeLearner):
             grown.append(tree)
         return grown
 
-    def _choose_cuts(self, sums: dict[int, _Sums], random: np.random.Generator) -> dict[int, list[int]]:
+    def _choose_cuts(
+        self, sums: dict[int, _Sums], random: np.random.Generator
+    ) -> dict[int, list[int]]:
         """Fill the grid with each feature's best thresholds; promising features get more."""
         candidates = []
         for feature in sorted(sums.keys() - {_GRID}):
@@ -189,18 +193,16 @@ def _rank_cuts(by_bin: _Sums, random: np.random.Generator) -> list[int]:
 
 
 def _residual_sums(table: BinnedTable, model: BoostedModel, grid: _Grid) -> dict[int, _Sums]:
-    """One pass over the table: the model's residuals by box of the grid and by bin of each feature."""
+    """One pass over the table: the residuals by box of the grid and by bin of each feature."""
     sums = (
-        table.blocks.mapInArrow(
-            partial(_add_residuals, model, grid), "axis long, slot long, rows double, residual double"
-        )
+        table.blocks.mapInArrow(partial(_add_residuals, model, grid), _SUMS_SCHEMA)
         .groupBy("axis", "slot")
         .sum("rows", "residual")
         .toArrow()
         .sort_by("slot")
     )
     axis, *columns = (column.to_numpy() for column in sums.columns)
-    return {each: _Sums(*(column[axis == each] for column in columns)) for each in set(axis.tolist())}
+    return {one: _Sums(*(line[axis == one] for line in columns)) for one in set(axis.tolist())}
 
 
 def _add_residuals(model: BoostedModel, grid: _Grid, batches) -> Iterator[pa.RecordBatch]:

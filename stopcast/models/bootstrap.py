@@ -21,7 +21,7 @@ def _poisson_quantiles() -> np.ndarray:
     ratios = np.hstack([np.exp(-means), means / np.arange(1, 4 * _TABULATED_MEAN)])
     fractions = (np.arange(1 << _QUANTILE_BITS) + 0.5) / (1 << _QUANTILE_BITS)
     cumulative = ratios.cumprod(axis=1).cumsum(axis=1)
-    return np.concatenate([np.searchsorted(line, fractions) for line in cumulative]).astype(np.uint8)
+    return np.concatenate([line.searchsorted(fractions) for line in cumulative]).astype(np.uint8)
 
 
 def _odd_multiplier(*seeds: int) -> np.uint64:

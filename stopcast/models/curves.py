@@ -25,7 +25,7 @@ def fit_lines(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFr
 
 
 def fit_polynomials(rows: DataFrame, x: str, y: str, by: Sequence[str], degree: int) -> DataFrame:
-    """Per group and value of ``x``: ``n_rows``, ``mean_y`` and the group's polynomial, ``fitted_y``.
+    """Per group and value of ``x``: ``n_rows``, ``mean_y`` and the fitted curve's ``fitted_y``.
 
     ``x`` must have few values, like an hour of the day. The rows are first reduced to one weighted
     point per value, so the windows that follow are tiny however large a group is. The fit is a sum
@@ -41,9 +41,8 @@ def fit_polynomials(rows: DataFrame, x: str, y: str, by: Sequence[str], degree:
 
     points = rows.groupBy(*by, x).agg(F.count("*").alias("n_rows"), F.avg(y).alias("mean_y"))
     mean_y, current, previous = F.col("mean_y"), F.col("_current"), F.col("_previous")
-    fitted = points.withColumns(
-        {"_previous": F.lit(0.0), "_current": F.lit(1.0), "fitted_y": projection(mean_y, F.lit(1.0))}
-    )
+    fitted = points.withColumns({"_previous": F.lit(0.0), "_current": F.lit(1.0)})
+    fitted = fitted.withColumn("fitted_y", projection(mean_y, current))
     for _ in range(degree):
         raised = F.col(x) * current
         following = raised - projection(raised, current) - projection(raised, previous)

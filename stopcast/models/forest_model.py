@@ -1,8 +1,8 @@
 """Fitted forests: scoring, importances, saving and loading.
 
 A forest that is known to be small is broadcast and scores rows where they lie. Any other stays a
-table of subtrees, and the rows are shuffled to the subtrees they fall into. Both give the same
-predictions.
+table of subtrees: the rows' distinct patterns of bins are shuffled to the subtrees they fall into,
+and the results are joined back. Both give the same predictions.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopcast.models import trees
-from stopcast.models.binning import Binner, in_blocks
+from stopcast.models.binning import Binner, from_patterns, in_blocks, to_patterns
+from stopcast.operators.joins import lookup
 from stopcast.schema import RAW_PREDICTION
 from stopcast.sources import storage
 from stopcast.sources.tables import small_table
@@ -28,8 +29,10 @@ from stopcast.validation import InputError
 
 # Node 0 of a tree holds its trunk; any other row holds the branch below that node of the trunk.
 _SUBTREE_SCHEMA = "tree long, node long, nodes binary"
-_SUMMARY_FILE = "_forest.json"
-_ROW_NO = "_row_no"
+# The summary lies among the trees and is written last, so it vouches for them.
+_TREES_FOLDER = "trees"
+_SUMMARY_FILE = f"{_TREES_FOLDER}/_forest.json"
+_PATTERN = "_pattern"
 
 
 @dataclass(frozen=True)
@@ -92,10 +95,10 @@ class ForestModel(ABC):
 
     @abstractmethod
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the trees with their fill values and cut points, replacing what is at ``path``."""
+        """Store the trees with their fill values and cut points, in the folder ``path``."""
 
     def _write(self, subtrees: DataFrame, path: str, waves: Sequence[range] | None) -> None:
-        subtrees.write.parquet(path, mode="overwrite")
+        subtrees.write.parquet(storage.join(path, _TREES_FOLDER), mode="overwrite")
         saved = {**asdict(self.summary), "waves": waves and [[w.start, w.stop] for w in waves]}
         marker = storage.join(path, _SUMMARY_FILE)
         storage.write_marker(subtrees.sparkSession, marker, json.dumps(saved))
@@ -108,13 +111,12 @@ def is_saved(spark: SparkSession, path: str) -> bool:
 
 def load_forest(spark: SparkSession, path: str) -> ForestModel:
     """Read a forest stored by ``save``."""
-    text = storage.read_text(spark, storage.join(path, _SUMMARY_FILE))
-    if text is None:
+    if not is_saved(spark, path):
         raise InputError(f"there is no saved forest at {path}")
-    saved = json.loads(text)
+    saved = storage.read_json(spark, storage.join(path, _SUMMARY_FILE))
     waves = saved.pop("waves")
     summary = ForestSummary(**{**saved, "binner": Binner(**saved["binner"])})
-    subtrees = spark.read.schema(_SUBTREE_SCHEMA).parquet(path)
+    subtrees = spark.read.schema(_SUBTREE_SCHEMA).parquet(storage.join(path, _TREES_FOLDER))
     if waves:
         return StoredForest(summary, subtrees, [range(*wave) for wave in waves])
     whole_trees = [np.frombuffer(row.nodes, trees.NODE) for row in sorted(subtrees.collect())]
@@ -122,7 +124,7 @@ def load_forest(spark: SparkSession, path: str) -> ForestModel:
 
 
 class CompactForest(ForestModel):
-    """A forest within ``ForestLimits.compact_nodes``. It scores tables and streams without a shuffle."""
+    """A forest within ``ForestLimits.compact_nodes``. It scores tables and streams in place."""
 
     def __init__(self, summary: ForestSummary, whole_trees: Sequence[np.ndarray]):
         super().__init__(summary)
@@ -149,36 +151,39 @@ class StoredForest(ForestModel):
         self.subtrees, self.waves = subtrees, waves
 
     def transform(self, rows: DataFrame, output: str = RAW_PREDICTION) -> DataFrame:
-        # Numbers handed out by position only hold once the rows are written down.
-        rows = storage.materialize(rows.withColumn(_ROW_NO, F.monotonically_increasing_id()))
-        inputs = rows.select(_ROW_NO, *self.summary.binner.inputs(rows))
-        votes = reduce(DataFrame.union, (self._votes_of(wave, inputs) for wave in self.waves))
-        means = votes.groupBy(_ROW_NO).agg((F.sum("vote") / self.summary.n_trees).alias(output))
-        return rows.join(means, _ROW_NO).drop(_ROW_NO)
-
-    def _votes_of(self, wave: range, inputs: DataFrame) -> DataFrame:
-        """Send the rows down the trunks, then stream them past the branches they reach."""
+        # A much repeated row is one pattern, so it does not crowd the branches that it reaches.
+        pattern = F.hex(self.summary.binner.pattern(rows))
+        keyed = storage.materialize(rows.withColumn(_PATTERN, pattern))
+        patterns = keyed.select(F.unhex(_PATTERN).alias(_PATTERN)).distinct()
+        votes = reduce(DataFrame.union, (self._votes_of(wave, patterns) for wave in self.waves))
+        means = votes.groupBy(_PATTERN).agg((F.sum("vote") / self.summary.n_trees).alias(output))
+        predictions = storage.materialize(means.withColumn(_PATTERN, F.hex(_PATTERN)))
+        return lookup(keyed, predictions, _PATTERN).drop(_PATTERN)
+
+    def _votes_of(self, wave: range, patterns: DataFrame) -> DataFrame:
+        """Send the patterns down the trunks, then stream them past the branches they reach."""
         subtrees = self.subtrees.where(F.col("tree").between(wave.start, wave.stop - 1))
         trunks = {row.tree: row.nodes for row in subtrees.where("node = 0").collect()}
-        shared = inputs.sparkSession.sparkContext.broadcast(trunks)
-        parcels = inputs.mapInArrow(
-            partial(_send_down_trunks, self.summary.binner, shared),
-            "tree long, node long, value double, row_nos binary, bins binary",
+        shared = patterns.sparkSession.sparkContext.broadcast(trunks)
+        parcels = patterns.mapInArrow(
+            partial(_send_down_trunks, shared), "tree long, node long, value double, bins binary"
         )
+        vote = partial(_vote_in_branches, len(self.summary.binner.features))
         return (
             parcels.unionByName(subtrees.where("node > 0"), allowMissingColumns=True)
             .repartition("tree", "node")
             .sortWithinPartitions("tree", "node", F.col("nodes").isNull())
-            .mapInArrow(_vote_in_branches, f"{_ROW_NO} long, vote float")
+            .mapInArrow(vote, f"{_PATTERN} binary, vote float")
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
         self._write(self.subtrees, path, self.waves)
 
 
-def _send_down_trunks(binner: Binner, trunks: Broadcast, batches):
+def _send_down_trunks(trunks: Broadcast, batches) -> Iterator[pa.RecordBatch]:
+    """One parcel of patterns per block, tree and leaf of the trunk that any of them reaches."""
     for batch in in_blocks(batches):
-        row_nos, bins = batch[_ROW_NO].to_numpy(), binner.to_bins(batch.columns[1:])
+        bins = from_patterns(batch[_PATTERN])
         for tree, packed in trunks.value.items():
             trunk = np.frombuffer(packed, trees.NODE)
             parcels = [
@@ -186,7 +191,6 @@ def _send_down_trunks(binner: Binner, trunks: Broadcast, batches):
                     "tree": tree,
                     "node": node,
                     "value": trunk["value"][node],
-                    "row_nos": row_nos.take(positions).tobytes(),
                     "bins": bins.take(positions, axis=1).tobytes(),
                 }
                 for node, positions in trees.positions_by_leaf(trees.descend(trunk, bins))
@@ -194,15 +198,14 @@ def _send_down_trunks(binner: Binner, trunks: Broadcast, batches):
             yield pa.RecordBatch.from_pylist(parcels)
 
 
-def _vote_in_branches(batches):
-    """Each branch comes just before its parcels. Without one, the trunk's leaf has the last word."""
+def _vote_in_branches(n_features: int, batches) -> Iterator[pa.RecordBatch]:
+    """Each branch comes just before its parcels. Without one, the trunk's leaf gives the vote."""
     place, branch = None, None
     for batch in batches:
         for row in batch.to_pylist():
-            if row["nodes"] is not None:
-                place, branch = (row["tree"], row["node"]), np.frombuffer(row["nodes"], trees.NODE)
-                continue
-            subtree = branch if place == (row["tree"], row["node"]) else trees.leaves([row["value"]])
-            row_nos = np.frombuffer(row["row_nos"], np.int64)
-            bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(row_nos))
-            yield pa.record_batch({_ROW_NO: row_nos, "vote": _votes(subtree, bins)})
+            if place != (row["tree"], row["node"]):
+                place, nodes = (row["tree"], row["node"]), row["nodes"]
+                branch = np.frombuffer(nodes, trees.NODE) if nodes else trees.leaves([row["value"]])
+            if row["bins"]:
+                bins = np.frombuffer(row["bins"], np.uint8).reshape(n_features, -1)
+                yield pa.record_batch({_PATTERN: to_patterns(bins), "vote": _votes(branch, bins)})

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopcast.functions.sql_text import double, quoted
+from stopcast.functions.sql_text import array, double, quoted
 from stopcast.models.base import NO_TRAINING_ROWS
 from stopcast.operators.columns import keep_columns
 from stopcast.operators.labels import labelled
@@ -23,7 +23,7 @@ _SINGULAR = 1e-12
 
 @dataclass(frozen=True)
 class LinearModel:
-    """The target's mean plus a coefficient times each feature's z-score. Scoring is a projection."""
+    """The target's mean plus a coefficient times each feature's z-score."""
 
     scaler: Scaler
     coefficients: Mapping[str, float]
@@ -41,6 +41,15 @@ class LinearModel:
         effects = (scores[name] * value for name, value in self.coefficients.items() if value)
         return rows.withColumn(output, sum(effects, F.expr(double(self.intercept))))
 
+    def to_dict(self) -> dict:
+        """The model in a form that can be saved as JSON."""
+        return {**vars(self), "scaler": self.scaler.to_dict()}
+
+    @classmethod
+    def from_dict(cls, saved: Mapping) -> LinearModel:
+        """The reverse of ``to_dict``."""
+        return cls(**{**saved, "scaler": Scaler.from_dict(saved["scaler"])})
+
 
 class LeastSquares:
     """Unpenalised least squares with an intercept.
@@ -68,10 +77,9 @@ class LeastSquares:
 
 def _sums_of_products(table: DataFrame) -> np.ndarray:
     """The matrix of summed products of all columns, aggregated with one group per matrix line."""
-    names = list(map(quoted, table.columns))
     lines = (
-        table.selectExpr("*", f"posexplode(array({', '.join(names)})) AS (_line, _factor)")
+        table.selectExpr("*", f"posexplode({array(table.columns)}) AS (_line, _factor)")
         .groupBy("_line")
-        .agg(*(F.expr(f"sum(_factor * {name})") for name in names))
+        .agg(*(F.expr(f"sum(_factor * {quoted(name)})") for name in table.columns))
     )
     return np.array([line[1:] for line in sorted(lines.collect())])

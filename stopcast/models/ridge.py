@@ -1,8 +1,9 @@
-"""Ridge regression on a wide one-hot matrix, from one scan of its rows.
+"""Ridge regression on a wide one-hot matrix, from two scans of its rows.
 
 A row has only a handful of non-zero terms, so the normal equations are sparse: they have an entry
-for each two terms that ever occur together. Spark sums those entries, and conjugate gradients
-solve the system. Its size follows the number of lines and stations, not the number of visits.
+for each two terms that ever occur together. Spark sums the rows per combination of levels and
+those sums into the entries, and conjugate gradients solve the system. Its size follows the number
+of lines and stations, not the number of visits.
 """
 
 from __future__ import annotations
@@ -35,22 +36,29 @@ MAX_TERMS = 10_000_000
 # How far the coefficients may lie from the optimum, and the most steps taken to get there.
 _TOLERANCE = 1e-5
 _MAX_STEPS = 20_000
+_ONE = "1D"
 
 
-def _equations(rows: DataFrame, dense: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
+def _sum_by_levels(rows: DataFrame, categories: Sequence[str], dense: Sequence[str]) -> DataFrame:
+    """Per combination of levels, the matrix ``products``: each two dense terms' summed product."""
+    lines = (", ".join(f"sum({min(a, b)} * {max(a, b)})" for b in dense) for a in dense)
+    products = ", ".join(f"array({line})" for line in lines)
+    return rows.groupBy(*map(quoted, categories)).agg(F.expr(f"array({products}) AS products"))
+
+
+def _equations(sums: DataFrame, dense: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
     """Rows ``(i, j, total)`` for i <= j: the summed products of terms. Indicators come first."""
-    terms = [(quoted(position_column(name)), "1") for name in vocabulary.blocks]
-    terms += enumerate(dense, vocabulary.width)
-    indexes = f"array({', '.join(str(index) for index, _ in terms)})"
-    values = f"array({', '.join(f'double({value})' for _, value in terms)})"
+    # Within its combination an indicator is 1 throughout, so it has the products of the intercept.
+    terms = [(quoted(position_column(name)), dense.index(_ONE)) for name in vocabulary.blocks]
+    terms += enumerate(range(len(dense)), vocabulary.width)
+    listed = ", ".join(f"named_struct('term', {term}, 'line', {line})" for term, line in terms)
     return (
-        vocabulary.locate(rows)
-        .selectExpr(f"{indexes} AS indexes", f"{values} AS values")
-        .selectExpr("*", "posexplode(indexes) AS (first, i)")
-        .selectExpr("*", "posexplode(indexes) AS (second, j)")
-        .where("i <= j")
-        .groupBy("i", "j")
-        .agg(F.expr("sum(values[first] * values[second]) AS total"))
+        vocabulary.locate(sums)
+        .selectExpr("*", f"inline(array({listed})) AS (_i, _line_i)")
+        .selectExpr("*", f"inline(array({listed})) AS (_j, _line_j)")
+        .where("_i <= _j")
+        .groupBy(F.col("_i").alias("i"), F.col("_j").alias("j"))
+        .agg(F.expr("sum(products[_line_i][_line_j]) AS total"))
     )
 
 
@@ -63,15 +71,15 @@ def _multiply(entries: pa.Table | pa.RecordBatch, vector: np.ndarray) -> np.ndar
 
 def _multiply_parts(vector: Broadcast, batches) -> Iterator[pa.RecordBatch]:
     product = sum((_multiply(batch, vector.value) for batch in batches), np.zeros(1))
-    yield pa.record_batch({"i": product.nonzero()[0], "value": product[product != 0]})
+    yield pa.record_batch({"i": product.nonzero()[0], "x": product[product != 0]})
 
 
 def _multiply_in_tasks(entries: DataFrame, vector: np.ndarray) -> np.ndarray:
     shared = entries.sparkSession.sparkContext.broadcast(vector)
-    parts = in_few_tasks(entries).mapInArrow(partial(_multiply_parts, shared), "i long, value double")
-    i, value = (column.to_numpy() for column in parts.groupBy("i").sum("value").toArrow().columns)
+    parts = in_few_tasks(entries).mapInArrow(partial(_multiply_parts, shared), "i long, x double")
+    i, x = (column.to_numpy() for column in parts.groupBy("i").sum("x").toArrow().columns)
     shared.destroy()
-    return np.bincount(i, value, len(vector))
+    return np.bincount(i, x, len(vector))
 
 
 def _conjugate_gradients(
@@ -109,14 +117,15 @@ def one_hot_ridge(
     target = scaler.stats[TARGET]
     if not target.n_values:
         raise InputError(NO_TRAINING_ROWS)
-    vocabulary = Vocabulary.fit(rows, categories)
+    # After the indicators come the numbers, then the intercept, and last of all the target.
+    dense = [*map(quoted, numbers), _ONE, TARGET]
+    sums = materialize(_sum_by_levels(scaler.standardize(rows), categories, dense))
+    vocabulary = Vocabulary.fit(sums, categories)
     if vocabulary.width > MAX_TERMS:
         raise InputError(f"{vocabulary.width} levels are too many to give each its own effect")
 
-    # After the indicators come the numbers, then the intercept, and last of all the target.
-    dense = [*map(quoted, numbers), "1", TARGET]
     n_terms = vocabulary.width + len(numbers) + 1
-    entries = materialize(_equations(scaler.standardize(in_few_tasks(rows)), dense, vocabulary))
+    entries = materialize(_equations(sums, dense, vocabulary))
     if entries.count() <= collected_entries:
         multiply = partial(_multiply, entries.toArrow().combine_chunks())
     else:
@@ -131,7 +140,8 @@ def one_hot_ridge(
     )
 
     spark, (*effects, offset) = rows.sparkSession, solution.tolist()
-    named = [("intercept", target.mean + offset), *zip(numbers, effects[vocabulary.width :], strict=True)]
+    dense_effects = [*effects[vocabulary.width :], target.mean + offset]
+    named = zip([*numbers, "intercept"], dense_effects, strict=True)
     numbered = small_table(spark, enumerate(effects), "feature_index int, coefficient double")
     return small_table(spark, named, "term string, coefficient double").union(
         vocabulary.table.join(numbered, "feature_index").select("feature", "coefficient")

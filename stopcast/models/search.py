@@ -44,7 +44,9 @@ def _by_error(trial: Trial) -> tuple:
     return errors.mae, forest.n_trees, forest.depth
 
 
-def search_forests(rows: DataFrame, features: Sequence[str], n_shapes: int, seed: int) -> list[Trial]:
+def search_forests(
+    rows: DataFrame, features: Sequence[str], n_shapes: int, seed: int
+) -> list[Trial]:
     """Every trial with its held-out errors, best first; the smaller forest wins a tie.
 
     The tuned forest's tree shape and ``n_shapes - 1`` random ones are screened with a few trees

@@ -35,7 +35,8 @@ def best_thresholds(rows: DataFrame, features: Sequence[str], rate: float, l2: f
     left_side = {"n_left": F.col("n_rows"), "left_total": F.col("total")}
     # Residuals sum to zero: the right side has minus the left side's sum, and the parent scores 0.
     residual = f"(left_total - n_left * {mean})"
-    left_step, right_step = (f"try_divide({residual}, {n} + {double(l2)})" for n in ("n_left", "n_right"))
+    left_step = f"try_divide({residual}, n_left + {double(l2)})"
+    right_step = f"try_divide({residual}, n_right + {double(l2)})"
     candidates = (
         with_running_totals(values, ["threshold"], left_side, per=["feature"])
         .withColumn("n_right", n_rows - F.col("n_left"))

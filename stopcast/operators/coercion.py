@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopcast.functions import numbers
-from stopcast.functions.sql_text import quoted
+from stopcast.functions.sql_text import quoted, text_array
 from stopcast.operators.columns import summarise_columns
 from stopcast.validation import require_columns
 
@@ -70,10 +70,9 @@ def profile_types(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     counts = [F.expr(f"count_if(value = '{kind}') AS n_{kind}") for kind in _CELL_KINDS]
     profile = summarise_columns(table, names, *counts, cell=numbers.cell_kind("value"))
-    position = F.array_position(F.lit(list(names)), F.col("column_name")).cast("int")
     return profile.select(
         "column_name",
-        position.alias("position"),
+        F.expr(f"int(array_position({text_array(names)}, column_name)) AS position"),
         *profile.columns[1:],
         _inferred_type().alias("inferred_type"),
     )

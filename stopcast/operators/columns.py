@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stopcast.functions.sql_text import quoted
-from stopcast.sources.tables import small_table
+from stopcast.functions.sql_text import array, quoted, text_array
 from stopcast.validation import require_columns
 
 # SQL for the table's number of rows among the aggregates of ``summarise_columns``.
-ROWS_SUMMARISED = "(count(*) - 1)"
+ROWS_SUMMARISED = "count(_is_row)"
 
 
 def keep_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -37,7 +36,9 @@ def other_columns(table: DataFrame, excluded: Collection[str]) -> list[str]:
     return [name for name in table.columns if name not in excluded]
 
 
-def numeric_columns(table: DataFrame, excluded: Collection[str] = (), flags: bool = False) -> list[str]:
+def numeric_columns(
+    table: DataFrame, excluded: Collection[str] = (), flags: bool = False
+) -> list[str]:
     """The names of the columns with a numeric type, and with ``flags`` the boolean ones too."""
     wanted = (T.NumericType, T.BooleanType) if flags else T.NumericType
     return [
@@ -59,19 +60,20 @@ def cells(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> D
 def summarise_columns(
     table: DataFrame, names: Sequence[str], *aggregates: Column, cell: Column | None = None
 ) -> DataFrame:
-    """One row per named column: ``column_name`` and some aggregates of its cells, called ``value``.
+    """One row per named column: ``column_name`` and some aggregates of its cells, named ``value``.
 
     The columns must be of one type. ``cell``, an expression of ``value``, is applied to each cell
     first. The aggregates also see one extra null, so that an empty table still gives every row.
     """
-    require_columns(table, names)
-    long = table.selectExpr(f"posexplode(array({', '.join(map(quoted, names))})) AS (_at, value)")
+    rows = keep_columns(table, names).withColumn("_is_row", F.lit(True))
+    padding = table.sparkSession.sql("SELECT boolean(NULL) AS _is_row")
+    long = rows.unionByName(padding, allowMissingColumns=True).selectExpr(
+        "_is_row", f"posexplode({array(names)}) AS (_at, value)"
+    )
     if cell is not None:
-        long = long.withColumn("value", cell)
-    nulls = [(at, None) for at in range(len(names))]
-    padded = long.union(small_table(table.sparkSession, nulls, long.schema.toNullable()).coalesce(1))
-    name = F.lit(list(names))[F.col("_at")].alias("column_name")
-    return padded.groupBy("_at").agg(*aggregates).select(name, "*").drop("_at")
+        long = long.withColumn("value", F.when(F.col("_is_row"), cell))
+    name = F.expr(f"{text_array(names)}[_at] AS column_name")
+    return long.groupBy("_at").agg(*aggregates).select(name, "*").drop("_at")
 
 
 def levels(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

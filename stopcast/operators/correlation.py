@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopcast.functions.sql_text import double, quoted
+from stopcast.functions.sql_text import array, double, quoted
 from stopcast.operators.coercion import to_numbers
 from stopcast.operators.columns import cells, levels
 from stopcast.operators.labels import labelled
@@ -50,7 +50,7 @@ def correlate_all(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Each task folds its rows into one set of moments per pair of columns before the shuffle.
     """
-    values = f"posexplode(array({', '.join(map(quoted, names))}))"
+    values = f"posexplode({array(names)})"
     triangle = (
         to_numbers(table, names)
         .selectExpr(*map(quoted, names), f"{values} AS (_low, _x)")

@@ -15,6 +15,7 @@ from stopcast.operators.coercion import to_numbers
 from stopcast.operators.columns import drop_columns, keep_columns, other_columns
 from stopcast.operators.one_hot import Vocabulary, indicator_names
 from stopcast.schema import CATEGORY_COLUMNS, IDENTIFIER_COLUMNS, PRODUCTS, TARGET
+from stopcast.sources.outputs import OutputFolder
 from stopcast.validation import require_columns
 
 HOUR_TERMS = ("arrival_hour", "arrival_hour_2", "arrival_hour_3")
@@ -58,9 +59,9 @@ def training_rows(visits: DataFrame) -> DataFrame:
     return drop_copies(drop_invalid_times(drop_incomplete(visits)))
 
 
-def training_vocabulary(visits: DataFrame, path: str | None = None) -> Vocabulary:
+def training_vocabulary(visits: DataFrame, output: OutputFolder | None = None) -> Vocabulary:
     """The category levels of the complete visits, whether or not their time is valid."""
-    return Vocabulary.fit(drop_incomplete(visits), CATEGORY_COLUMNS, path)
+    return Vocabulary.fit(drop_incomplete(visits), CATEGORY_COLUMNS, output)
 
 
 def encode_visits(visits: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:

@@ -6,17 +6,20 @@ positions of their indicators, until a flat export asks for one column per level
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from stopcast.functions.sql_text import quoted
+from stopcast.functions.sql_text import quoted, text, text_array
 from stopcast.operators.columns import levels, numeric_columns
 from stopcast.operators.joins import lookup
 from stopcast.operators.ordering import with_row_numbers
+from stopcast.sources.outputs import OutputFolder
 from stopcast.sources.storage import materialize
 from stopcast.validation import InputError, require_columns
 
@@ -60,6 +63,31 @@ def position_column(name: str) -> str:
     return f"_position_of_{name}"
 
 
+def _measure(levels_table: DataFrame, column_order: str) -> dict[str, Block]:
+    """The block of each column that has levels, in matrix order."""
+    sizes = levels_table.groupBy("source_column").agg(
+        F.min(column_order).alias("order"),
+        F.count("*").alias("width"),
+        F.expr(f"sum(octet_length(level) + {_BYTES_PER_ENTRY}) AS n_bytes"),
+    )
+    blocks, start = {}, 0
+    for name, _, width, n_bytes in sorted(sizes.collect(), key=lambda row: row.order):
+        blocks[name] = Block(start, width, n_bytes)
+        start += width
+    return blocks
+
+
+def _number_levels(counted: DataFrame, blocks: Mapping[str, Block]) -> DataFrame:
+    """Add ``level_no`` from 1. Only a column whose levels are few is sorted by a single task."""
+    order = ["column_no", "number", "whole_number", "level"]
+    if any(block.n_bytes > BROADCAST_BYTES for block in blocks.values()):
+        return with_row_numbers(counted, order, "level_no")
+    starts = (F.when(F.col("source_column") == name, block.start) for name, block in blocks.items())
+    in_column = F.row_number().over(Window.partitionBy("source_column").orderBy(*order))
+    return counted.withColumn("level_no", F.coalesce(*starts, F.lit(0)) + in_column)
+
+
+@dataclass(frozen=True)
 class Vocabulary:
     """The levels of some columns, numbered from 0 by column and then by ascending value.
 
@@ -67,47 +95,42 @@ class Vocabulary:
     ``n_rows``. Numbers ascend numerically and text by code point.
     """
 
-    def __init__(self, table: DataFrame):
-        self.table = table
+    table: DataFrame
+    blocks: Mapping[str, Block]
 
     @classmethod
-    def fit(cls, rows: DataFrame, names: Sequence[str], path: str | None = None) -> Vocabulary:
-        """Find the levels of the named columns, and keep them at ``path`` if it is given."""
-        numeric = F.col("source_column").isin(numeric_columns(rows))
-        order = {
-            "column_no": F.array_position(F.lit(list(names)), F.col("source_column")),
-            "number": F.when(numeric, F.expr("double(level)")),
-            "whole_number": F.when(numeric, F.expr("try_cast(level AS decimal(38, 0))")),
-        }
-        counted = levels(rows, names).groupBy("source_column", "level").count().withColumns(order)
-        table = with_row_numbers(counted, [*order, "level"], "level_no").select(
+    def fit(
+        cls, rows: DataFrame, names: Sequence[str], output: OutputFolder | None = None
+    ) -> Vocabulary:
+        """Find the levels of the named columns. An ``output`` gets them as ``vocabulary``."""
+        numeric = f"array_contains({text_array(numeric_columns(rows))}, source_column)"
+        counted = materialize(
+            levels(rows, names)
+            .groupBy("source_column", "level")
+            .count()
+            .selectExpr(
+                "*",
+                f"array_position({text_array(names)}, source_column) AS column_no",
+                f"if({numeric}, double(level), NULL) AS number",
+                f"if({numeric}, try_cast(level AS decimal(38, 0)), NULL) AS whole_number",
+            )
+        )
+        blocks = _measure(counted, "column_no")
+        table = _number_levels(counted, blocks).select(
             "source_column",
             "level",
             indicator_name("source_column", "level").alias("feature"),
             F.expr("int(level_no - 1) AS feature_index"),
             F.col("count").alias("n_rows"),
         )
-        if path is None:
-            return cls(materialize(table))
-        table.write.parquet(path, mode="overwrite")
-        return cls.load(rows.sparkSession, path)
+        stored = output.write_table("vocabulary", table) if output else materialize(table)
+        return cls(stored, blocks)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:
-        """A vocabulary that ``fit`` kept at ``path``."""
-        schema = "source_column string, level string, feature string, feature_index int, n_rows long"
-        return cls(spark.read.schema(schema).parquet(path))
-
-    @cached_property
-    def blocks(self) -> dict[str, Block]:
-        """The block of each column that has levels, in matrix order."""
-        sizes = self.table.groupBy("source_column").agg(
-            F.min("feature_index").alias("start"),
-            F.count("*"),
-            F.expr(f"sum(octet_length(level) + {_BYTES_PER_ENTRY})"),
-        )
-        rows = sorted(sizes.collect(), key=lambda row: row.start)
-        return {name: Block(*figures) for name, *figures in rows}
+        """Read a ``vocabulary`` that ``fit`` has written."""
+        table = spark.read.parquet(path)
+        return cls(table, _measure(table, "feature_index"))
 
     @property
     def width(self) -> int:
@@ -117,11 +140,15 @@ class Vocabulary:
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add each column's ``position_column``: the number of the row's level, if it is known."""
         require_columns(rows, self.blocks)
+        types = {field.name: field.dataType for field in rows.schema}
         for name, block in self.blocks.items():
-            known = self.table.where(F.col("source_column") == name).selectExpr(
-                "level AS _level", f"feature_index AS {quoted(position_column(name))}"
-            )
-            keyed = rows.withColumn("_level", F.expr(f"string({quoted(name)})"))
+            # Whole numbers are looked up as such, which spares turning each row's into text.
+            kind = "bigint" if isinstance(types[name], IntegralType) else "string"
+            level = f"try_cast(level AS {kind})"
+            known = self.table.where(
+                f"source_column = {text(name)} AND string({level}) = level"
+            ).selectExpr(f"{level} AS _level", f"feature_index AS {quoted(position_column(name))}")
+            keyed = rows.selectExpr("*", f"{kind}({quoted(name)}) AS _level")
             if block.n_bytes <= BROADCAST_BYTES:
                 rows = keyed.join(F.broadcast(known), "_level", "left").drop("_level")
             else:

@@ -6,18 +6,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopcast.functions.numbers import z_score
 from stopcast.functions.sql_text import double, quoted
 from stopcast.operators.coercion import to_numbers
 from stopcast.operators.columns import ROWS_SUMMARISED, summarise_columns
-from stopcast.sources.tables import small_table
 from stopcast.validation import require_columns
 
-_SAVED_SCHEMA = "position int, feature string, n_rows long, n_values long, mean double, deviation double"
-
 
 class ColumnStats(NamedTuple):
     """A column's mean, and its population deviation once gaps are filled with that mean.
@@ -87,13 +84,11 @@ class Scaler:
         """Replace the columns by their z-scores, which are never null."""
         return table.withColumns(self.z_scores(table))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the statistics as a table with one row per column."""
-        rows = [(at, name, *stats) for at, (name, stats) in enumerate(self.stats.items())]
-        small_table(spark, rows, _SAVED_SCHEMA).coalesce(1).write.parquet(path, mode="overwrite")
+    def to_dict(self) -> dict:
+        """The statistics in a form that can be saved as JSON."""
+        return {name: stats._asdict() for name, stats in self.stats.items()}
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Scaler:
-        """Read statistics stored by ``save``."""
-        rows = sorted(spark.read.schema(_SAVED_SCHEMA).parquet(path).collect())
-        return cls({name: ColumnStats(*figures) for _, name, *figures in rows})
+    def from_dict(cls, saved: Mapping) -> Scaler:
+        """The reverse of ``to_dict``."""
+        return cls({name: ColumnStats(**figures) for name, figures in saved.items()})

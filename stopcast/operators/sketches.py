@@ -28,9 +28,9 @@ def quantiles(name: str, fractions: Iterable[float], rank_error: float = 0.001)
 
 
 def frequent_values(name: str, share: float) -> Column:
-    """An aggregate: ``(item, count)`` for the non-null values of about ``share`` of the rows or more.
+    """An aggregate: ``(item, count)`` for each value of about ``share`` of the rows or more.
 
-    A count is off by less than a fifth of that share.
+    Null is no value. A count is off by less than a fifth of that share.
     """
     most = math.ceil(2 / share)
     top = f"approx_top_k({quoted(name)}, {most}, {_TRACKING_MARGIN * most})"

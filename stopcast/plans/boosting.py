@@ -20,7 +20,9 @@ def gradient_boosting(spark: SparkSession, tables: str, output_dir: str | None =
     return predict_new_visits(spark, tables, model, OutputFolder(spark, output_dir))
 
 
-def regularized_boosting(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+def regularized_boosting(
+    spark: SparkSession, tables: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict new visits with L2-regularised boosted trees; ``metrics.csv`` has the errors."""
     model = fit_on_past_visits(spark, tables, REGULARIZED_BOOSTING)
     return predict_new_visits(spark, tables, model, OutputFolder(spark, output_dir))

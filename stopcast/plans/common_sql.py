@@ -59,7 +59,8 @@ def decimal(cell: str) -> str:
 
 def number(cell: str) -> str:
     """The number in a text cell, where flags are 1 and 0."""
-    return f"CASE lower(trim({cell}, ' ')) WHEN 'true' THEN 1 WHEN 'false' THEN 0 ELSE {decimal(cell)} END"
+    flags = "WHEN 'true' THEN 1 WHEN 'false' THEN 0"
+    return f"CASE lower(trim({cell}, ' ')) {flags} ELSE {decimal(cell)} END"
 
 
 def head_count(value: str) -> str:
@@ -82,13 +83,17 @@ def is_complete(columns: Sequence[str] = VISIT_COLUMNS) -> str:
 
 def tidy(table: str) -> str:
     """A table of visits with null for NaN and infinities."""
-    doubles = (f"{finite(name)} AS {name}" for name, kind in VISIT_TYPES.items() if kind == "double")
+    doubles = (
+        f"{finite(name)} AS {name}" for name, kind in VISIT_TYPES.items() if kind == "double"
+    )
     return f"(SELECT * REPLACE ({listed(doubles)}) FROM {table})"
 
 
 def feature_values(table: str, features: Sequence[str] = MODEL_FEATURES) -> str:
     """Each row of a table once per feature, with ``feature`` and its finite ``value``."""
-    each = (f"SELECT *, '{name}' AS feature, {finite(name)} AS value FROM {table}" for name in features)
+    each = (
+        f"SELECT *, '{name}' AS feature, {finite(name)} AS value FROM {table}" for name in features
+    )
     return f"({stacked(each)})"
 
 
@@ -138,7 +143,8 @@ def least_squares(terms: str, names: Sequence[str]) -> str:
     SELECT 0 AS fit, p.feature AS i, q.feature AS j, covar_pop(p.z, q.z) AS a
     FROM terms p JOIN terms q USING (row_id) GROUP BY p.feature, q.feature
     UNION ALL SELECT 0, feature, 'y', covar_pop(z, passengers_up) FROM terms GROUP BY feature"""
-    return f"terms AS MATERIALIZED (SELECT * FROM {terms}),\n{solution('effects', equations, names)}"
+    effects = solution("effects", equations, names)
+    return f"terms AS MATERIALIZED (SELECT * FROM {terms}),\n{effects}"
 
 
 def baseline(table: str, features: Sequence[str] = MODEL_FEATURES) -> str:

@@ -40,7 +40,9 @@ def coerce_float32(spark: SparkSession, tables: str) -> DataFrame:
     return to_floats(raw, other_columns(raw, [ROW_ID, *TEXT_COLUMNS]))
 
 
-def drop_empty_columns(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+def drop_empty_columns(
+    spark: SparkSession, tables: str, output_dir: str | None = None
+) -> DataFrame:
     """Report which columns hold any number and how many cells coercion loses.
 
     The table ``pruned_visits`` gets the row id, the key, the target and the columns that do.

@@ -14,7 +14,7 @@ from stopcast.schema import ROW_ID, TARGET, VISIT_COLUMNS, VISIT_TYPES
 from stopcast.sources.inputs import load_visits
 from stopcast.sources.outputs import OutputFolder
 from stopcast.sources.storage import materialize
-from stopcast.sources.tables import PAST_VISITS, spread
+from stopcast.sources.tables import PAST_VISITS
 from stopcast.validation import require_rows
 
 _EXPORTED_NAMES = {"arrival_hour_2": "arrival_hour^2", "arrival_hour_3": "arrival_hour^3"}
@@ -33,26 +33,29 @@ def export_training_set(
     under the same columns. Neither has ids or the target. The result tells what became of each
     visit. ``source`` may also be a Parquet table or headed CSV.
     """
-    visits = keep_columns(load_visits(spark, source, PAST_VISITS, encoding), [ROW_ID, *VISIT_COLUMNS])
+    visits = load_visits(spark, source, PAST_VISITS, encoding)
+    visits = conform(keep_columns(visits, [ROW_ID, *VISIT_COLUMNS]), VISIT_TYPES)
     require_rows(visits)
-    sides = with_experiment_sides(conform(visits, VISIT_TYPES), seed)
+    sides = with_experiment_sides(visits, seed)
     sample = materialize(sides.where("side != 'unsampled'"))
     train, test = sample.where("side = 'train'"), sample.where("side = 'test'")
 
     output = OutputFolder(spark, output_dir)
-    vocabulary = training_vocabulary(train, output.path("vocabulary"))
+    vocabulary = training_vocabulary(train, output)
     encoded = materialize(encode_visits(training_rows(train).union(test), vocabulary))
-    flat = vocabulary.flatten(spread(encoded).drop(ROW_ID, TARGET).withColumnsRenamed(_EXPORTED_NAMES))
-
-    def export(side: str) -> None:
-        output.write_csv(f"{side}_X", flat.where(F.col("side") == side).drop("side"))
-
-    map_concurrently(spark, export, ["train", "test"])
-    exported = encoded.where("side = 'train'").drop("side")
-    return sides.join(exported, ROW_ID, "left").selectExpr(
-        ROW_ID,
-        "if(side != 'train', side, if(indicators IS NULL, 'dropped', 'exported')) AS role",
-        "arrival_hour",
-        "indicators",
-        f"{len(flat.columns) - 1} AS export_width",
+
+    def export(side: str) -> int:
+        features = encoded.where(F.col("side") == side).drop(ROW_ID, TARGET, "side")
+        matrix = vocabulary.flatten(features.withColumnsRenamed(_EXPORTED_NAMES))
+        output.write_csv(f"{side}_X", matrix)
+        return len(matrix.columns)
+
+    width, _ = map_concurrently(spark, export, ["train", "test"])
+    cleaned = train.select(ROW_ID).join(encoded.where("side = 'train'"), ROW_ID, "left")
+    role = F.expr("if(side IS NULL, 'dropped', 'exported') AS role")
+    others = sides.where("side != 'train'").selectExpr(ROW_ID, "side AS role")
+    return (
+        cleaned.select(ROW_ID, role, "arrival_hour", "indicators")
+        .unionByName(others, allowMissingColumns=True)
+        .withColumn("export_width", F.lit(width))
     )

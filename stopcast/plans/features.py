@@ -56,17 +56,19 @@ def arrival_hour_features(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def one_hot_vocabulary(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+def one_hot_vocabulary(
+    spark: SparkSession, tables: str, output_dir: str | None = None
+) -> DataFrame:
     """List every level of the six categories with its position, and save it as ``vocabulary``."""
-    path = OutputFolder(spark, output_dir).path("vocabulary")
-    return Vocabulary.fit(read_table(spark, tables, PAST_VISITS), CATEGORY_COLUMNS, path).table
+    visits = read_table(spark, tables, PAST_VISITS)
+    return Vocabulary.fit(visits, CATEGORY_COLUMNS, OutputFolder(spark, output_dir)).table
 
 
 def one_hot_sparse(spark: SparkSession, tables: str) -> DataFrame:
     """Encode each visit's categories as the positions that hold 1 in one wide 0/1 vector."""
     visits = read_table(spark, tables, PAST_VISITS)
     vocabulary = Vocabulary.fit(visits, CATEGORY_COLUMNS)
-    return vocabulary.encode(visits).select(ROW_ID, F.lit(vocabulary.width).alias("width"), "active")
+    return vocabulary.encode(visits).selectExpr(ROW_ID, f"{vocabulary.width} AS width", "active")
 
 
 def unseen_levels(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,11 +91,14 @@ def prepare_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def prepare_train(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
-    """Build the training table from complete, distinct visits; save its levels as ``vocabulary``."""
+    """Build the training table from complete, distinct visits with a valid time.
+
+    Its levels are saved as ``vocabulary``, so that other tables can be given the same columns.
+    """
     visits = read_table(spark, tables, PAST_VISITS)
     require_columns(visits, [ROW_ID, *VISIT_COLUMNS])
     require_rows(visits)
-    training_vocabulary(visits, OutputFolder(spark, output_dir).path("vocabulary"))
+    training_vocabulary(visits, OutputFolder(spark, output_dir))
     return encode_visits(training_rows(visits))
 
 

@@ -11,7 +11,9 @@ SELECT row_id, {KEY}, {finite("latitude * longitude")} AS latitude_longitude,
        arrival_is_estimated::DOUBLE * station_index AS arrival_station_product
 FROM stop_visits"""
 
-_TERMS = [*MODEL_FEATURES, *(f"{a}::DOUBLE * {b}::DOUBLE" for a, b in combinations(MODEL_FEATURES, 2))]
+_TERMS = [
+    *MODEL_FEATURES, *(f"{a}::DOUBLE * {b}::DOUBLE" for a, b in combinations(MODEL_FEATURES, 2))
+]
 PAIRWISE_INTERACTIONS = f"""
 SELECT row_id, {listed(f"{finite(term)} AS term_{index}" for index, term in enumerate(_TERMS))}
 FROM stop_visits"""

@@ -32,7 +32,9 @@ def score_with_baseline(spark: SparkSession, tables: str, table: str) -> DataFra
     return score(fit_baseline(past), visits)
 
 
-def csv_sink_predictions(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+def csv_sink_predictions(
+    spark: SparkSession, tables: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a prediction for every new visit as two-column CSV, and return what the files hold."""
     output = OutputFolder(spark, output_dir)
     output.write_predictions(score_with_baseline(spark, tables, PENDING_VISITS))

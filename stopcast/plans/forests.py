@@ -56,7 +56,9 @@ def fit_on_past_visits(spark: SparkSession, tables: str, learner: Learner):
     return learner.fit(spread(read_table(spark, tables, PAST_VISITS)), MODEL_FEATURES)
 
 
-def predict_new_visits(spark: SparkSession, tables: str, model: Model, output: OutputFolder) -> DataFrame:
+def predict_new_visits(
+    spark: SparkSession, tables: str, model: Model, output: OutputFolder
+) -> DataFrame:
     """Score every new visit. If counts have come in, report the errors against them."""
     visits = spread(read_table(spark, tables, PENDING_VISITS))
     scored = materialize(score(model, visits).select(ROW_ID, KEY, RAW_PREDICTION, PREDICTION))
@@ -119,7 +121,7 @@ def retrain_with_late_counts(
 def forest_importances(
     spark: SparkSession, tables: str, forest: RandomForest = presets.DEPTH10_FOREST
 ) -> DataFrame:
-    """Rank the numeric columns and the two products by their share of a forest's error reduction."""
+    """Rank the numeric columns and two products by their share of a forest's error reduction."""
     visits = with_products(spread(read_table(spark, tables, PAST_VISITS)))
     model = forest.fit(visits, numeric_columns(visits, excluded=[ROW_ID, TARGET], flags=True))
     ranked = [(*pair, rank) for rank, pair in enumerate(model.summary.importances, 1)]

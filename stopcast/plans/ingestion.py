@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopcast.cluster import cached
 from stopcast.functions.encodings import CODE_PAGES, count_high_bytes
 from stopcast.operators.coercion import apply_types
 from stopcast.schema import VISIT_COLUMNS
@@ -50,7 +49,7 @@ def csv_scan_codepage(spark: SparkSession, source: str, code_page: str | None =
             raise InputError("these files state no code page, so one must be given")
         stated = F.col("stated_encoding")
         files = files.where(stated.isin(*CODE_PAGES)).withColumn("encoding", stated)
-    records = deliveries.accepted(deliveries.read_records(files, VISIT_COLUMNS))
+    records = deliveries.read_records(files, VISIT_COLUMNS)
     return apply_types(records, dict.fromkeys(VISIT_COLUMNS, "string"))
 
 
@@ -60,10 +59,9 @@ def csv_scan_detected(spark: SparkSession, source: str, output_dir: str | None =
     Records with more cells than their header go to the table ``quarantine``. ``source`` may also
     be a CSV file or a folder of them.
     """
-    output = OutputFolder(spark, output_dir)
-    with cached(deliveries.read_visits(load_files(spark, source))) as records:
-        output.write_table("quarantine", deliveries.rejected(records).hint("rebalance"))
-        return output.write_table("visits", deliveries.accepted(records))
+    files, output = load_files(spark, source), OutputFolder(spark, output_dir)
+    output.write_table("quarantine", deliveries.rejected_records(files).hint("rebalance"))
+    return output.write_table("visits", deliveries.read_visits(files))
 
 
 def validate_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -80,7 +78,7 @@ def validate_files(spark: SparkSession, tables: str) -> DataFrame:
         .otherwise("ok")
     )
     verdicts = materialize(
-        deliveries.with_outline(_delivered_files(spark, tables)).select(
+        deliveries.outlines(_delivered_files(spark, tables)).select(
             "file_id",
             status.alias("status"),
             "n_records",

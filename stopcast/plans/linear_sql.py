@@ -40,7 +40,8 @@ _CURVE_EQUATIONS = """
 HOUR_CURVES = f"""
 WITH hours AS (
     SELECT cluster, {HOUR} AS arrival_hour, count(*) AS n_visits, avg(passengers_up) AS mean_up,
-           dense_rank() OVER (ORDER BY cluster) AS fit, count(*) OVER (PARTITION BY cluster) AS n_hours
+           dense_rank() OVER (ORDER BY cluster) AS fit,
+           count(*) OVER (PARTITION BY cluster) AS n_hours
     FROM {LABELLED} WHERE {VALID_TIME} GROUP BY cluster, arrival_hour),
 powers AS MATERIALIZED (
     SELECT *, pow(arrival_hour / 12 - 1, term::INT) AS x
@@ -48,4 +49,5 @@ powers AS MATERIALIZED (
 {solution("cubics", _CURVE_EQUATIONS, "0123")}
 SELECT cluster, arrival_hour, n_visits, mean_up,
        CASE WHEN n_hours <= 4 THEN mean_up ELSE sum(x * coefficient) END AS fitted_up
-FROM powers JOIN cubics USING (fit, term) GROUP BY cluster, arrival_hour, n_visits, mean_up, n_hours"""
+FROM powers JOIN cubics USING (fit, term)
+GROUP BY cluster, arrival_hour, n_visits, mean_up, n_hours"""

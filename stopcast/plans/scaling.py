@@ -14,6 +14,7 @@ from stopcast.operators.sampling import DEFAULT_SEED, holdout_side, with_holdout
 from stopcast.operators.scaling import Scaler
 from stopcast.schema import HELD_OUT, KEY, MODEL_FEATURES, ROW_ID, TARGET
 from stopcast.sources.outputs import OutputFolder
+from stopcast.sources.storage import materialize, read_json
 from stopcast.sources.tables import PAST_VISITS, PENDING_VISITS, RAW_VISITS, read_table, spread
 
 
@@ -35,15 +36,15 @@ def standardize(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scale_new_visits(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
-    """Fit means and deviations on past visits, save them as ``scaler``, and scale new visits."""
-    path = OutputFolder(spark, output_dir).path("scaler")
-    Scaler.fit(read_table(spark, tables, PAST_VISITS), MODEL_FEATURES).save(spark, path)
+    """Fit means and deviations on past visits, save them as ``scaler.json``, and scale new ones."""
+    scaler = Scaler.fit(read_table(spark, tables, PAST_VISITS), MODEL_FEATURES)
+    path = OutputFolder(spark, output_dir).write_json("scaler", scaler.to_dict())
     return apply_saved_scaler(spark, tables, path)
 
 
-def apply_saved_scaler(spark: SparkSession, tables: str, scaler_dir: str) -> DataFrame:
+def apply_saved_scaler(spark: SparkSession, tables: str, scaler_file: str) -> DataFrame:
     """Scale new visits with saved means and deviations, without reading the past ones."""
-    scaler = Scaler.load(spark, scaler_dir)
+    scaler = Scaler.from_dict(read_json(spark, scaler_file))
     visits = read_table(spark, tables, PENDING_VISITS)
     return scaler.standardize(keep_columns(visits, [ROW_ID, KEY, *scaler.stats]))
 
@@ -64,7 +65,7 @@ def numeric_feature_matrix(
     The CSV output ``numeric_features`` has one column per feature.
     """
     raw = spread(read_table(spark, tables, RAW_VISITS)).drop(KEY, TARGET)
-    numbers = with_products(to_numbers(raw, other_columns(raw, [ROW_ID])))
+    numbers = materialize(with_products(to_numbers(raw, other_columns(raw, [ROW_ID]))))
     candidates = other_columns(numbers, [ROW_ID])
     scaler = Scaler.fit(numbers, candidates)
     features = scaler.non_empty(candidates)

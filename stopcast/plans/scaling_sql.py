@@ -16,7 +16,9 @@ FROM stop_visits v"""
 
 
 def _scaled_by_past_visits(table: str) -> str:
-    columns = listed(f"max(z) FILTER (WHERE feature = '{name}') AS {name}" for name in MODEL_FEATURES)
+    columns = listed(
+        f"max(z) FILTER (WHERE feature = '{name}') AS {name}" for name in MODEL_FEATURES
+    )
     scores = z_scores(feature_values(table), feature_values("stop_visits"))
     return f"SELECT row_id, {KEY}, {columns} FROM {scores} GROUP BY row_id, {KEY}"
 

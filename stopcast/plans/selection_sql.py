@@ -1,11 +1,19 @@
 """What the correlation jobs return, in DuckDB SQL."""
 
-from stopcast.plans.common_sql import LABELLED, RAW_COLUMNS, correlation, feature_values, number, stacked
+from stopcast.plans.common_sql import (
+    LABELLED,
+    RAW_COLUMNS,
+    correlation,
+    feature_values,
+    number,
+    stacked,
+)
 from stopcast.plans.features_sql import levels
 from stopcast.schema import MODEL_FEATURES, TARGET, VISIT_TYPES
 
 _NUMBERS = stacked(
-    f"SELECT row_id, '{name}' AS name, {number(name)} AS value FROM raw_visits" for name in RAW_COLUMNS
+    f"SELECT row_id, '{name}' AS name, {number(name)} AS value FROM raw_visits"
+    for name in RAW_COLUMNS
 )
 CORRELATION_MATRIX = f"""
 WITH numbers AS MATERIALIZED ({_NUMBERS})
@@ -20,7 +28,8 @@ _SELECTED = "coalesce(abs(correlation) > 0.1, false) AS selected"
 _CANDIDATES = [name for name, kind in VISIT_TYPES.items() if kind != "string" and name != TARGET]
 SELECTED_FEATURES = f"""
 WITH found AS (
-    SELECT feature, {_WITH_TARGET} FROM {feature_values("stop_visits", _CANDIDATES)} GROUP BY feature)
+    SELECT feature, {_WITH_TARGET}
+    FROM {feature_values("stop_visits", _CANDIDATES)} GROUP BY feature)
 SELECT *, {_SELECTED},
        CASE WHEN selected THEN row_number() OVER (
            PARTITION BY selected ORDER BY list_position({_CANDIDATES}, feature)) - 1

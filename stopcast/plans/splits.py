@@ -36,7 +36,7 @@ def holdout_split(
 ) -> DataFrame:
     """Split the visits into exactly 80 percent for training and 20 percent for testing.
 
-    With ``seed=None`` a fresh one is drawn, and reported as ``split_seed``.
+    With the seed ``None`` a fresh one is drawn, logged and written as ``split_seed.csv``.
     """
     if seed is None:
         (seed,) = fresh_seeds(1)

@@ -149,7 +149,8 @@ def predict_tuned(
     output = OutputFolder(spark, output_dir)
     _deliver(output, holdout, seed, "best_random_forest")
     output.report("importances", ["feature", "importance"], _importances(holdout))
-    return holdout.all_rows().select(ROW_ID, KEY, F.lit(seed).alias("split_seed"), HELD_OUT, PREDICTION)
+    split_seed = F.lit(seed).alias("split_seed")
+    return holdout.all_rows().select(ROW_ID, KEY, split_seed, HELD_OUT, PREDICTION)
 
 
 def _select_features(numbers: DataFrame, threshold: float) -> list[str]:
@@ -159,7 +160,9 @@ def _select_features(numbers: DataFrame, threshold: float) -> list[str]:
         raise InputError(f"{TARGET} is constant or missing, so nothing correlates with it")
     selected = [name for name in candidates if correlations[name].exceeds(threshold)]
     if not selected:
-        raise InputError(f"no feature is selected: no correlation with {TARGET} exceeds {threshold}")
+        raise InputError(
+            f"no feature is selected: no correlation with {TARGET} exceeds {threshold}"
+        )
     return selected
 
 
@@ -186,7 +189,8 @@ def compare_models(
     output = OutputFolder(spark, output_dir)
     for name in learners:
         if name == winner or output.has(predictions_name(name)):
-            output.write_predictions(holdout.test.where(F.lit(name == winner)), name, prediction=name)
+            predicted = holdout.test.where(F.lit(name == winner))
+            output.write_predictions(predicted, name, prediction=name)
     metrics = [[name, *errors, name == winner] for name, errors in holdout.errors.items()]
     output.report("metrics", ["model", *Errors._fields, "is_best"], metrics)
     matrix = correlate_all(numbers, other_columns(numbers, [ROW_ID]))
@@ -203,12 +207,15 @@ def learning_curve(
     split_seeds: list[int] | None = None,
     forest: RandomForest = presets.TUNED_FOREST,
 ) -> DataFrame:
-    """Show how error and importances change as the forest gets 5, 20, 50 and 75 percent of the rows.
+    """Show how error and importances change with 5, 20, 50 and 75 percent of the rows.
 
     Each sample has its own statistics and its own split, fresh unless ``split_seeds`` gives four
     seeds. Writes ``predicted_passengers_up_random_forest_<percent>`` and ``metrics.csv``.
     """
-    seeds = dict(zip(SAMPLE_PERCENTS, split_seeds or fresh_seeds(len(SAMPLE_PERCENTS)), strict=True))
+    split_seeds = split_seeds or fresh_seeds(len(SAMPLE_PERCENTS))
+    if len(split_seeds) != len(SAMPLE_PERCENTS):
+        raise InputError(f"give one split seed for each of the samples {SAMPLE_PERCENTS}")
+    seeds = dict(zip(SAMPLE_PERCENTS, split_seeds, strict=True))
     visits = as_text(load_visits(spark, source, RAW_VISITS), TEXT_COLUMNS)
     numbers = materialize(_floats_and_products(visits.drop(*set(TEXT_COLUMNS) - {KEY})))
     samples = with_nested_samples(numbers, SAMPLE_PERCENTS)

@@ -98,7 +98,8 @@ def _outline(data: bytes) -> dict:
     """Whether some whole lines end inside a quoted cell, and how many records they complete."""
     unquoted = _QUOTED_CELL.sub(b"x", data)
     ends_inside = not unquoted.endswith(b"\n")
-    return {"ends_inside": ends_inside, "records": sum(map(bool, unquoted.splitlines())) - ends_inside}
+    records = sum(map(bool, unquoted.splitlines())) - ends_inside
+    return {"ends_inside": ends_inside, "records": records}
 
 
 def _chunks_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +138,9 @@ def _read_chunks(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
 def _place_chunks(chunks: DataFrame) -> DataFrame:
     """Each chunk's piece, the records before it, and its file's header and encoding."""
     file = Window.partitionBy("file_name")
-    so_far = file.orderBy("block_start", "chunk_no").rowsBetween(Window.unboundedPreceding, 0)
-    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    in_order = file.orderBy("block_start", "chunk_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     # A chunk ends the same way however it begins, or passes the state on, or flips it. So a chunk
     # begins as the last one of the first kind ended, flipped as often as there were flips since.
@@ -154,6 +156,7 @@ def _place_chunks(chunks: DataFrame) -> DataFrame:
         .select(
             *_CHUNK_KEY,
             F.count_if(~F.col("begins_inside")).over(so_far).alias("piece_no"),
+            (F.col("begins_inside") | F.lead("begins_inside").over(in_order)).alias("is_part"),
             (F.coalesce(F.sum(records).over(before), F.lit(0)) - 1).alias("records_before"),
             F.first("first_record", ignorenulls=True).over(so_far).alias("header"),
             F.max_by("encoding", precedence).over(file).alias("encoding"),
@@ -162,21 +165,24 @@ def _place_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def _join_chunks(chunks: DataFrame) -> DataFrame:
-    """Pieces that begin with a record: a chunk that begins inside a cell joins the one before."""
+    """Pieces that begin with a record: a chunk that begins inside a cell joins the one before.
+
+    Nearly every chunk is a piece as it is, and only the others are grouped.
+    """
+    placed = chunks.select(*_CHUNK_KEY, "data").join(_place_chunks(chunks), list(_CHUNK_KEY))
     in_order = "sort_array(collect_list(struct(block_start, chunk_no, data)))"
-    return (
-        chunks.select(*_CHUNK_KEY, "data")
-        .join(_place_chunks(chunks), list(_CHUNK_KEY))
+    joined = (
+        placed.where("is_part")
         .groupBy("file_name", "piece_no", "encoding")
         .agg(
-            F.expr(f"reduce({in_order}, binary(''), (so_far, next) -> so_far || next.data) AS data"),
+            F.expr(f"reduce({in_order}, binary(''), (head, next) -> head || next.data) AS data"),
             F.min("records_before").alias("records_before"),
             F.max("header").alias("header"),
         )
-        .selectExpr(
-            "file_name",
-            "encoding",
-            "if(records_before < 0, data, header || X'0A' || data) AS file_bytes",
-            "greatest(records_before, 0) AS records_before",
-        )
+    )
+    return joined.union(placed.where("is_part IS NOT TRUE").select(joined.columns)).selectExpr(
+        "file_name",
+        "encoding",
+        "if(records_before < 0, data, header || X'0A' || data) AS file_bytes",
+        "greatest(records_before, 0) AS records_before",
     )

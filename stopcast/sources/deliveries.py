@@ -9,25 +9,36 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import islice, tee
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from stopcast.cluster import task_slots
 from stopcast.functions.encodings import detect_encoding
 from stopcast.operators.coercion import apply_types
 from stopcast.schema import VISIT_TYPES
+from stopcast.sources.storage import input_size
 from stopcast.validation import InputError, require_columns
 
 MAX_COLUMNS = 2_000
+# A file beyond this size is cut into pieces of so many records, which many tasks share.
+LARGE_FILE_BYTES = 4 << 20
+RECORDS_PER_PIECE = 5_000
 
+_LARGEST_VALUE_BYTES = 2**31 - 1
 _CODECS = {"empty": "ascii", "utf-8": "utf-8-sig"}
-_RECORDS_PER_BATCH = 5_000
-_RECORD_FIELDS = "record_no long, cells array<string>, header_width int, positions array<int>"
+_ROWS_PER_BATCH = 5_000
+_FILE_COLUMNS = ("file_bytes", "encoding", "records_before")
+
+# Turns a file's lines of text, and the number of records that came before them, into rows.
+_Reader = Callable[[Iterator[str], int], Iterable[tuple]]
 
 
 def with_encoding(files: DataFrame, encoding: str | None = None) -> DataFrame:
@@ -37,34 +48,64 @@ def with_encoding(files: DataFrame, encoding: str | None = None) -> DataFrame:
     return files.withColumn("encoding", F.lit(encoding) if encoding else detected)
 
 
-def _lines(data: pa.Scalar, encoding: pa.Scalar) -> Iterator[list[str]]:
-    """The header and the records of a file. Bytes that its encoding lacks become U+FFFD."""
-    csv.field_size_limit(2**31 - 1)
-    codec = _CODECS.get(encoding.as_py(), encoding.as_py())
-    text = io.TextIOWrapper(io.BytesIO(data.as_py() or b""), codec, "replace", newline="")
-    return filter(None, csv.reader(text))
+def _rows_of_files(read: _Reader, files: pa.RecordBatch) -> Iterator[tuple]:
+    """Each row after its file's position. Bytes that a file's encoding lacks become U+FFFD."""
+    csv.field_size_limit(_LARGEST_VALUE_BYTES)
+    columns = (files[name].to_pylist() for name in _FILE_COLUMNS)
+    for position, (data, encoding, records_before) in enumerate(zip(*columns, strict=True)):
+        codec = _CODECS.get(encoding, encoding)
+        lines = io.TextIOWrapper(io.BytesIO(data or b""), codec, "replace", newline="")
+        for row in read(lines, records_before):
+            yield position, *row
+
+
+def _read_files(
+    files: DataFrame,
+    keep: Sequence[str],
+    read: _Reader,
+    fields: dict[str, pa.DataType],
+    rows_per_batch: int = _ROWS_PER_BATCH,
+) -> DataFrame:
+    """The rows that ``read`` makes of each file, as the file's ``keep`` columns and ``fields``."""
+    require_columns(files, [*keep, "encoding", "file_bytes"])
+    if "records_before" not in files.columns:
+        files = files.withColumn("records_before", F.lit(0))
+    schema = StructType([*files.select(*keep).schema, *from_arrow_schema(pa.schema(fields))])
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = _rows_of_files(read, batch)
+            while some := list(islice(rows, rows_per_batch)):
+                positions, *values = zip(*some, strict=True)
+                kept = (batch[name].take(pa.array(positions)) for name in keep)
+                columns = [*kept, *map(pa.array, values, fields.values())]
+                yield pa.record_batch(columns, names=schema.names)
+
+    return files.select(*keep, *_FILE_COLUMNS).mapInArrow(in_batches, schema)
 
 
-def with_outline(files: DataFrame) -> DataFrame:
-    """Add each file's ``header`` and count its records: ``n_records``, ``n_short``, ``n_long``."""
+def _tokenise(lines: Iterator[str]) -> tuple[list[str], Iterator[list[str]]]:
+    """The header and the records, without blank lines."""
+    records = filter(None, csv.reader(lines))
+    return next(records, []), records
 
-    @F.arrow_udf("header array<string>, n_records long, n_short long, n_long long")
-    def outline(data: pa.Array, encodings: pa.Array) -> pa.Array:
-        outlines = []
-        for lines in map(_lines, data, encodings):
-            header, widths = next(lines, []), list(map(len, lines))
-            outlines.append(
-                {
-                    "header": header,
-                    "n_records": len(widths),
-                    "n_short": sum(width < len(header) for width in widths),
-                    "n_long": sum(width > len(header) for width in widths),
-                }
-            )
-        return pa.array(outlines)
 
-    outlined = files.withColumn("_outline", outline("file_bytes", "encoding"))
-    return outlined.select(*files.columns, "_outline.*")
+def _outline(lines: Iterator[str], _: int) -> Iterator[tuple]:
+    header, records = _tokenise(lines)
+    widths = Counter(map(len, records))
+    n_short = sum(count for width, count in widths.items() if width < len(header))
+    n_long = sum(count for width, count in widths.items() if width > len(header))
+    yield header, widths.total(), n_short, n_long
+
+
+def outlines(files: DataFrame) -> DataFrame:
+    """Each file's ``file_id``, ``header``, and counts ``n_records``, ``n_short`` and ``n_long``."""
+    counts = dict.fromkeys(["n_records", "n_short", "n_long"], pa.int64())
+    return _read_files(files, ["file_id"], _outline, {"header": pa.list_(pa.string()), **counts})
+
+
+def _header_cells(lines: Iterator[str], _: int) -> Iterator[tuple]:
+    return enumerate(_tokenise(lines)[0])
 
 
 def header_names(files: DataFrame) -> list[str]:
@@ -72,14 +113,8 @@ def header_names(files: DataFrame) -> list[str]:
 
     Spark does not tell names apart by case, so of such spellings only the commonest is listed.
     """
-
-    @F.arrow_udf("array<string>")
-    def header(data: pa.Array, encodings: pa.Array) -> pa.Array:
-        headers = [next(lines, []) for lines in map(_lines, data, encodings)]
-        return pa.array(headers, pa.list_(pa.string()))
-
     names = (
-        files.select(F.posexplode(header("file_bytes", "encoding")).alias("position", "name"))
+        _read_files(files, [], _header_cells, {"position": pa.int64(), "name": pa.string()})
         .groupBy("name")
         .agg(F.min("position").alias("position"), F.count("*").alias("n_files"))
         .take(MAX_COLUMNS + 1)
@@ -90,76 +125,75 @@ def header_names(files: DataFrame) -> list[str]:
     return [row.name for row in sorted(commonest.values(), key=lambda r: (r.position, r.name))]
 
 
-def _numbered_records(files: pa.RecordBatch, headers: list[list[str]]) -> Iterator[tuple]:
-    """The file's position, the record's number and its cells; ``headers`` is filled on the way."""
-    for file, lines in enumerate(map(_lines, files["file_bytes"], files["encoding"])):
-        headers.append(next(lines, []))
-        for record_no, cells in enumerate(lines, files["records_before"][file].as_py() + 1):
-            yield file, record_no, cells
-
-
-def _tokenise(columns: Sequence[str], keep: Sequence[str], batches) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        headers = []
-        records = _numbered_records(files, headers)
-        while some := list(islice(records, _RECORDS_PER_BATCH)):
-            file, record_no, cells = zip(*some, strict=True)
-            involved = headers[file[0] : file[-1] + 1]
-            own_header = pa.array([position - file[0] for position in file])
-            positions = [[h.index(name) if name in h else None for name in columns] for h in involved]
-            yield pa.record_batch(
-                {
-                    **{name: files[name].take(pa.array(file)) for name in keep},
-                    "record_no": pa.array(record_no, pa.int64()),
-                    "cells": pa.array(cells, pa.list_(pa.string())),
-                    "header_width": pa.array(map(len, involved), pa.int32()).take(own_header),
-                    "positions": pa.array(positions, pa.list_(pa.int32())).take(own_header),
-                }
-            )
+def _pieces(records_per_piece: int, lines: Iterator[str], _: int) -> Iterator[tuple]:
+    to_tokenise, verbatim = tee(lines)
+    reader = csv.reader(to_tokenise)
+
+    def text_of_next(n_records: int) -> str:
+        lines_before = reader.line_num
+        next(islice(filter(None, reader), n_records - 1, None), None)
+        return "".join(islice(verbatim, reader.line_num - lines_before))
+
+    header, records_before = text_of_next(1), 0
+    while records := text_of_next(records_per_piece):
+        yield (header + records).encode(_CODECS["utf-8"]), "utf-8", records_before
+        records_before += records_per_piece
+
+
+def _share_large_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Replace each large file by pieces that begin with its header, dealt out over the cluster.
+
+    Only those are shuffled. A table is not searched for them if every task slot has more bytes
+    to read than any one file can hold.
+    """
+    slots, (n_parts, n_bytes) = task_slots(files.sparkSession), input_size(files)
+    is_large = F.zeroifnull(F.length("file_bytes")) > LARGE_FILE_BYTES
+    if (n_parts and n_bytes > slots * _LARGEST_VALUE_BYTES) or files.where(is_large).isEmpty():
+        return files
+    fields = dict(zip(_FILE_COLUMNS, [pa.binary(), pa.string(), pa.int64()], strict=True))
+    cut = partial(_pieces, RECORDS_PER_PIECE)
+    pieces = _read_files(files.where(is_large), keep, cut, fields, rows_per_batch=1)
+    small = files.where(~is_large).withColumn("records_before", F.lit(0))
+    return pieces.repartition(slots).union(small.select(pieces.columns))
+
+
+def _matched(columns: Sequence[str], lines: Iterator[str], records_before: int) -> Iterator[tuple]:
+    header, records = _tokenise(lines)
+    positions = [header.index(name) if name in header else len(header) for name in columns]
+    for record_no, cells in enumerate(records, records_before + 1):
+        if len(cells) <= len(header):
+            cells += [None] * (len(header) + 1 - len(cells))
+            yield record_no, *[cells[at] for at in positions]
 
 
 def read_records(
     files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("file_id",)
 ) -> DataFrame:
-    """One row per non-blank record: ``keep``, ``record_no``, ``columns`` and ``rejected_cells``.
+    """One row per record that fits its header: ``keep``, ``record_no`` and ``columns``.
 
     Columns are matched by exact header name and hold the cell's text; they are null where the
-    header or a short record lacks them. A record with more cells than its header cannot be
-    matched: it has them all in ``rejected_cells``, which is null for every other record.
-    Numbering starts at 1, or after ``records_before`` if the row is a later piece of a file.
+    header or a short record lacks them. A file's non-blank records are numbered from 1, or after
+    ``records_before`` if the table has that column and the row is a later piece of a file.
     """
-    require_columns(files, [*keep, "encoding", "file_bytes"])
+    require_columns(files, ["file_bytes"])
     if "records_before" not in files.columns:
-        files = files.withColumn("records_before", F.lit(0))
-    schema = StructType([*files.select(*keep).schema, *StructType.fromDDL(_RECORD_FIELDS)])
-    picked = {name: F.expr(f"get(cells, positions[{at}])") for at, name in enumerate(columns)}
-    return (
-        files.select(*keep, "encoding", "file_bytes", "records_before")
-        .mapInArrow(partial(_tokenise, columns, keep), schema)
-        .select(
-            *keep,
-            "record_no",
-            *(cell.alias(name) for name, cell in picked.items()),
-            F.expr("if(size(cells) > header_width, cells, NULL) AS rejected_cells"),
-        )
-    )
+        files = _share_large_files(files, keep)
+    fields = {"record_no": pa.int64(), **dict.fromkeys(columns, pa.string())}
+    return _read_files(files, keep, partial(_matched, columns), fields)
 
 
-def is_rejected() -> Column:
-    """Whether a row of ``read_records`` had more cells than its header."""
-    return F.col("rejected_cells").isNotNull()
-
-
-def accepted(records: DataFrame) -> DataFrame:
-    """The records that fit their header."""
-    return records.where(~is_rejected()).drop("rejected_cells")
+def read_visits(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """``read_records`` for the visit columns, with their types. Cells that misfit are null."""
+    return apply_types(read_records(files, list(VISIT_TYPES), keep), VISIT_TYPES)
 
 
-def rejected(records: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
-    """Where each record with too many cells lies, and its cells."""
-    return records.where(is_rejected()).select(*keep, "record_no", "rejected_cells")
+def _too_long(lines: Iterator[str], records_before: int) -> Iterator[tuple]:
+    header, records = _tokenise(lines)
+    numbered = enumerate(records, records_before + 1)
+    return ((record_no, cells) for record_no, cells in numbered if len(cells) > len(header))
 
 
-def read_visits(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
-    """``read_records`` for the visit columns, with their types. Cells that misfit are null."""
-    return apply_types(read_records(files, list(VISIT_TYPES), keep), VISIT_TYPES)
+def rejected_records(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """The records with more cells than their header: ``keep``, ``record_no`` and ``cells``."""
+    fields = {"record_no": pa.int64(), "cells": pa.list_(pa.string())}
+    return _read_files(files, keep, _too_long, fields)

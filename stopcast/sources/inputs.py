@@ -8,14 +8,14 @@ from stopcast.operators.coercion import apply_types
 from stopcast.schema import ROW_ID
 from stopcast.sources import storage
 from stopcast.sources.csv_folder import read_csv_files
-from stopcast.sources.deliveries import accepted, header_names, read_records, with_encoding
+from stopcast.sources.deliveries import header_names, read_records, with_encoding
 from stopcast.sources.tables import DELIVERIES, spread, table_path
 from stopcast.validation import InputError
 
 # Together these tell a delivered record from all others.
 RECORD_ID = ("file_id", "record_no")
 
-_RESERVED_NAMES = {*RECORD_ID, ROW_ID, "rejected_cells", ""}
+_RESERVED_NAMES = {*RECORD_ID, ROW_ID, ""}
 _RECORDS_PER_FILE = 1 << 38
 
 
@@ -44,7 +44,7 @@ def all_records(files: DataFrame) -> DataFrame:
     Missing-value tokens are null. Unnamed columns, and any named like an id, are ignored.
     """
     names = [name for name in header_names(files) if name.lower() not in _RESERVED_NAMES]
-    return apply_types(accepted(read_records(files, names)), dict.fromkeys(names, "string"))
+    return apply_types(read_records(files, names), dict.fromkeys(names, "string"))
 
 
 def load_visits(

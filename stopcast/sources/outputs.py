@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,19 @@ class OutputFolder:
             multiLine=True,
         )
 
+    def write_json(self, name: str, content: dict) -> str:
+        """Keep a few fitted values as the file ``<name>.json``, and return its path."""
+        path = self.path(f"{name}.json")
+        storage.write_text(self.spark, path, json.dumps(content, indent=2))
+        return path
+
+    def json_of_first_run(self, name: str, compute: Callable[[], dict]) -> dict:
+        """The content of ``<name>.json``, which is computed only if no earlier run has done so."""
+        path = self.path(f"{name}.json")
+        if not storage.exists(self.spark, path):
+            storage.write_marker(self.spark, path, json.dumps(compute(), indent=2))
+        return storage.read_json(self.spark, path)
+
     def report(self, name: str, header: Sequence[str], rows: Iterable[Sequence]) -> None:
         """Log a few summary rows and keep them, in order, as the single file ``<name>.csv``."""
         text = io.StringIO()

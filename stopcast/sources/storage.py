@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopcast.validation import InputError
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,10 +41,14 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def total_bytes(spark: SparkSession, files: Iterable[str]) -> int:
-    """The summed size of some files."""
-    located = (_locate(spark, file) for file in files)
-    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
+def input_size(table: DataFrame) -> tuple[int, int]:
+    """The number of files that a table is read from, and their bytes.
+
+    Both come from the listing that Spark already has, which is too long to be copied to Python.
+    """
+    scans = table._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (scans.apply(at).stats().sizeInBytes() for at in range(scans.size()))
+    return len(table._jdf.inputFiles()), sum(int(str(size)) for size in sizes)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -64,14 +70,14 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The contents of a small UTF-8 file, or None if there is none."""
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The contents of a small JSON file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return None
+        raise InputError(f"there is nothing at {path}")
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(stream.readAllBytes())
     finally:
         stream.close()
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +39,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def needs_spreading(table: DataFrame) -> bool:
     """Whether the table's files are too few and too small to keep the cluster busy."""
-    spark, files = table.sparkSession, table.inputFiles()
-    slots = task_slots(spark)
-    if len(files) >= slots:
-        return False
-    return storage.total_bytes(spark, map(unquote, files)) < slots * _ROW_GROUP_BYTES
+    slots = task_slots(table.sparkSession)
+    n_files, n_bytes = storage.input_size(table)
+    return n_files < slots and n_bytes < slots * _ROW_GROUP_BYTES
 
 
 def spread(table: DataFrame, *ids: str) -> DataFrame:
@@ -58,7 +55,9 @@ def spread(table: DataFrame, *ids: str) -> DataFrame:
     return table.repartition(task_slots(table.sparkSession), *(ids or [ROW_ID]))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A table of a few computed rows, such as coefficients, that needs no task to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

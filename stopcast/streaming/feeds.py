@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stopcast.cluster import cached
 from stopcast.functions.times import clock_hour
@@ -24,6 +25,7 @@ from stopcast.streaming.runner import (
     append_batch,
     append_stream,
     for_each_batch,
+    quarantine_batch,
     read_stored,
     stream_table,
 )
@@ -32,24 +34,25 @@ from stopcast.validation import InputError
 _FILE_COLUMNS = ("file_id", "file_name")
 
 
-def stream_ingest_files(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest_files(
+    spark: SparkSession, tables: str, output_dir: str | None = None
+) -> DataFrame:
     """Load deliveries as they arrive, each file once, and sum up what is loaded per bus line.
 
     Typed records go to the table ``visits``, and those with too many cells to ``quarantine``.
     """
     output = OutputFolder(spark, output_dir)
     files = deliveries.with_encoding(first_deliveries(stream_table(spark, tables, DELIVERIES)))
-    records = deliveries.read_visits(files, _FILE_COLUMNS)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            append_batch(deliveries.accepted(batch), output, "visits", batch_id)
-            too_long = deliveries.rejected(batch, _FILE_COLUMNS).hint("rebalance")
-            append_batch(too_long, output, "quarantine", batch_id)
+            quarantine_batch(deliveries.rejected_records(batch, _FILE_COLUMNS), output, batch_id)
+            append_batch(deliveries.read_visits(batch, _FILE_COLUMNS), output, "visits", batch_id)
 
-    for_each_batch(records, output, load)
+    for_each_batch(files, output, load)
+    summed = StructType.fromDDL(f"file_id bigint, line_id bigint, {TARGET} bigint")
     return (
-        read_stored(output, "visits", deliveries.accepted(records).schema)
+        read_stored(output, "visits", summed)
         .groupBy("line_id")
         .agg(
             F.count_distinct("file_id").alias("n_files"),
@@ -60,8 +63,10 @@ def stream_ingest_files(spark: SparkSession, tables: str, output_dir: str | None
     )
 
 
-def stream_clean_visits(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the table ``clean_visits`` of complete, distinct, validly timed new visits up to date."""
+def stream_clean_visits(
+    spark: SparkSession, tables: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the table ``clean_visits`` of complete, distinct, validly timed visits up to date."""
     output = OutputFolder(spark, output_dir)
     visits = keep_columns(stream_table(spark, tables, PENDING_VISITS), UNLABELLED_COLUMNS)
     clean = first_arrivals(drop_invalid_times(drop_incomplete(visits)))

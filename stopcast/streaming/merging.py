@@ -64,7 +64,9 @@ class MergedTable:
     def create_once(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless an earlier run has done so in full."""
         if not self._is_marked(self._name, "_created"):
-            _write_marked(rows.select(self._schema.names), self._output.path(self._name), "_created")
+            _write_marked(
+                rows.select(self._schema.names), self._output.path(self._name), "_created"
+            )
 
     def read(self, segments: Sequence[int] | None = None) -> DataFrame:
         """The stored rows with their ``segment``, or those of some segments."""

@@ -11,25 +11,25 @@ from stopcast.operators.coercion import to_numbers
 from stopcast.operators.columns import cells
 from stopcast.operators.labels import COUNT_ORDER
 from stopcast.operators.metrics import error_metrics
-from stopcast.operators.scaling import Scaler
-from stopcast.plans.forecasts import fit_baseline
 from stopcast.schema import MODEL_FEATURES, PREDICTION, ROW_ID, TARGET
 from stopcast.sources.outputs import OutputFolder
-from stopcast.sources.tables import COUNTS, PAST_VISITS, PENDING_VISITS, read_table
+from stopcast.sources.tables import COUNTS, PENDING_VISITS
+from stopcast.streaming.fitted import lasting_baseline, lasting_scaler
 from stopcast.streaming.merging import SEGMENT, MergedTable, Segments, overwrite_segments
 from stopcast.streaming.runner import for_each_batch, read_stored, stream_table
 
 
-def stream_feature_shift(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+def stream_feature_shift(
+    spark: SparkSession, tables: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the table ``feature_shift``: each day's feature means, in training deviations.
 
     A ``shift`` far from 0 means that the fitted means and scales have gone stale.
     """
     output = OutputFolder(spark, output_dir)
-    scaler = Scaler.fit(read_table(spark, tables, PAST_VISITS), MODEL_FEATURES)
     shifts = (
         F.when(F.col("feature") == name, (F.col("mean_value") - stats.mean) / stats.deviation)
-        for name, stats in scaler.stats.items()
+        for name, stats in lasting_scaler(tables, output).stats.items()
     )
     visits = to_numbers(stream_table(spark, tables, PENDING_VISITS), MODEL_FEATURES)
     dated = visits.withColumn("report_date", utc_date("reported_at"))
@@ -84,7 +84,7 @@ def stream_daily_errors(
     recomputes the errors of the segments that it touched, and the days are added up from those.
     """
     output = OutputFolder(spark, output_dir)
-    model = fit_baseline(read_table(spark, tables, PAST_VISITS))
+    model = lasting_baseline(tables, output)
     visit = F.struct(utc_date("reported_at").alias("report_date"), PREDICTION).alias("visit")
     visits = score(model, stream_table(spark, tables, PENDING_VISITS)).select(ROW_ID, visit)
     counts = (

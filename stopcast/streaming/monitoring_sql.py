@@ -1,6 +1,13 @@
 """What the monitoring streams have stored once they have caught up, in DuckDB SQL."""
 
-from stopcast.plans.common_sql import ERRORS, LATEST_COUNTS, REPORT_DATE, baseline, feature_values, scales
+from stopcast.plans.common_sql import (
+    ERRORS,
+    LATEST_COUNTS,
+    REPORT_DATE,
+    baseline,
+    feature_values,
+    scales,
+)
 
 FEATURE_SHIFT = f"""
 SELECT {REPORT_DATE} AS report_date, feature, count(*) AS n_rows,

@@ -21,7 +21,9 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_table(spark: SparkSession, tables: str, name: str, spread_by: str | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, tables: str, name: str, spread_by: str | None = None
+) -> DataFrame:
     """A table as a stream of its present and future files.
 
     For costly work, ``spread_by`` names a unique key by which a few small files are dealt out.
@@ -33,7 +35,9 @@ def stream_table(spark: SparkSession, tables: str, name: str, spread_by: str | N
     slots = task_slots(spark)
     reader = spark.readStream.schema(present.schema)
     stream = reader.option("maxBytesPerTrigger", slots * _BATCH_BYTES_PER_SLOT).parquet(path)
-    return stream.repartition(slots, spread_by) if spread_by and needs_spreading(present) else stream
+    if spread_by and needs_spreading(present):
+        return stream.repartition(slots, spread_by)
+    return stream
 
 
 @contextmanager
@@ -79,6 +83,11 @@ def append_batch(rows: DataFrame, output: OutputFolder, name: str, batch_id: int
     rows.write.parquet(storage.join(output.path(name), f"batch={batch_id}"), mode="overwrite")
 
 
+def quarantine_batch(rows: DataFrame, output: OutputFolder, batch_id: int) -> None:
+    """Add a batch's unusable rows to the table ``quarantine``, in as few files as they need."""
+    append_batch(rows.hint("rebalance"), output, "quarantine", batch_id)
+
+
 def read_stored(output: OutputFolder, name: str, schema: StructType) -> DataFrame:
     """The given columns of a table that a stream writes; empty if no batch has come yet."""
     if not output.has(name):

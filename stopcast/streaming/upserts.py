@@ -9,13 +9,13 @@ from stopcast.cluster import cached
 from stopcast.models.base import score
 from stopcast.operators.joins import lookup
 from stopcast.operators.labels import COUNT_ORDER, current_reports, winning_counts
-from stopcast.plans.forecasts import fit_baseline
 from stopcast.schema import KEY, PREDICTION, ROW_ID, TARGET
 from stopcast.sources.outputs import OutputFolder
-from stopcast.sources.tables import COUNTS, PAST_VISITS, PENDING_VISITS, read_table
+from stopcast.sources.tables import COUNTS, PENDING_VISITS, read_table
 from stopcast.streaming.distinct import first_arrivals
+from stopcast.streaming.fitted import lasting_baseline
 from stopcast.streaming.merging import SEGMENT, MergedTable, Segments
-from stopcast.streaming.runner import append_batch, for_each_batch, stream_table
+from stopcast.streaming.runner import for_each_batch, quarantine_batch, stream_table
 
 _COUNT_COLUMNS = (*COUNT_ORDER, TARGET)
 
@@ -28,17 +28,18 @@ def upsert_predictions(
     Reports without a key go to the table ``quarantine``.
     """
     output = OutputFolder(spark, output_dir)
-    model = fit_baseline(read_table(spark, tables, PAST_VISITS))
-    scored = score(model, stream_table(spark, tables, PENDING_VISITS))
+    scored = score(lasting_baseline(tables, output), stream_table(spark, tables, PENDING_VISITS))
     columns = [KEY, ROW_ID, "reported_at", PREDICTION]
     table = MergedTable(output, "predictions", scored.select(columns).schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.where(F.col(KEY).isNull()).hint("rebalance"), output, "quarantine", batch_id)
-        # A key stays in the segment where it was first stored.
+        quarantine_batch(batch.where(F.col(KEY).isNull()), output, batch_id)
+        reports = current_reports(batch.select(columns))
+        # A key stays in the segment where it was first stored. The semi join lets Spark find the
+        # keys of a small batch without shuffling the stored ones.
+        homes = table.read().select(KEY, SEGMENT).join(reports, KEY, "left_semi")
         changes = (
-            current_reports(batch.select(columns))
-            .join(table.read().select(KEY, SEGMENT), KEY, "left")
+            reports.join(homes, KEY, "left")
             .withColumn(SEGMENT, F.coalesce(SEGMENT, segments.of_row()))
         )
         with cached(changes):
@@ -87,8 +88,9 @@ def merge_late_counts(
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             winners = winning_counts(batch, F.count("*").alias("n_new"))
-            touched = table.merge(batch_id, winners.withColumn(SEGMENT, segments.of_row()), _apply_counts)
-            append_batch(_unusable_counts(batch, touched).hint("rebalance"), output, "quarantine", batch_id)
+            changes = winners.withColumn(SEGMENT, segments.of_row())
+            touched = table.merge(batch_id, changes, _apply_counts)
+            quarantine_batch(_unusable_counts(batch, touched), output, batch_id)
 
     for_each_batch(counts, output, merge, mode="update")
     return table.read().select(ROW_ID, KEY, TARGET, "count_id", "counted_at", "n_counts")

@@ -11,14 +11,20 @@ import pyarrow as pa
 from stopcast.schema import KEY, LOAD, ROW_ID, TARGET, VISIT_COLUMNS, VISIT_TYPES
 from tests.support import add_part
 
-_ARROW = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "boolean": pa.bool_()}
+_ARROW = {
+    "bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "boolean": pa.bool_()
+}
 _TIME = pa.timestamp("us", "UTC")
 _START = datetime(2025, 3, 3, tzinfo=UTC)
 _EXTRA_COLUMNS = ("operator_note", "export_version", "vehicle_code")
 
-PAST_SCHEMA = pa.schema({ROW_ID: pa.int64(), **{n: _ARROW[kind] for n, kind in VISIT_TYPES.items()}})
+PAST_SCHEMA = pa.schema(
+    {ROW_ID: pa.int64(), **{n: _ARROW[kind] for n, kind in VISIT_TYPES.items()}}
+)
 PENDING_SCHEMA = pa.schema([*(f for f in PAST_SCHEMA if f.name != TARGET), ("reported_at", _TIME)])
-RAW_SCHEMA = pa.schema({ROW_ID: pa.int64(), **dict.fromkeys(VISIT_COLUMNS + _EXTRA_COLUMNS, pa.string())})
+RAW_SCHEMA = pa.schema(
+    {ROW_ID: pa.int64(), **dict.fromkeys(VISIT_COLUMNS + _EXTRA_COLUMNS, pa.string())}
+)
 COUNTS_SCHEMA = pa.schema(
     {"count_id": pa.int64(), ROW_ID: pa.int64(), TARGET: pa.int64(), "counted_at": _TIME}
 )
@@ -103,7 +109,8 @@ def as_cells(rng, visit):
     """A visit as a spreadsheet would export it, with some junk."""
     cells = {name: None if visit[name] is None else str(visit[name]) for name in VISIT_COLUMNS}
     if rng.random() < 0.4:
-        cells[rng.choice(["direction", "station_id", "alternative", "longitude"])] = rng.choice(ODD_CELLS)
+        junk = rng.choice(ODD_CELLS)
+        cells[rng.choice(["direction", "station_id", "alternative", "longitude"])] = junk
     return {**cells, "operator_note": None, "export_version": "0.1", "vehicle_code": "NA"}
 
 
@@ -157,7 +164,9 @@ def _files(rng):
         (None, None),
     ]
     named = [(f"sender/{number}.csv", *content) for number, content in enumerate(contents)]
-    redelivered = [named[0], named[0], named[-1], ("other.csv", *contents[0]), (named[0][0], *contents[1])]
+    redelivered = [
+        named[0], named[0], named[-1], ("other.csv", *contents[0]), (named[0][0], *contents[1])
+    ]
     return [
         dict(zip(FILES_SCHEMA.names, (7 * file_id, name, _START, claim, data), strict=True))
         for file_id, (name, claim, data) in enumerate(named + redelivered)
@@ -187,7 +196,9 @@ def build_tables() -> dict[str, pa.Table]:
 
 def in_parts(table: pa.Table, count: int) -> list[pa.Table]:
     """A table dealt out into parts."""
-    return [table.take(pa.array(range(first, len(table), count), pa.int64())) for first in range(count)]
+    return [
+        table.take(pa.array(range(first, len(table), count), pa.int64())) for first in range(count)
+    ]
 
 
 def write_tables(folder):

@@ -40,7 +40,9 @@ def text_records(text):
     header, records = split(text)
     for number, cells in enumerate(records, 1):
         if len(cells) <= len(header):
-            named = {name: cell for name, cell in zip(header, cells, strict=False) if cell not in TOKENS}
+            named = {
+                name: cell for name, cell in zip(header, cells, strict=False) if cell not in TOKENS
+            }
             yield number, *map(named.get, VISIT_TYPES)
 
 

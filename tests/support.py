@@ -56,7 +56,9 @@ def _comparable(value):
 
 def _in_order(rows):
     rows = [tuple(map(_comparable, row)) for row in rows]
-    return sorted(rows, key=lambda row: [f"{v:.6f}" if isinstance(v, float) else repr(v) for v in row])
+    return sorted(
+        rows, key=lambda row: [f"{v:.6f}" if isinstance(v, float) else repr(v) for v in row]
+    )
 
 
 def _alike(actual, expected):
@@ -117,7 +119,9 @@ def filled(visits: pd.DataFrame, names=MODEL_FEATURES) -> pd.DataFrame:
 
 def latest_counts(folder) -> pd.Series:
     counts = read_pandas(folder, "boarding_counts").dropna(subset=[ROW_ID, TARGET])
-    counts = counts.astype({ROW_ID: int}).sort_values(["counted_at", "count_id"], na_position="first")
+    counts = counts.astype({ROW_ID: int}).sort_values(
+        ["counted_at", "count_id"], na_position="first"
+    )
     return counts.groupby(ROW_ID)[TARGET].last()
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from stopcast.cli import jobs, main
 from stopcast.plans.splits import nested_split
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, read_csv_output, rows_of
 
 
 def test_the_help_lists_every_job(capsys):
@@ -31,3 +31,9 @@ def test_bad_input_ends_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["predict_boardings", str(tmp_path / "absent")])
     assert "there is nothing at" in capsys.readouterr().err
+
+
+def test_a_fresh_seed_can_be_asked_for(spark, small_tables, tmp_path):
+    main(["holdout_split", small_tables, "--seed", "none", "--output-dir", str(tmp_path)])
+    _, [[seed]] = read_csv_output(tmp_path / "split_seed.csv")
+    assert 0 <= int(seed) <= 9999

@@ -10,12 +10,16 @@ from stopcast.operators.columns import as_text, drop_columns, keep_columns, nume
 from stopcast.operators.correlation import target_correlations
 from stopcast.operators.metrics import Errors, best_model, measure_errors
 from stopcast.operators.scaling import Scaler
+from stopcast.sources.outputs import OutputFolder
+from stopcast.sources.storage import read_json
 from stopcast.sources.tables import small_table
 from stopcast.validation import InputError
 from tests.support import assert_rows
 
 
-@pytest.mark.parametrize("operator", [keep_columns, drop_columns, as_text, drop_incomplete, Scaler.fit])
+@pytest.mark.parametrize(
+    "operator", [keep_columns, drop_columns, as_text, drop_incomplete, Scaler.fit]
+)
 def test_an_absent_column_is_named_in_the_error(spark, operator):
     with pytest.raises(InputError, match="lacks these columns: b, c"):
         operator(small_table(spark, [(1,)], "a int"), ["a", "b", "c"])
@@ -37,7 +41,9 @@ def test_one_odd_cell_decides_a_columns_type(spark):
     rows = [("1", "1", "true", "1", "NA", "07:15"), (" 2", "2.", "FALSE", "true", "", "N/A")]
     table = small_table(spark, rows, "a string, b string, c string, d string, e string, f string")
     typed = with_inferred_types(table, table.columns)
-    assert [kind for _, kind in typed.dtypes] == "bigint double boolean string double string".split()
+    assert (
+        [kind for _, kind in typed.dtypes] == "bigint double boolean string double string".split()
+    )
     assert_rows(typed, [(1, 1.0, True, "1", None, "07:15"), (2, 2.0, False, "true", None, None)])
 
 
@@ -65,8 +71,8 @@ def test_z_scores_use_the_population_deviation_after_filling(gappy):
 
 def test_a_saved_scaler_comes_back_the_same(spark, gappy, tmp_path):
     scaler = Scaler.fit(gappy, gappy.columns)
-    scaler.save(spark, str(tmp_path / "scaler"))
-    loaded = Scaler.load(spark, str(tmp_path / "scaler"))
+    path = OutputFolder(spark, tmp_path).write_json("scaler", scaler.to_dict())
+    loaded = Scaler.from_dict(read_json(spark, path))
     assert list(loaded.stats.items()) == list(scaler.stats.items())
 
 
@@ -80,10 +86,21 @@ def test_each_correlation_uses_its_own_complete_rows(spark):
 
 
 def test_errors_leave_out_rows_without_a_target(spark):
-    scored = small_table(spark, [(0, 1), (2, 2), (4, 2), (None, 9)], "passengers_up long, guess long")
-    assert measure_errors(scored, ["guess"])["guess"] == pytest.approx((3, 1, 5 / 3, math.sqrt(5 / 3)))
+    scored = small_table(
+        spark, [(0, 1), (2, 2), (4, 2), (None, 9)], "passengers_up long, guess long"
+    )
+    assert measure_errors(scored, ["guess"])["guess"] == pytest.approx(
+        (3, 1, 5 / 3, math.sqrt(5 / 3))
+    )
 
 
 def test_the_first_listed_model_wins_a_tie():
     maes = {"unmeasured": None, "worse": 0.9, "first": 0.8, "second": 0.8}
     assert best_model({name: Errors(mae=mae) for name, mae in maes.items()}) == "first"
+
+
+def test_a_column_may_have_any_name(spark):
+    names = ["it's", "back\\slash", "a.b `c`", "two\nlines", "מרכז", "$5"]
+    table = spark.range(2).select(*["id"] * len(names)).toDF(*names)
+    stats = Scaler.fit(table, names).stats
+    assert [stats[name].mean for name in names] == [0.5] * len(names)

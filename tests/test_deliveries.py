@@ -6,15 +6,17 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stopcast.plans.ingestion import csv_scan_codepage, csv_scan_detected, validate_files
 from stopcast.schema import VISIT_COLUMNS
+from stopcast.sources import deliveries
 from stopcast.sources.csv_folder import read_csv_files
 from stopcast.sources.deliveries import read_records
-from stopcast.sources.inputs import load_visits
+from stopcast.sources.inputs import load_files, load_visits
 from stopcast.validation import InputError
 from tests import awkward, plain_csv
-from tests.support import add_part, assert_rows, read_arrow, settings
+from tests.support import add_part, assert_rows, read_arrow, rows_of, settings
 
 
 def files_of(folder):
@@ -32,7 +34,9 @@ def test_files_are_read_in_their_stated_code_page_even_if_it_is_wrong(spark, any
         (file["file_id"], *record)
         for file in files_of(any_tables)
         if file["stated_encoding"] in ("cp1255", "cp1252") and file["file_bytes"]
-        for record in plain_csv.text_records(file["file_bytes"].decode(file["stated_encoding"], "replace"))
+        for record in plain_csv.text_records(
+            file["file_bytes"].decode(file["stated_encoding"], "replace")
+        )
     ]
     assert_rows(csv_scan_codepage(spark, any_tables), expected)
 
@@ -40,8 +44,12 @@ def test_files_are_read_in_their_stated_code_page_even_if_it_is_wrong(spark, any
 def test_detected_files_are_typed_and_long_records_set_aside(spark, any_tables, tmp_path):
     csv_scan_detected(spark, deliver(tmp_path / "earlier", b"line_id\n1\n2,3\n"), tmp_path)
     result, files = csv_scan_detected(spark, any_tables, tmp_path), files_of(any_tables)
-    visits = [(f["file_id"], *record) for f in files for record in plain_csv.typed_records(f["file_bytes"])]
-    too_long = [(f["file_id"], *record) for f in files for record in plain_csv.long_records(f["file_bytes"])]
+    visits = [
+        (f["file_id"], *visit) for f in files for visit in plain_csv.typed_records(f["file_bytes"])
+    ]
+    too_long = [
+        (f["file_id"], *record) for f in files for record in plain_csv.long_records(f["file_bytes"])
+    ]
     assert too_long
     assert_rows(result, visits)
     assert_rows(spark.read.parquet(str(tmp_path / "visits")), visits)
@@ -116,9 +124,11 @@ def test_a_source_without_files_is_an_error(spark, tmp_path, name, message):
 
 def large_text(rng):
     """CSV whose quoted cells span many lines, with stray quotes and blank lines in between."""
-    cells = ["plain", "", '5" disk', '"a,b"', '"\n"', '"x\n\n\ny""\n,z"', '"""\n"""', '",\r\n"', '"\n\n,"']
+    cells = ["plain", "", '5" disk', '"a,b"']
+    cells += ['"\n"', '"x\n\n\ny""\n,z"', '"""\n"""', '",\r\n"', '"\n\n,"']
     lines = [",".join(rng.choices(cells, k=rng.choice([0, 1, 2, 2, 2]))) for _ in range(400)]
-    return "\n" + '"a\nb",c\r\n' + "".join(line + rng.choice(["\n", "\r\n"]) for line in lines) + "שלום,end"
+    records = "".join(line + rng.choice(["\n", "\r\n"]) for line in lines)
+    return "\n" + '"a\nb",c\r\n' + records + "שלום,end"
 
 
 def test_large_files_are_cut_at_record_boundaries(spark, tmp_path):
@@ -127,7 +137,7 @@ def test_large_files_are_cut_at_record_boundaries(spark, tmp_path):
     for file_id, (text, encoding) in enumerate([*contents, ('"a\nb",c\n1,é', "cp1252")], 1):
         (tmp_path / f"{file_id}.csv").write_bytes(text.encode(encoding))
         _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
-        expected += [(file_id, n, *[*cells, None][:2], None) for n, cells in enumerate(records, 1)]
+        expected += [(file_id, n, *[*cells, None][:2]) for n, cells in enumerate(records, 1)]
 
     tiny_splits = {
         "spark.sql.files.maxPartitionBytes": "1500",
@@ -138,3 +148,16 @@ def test_large_files_are_cut_at_record_boundaries(spark, tmp_path):
     pieces = dict(files.groupBy("file_id").count().collect())
     assert min(pieces[1], pieces[2]) > 50
     assert_rows(read_records(files, ["a\nb", "c"]), expected)
+
+
+def test_large_deliveries_are_shared_by_several_tasks(spark, awkward_tables, tmp_path, monkeypatch):
+    large = large_text(random.Random(1)).encode("utf-16")
+    folder = deliver(tmp_path, large, *(file["file_bytes"] for file in files_of(awkward_tables)))
+    files, columns = load_files(spark, folder), ["a\nb", "c", *VISIT_COLUMNS]
+    whole = rows_of(read_records(files, columns))
+
+    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(deliveries, "RECORDS_PER_PIECE", 7)
+    in_pieces = read_records(files, columns)
+    assert_rows(in_pieces, whole)
+    assert in_pieces.where("file_id = 0").select(F.spark_partition_id()).distinct().count() > 1

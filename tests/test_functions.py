@@ -18,7 +18,9 @@ def check(spark, request):
     """Assert that a function of a column maps each input to its expected output."""
 
     def run(function, input_type, cases):
-        table = small_table(spark, [(value,) for value, _ in cases], f"value {input_type}").toDF(NAME)
+        table = (
+            small_table(spark, [(value,) for value, _ in cases], f"value {input_type}").toDF(NAME)
+        )
         results = [row[0] for row in table.select(function(table.schema[0])).collect()]
         assert results == [expected for _, expected in cases]
 
@@ -32,7 +34,9 @@ def by_name(function):
 
 def test_text_is_a_number_only_if_it_is_a_finite_decimal_or_a_flag(check):
     readable = {" 1.5 ": 1.5, "+2": 2, "2.": 2, "-.5": -0.5, "12e3": 12000, " TRUE": 1, "fAlse": 0}
-    junk = ["1d", "2f", "1_000", "1,5", "0x2", "#", "NaN", "inf", "1e999", "07:15", "", "3\n", "٣", None]
+    junk = [
+        "1d", "2f", "1_000", "1,5", "0x2", "#", "NaN", "inf", "1e999", "07:15", "", "3\n", "٣", None
+    ]
     check(numbers.to_number, "string", [*readable.items(), *((text, None) for text in junk)])
 
 
@@ -43,7 +47,9 @@ def test_typed_columns_become_finite_doubles(check):
 
 
 def test_integers_are_plain_digits_within_64_bits(check):
-    cases = [(" +7 ", 7), ("-007", -7), (str(2**63 - 1), 2**63 - 1), (str(2**63), None), ("3.0", None)]
+    cases = [
+        (" +7 ", 7), ("-007", -7), (str(2**63 - 1), 2**63 - 1), (str(2**63), None), ("3.0", None)
+    ]
     check(by_name(numbers.parse_integer), "string", cases)
 
 
@@ -60,7 +66,8 @@ def test_cells_get_the_first_kind_that_fits(check):
 
 
 def test_narrowing_loses_digits_but_never_gives_an_infinity(check):
-    check(by_name(numbers.to_float32), "double", [(16777217.0, 16777216.0), (1e39, None), (None, None)])
+    cases = [(16777217.0, 16777216.0), (1e39, None), (None, None)]
+    check(by_name(numbers.to_float32), "double", cases)
 
 
 def test_a_product_that_overflows_is_missing(check):
@@ -70,7 +77,9 @@ def test_a_product_that_overflows_is_missing(check):
 
 def test_only_a_true_flag_is_one(check):
     check(numbers.flag_bit, "boolean", [(True, 1), (False, 0), (None, 0)])
-    check(numbers.flag_bit, "string", [(" True ", 1), ("FALSE", 0), ("yes", 0), ("1", 0), (None, 0)])
+    check(
+        numbers.flag_bit, "string", [(" True ", 1), ("FALSE", 0), ("yes", 0), ("1", 0), (None, 0)]
+    )
 
 
 def test_predictions_round_half_to_even_and_stop_at_zero(check):
@@ -79,7 +88,9 @@ def test_predictions_round_half_to_even_and_stop_at_zero(check):
 
 
 def test_clock_times(check):
-    valid = {"7:15:00": "07:15:00", " 07:15 ": "07:15:00", "0:00": "00:00:00", "23:59:59": "23:59:59"}
+    valid = {
+        "7:15:00": "07:15:00", " 07:15 ": "07:15:00", "0:00": "00:00:00", "23:59:59": "23:59:59"
+    }
     invalid = [(text, None) for text in ["24:10:00", "12:30:75", "8h15", "7:5", "7:15\n", "", None]]
     check(by_name(times.clock_text), "string", [*valid.items(), *invalid])
     hours = [(text, int(clock[:2])) for text, clock in valid.items()]
@@ -106,6 +117,8 @@ def test_encodings_are_told_from_every_byte(spark):
         (b"\xc0\xaf", "cp1252"),
     ]
     files = small_table(spark, [(data,) for data, _ in cases], "data binary")
-    found = files.select(encodings.detect_encoding(F.col("data")), encodings.count_high_bytes(F.col("data")))
+    found = files.select(
+        encodings.detect_encoding(F.col("data")), encodings.count_high_bytes(F.col("data"))
+    )
     high_bytes = [None if data is None else sum(byte >= 0x80 for byte in data) for data, _ in cases]
     assert found.collect() == list(zip((label for _, label in cases), high_bytes, strict=True))

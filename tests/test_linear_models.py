@@ -19,7 +19,9 @@ def test_constant_missing_and_dependent_features_do_not_upset_the_fit(spark):
     schema = f"x double, twice double, constant double, empty double, {TARGET} double"
     table = small_table(spark, rows, schema)
     model = LeastSquares().fit(table, table.columns[:-1])
-    assert model.slopes == {"x": pytest.approx(1.5), "twice": pytest.approx(0.75), "constant": 0, "empty": 0}
+    assert model.slopes == {
+        "x": pytest.approx(1.5), "twice": pytest.approx(0.75), "constant": 0, "empty": 0
+    }
     assert_rows(model.transform(table), [(*row, row[-1]) for row in rows])
 
 
@@ -50,7 +52,9 @@ def test_every_level_gets_its_optimal_effect(spark, any_tables):
     numbers = rows[[*MODEL_FEATURES, "arrival_hour", "arrival_hour_2", "arrival_hour_3"]]
     indicators = pd.get_dummies(rows.indicators.explode()).groupby(level=0).sum()
     expected = ridge_optimum(numbers, indicators, rows[TARGET], penalty=0.0001)
-    assert dict(one_hot_regression(spark, any_tables).collect()) == pytest.approx(expected, abs=1e-4)
+    assert (
+        dict(one_hot_regression(spark, any_tables).collect()) == pytest.approx(expected, abs=1e-4)
+    )
 
 
 def test_equations_too_large_to_collect_are_solved_where_they_lie(spark):
@@ -58,5 +62,7 @@ def test_equations_too_large_to_collect_are_solved_where_they_lie(spark):
     rows = pd.DataFrame({"x": rng.normal(size=60), "kind": rng.choice(list("abc"), 60)})
     rows[TARGET] = 2 * rows.x + (rows.kind == "a") + rng.normal(size=60)
     result = one_hot_ridge(spark.createDataFrame(rows), ["x"], ["kind"], 0.01, collected_entries=0)
-    expected = ridge_optimum(rows[["x"]], pd.get_dummies(rows[["kind"]], dtype=float), rows[TARGET], 0.01)
+    expected = ridge_optimum(
+        rows[["x"]], pd.get_dummies(rows[["kind"]], dtype=float), rows[TARGET], 0.01
+    )
     assert dict(result.collect()) == pytest.approx(expected, abs=1e-4)

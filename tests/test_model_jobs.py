@@ -80,19 +80,23 @@ def test_presets_are_compared_on_the_counted_visits(spark, tables, tmp_path):
     assert result[TARGET].to_dict() == counts.to_dict()
     errors = {name: mean_absolute_error(result[name], counts) for name in forests.FOREST_PRESETS}
     assert set(result.best_preset) == {min(errors, key=errors.get)}
-    assert pd.read_csv(tmp_path / "metrics.csv", index_col="forest").mae.to_dict() == pytest.approx(errors)
+    metrics = pd.read_csv(tmp_path / "metrics.csv", index_col="forest")
+    assert metrics.mae.to_dict() == pytest.approx(errors)
     for name in errors:
         assert_beats_any_constant(result[name], counts)
 
 
 def test_each_run_has_its_own_split_and_equal_seeds_repeat_it(spark, tables, tmp_path):
     result = forests.repeated_holdout(spark, tables, tmp_path, split_seeds=[5, 6, 5])
-    runs, targets = [by_row_id(result.where(f"run = {run}")) for run in (1, 2, 3)], past_targets(tables)
+    runs = [by_row_id(result.where(f"run = {run}")) for run in (1, 2, 3)]
+    targets = past_targets(tables)
     for run in runs:
         assert run.index.equals(targets.index)
         assert run.held_out.sum() == math.ceil(len(targets) / 5)
         assert run[PREDICTION].notna().equals(run.held_out)
-        assert run.run_mae.unique() == pytest.approx([mean_absolute_error(run[PREDICTION], targets)])
+        assert run.run_mae.unique() == pytest.approx(
+            [mean_absolute_error(run[PREDICTION], targets)]
+        )
         assert_beats_any_constant(run[PREDICTION], targets)
     assert runs[0][PREDICTION].equals(runs[2][PREDICTION])
     assert (runs[0].held_out & runs[1].held_out).mean() == pytest.approx(0.04, abs=0.01)
@@ -103,7 +107,8 @@ def test_each_run_has_its_own_split_and_equal_seeds_repeat_it(spark, tables, tmp
 
 def test_the_search_ranks_its_trials_by_held_out_error(spark, tables, tmp_path):
     trials = forests.search_forest_settings(spark, tables, tmp_path).toArrow().to_pandas()
-    targets, searched = past_targets(tables), ["n_trees", "depth", "min_leaf", "min_split", "bootstrap"]
+    targets = past_targets(tables)
+    searched = ["n_trees", "depth", "min_leaf", "min_split", "bootstrap"]
     assert trials.mae.is_monotonic_increasing
     assert trials.mae[0] <= 0.75 * (targets - targets.median()).abs().mean()
     assert set(trials.n_valid) == {math.ceil(len(targets) / 5)}

@@ -1,5 +1,7 @@
 """The vocabulary's order, and encoding other tables with it."""
 
+from dataclasses import replace
+
 import pytest
 
 from stopcast.operators import one_hot
@@ -15,19 +17,35 @@ SCHEMA = "id int, n long, text string, empty string"
 
 @pytest.fixture(scope="module")
 def vocabulary(spark):
-    train = small_table(spark, [(1, 10, "10", None), (2, 2, "2", None), (3, 2, "a.`b", None)], SCHEMA)
+    train = small_table(
+        spark, [(1, 10, "10", None), (2, 2, "2", None), (3, 2, "a.`b", None)], SCHEMA
+    )
     return Vocabulary.fit(train, ["n", "empty", "text"])
 
 
 @pytest.fixture
 def new_rows(spark):
-    return small_table(spark, [(1, 2, "a.`b", "x"), (2, 7, "10", None), (3, None, None, None)], SCHEMA)
+    return small_table(
+        spark, [(1, 2, "a.`b", "x"), (2, 7, "10", None), (3, None, None, None)], SCHEMA
+    )
 
 
 def test_numbers_ascend_numerically_and_text_by_code_point(vocabulary):
     assert vocabulary.feature_names == ["n_2", "n_10", "text_10", "text_2", "text_a.`b"]
 
 
+def test_levels_too_many_for_one_task_get_the_same_numbers(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(one_hot, "BROADCAST_BYTES", 0)
+    result = features.one_hot_vocabulary(spark, awkward_tables)
+    assert_matches_sql(result, awkward_tables, features_sql.VOCABULARY)
+
+
+def test_a_number_matches_only_the_text_that_spells_it(spark):
+    as_text = Vocabulary.fit(small_table(spark, [("01",), ("1",), ("x",)], "n string"), ["n"])
+    encoded = as_text.encode(small_table(spark, [(1,), (2,)], "n int"))
+    assert_rows(encoded, [(1, ["n_1"], [1]), (2, [], [])])
+
+
 @pytest.mark.parametrize("broadcast_bytes", [one_hot.BROADCAST_BYTES, 0], ids=["small", "large"])
 def test_null_and_unknown_values_set_nothing(vocabulary, new_rows, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(one_hot, "BROADCAST_BYTES", broadcast_bytes)
@@ -48,7 +66,7 @@ def test_the_flat_form_has_a_column_for_every_level(vocabulary, new_rows):
 def test_too_many_levels_are_not_flattened(vocabulary, new_rows, monkeypatch):
     monkeypatch.setattr(one_hot, "MAX_FLAT_WIDTH", 4)
     with pytest.raises(InputError, match="5 levels are too many"):
-        Vocabulary(vocabulary.table).flatten(vocabulary.encode(new_rows))
+        replace(vocabulary).flatten(vocabulary.encode(new_rows))
 
 
 def test_saved_levels_prepare_new_visits_without_the_past_ones(spark, awkward_tables, tmp_path):

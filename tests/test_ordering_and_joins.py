@@ -46,7 +46,9 @@ def test_a_missing_time_is_older_than_any_other(spark):
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 7, a third have none, and the rest one each."""
-    return spark.range(9_000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
+    return spark.range(9_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -67,7 +67,9 @@ def test_inferred_types_lose_no_value(spark, any_tables):
     result = conversion.cast_to_inferred_types(spark, any_tables).drop(ROW_ID)
     typed = result.toArrow()
     for name, kind in result.dtypes:
-        assert (kind, typed[name].null_count) == (profile[name].inferred_type, profile[name].n_missing)
+        assert (kind, typed[name].null_count) == (
+            profile[name].inferred_type, profile[name].n_missing
+        )
 
 
 def test_the_narrowed_table_has_the_selected_features(spark, awkward_tables, tmp_path):
@@ -82,10 +84,12 @@ def test_the_exported_matrix_holds_the_returned_scores(spark, awkward_tables, tm
     result = scaling.numeric_feature_matrix(spark, awkward_tables, tmp_path)
     (first, *names), records = read_csv_output(tmp_path / "numeric_features")
     assert first == ROW_ID
-    assert_rows(
-        result,
-        [(int(r[0]), name, float(z)) for r in records for name, z in zip(names, r[1:], strict=True)],
-    )
+    written = [
+        (int(row_id), name, float(score))
+        for row_id, *scores in records
+        for name, score in zip(names, scores, strict=True)
+    ]
+    assert_rows(result, written)
 
 
 def test_intermediate_tables_and_default_outputs_go_to_the_shared_folder(spark):

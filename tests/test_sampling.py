@@ -29,7 +29,9 @@ def test_every_size_is_exact_and_nested(spark, ids, seed):
     table = small_table(spark, [(row_id,) for row_id in ids], "row_id long")
     sizes = range(len(ids) + 1)
     flags = table.select(F.array(*Lottery(table, seed, "test").first(*sizes))).collect()
-    assert sorted(row[0] for row in flags) == sorted([size > rank for size in sizes] for rank in sizes[:-1])
+    assert sorted(row[0] for row in flags) == sorted(
+        [size > rank for size in sizes] for rank in sizes[:-1]
+    )
 
 
 def test_crowded_ticket_ranges_are_divided_again(spark, monkeypatch):
@@ -59,7 +61,9 @@ def test_sample_sizes_round_half_to_even(spark):
 def test_the_choice_ignores_order_and_partitioning_but_not_the_seed(spark):
     table = numbered(spark, 10_000)
     chosen = held_out_ids(table, seed=1)
-    assert held_out_ids(table.repartition(13).sortWithinPartitions(F.desc(ROW_ID)), seed=1) == chosen
+    assert (
+        held_out_ids(table.repartition(13).sortWithinPartitions(F.desc(ROW_ID)), seed=1) == chosen
+    )
     assert len(chosen & held_out_ids(table, seed=2)) == pytest.approx(400, abs=80)
     for group_of in (lambda row_id: row_id // 1000, lambda row_id: row_id % 10):
         assert np.bincount(list(map(group_of, chosen))) == pytest.approx([200] * 10, abs=55)
@@ -87,7 +91,9 @@ def test_a_drawn_seed_is_reported_and_repeats_the_split(spark, awkward_tables, t
 
 def test_both_sides_are_scaled_by_the_training_side_alone(spark, any_tables):
     result = by_row_id(holdout_train_scaled(spark, any_tables))
-    visits = read_pandas(any_tables, "stop_visits").dropna(subset=TARGET).set_index(ROW_ID).sort_index()
+    visits = (
+        read_pandas(any_tables, "stop_visits").dropna(subset=TARGET).set_index(ROW_ID).sort_index()
+    )
     assert result.index.equals(visits.index)
     assert (result.side == "test").sum() == -(-len(visits) // 5)
 

@@ -46,7 +46,9 @@ def test_frequent_levels(spark, any_tables):
 def test_frequent_levels_stand_out_among_more_than_the_sketch_tracks(spark):
     value = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 3 > 0 THEN id END"
     table = spark.range(400_000).selectExpr(f"{value} AS stop")
-    assert frequent_levels(table, ["stop"], 0.0075).collect() == [("stop", "-1", pytest.approx(4_000, abs=600))]
+    assert frequent_levels(table, ["stop"], 0.0075).collect() == [
+        ("stop", "-1", pytest.approx(4_000, abs=600))
+    ]
 
 
 def test_split_points(spark, any_tables):
@@ -67,7 +69,9 @@ def test_error_quantiles(spark, any_tables):
     for line_id, _, error in rows_of(run_sql(any_tables, evaluation_sql.PAST_ERRORS)):
         by_line.setdefault(line_id, []).append(abs(error))
     rows = evaluation.approx_error_quantiles(spark, any_tables).collect()
-    assert {row.line_id: row.n_visits for row in rows} == {line: len(by_line[line]) for line in by_line}
+    assert {row.line_id: row.n_visits for row in rows} == {
+        line: len(by_line[line]) for line in by_line
+    }
     for line_id, _, *estimates in rows:
         for estimate, fraction in zip(estimates, (0.5, 0.9, 0.99), strict=True):
             assert_near_quantile(estimate, np.array(by_line[line_id]), fraction)

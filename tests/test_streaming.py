@@ -53,7 +53,7 @@ STREAMS = {
 
 
 def arrivals(folder, order):
-    """Fill a folder with the awkward tables, pausing after each part of those named in ``order``."""
+    """Fill a folder with the awkward tables, pausing after each part of those in ``order``."""
     parts = {}
     for name, table in awkward.build_tables().items():
         parts[name] = awkward.in_parts(table, order.count(name))
@@ -81,7 +81,9 @@ def test_resuming_and_replaying_lose_and_double_nothing(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_tables, tmp_path, monkeypatch, name):
+def test_a_backlog_is_worked_off_in_several_batches(
+    spark, awkward_tables, tmp_path, monkeypatch, name
+):
     job, sql, _ = STREAMS[name]
     monkeypatch.setattr(runner, "_BATCH_BYTES_PER_SLOT", 1)
     assert_matches_sql(job(spark, awkward_tables, tmp_path), awkward_tables, sql)
@@ -120,11 +122,16 @@ def test_a_merge_rewrites_only_the_segments_it_touches(spark, tmp_path):
     assert {file.parent.name for file in files[0] ^ files[1]} == {"segment=1"}
 
 
-def test_merged_visits_keep_their_features_and_unusable_counts_are_set_aside(spark, awkward_tables, tmp_path):
+def test_merged_visits_keep_their_features_and_unusable_counts_are_set_aside(
+    spark, awkward_tables, tmp_path
+):
     merge_late_counts(spark, awkward_tables, tmp_path)
-    stored = spark.read.parquet(str(tmp_path / "visits")).select(ROW_ID, *UNLABELLED_COLUMNS, "reported_at")
+    stored = spark.read.parquet(str(tmp_path / "visits")).select(
+        ROW_ID, *UNLABELLED_COLUMNS, "reported_at"
+    )
     assert read_table(spark, awkward_tables, PENDING_VISITS).exceptAll(stored).isEmpty()
-    unusable = """SELECT DISTINCT count_id FROM boarding_counts c LEFT JOIN pending_visits v USING (row_id)
+    unusable = """SELECT DISTINCT count_id
+                  FROM boarding_counts c LEFT JOIN pending_visits v USING (row_id)
                   WHERE passengers_up IS NULL OR v.row_id IS NULL"""
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert_rows(quarantine.select("count_id"), rows_of(run_sql(awkward_tables, unusable)))
@@ -132,13 +139,15 @@ def test_merged_visits_keep_their_features_and_unusable_counts_are_set_aside(spa
 
 def test_reports_without_a_key_are_set_aside(spark, awkward_tables, tmp_path):
     upsert_predictions(spark, awkward_tables, tmp_path)
-    keyless = rows_of(run_sql(awkward_tables, f"SELECT row_id FROM pending_visits WHERE {KEY} IS NULL"))
+    keyless = rows_of(
+        run_sql(awkward_tables, f"SELECT row_id FROM pending_visits WHERE {KEY} IS NULL")
+    )
     assert keyless
     assert_rows(spark.read.parquet(str(tmp_path / "quarantine")).select(ROW_ID), keyless)
 
 
 def assert_files_are_loaded_once(spark, summary, folder, output):
-    files = {(file["file_name"], file["file_bytes"]) for file in read_arrow(folder, DELIVERIES).to_pylist()}
+    files = set(rows_of(read_arrow(folder, DELIVERIES).select(["file_name", "file_bytes"])))
     records, by_line = [], defaultdict(list)
     for file, (name, data) in enumerate(files):
         for number, *cells in plain_csv.typed_records(data):
@@ -157,7 +166,9 @@ def assert_files_are_loaded_once(spark, summary, folder, output):
 
 
 def test_deliveries_are_loaded_once(spark, tables, tmp_path):
-    assert_files_are_loaded_once(spark, feeds.stream_ingest_files(spark, tables, tmp_path), tables, tmp_path)
+    assert_files_are_loaded_once(
+        spark, feeds.stream_ingest_files(spark, tables, tmp_path), tables, tmp_path
+    )
 
 
 def test_a_file_is_loaded_once_however_late_it_comes_again(spark, tmp_path):
@@ -181,3 +192,14 @@ def test_a_resumed_stream_scores_with_the_model_it_began_with(spark, small_table
     model = load_forest(spark, str(tmp_path / "out" / "model"))
     at_once = score(model, read_table(spark, tmp_path / "in", PENDING_VISITS))
     assert_rows(result, rows_of(at_once.select(result.columns)))
+
+
+@pytest.mark.parametrize("name", ["predictions", "matches", "shift"])
+def test_a_resumed_stream_keeps_the_fit_it_began_with(
+    spark, awkward_tables, small_tables, tmp_path, name
+):
+    job, sql, _ = STREAMS[name]
+    for _ in arrivals(tmp_path / "in", [PENDING_VISITS] * 2):
+        result = job(spark, tmp_path / "in", tmp_path / "out")
+        add_part(tmp_path / "in", PAST_VISITS, read_arrow(small_tables, PAST_VISITS))
+    assert_matches_sql(result, awkward_tables, sql)

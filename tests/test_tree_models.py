@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from stopcast.models.binning import binned
 from stopcast.models.boosting import Boosting
@@ -48,7 +49,9 @@ def test_without_bootstrap_a_forest_is_the_greedy_tree(spark, limits, depth, min
     expected = fitted_values(x, y, depth, None, min_leaf, min_split, gains=gains)
     np.testing.assert_allclose(predictions(model, table), expected, atol=1e-5)
     # In tiny nodes several features part the rows alike, and any of them may get the credit.
-    assert model.summary.shares == pytest.approx(gains / gains.sum(), abs=1e-9 if depth == 2 else 0.01)
+    assert model.summary.shares == pytest.approx(
+        gains / gains.sum(), abs=1e-9 if depth == 2 else 0.01
+    )
     assert model.summary.importances[-1] == ("constant", 0)
 
 
@@ -67,7 +70,21 @@ def test_limits_and_partitioning_do_not_change_a_forest(spark, tmp_path):
         loaded = load_forest(spark, str(tmp_path / "model"))
         assert loaded.summary == model.summary
         assert predictions(loaded, table).tolist() == expected.tolist()
-    assert predictions(replace(forest, seed=1).fit(table, FEATURES), table).tolist() != expected.tolist()
+    reseeded = replace(forest, seed=1).fit(table, FEATURES)
+    assert predictions(reseeded, table).tolist() != expected.tolist()
+
+
+def test_a_stored_forest_scores_a_much_repeated_row_in_many_tasks(spark):
+    x, y = noisy_rows(300, seed=8)
+    forest = RandomForest(n_trees=2, depth=4, limits=ForestLimits(compact_nodes=0))
+    model = forest.fit(as_table(spark, x, y), FEATURES)
+    copies = as_table(spark, np.vstack([x, *[x[:1]] * 3_000]), np.zeros(3_300))
+    scored = by_row_id(
+        model.transform(copies.repartition(8)).withColumn("task", F.spark_partition_id())
+    )
+    assert len(scored) == 3_300
+    assert set(scored[RAW_PREDICTION][300:]) == {scored[RAW_PREDICTION][0]}
+    assert scored.task[300:].nunique() > 1
 
 
 def test_a_forest_is_the_same_if_its_cached_blocks_are_lost(spark):
@@ -134,7 +151,9 @@ class TestEveryLearner:
 
 
 def test_the_forest_is_as_accurate_as_that_of_mllib(spark, tables):
-    theirs = RandomForestRegressor(numTrees=20, maxDepth=6, maxBins=256, featureSubsetStrategy="all", seed=1)
+    theirs = RandomForestRegressor(
+        numTrees=20, maxDepth=6, maxBins=256, featureSubsetStrategy="all", seed=1
+    )
     learners = {"ours": RandomForest(n_trees=20, depth=6), "theirs": MLlibLearner(theirs)}
     visits = labelled(read_table(spark, tables, PAST_VISITS))
     errors = run_holdout(learners, visits, MODEL_FEATURES, seed=1).errors

@@ -73,7 +73,9 @@ def test_predict_boardings(spark, tables, tmp_path):
 
     errors = (result[PREDICTION] - visits[TARGET]).dropna()
     metrics = pd.read_csv(tmp_path / "metrics.csv").iloc[0]
-    assert (metrics.mae, metrics.rmse) == pytest.approx((errors.abs().mean(), (errors**2).mean() ** 0.5))
+    assert (metrics.mae, metrics.rmse) == pytest.approx(
+        (errors.abs().mean(), (errors**2).mean() ** 0.5)
+    )
 
 
 def test_held_out_targets_never_reach_the_model(spark, awkward_tables, tmp_path):
@@ -116,7 +118,8 @@ def test_a_fresh_split_can_be_repeated_from_its_seed(spark, awkward_tables):
 
 
 def test_compare_models(spark, tables, tmp_path):
-    result, numbers = by_row_id(workflows.compare_models(spark, tables, tmp_path)), raw_numbers(tables)
+    result = by_row_id(workflows.compare_models(spark, tables, tmp_path))
+    numbers = raw_numbers(tables)
     correlations = numbers.drop(columns=KEY).corr()[TARGET].drop(TARGET)
     assert set(result.features) == {",".join(correlations.index[correlations.abs() > 0.1])}
 
@@ -126,7 +129,8 @@ def test_compare_models(spark, tables, tmp_path):
     assert set(result.best_model) == {winner}
     for name in errors:
         assert_fifth_is_predicted(result, numbers, name)
-    assert pd.read_csv(tmp_path / "metrics.csv", index_col="model").mae.to_dict() == pytest.approx(errors)
+    metrics = pd.read_csv(tmp_path / "metrics.csv", index_col="model")
+    assert metrics.mae.to_dict() == pytest.approx(errors)
     assert_written(tmp_path / f"predicted_passengers_up_{winner}", result, winner)
     assert len(read_csv_output(tmp_path / "correlations")[1]) == 22 * 22
 
@@ -150,7 +154,9 @@ def test_a_comparison_needs_something_to_select(spark, awkward_tables, tmp_path)
 
 def test_learning_curve(spark, tables, tmp_path):
     curve = workflows.learning_curve(spark, tables, tmp_path, split_seeds=[4, 3, 2, 1]).collect()
-    assert [row[:4] for row in curve] == [(5, 200, 40, 4), (20, 800, 160, 3), (50, 2000, 400, 2), (75, 3000, 600, 1)]
+    assert [row[:4] for row in curve] == [
+        (5, 200, 40, 4), (20, 800, 160, 3), (50, 2000, 400, 2), (75, 3000, 600, 1)
+    ]
     for row in curve:
         names, shares = zip(*row.importances, strict=True)
         assert {*PRODUCTS, "export_version"} < set(names)
@@ -168,26 +174,33 @@ def test_export_training_set(spark, any_tables, tmp_path):
     visits, roles = read_arrow(any_tables, "stop_visits"), result.role.value_counts()
     n_sampled = len(visits) // 20
     assert len(result) == len(visits)
-    assert (roles.unsampled, roles.test) == (len(visits) - n_sampled, n_sampled - 3 * n_sampled // 4)
+    assert (roles.unsampled, roles.test) == (
+        len(visits) - n_sampled, n_sampled - 3 * n_sampled // 4
+    )
 
     train_ids = pa.array(result.index[result.role.isin(["exported", "dropped"])])
     train = visits.filter(pc.is_in(visits[ROW_ID], train_ids))
     add_part(tmp_path / "train", "stop_visits", train)
-    expected = run_sql(tmp_path / "train", TRAINING_TABLE).to_pandas().set_index(ROW_ID).sort_index()
+    expected = (
+        run_sql(tmp_path / "train", TRAINING_TABLE).to_pandas().set_index(ROW_ID).sort_index()
+    )
     assert result.indicators.dropna().map(list).to_dict() == expected.indicators.map(list).to_dict()
     assert result.arrival_hour.dropna().to_dict() == expected.arrival_hour.to_dict()
     assert result.index[result.role == "exported"].equals(expected.index)
 
     complete = train.drop_null().to_pandas().replace([np.inf, -np.inf], np.nan).dropna()
-    levels = [f"{name}_{level}" for name in CATEGORY_COLUMNS for level in sorted(set(complete[name]))]
+    levels = [
+        f"{name}_{level}" for name in CATEGORY_COLUMNS for level in sorted(set(complete[name]))
+    ]
     plain, hours = list(expected.columns[:7]), ["arrival_hour", "arrival_hour^2", "arrival_hour^3"]
     header, records = read_csv_output(tmp_path / "train_X")
     assert header == [*plain, *levels, *hours]
     assert set(result.export_width) == {len(header)}
-    assert sorted(records) == sorted(
-        list(map(str, [*row[:7], *(int(level in set(row.indicators)) for level in levels), *row[8:11]]))
+    matrix = [
+        [*row[:7], *(int(level in set(row.indicators)) for level in levels), *row[8:11]]
         for row in expected.itertuples(index=False)
-    )
+    ]
+    assert sorted(records) == sorted(list(map(str, cells)) for cells in matrix)
     test_header, test_records = read_csv_output(tmp_path / "test_X")
     assert (test_header, len(test_records)) == (header, roles.test)
 
@@ -204,10 +217,16 @@ def test_export_training_set(spark, any_tables, tmp_path):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_csv_files_are_accepted_and_their_text_reaches_the_output(spark, tmp_path, job, encoding, options):
+def test_csv_files_are_accepted_and_their_text_reaches_the_output(
+    spark, tmp_path, job, encoding, options
+):
     word, rng = "Café" if encoding == "cp1252" else "תחנה", random.Random(0)
-    visits = [{**awkward.as_cells(rng, v), KEY: word, "cluster": word} for v in awkward.visits(200, 5)]
-    (tmp_path / "visits.csv").write_bytes(awkward.csv_text(VISIT_COLUMNS, visits).encode(encoding, "replace"))
+    visits = [
+        {**awkward.as_cells(rng, v), KEY: word, "cluster": word} for v in awkward.visits(200, 5)
+    ]
+    (tmp_path / "visits.csv").write_bytes(
+        awkward.csv_text(VISIT_COLUMNS, visits).encode(encoding, "replace")
+    )
     assert job(spark, tmp_path / "visits.csv", tmp_path / "out", **options).count()
     assert any(word in part.read_text("utf-8") for part in (tmp_path / "out").glob("*/*.csv"))
 
