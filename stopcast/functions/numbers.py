@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stopcast.functions.sql_text import double, quoted, text
+from stopcast.functions.sql_text import double, quoted, text_array
 
 # Cell contents that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "NaN", "nan", "NULL", "null", "None")
@@ -26,7 +26,7 @@ def _finite(value: str) -> str:
 
 
 def _is_token(cell: str) -> str:
-    return f"{cell} IN ({', '.join(map(text, MISSING_TOKENS))})"
+    return f"array_contains({text_array(MISSING_TOKENS)}, {cell})"
 
 
 def _integer(cell: str) -> str:

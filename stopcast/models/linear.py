@@ -65,16 +65,28 @@ class LeastSquares:
         of_target = scaler.stats[target]
         if not of_target.n_rows:
             raise InputError(NO_TRAINING_ROWS)
-        coefficients = dict.fromkeys(features, 0.0)
-        if features:
-            products = _sums_of_products(scaler.standardize(rows))
-            used = np.flatnonzero(products.diagonal()[:-1])
-            system, right_side = products[np.ix_(used, used)], products[used, -1]
-            solution = np.linalg.lstsq(system, right_side, rcond=_SINGULAR)[0] * of_target.deviation
-            coefficients.update(zip((features[at] for at in used), solution.tolist(), strict=True))
+        slopes = regress(scaler.standardize(rows), features, target) if features else {}
+        coefficients = {name: slope * of_target.deviation for name, slope in slopes.items()}
         return LinearModel(scaler.only(features), coefficients, of_target.mean)
 
 
+def regress(rows: DataFrame, terms: Sequence[str], target: str) -> dict[str, float]:
+    """Each term's slope in a fit with an intercept, from one scan.
+
+    Nothing may be missing, and the terms must lie around zero, as z-scores and their products do.
+    """
+    sums = _sums_of_products(rows.selectExpr("1D AS _one", *map(quoted, [*terms, target])))
+    if not len(sums):
+        raise InputError(NO_TRAINING_ROWS)
+    n_rows, totals, products = sums[0, 0], sums[0, 1:], sums[1:, 1:]
+    centred = products - np.outer(totals, totals) / n_rows
+    used = np.flatnonzero((centred.diagonal() > _SINGULAR * products.diagonal())[:-1])
+    scales, slopes = np.sqrt(centred.diagonal()[used]), np.zeros(len(terms))
+    system = centred[np.ix_(used, used)] / np.outer(scales, scales)
+    slopes[used] = np.linalg.lstsq(system, centred[used, -1] / scales, _SINGULAR)[0] / scales
+    return dict(zip(terms, slopes.tolist(), strict=True))
+
+
 def _sums_of_products(table: DataFrame) -> np.ndarray:
     """The matrix of summed products of all columns, aggregated with one group per matrix line."""
     lines = (

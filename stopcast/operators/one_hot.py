@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -176,13 +177,14 @@ class Vocabulary:
 
     def flatten(self, encoded: DataFrame) -> DataFrame:
         """Replace ``indicators`` and ``active`` by one 0/1 column per level."""
-        flat = []
-        for name in encoded.columns:
-            if name == "indicators":
-                flat += [
-                    f"int(array_contains(active, {position})) AS {quoted(feature)}"
-                    for position, feature in enumerate(self.feature_names)
-                ]
-            elif name != "active":
-                flat.append(quoted(name))
-        return encoded.selectExpr(*flat)
+        positions, indicators = {}, []
+        for name, block in self.blocks.items():
+            first_from_start = f"get(filter(active, at -> at >= {block.start}), 0)"
+            positions[position_column(name)] = F.expr(f"coalesce({first_from_start}, -1)")
+            indicators += [
+                f"int({quoted(position_column(name))} = {at}) AS {quoted(self.feature_names[at])}"
+                for at in range(block.start, block.start + block.width)
+            ]
+        replaced = {"indicators": indicators, "active": []}
+        flat = chain.from_iterable(replaced.get(name, [quoted(name)]) for name in encoded.columns)
+        return encoded.withColumns(positions).selectExpr(*flat)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopcast.functions.times import clock_hour
 from stopcast.models.curves import fit_polynomials
-from stopcast.models.linear import LeastSquares
+from stopcast.models.linear import LeastSquares, regress
 from stopcast.models.ridge import one_hot_ridge
+from stopcast.operators.coercion import to_numbers
 from stopcast.operators.features import (
     HOUR_TERMS,
     drop_invalid_times,
@@ -40,10 +41,10 @@ def rank_interactions(
     The ranking is also written as ``interaction_ranking.csv``. ``source`` may also be a Parquet
     table or headed CSV.
     """
-    visits = labelled(load_visits(spark, source, PAST_VISITS))
+    visits = labelled(to_numbers(load_visits(spark, source, PAST_VISITS), [TARGET]))
     products = pairwise_products(MODEL_FEATURES)
     expanded = with_products(Scaler.fit(visits, MODEL_FEATURES).standardize(visits), products)
-    slopes = LeastSquares().fit(expanded, [*MODEL_FEATURES, *products]).slopes
+    slopes = regress(expanded, [*MODEL_FEATURES, *products], TARGET)
 
     terms = [(index, name, slope, abs(slope)) for index, (name, slope) in enumerate(slopes.items())]
     ranking = sorted(terms, key=lambda term: term[-1], reverse=True)[:top]

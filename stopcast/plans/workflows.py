@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopcast.cluster import map_concurrently
+from stopcast.functions.numbers import to_float32
 from stopcast.models import presets
 from stopcast.models.base import NO_TRAINING_ROWS, Learner
 from stopcast.models.forest import RandomForest
@@ -58,8 +59,9 @@ def _candidates(numbers: DataFrame) -> list[str]:
 def _floats_and_products(visits: DataFrame) -> DataFrame:
     """Every column but the ids and the key as 32-bit floats, and the products of those floats."""
     require_columns(visits, [ROW_ID, KEY, TARGET])
-    floats = other_columns(visits, _NOT_NUMBERS)
-    return to_floats(with_products(to_floats(spread(visits), floats)), [*floats, *PRODUCTS])
+    floats = with_products(to_floats(spread(visits), other_columns(visits, _NOT_NUMBERS)))
+    widened = (name for name, kind in floats.dtypes if kind == "double")
+    return floats.withColumns({name: to_float32(name) for name in widened})
 
 
 def _fill_and_scale(numbers: DataFrame, candidates: Sequence[str]) -> tuple[DataFrame, list[str]]:

@@ -21,6 +21,8 @@ from stopcast.sources.outputs import OutputFolder
 from stopcast.streaming.runner import read_stored
 
 SEGMENT = "segment"
+# So many tasks may share the writing of one segment, since a batch often touches only one.
+_LANES = 16
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,9 @@ def overwrite_segments(rows: DataFrame, path: str) -> None:
 
 
 def _write_marked(rows: DataFrame, path: str, marker: str) -> None:
-    writer = rows.hint("rebalance", SEGMENT).write.option("partitionOverwriteMode", "static")
+    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(ROW_ID), _LANES))
+    balanced = laned.hint("rebalance", SEGMENT, "_lane").drop("_lane")
+    writer = balanced.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=SEGMENT)
     storage.write_marker(rows.sparkSession, storage.join(path, marker), "")
 
