@@ -34,7 +34,7 @@ def _integer(cell: str) -> str:
 
 
 def _decimal(cell: str, otherwise: str = "NULL") -> str:
-    return _finite(f"if({cell} RLIKE r'{_DECIMAL}', double({cell}), {otherwise})")
+    return f"if({cell} RLIKE r'{_DECIMAL}', double({cell}), {otherwise})"
 
 
 def _flag(cell: str) -> str:
@@ -54,7 +54,7 @@ def parse_integer(name: str) -> Column:
 
 def parse_decimal(name: str) -> Column:
     """A space-padded finite decimal such as ``2.``, ``.5`` or ``1E+01``; anything else is null."""
-    return F.expr(_decimal(quoted(name)))
+    return F.expr(_finite(_decimal(quoted(name))))
 
 
 def parse_flag(name: str) -> Column:
@@ -68,7 +68,7 @@ def cell_kind(name: str) -> Column:
     return F.expr(
         f"CASE WHEN {cell} IS NULL OR {_is_token(cell)} THEN 'missing' "
         f"WHEN {_integer(cell)} IS NOT NULL THEN 'integer' "
-        f"WHEN {_decimal(cell)} IS NOT NULL THEN 'decimal' "
+        f"WHEN {_finite(_decimal(cell))} IS NOT NULL THEN 'decimal' "
         f"WHEN {_flag(cell)} IS NOT NULL THEN 'boolean' "
         "ELSE 'text' END"
     )
@@ -81,15 +81,15 @@ def flag_bit(field: T.StructField) -> Column:
     return F.expr(f"int({flag} <=> true)")
 
 
-def _number(field: T.StructField) -> str:
+def _number(field: T.StructField, kind: str = "double") -> str:
     cell = quoted(field.name)
     if isinstance(field.dataType, T.StringType):
-        return _decimal(cell, otherwise=f"double({_flag(cell)})")
-    if isinstance(field.dataType, T.FloatType | T.DoubleType):
-        return _finite(f"double({cell})")
-    if isinstance(field.dataType, T.NumericType | T.BooleanType):
-        return f"double({cell})"
-    return "double(NULL)"
+        cell = _decimal(cell, otherwise=f"double({_flag(cell)})")
+    elif isinstance(field.dataType, T.IntegralType | T.BooleanType):
+        return f"{kind}({cell})"
+    elif not isinstance(field.dataType, T.NumericType):
+        return f"{kind}(NULL)"
+    return _finite(f"{kind}({cell})")
 
 
 def to_number(field: T.StructField) -> Column:
@@ -105,10 +105,9 @@ def z_score(field: T.StructField, mean: float | None, deviation: float) -> Colum
     return F.expr(f"coalesce(try_divide({centred}, {double(deviation)}), 0)")
 
 
-def to_float32(name: str) -> Column:
-    """The nearest 32-bit float; NaN and numbers beyond its range are null."""
-    narrowed = f"float({quoted(name)})"
-    return F.expr(f"float({_finite(narrowed)})")
+def to_float32(field: T.StructField) -> Column:
+    """``to_number`` as the nearest 32-bit float; numbers beyond its range are null."""
+    return F.expr(f"float({_number(field, 'float')})")
 
 
 def product(left: str, right: str) -> Column:

@@ -30,7 +30,9 @@ def to_numbers(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def to_floats(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Like ``to_numbers``, narrowed to 32-bit floats even where digits are lost."""
-    return to_numbers(table, names).withColumns({name: numbers.to_float32(name) for name in names})
+    require_columns(table, names)
+    schema = table.schema
+    return table.withColumns({name: numbers.to_float32(schema[name]) for name in names})
 
 
 def apply_types(table: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -3,6 +3,10 @@
 ``source`` is the folder of tables, one Parquet table, or headed CSV as a file or a folder. Means,
 scales and the choice of features are taken from all rows, before the split; they never depend on
 which rows are held out. Outputs go to ``output_dir``, where a rerun replaces them.
+
+The jobs that take their features from the data have two more options. ``exclude`` names columns
+that must not become features, such as numeric ids. ``missing_target`` says what becomes of visits
+without a count: ``mean`` trains and judges them as if they had the mean, ``drop`` leaves them out.
 """
 
 from __future__ import annotations
@@ -13,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopcast.cluster import map_concurrently
-from stopcast.functions.numbers import to_float32
 from stopcast.models import presets
 from stopcast.models.base import NO_TRAINING_ROWS, Learner
 from stopcast.models.forest import RandomForest
 from stopcast.models.holdout import Holdout, run_holdout
 from stopcast.operators.coercion import to_floats, to_numbers
-from stopcast.operators.columns import as_text, keep_columns, other_columns
+from stopcast.operators.columns import as_text, drop_columns, keep_columns, other_columns
 from stopcast.operators.correlation import SELECTION_THRESHOLD, correlate_all, target_correlations
 from stopcast.operators.features import with_products
 from stopcast.operators.labels import labelled
@@ -27,16 +30,7 @@ from stopcast.operators.metrics import Errors, best_model
 from stopcast.operators.sampling import DEFAULT_SEED, fresh_seeds, with_nested_samples
 from stopcast.operators.scaling import Scaler
 from stopcast.plans.splits import SAMPLE_PERCENTS
-from stopcast.schema import (
-    HELD_OUT,
-    KEY,
-    MODEL_FEATURES,
-    PREDICTION,
-    PRODUCTS,
-    ROW_ID,
-    TARGET,
-    TEXT_COLUMNS,
-)
+from stopcast.schema import HELD_OUT, KEY, MODEL_FEATURES, PREDICTION, ROW_ID, TARGET, TEXT_COLUMNS
 from stopcast.sources.inputs import RECORD_ID, all_records, load_files, load_visits
 from stopcast.sources.outputs import OutputFolder, predictions_name
 from stopcast.sources.storage import materialize
@@ -60,8 +54,15 @@ def _floats_and_products(visits: DataFrame) -> DataFrame:
     """Every column but the ids and the key as 32-bit floats, and the products of those floats."""
     require_columns(visits, [ROW_ID, KEY, TARGET])
     floats = with_products(to_floats(spread(visits), other_columns(visits, _NOT_NUMBERS)))
-    widened = (name for name, kind in floats.dtypes if kind == "double")
-    return floats.withColumns({name: to_float32(name) for name in widened})
+    return to_floats(floats, [name for name, kind in floats.dtypes if kind == "double"])
+
+
+def _store_usable(numbers: DataFrame, exclude: list[str] | None, missing_target: str) -> DataFrame:
+    """The rows and columns to work with, written down so that their text is parsed only once."""
+    if missing_target not in ("mean", "drop"):
+        raise InputError(f"missing_target must be mean or drop, not {missing_target}")
+    numbers = drop_columns(numbers, exclude or [])
+    return materialize(labelled(numbers) if missing_target == "drop" else numbers)
 
 
 def _fill_and_scale(numbers: DataFrame, candidates: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -115,6 +116,8 @@ def predict_all_numeric(
     source: str,
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
+    exclude: list[str] | None = None,
+    missing_target: str = "mean",
     forest: RandomForest = presets.DEPTH10_FOREST,
 ) -> DataFrame:
     """From delivered files of unknown encoding to predictions, using every numeric column.
@@ -123,7 +126,8 @@ def predict_all_numeric(
     """
     records = all_records(load_files(spark, source))
     require_columns(records, [KEY, TARGET])
-    numbers = materialize(with_products(to_numbers(records, other_columns(records, _NOT_NUMBERS))))
+    parsed = with_products(to_numbers(records, other_columns(records, _NOT_NUMBERS)))
+    numbers = _store_usable(parsed, exclude, missing_target)
     holdout = _predict_held_out(forest, numbers, seed, RECORD_ID)
 
     output = OutputFolder(spark, output_dir)
@@ -137,6 +141,8 @@ def predict_tuned(
     source: str,
     output_dir: str | None = None,
     seed: int | None = None,
+    exclude: list[str] | None = None,
+    missing_target: str = "mean",
     forest: RandomForest = presets.TUNED_FOREST,
 ) -> DataFrame:
     """Predict from untyped visits with the tuned forest, on a fresh split unless a seed is given.
@@ -145,8 +151,8 @@ def predict_tuned(
     """
     if seed is None:
         (seed,) = fresh_seeds(1)
-    numbers = materialize(_floats_and_products(load_visits(spark, source, RAW_VISITS)))
-    holdout = _predict_held_out(forest, numbers, seed)
+    parsed = _floats_and_products(load_visits(spark, source, RAW_VISITS))
+    holdout = _predict_held_out(forest, _store_usable(parsed, exclude, missing_target), seed)
 
     output = OutputFolder(spark, output_dir)
     _deliver(output, holdout, seed, "best_random_forest")
@@ -174,6 +180,8 @@ def compare_models(
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     threshold: float = SELECTION_THRESHOLD,
+    exclude: list[str] | None = None,
+    missing_target: str = "mean",
     learners: Mapping[str, Learner] = CANDIDATES,
 ) -> DataFrame:
     """Select features by correlation, try a forest and two boosters, and export the best.
@@ -183,7 +191,8 @@ def compare_models(
     """
     visits = load_visits(spark, source, RAW_VISITS)
     require_columns(visits, [ROW_ID, KEY, TARGET])
-    numbers = materialize(to_numbers(spread(visits), other_columns(visits, _NOT_NUMBERS)))
+    parsed = to_numbers(spread(visits), other_columns(visits, _NOT_NUMBERS))
+    numbers = _store_usable(parsed, exclude, missing_target)
     scaled, features = _fill_and_scale(numbers, _select_features(numbers, threshold))
     holdout = run_holdout(learners, scaled, features, seed)
     winner = best_model(holdout.errors)
@@ -207,6 +216,8 @@ def learning_curve(
     source: str,
     output_dir: str | None = None,
     split_seeds: list[int] | None = None,
+    exclude: list[str] | None = None,
+    missing_target: str = "mean",
     forest: RandomForest = presets.TUNED_FOREST,
 ) -> DataFrame:
     """Show how error and importances change with 5, 20, 50 and 75 percent of the rows.
@@ -219,8 +230,9 @@ def learning_curve(
         raise InputError(f"give one split seed for each of the samples {SAMPLE_PERCENTS}")
     seeds = dict(zip(SAMPLE_PERCENTS, split_seeds, strict=True))
     visits = as_text(load_visits(spark, source, RAW_VISITS), TEXT_COLUMNS)
-    numbers = materialize(_floats_and_products(visits.drop(*set(TEXT_COLUMNS) - {KEY})))
-    samples = with_nested_samples(numbers, SAMPLE_PERCENTS)
+    # The text columns are never read as numbers, and only the key is needed again.
+    parsed = _floats_and_products(visits.drop(*set(TEXT_COLUMNS) - {KEY}))
+    samples = with_nested_samples(_store_usable(parsed, exclude, missing_target), SAMPLE_PERCENTS)
     output = OutputFolder(spark, output_dir)
 
     def measure(percent: int) -> tuple:

@@ -67,7 +67,8 @@ def test_cells_get_the_first_kind_that_fits(check):
 
 def test_narrowing_loses_digits_but_never_gives_an_infinity(check):
     cases = [(16777217.0, 16777216.0), (1e39, None), (None, None)]
-    check(by_name(numbers.to_float32), "double", cases)
+    check(numbers.to_float32, "double", cases)
+    check(numbers.to_float32, "string", [("16777217", 16777216.0), ("1e39", None), ("1e999", None)])
 
 
 def test_a_product_that_overflows_is_missing(check):

@@ -117,6 +117,16 @@ def test_a_fresh_split_can_be_repeated_from_its_seed(spark, awkward_tables):
     assert by_row_id(workflows.predict_tuned(spark, awkward_tables, seed=seed)).equals(fresh)
 
 
+def test_ids_and_unlabelled_visits_can_be_left_out(spark, awkward_tables, tmp_path):
+    options = {"exclude": ["trip_id"], "missing_target": "drop", "forest": SMALL_FOREST}
+    result = by_row_id(workflows.predict_tuned(spark, awkward_tables, tmp_path, **options))
+    assert result.index.equals(raw_numbers(awkward_tables).dropna(subset=TARGET).index)
+    features_used = set(pd.read_csv(tmp_path / "importances.csv").feature)
+    assert features_used & {"trip_id", "line_id"} == {"line_id"}
+    with pytest.raises(InputError, match="must be mean or drop"):
+        workflows.predict_tuned(spark, awkward_tables, missing_target="median")
+
+
 def test_compare_models(spark, tables, tmp_path):
     result = by_row_id(workflows.compare_models(spark, tables, tmp_path))
     numbers = raw_numbers(tables)
