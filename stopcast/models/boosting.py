@@ -12,6 +12,7 @@ shows along which features residuals remain, and the next grid puts its threshol
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ from stopcast.models.binning import BinnedTable, Binner, TreeLearner, unpack
 from stopcast.operators.labels import labelled
 from stopcast.schema import RAW_PREDICTION, TARGET
 
+log = logging.getLogger(__name__)
+
 # The depth of the one-feature trees whose splits are a feature's first candidates.
 _PROPOSAL_DEPTH = 8
 # A feature's share of the cuts grows with this power of the error it explains on its own. The
@@ -148,6 +151,7 @@ class Boosting(TreeLearner):
             grown = self._fit_trees(grid, sums[_GRID], n_trees)
             stage = _Stage(grid, grown, context.broadcast(grid.tabulate(grown)))
             model = BoostedModel(model.binner, model.base, (*model.stages, stage))
+            log.info("Boosted %d of %d trees", done + n_trees, self.n_trees)
         return model
 
     def _fit_trees(self, grid: _Grid, sums: _Sums, n_trees: int) -> list[np.ndarray]:

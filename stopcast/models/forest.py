@@ -16,6 +16,7 @@ It can still be used through ``stopcast.models.mllib``.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -40,6 +41,8 @@ from stopcast.models.forest_model import (
 from stopcast.models.forest_tasks import ForestTasks, histogram_bytes
 from stopcast.sources.storage import materialize
 
+log = logging.getLogger(__name__)
+
 _BRANCH_CELLS_PER_TASK = 2_000_000
 
 
@@ -132,6 +135,7 @@ class _Growth:
         per_pass = max(1, self.forest.limits.histogram_bytes // histogram_bytes(self.n_features))
         while self.large:
             nodes, self.large = self.large[:per_pass], self.large[per_pass:]
+            log.info("Splitting %d large nodes of %d trees", len(nodes), len(self.trunks))
             splits = self._tasks(nodes, min(task_slots(self.spark), len(nodes))).splits(self.blocks)
             self._apply_splits(nodes, {(row.tree, row.node): row for row in splits.collect()})
 
@@ -169,6 +173,7 @@ class _Growth:
     def _branches(self) -> DataFrame:
         slots, cells = task_slots(self.spark), sum(node.cells for node in self.small)
         n_partitions = slots * max(1, math.ceil(cells / slots / _BRANCH_CELLS_PER_TASK))
+        log.info("Growing %d branches in %d tasks", len(self.small), n_partitions)
         return self._tasks(self.small, n_partitions).branches(self.blocks)
 
     def collect_trees(self) -> list[np.ndarray]:

@@ -124,7 +124,7 @@ def load_forest(spark: SparkSession, path: str) -> ForestModel:
 
 
 class CompactForest(ForestModel):
-    """A forest within ``ForestLimits.compact_nodes``. It scores tables and streams in place."""
+    """A forest within ``ForestLimits.compact_nodes``. It scores rows where they lie."""
 
     def __init__(self, summary: ForestSummary, whole_trees: Sequence[np.ndarray]):
         super().__init__(summary)
@@ -144,7 +144,7 @@ class CompactForest(ForestModel):
 
 
 class StoredForest(ForestModel):
-    """A forest of any size, as a table of subtrees. It scores tables but not streams."""
+    """A forest of any size, as a table of subtrees."""
 
     def __init__(self, summary: ForestSummary, subtrees: DataFrame, waves: Sequence[range]):
         super().__init__(summary)

@@ -36,6 +36,8 @@ MAX_TERMS = 10_000_000
 # How far the coefficients may lie from the optimum, and the most steps taken to get there.
 _TOLERANCE = 1e-5
 _MAX_STEPS = 20_000
+# A residual below this share of the right-hand side is rounding noise.
+_ROUNDING = 1e-14
 _ONE = "1D"
 
 
@@ -90,8 +92,9 @@ def _conjugate_gradients(
 ) -> np.ndarray:
     solution, residual = np.zeros_like(right_side), right_side
     direction = scaled = residual / diagonal
+    attainable = _ROUNDING * np.linalg.norm(right_side)
     for _ in range(_MAX_STEPS):
-        if np.linalg.norm(residual) <= small_residual:
+        if np.linalg.norm(residual) <= max(small_residual, attainable):
             return solution
         image, progress = times(direction), residual @ scaled
         step = progress / (direction @ image)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from stopcast.functions.sql_text import quoted, text, text_array
-from stopcast.operators.columns import levels, numeric_columns
+from stopcast.operators.columns import levels, numeric_columns, other_columns
 from stopcast.operators.joins import lookup
 from stopcast.operators.ordering import with_row_numbers
 from stopcast.sources.outputs import OutputFolder
@@ -177,14 +176,16 @@ class Vocabulary:
 
     def flatten(self, encoded: DataFrame) -> DataFrame:
         """Replace ``indicators`` and ``active`` by one 0/1 column per level."""
-        positions, indicators = {}, []
+        names, positions, indicators = self.feature_names, {}, []
         for name, block in self.blocks.items():
             first_from_start = f"get(filter(active, at -> at >= {block.start}), 0)"
             positions[position_column(name)] = F.expr(f"coalesce({first_from_start}, -1)")
-            indicators += [
-                f"int({quoted(position_column(name))} = {at}) AS {quoted(self.feature_names[at])}"
-                for at in range(block.start, block.start + block.width)
-            ]
-        replaced = {"indicators": indicators, "active": []}
-        flat = chain.from_iterable(replaced.get(name, [quoted(name)]) for name in encoded.columns)
-        return encoded.withColumns(positions).selectExpr(*flat)
+            own = range(block.start, block.start + block.width)
+            indicators += [f"int({quoted(position_column(name))} = {at}) AS _{at}" for at in own]
+
+        others = other_columns(encoded, ["active"])
+        place = others.index("indicators")
+        before, after = others[:place], others[place + 1 :]
+        columns = [*map(quoted, before), *indicators, *map(quoted, after)]
+        # The names come from the data, so they are kept out of the SQL.
+        return encoded.withColumns(positions).selectExpr(*columns).toDF(*before, *names, *after)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from stopcast.operators.coercion import to_numbers
 from stopcast.operators.columns import ROWS_SUMMARISED, summarise_columns
 from stopcast.validation import require_columns
 
+_HUGE_UNIT = 2.0**600
+
 
 class ColumnStats(NamedTuple):
     """A column's mean, and its population deviation once gaps are filled with that mean.
@@ -34,6 +37,20 @@ def exact_mean(name: str) -> Column:
     return F.expr(f"least(greatest(avg({value}), min({value})), max({value}))")
 
 
+def _measure(numbers: DataFrame, names: Sequence[str], unit: float = 1) -> dict[str, ColumnStats]:
+    deviation = f"sqrt(var_pop(value) * try_divide(count(value), {ROWS_SUMMARISED}))"
+    summary = summarise_columns(
+        numbers,
+        names,
+        F.expr(ROWS_SUMMARISED),
+        F.count("value"),
+        exact_mean("value") * unit,
+        F.expr(f"if(min(value) < max(value), {deviation} * {double(unit)}, 1)"),
+        cell=F.expr(f"value * {double(1 / unit)}"),
+    )
+    return {name: ColumnStats(*figures) for name, *figures in summary.collect()}
+
+
 @dataclass(frozen=True)
 class Scaler:
     """The fitted statistics of some columns. Applying them is a projection."""
@@ -42,17 +59,14 @@ class Scaler:
 
     @classmethod
     def fit(cls, table: DataFrame, names: Sequence[str]) -> Scaler:
-        """Measure the named columns in one scan, reading them as numbers."""
-        deviation = f"sqrt(var_pop(value) * try_divide(count(value), {ROWS_SUMMARISED}))"
-        summary = summarise_columns(
-            to_numbers(table, names),
-            names,
-            F.expr(ROWS_SUMMARISED),
-            F.count("value"),
-            exact_mean("value"),
-            F.expr(f"if(min(value) < max(value), {deviation}, 1)"),
-        )
-        found = {name: ColumnStats(*figures) for name, *figures in summary.collect()}
+        """Measure the named columns in one scan, reading them as numbers.
+
+        A column with a value so large that its square overflows is measured again, scaled down.
+        """
+        numbers = to_numbers(table, names)
+        found = _measure(numbers, names)
+        if huge := [name for name in names if not math.isfinite(found[name].deviation)]:
+            found |= _measure(numbers, huge, _HUGE_UNIT)
         return cls({name: found[name] for name in names})
 
     def non_empty(self, names: Sequence[str]) -> list[str]:

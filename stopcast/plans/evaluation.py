@@ -42,6 +42,19 @@ def errors_by_line_hour(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def errors_by_prediction(spark: SparkSession, tables: str) -> DataFrame:
+    """Set each predicted head count beside what was counted at those new visits.
+
+    This shows whether large predictions can be taken at face value, which a mean error hides.
+    """
+    scored = score_with_baseline(spark, tables, PENDING_VISITS)
+    return (
+        with_counts(scored, read_table(spark, tables, COUNTS))
+        .groupBy(PREDICTION)
+        .agg(F.avg(TARGET).alias("mean_up"), *error_metrics("n_counted", "mae", "rmse"))
+    )
+
+
 def worst_stations(spark: SparkSession, tables: str, top: int = 10) -> DataFrame:
     """The stations that contribute most to the error on past visits."""
     stations = (

@@ -16,6 +16,11 @@ SELECT line_id, {HOUR} AS arrival_hour, count(*) AS n_counted,
        avg(predicted_up - passengers_up) AS bias, {ERRORS}
 FROM scored JOIN latest_counts USING (row_id) GROUP BY ALL"""
 
+ERRORS_BY_PREDICTION = f"""
+WITH {baseline("pending_visits")}, {LATEST_COUNTS}
+SELECT predicted_up, avg(passengers_up) AS mean_up, count(*) AS n_counted, {ERRORS}
+FROM scored JOIN latest_counts USING (row_id) GROUP BY ALL"""
+
 PAST_ERRORS = f"""
 WITH {baseline(LABELLED)}
 SELECT line_id, station_id, predicted_up - passengers_up AS error FROM scored"""

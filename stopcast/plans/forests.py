@@ -19,7 +19,7 @@ from stopcast.models.search import search_forests
 from stopcast.operators.columns import numeric_columns
 from stopcast.operators.features import with_products
 from stopcast.operators.labels import labelled, with_counts
-from stopcast.operators.metrics import Errors, best_model, measure_errors
+from stopcast.operators.metrics import Errors, best_model, error_metrics, measure_errors
 from stopcast.operators.sampling import DEFAULT_SEED, fresh_seeds
 from stopcast.operators.scaling import Scaler
 from stopcast.schema import (
@@ -128,6 +128,32 @@ def forest_importances(
     return small_table(spark, ranked, "feature string, importance double, rank int")
 
 
+def feature_outage_errors(
+    spark: SparkSession, tables: str, learner: Learner = presets.DEPTH10_FOREST
+) -> DataFrame:
+    """Show how much the error on counted new visits grows if one feature stops being reported.
+
+    The model is trained once, on all features, and takes a lost one's training mean. Unlike
+    ``forest_importances``, this judges the features on visits that the model has not seen.
+    """
+    model = fit_on_past_visits(spark, tables, learner)
+    pending = spread(read_table(spark, tables, PENDING_VISITS))
+    cases = F.explode(F.lit([None, *MODEL_FEATURES])).alias("feature")
+    outages = (
+        with_counts(pending, read_table(spark, tables, COUNTS))
+        .select(cases, *MODEL_FEATURES, TARGET)
+        .withColumns({n: F.expr(f"if(feature = '{n}', NULL, {n})") for n in MODEL_FEATURES})
+    )
+    summary = score(model, outages).groupBy("feature").agg(*error_metrics("n_counted", "mae"))
+    found = {row.feature: row for row in summary.collect()}
+    rows = [(*row, row.mae - found[None].mae) for lost, row in found.items() if lost]
+    return small_table(
+        spark,
+        sorted(rows, key=lambda row: -row[-1]),
+        "feature string, n_counted long, mae double, mae_increase double",
+    )
+
+
 def compare_forest_presets(
     spark: SparkSession, tables: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from stopcast.cluster import cached
 from stopcast.functions.times import clock_hour
 from stopcast.models.base import score
 from stopcast.models.forest import RandomForest
-from stopcast.models.forest_model import CompactForest, is_saved, load_forest
+from stopcast.models.forest_model import is_saved, load_forest
 from stopcast.models.presets import DEPTH10_FOREST
 from stopcast.operators.cleaning import drop_incomplete
 from stopcast.operators.columns import keep_columns
@@ -23,13 +23,11 @@ from stopcast.sources.tables import DELIVERIES, PENDING_VISITS
 from stopcast.streaming.distinct import first_arrivals, first_deliveries
 from stopcast.streaming.runner import (
     append_batch,
-    append_stream,
     for_each_batch,
     quarantine_batch,
     read_stored,
     stream_table,
 )
-from stopcast.validation import InputError
 
 _FILE_COLUMNS = ("file_id", "file_name")
 
@@ -93,7 +91,11 @@ def stream_score_visits(
     if not is_saved(spark, output.path("model")):
         fit_on_past_visits(spark, tables, forest).save(spark, output.path("model"))
     model = load_forest(spark, output.path("model"))
-    if not isinstance(model, CompactForest):
-        raise InputError("this forest is too large to score a stream; limit its depth")
-    scored = score(model, stream_table(spark, tables, PENDING_VISITS, spread_by=ROW_ID))
-    return append_stream(scored.select(ROW_ID, KEY, PREDICTION), output, "predictions")
+    visits = stream_table(spark, tables, PENDING_VISITS, spread_by=ROW_ID)
+    schema = StructType(list(visits.select(ROW_ID, KEY).schema)).add(PREDICTION, "long")
+
+    def predict(batch: DataFrame, batch_id: int) -> None:
+        append_batch(score(model, batch).select(schema.names), output, "predictions", batch_id)
+
+    for_each_batch(visits, output, predict)
+    return read_stored(output, "predictions", schema)

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from stopcast.cluster import task_slots
@@ -52,16 +51,6 @@ def _default_setting(spark: SparkSession, name: str, value: str) -> Iterator[Non
             spark.conf.unset(name)
 
 
-def _catch_up(writer: DataStreamWriter, output: OutputFolder) -> None:
-    writer = writer.option("checkpointLocation", output.path("checkpoint"))
-    with _default_setting(output.spark, _STATE_STORE_SETTING, _STATE_ON_DISK):
-        query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def for_each_batch(
     stream: DataFrame,
     output: OutputFolder,
@@ -69,13 +58,13 @@ def for_each_batch(
     mode: str = "append",
 ) -> None:
     """Hand every new batch and its number to ``handle``, which may see the last one again."""
-    _catch_up(stream.writeStream.outputMode(mode).foreachBatch(handle), output)
-
-
-def append_stream(stream: DataFrame, output: OutputFolder, name: str) -> DataFrame:
-    """Append every new row to the named table exactly once, and return the table."""
-    _catch_up(stream.writeStream.format("parquet").option("path", output.path(name)), output)
-    return read_stored(output, name, stream.schema)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
+    with _default_setting(output.spark, _STATE_STORE_SETTING, _STATE_ON_DISK):
+        query = writer.start(checkpointLocation=output.path("checkpoint"))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def append_batch(rows: DataFrame, output: OutputFolder, name: str, batch_id: int) -> None:

@@ -104,3 +104,8 @@ def test_a_column_may_have_any_name(spark):
     table = spark.range(2).select(*["id"] * len(names)).toDF(*names)
     stats = Scaler.fit(table, names).stats
     assert [stats[name].mean for name in names] == [0.5] * len(names)
+
+
+def test_enormous_values_do_not_spoil_the_z_scores(spark):
+    table = small_table(spark, [(1e308,), (1e308,), (3.0,), (3.0,)], "x double")
+    assert_rows(Scaler.fit(table, ["x"]).standardize(table), [(1.0,), (1.0,), (-1.0,), (-1.0,)])

@@ -67,6 +67,7 @@ STATED_RESULTS = {
     forecasts.forecast_line_hour: forecasts_sql.FORECAST_BY_LINE_AND_HOUR,
     evaluation.regression_metrics: evaluation_sql.REGRESSION_METRICS,
     evaluation.errors_by_line_hour: evaluation_sql.ERRORS_BY_LINE_AND_HOUR,
+    evaluation.errors_by_prediction: evaluation_sql.ERRORS_BY_PREDICTION,
     evaluation.worst_stations: evaluation_sql.WORST_STATIONS,
     evaluation.best_model_per_line: evaluation_sql.MODELS_PER_LINE,
     boosting.boosting_stump: boosting_sql.BEST_THRESHOLDS,

@@ -6,13 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from stopcast.models.linear import LeastSquares
 from stopcast.plans import boosting, forests
 from stopcast.schema import KEY, LOAD, MODEL_FEATURES, PREDICTION, RAW_PREDICTION, ROW_ID, TARGET
 from tests.support import (
     add_part,
     assert_beats_any_constant,
+    assert_rows,
     assert_written,
     by_row_id,
+    filled,
     latest_counts,
     mean_absolute_error,
     read_arrow,
@@ -74,6 +77,29 @@ def test_importances_rank_the_load_first(spark, any_tables):
     assert ranking.importance.sum() == pytest.approx(1)
 
 
+def test_losing_the_load_hurts_the_forest_most(spark, tables):
+    outages = forests.feature_outage_errors(spark, tables).collect()
+    assert {row.feature for row in outages} == set(MODEL_FEATURES)
+    assert max(outages, key=lambda row: row.mae_increase).feature == LOAD
+
+
+def test_an_outage_is_scored_with_the_training_mean(spark, awkward_tables):
+    past = read_pandas(awkward_tables, "stop_visits").dropna(subset=TARGET)
+    new = read_pandas(awkward_tables, "pending_visits").set_index(ROW_ID)
+    counts, means = latest_counts(awkward_tables).reindex(new.index).dropna(), filled(past).mean()
+    slopes = np.linalg.lstsq(filled(past) - means, past[TARGET] - past[TARGET].mean())[0]
+    effects = (new[list(MODEL_FEATURES)].astype(float) - means) * slopes
+    effects = effects.where(np.isfinite(effects), 0)
+
+    def error_without(lost):
+        raw = effects.drop(columns=lost).sum(axis=1) + past[TARGET].mean()
+        return mean_absolute_error(np.maximum(raw.round(), 0), counts)
+
+    errors = {name: error_without([name]) for name in MODEL_FEATURES}
+    expected = [(name, len(counts), mae, mae - error_without([])) for name, mae in errors.items()]
+    assert_rows(forests.feature_outage_errors(spark, awkward_tables, LeastSquares()), expected)
+
+
 def test_presets_are_compared_on_the_counted_visits(spark, tables, tmp_path):
     result = by_row_id(forests.compare_forest_presets(spark, tables, tmp_path))
     counts = latest_counts(tables).reindex(read_pandas(tables, "pending_visits")[ROW_ID]).dropna()

@@ -63,6 +63,12 @@ def test_the_flat_form_has_a_column_for_every_level(vocabulary, new_rows):
     assert_rows(flat, [(1, 1, 0, 0, 0, 1), (2, 0, 0, 1, 0, 0), (3, 0, 0, 0, 0, 0)])
 
 
+def test_a_level_that_looks_like_a_setting_names_its_column_verbatim(spark):
+    rows = small_table(spark, [("${spark.app.name}",)], "text string")
+    vocabulary = Vocabulary.fit(rows, ["text"])
+    assert vocabulary.flatten(vocabulary.encode(rows)).columns == ["text", "text_${spark.app.name}"]
+
+
 def test_too_many_levels_are_not_flattened(vocabulary, new_rows, monkeypatch):
     monkeypatch.setattr(one_hot, "MAX_FLAT_WIDTH", 4)
     with pytest.raises(InputError, match="5 levels are too many"):

@@ -1,6 +1,7 @@
 """Streams end in the same tables however their input is batched, and wherever they are stopped."""
 
 from collections import defaultdict
+from dataclasses import replace
 from functools import partial
 
 import pyarrow.compute as pc
@@ -8,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stopcast.models.base import score
-from stopcast.models.forest_model import load_forest
+from stopcast.models.forest_model import ForestLimits, load_forest
+from stopcast.models.presets import DEPTH10_FOREST
 from stopcast.schema import KEY, PREDICTION, ROW_ID, TARGET, UNLABELLED_COLUMNS, VISIT_COLUMNS
 from stopcast.sources.tables import COUNTS, DELIVERIES, PAST_VISITS, PENDING_VISITS, read_table
 from stopcast.streaming import (
@@ -184,9 +186,15 @@ def test_streamed_predictions_are_accurate(spark, tables):
     assert_beats_any_constant(result[PREDICTION], latest_counts(tables))
 
 
-def test_a_resumed_stream_scores_with_the_model_it_began_with(spark, small_tables, tmp_path):
+@pytest.mark.parametrize(
+    "limits", [ForestLimits(), ForestLimits(compact_nodes=0)], ids=["compact", "stored"]
+)
+def test_a_resumed_stream_scores_with_the_model_it_began_with(
+    spark, small_tables, tmp_path, limits
+):
+    forest = replace(DEPTH10_FOREST, limits=limits)
     for _ in arrivals(tmp_path / "in", [PENDING_VISITS] * 2):
-        result = feeds.stream_score_visits(spark, tmp_path / "in", tmp_path / "out")
+        result = feeds.stream_score_visits(spark, tmp_path / "in", tmp_path / "out", forest)
         forget_last_commit(tmp_path / "out")
         add_part(tmp_path / "in", PAST_VISITS, read_arrow(small_tables, PAST_VISITS))
     model = load_forest(spark, str(tmp_path / "out" / "model"))
