@@ -16,6 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from stopcast import plans, streaming
 from stopcast.validation import InputError
 
+_SHARED_ARGUMENTS = {
+    "tables": "the folder of Parquet tables",
+    "source": "the folder of tables, one Parquet table, or a CSV file or folder",
+    "output_dir": "where outputs go; by default a new folder below spark.checkpoint.dir",
+    "seed": "decides which rows are drawn",
+    "encoding": "the encoding of CSV input",
+    "threshold": "the absolute correlation that a feature must exceed",
+    "exclude": "columns that must not become features",
+    "missing_target": "mean or drop: what becomes of visits without a count",
+}
+
 
 def _number_or_none(text: str) -> int | None:
     return None if text.lower() == "none" else int(text)
@@ -54,18 +65,29 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def _help(argument: inspect.Parameter) -> str:
+    has_default = argument.default not in (argument.empty, None)
+    default = f" (default: {argument.default})" if has_default else ""
+    return (_SHARED_ARGUMENTS.get(argument.name, "") + default).strip()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("stopcast", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in sorted(jobs().items()):
-        text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        text = inspect.getdoc(job).replace("``", "`")
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         for each in _arguments(job):
             if parsing := _parsing(each.annotation):
                 option = f"--{each.name.replace('_', '-')}"
                 flag = each.name if each.default is each.empty else option
-                command.add_argument(flag, default=argparse.SUPPRESS, **parsing)
+                command.add_argument(flag, default=argparse.SUPPRESS, help=_help(each), **parsing)
         command.add_argument("--result", help="write the result to this new Parquet table")
     return parser
 

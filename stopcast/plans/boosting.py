@@ -15,7 +15,11 @@ from stopcast.sources.tables import COUNTS, PAST_VISITS, PENDING_VISITS, read_ta
 
 
 def gradient_boosting(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
-    """Predict new visits with gradient-boosted trees; ``metrics.csv`` has the errors."""
+    """Predict new visits with gradient-boosted trees; ``metrics.csv`` has the errors.
+
+    From the mean, each of 100 trees of depth 5 corrects a tenth of the error that remains. Each new
+    visit has a row with its ``raw_prediction`` and the head count ``predicted_up``.
+    """
     model = fit_on_past_visits(spark, tables, GRADIENT_BOOSTING)
     return predict_new_visits(spark, tables, model, OutputFolder(spark, output_dir))
 
@@ -23,7 +27,11 @@ def gradient_boosting(spark: SparkSession, tables: str, output_dir: str | None =
 def regularized_boosting(
     spark: SparkSession, tables: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict new visits with L2-regularised boosted trees; ``metrics.csv`` has the errors."""
+    """Predict new visits with L2-regularised boosted trees; ``metrics.csv`` has the errors.
+
+    This takes larger steps than ``gradient_boosting``, and shrinks the leaves with few rows so that
+    a faulty counter cannot pull them far. The result has the same columns.
+    """
     model = fit_on_past_visits(spark, tables, REGULARIZED_BOOSTING)
     return predict_new_visits(spark, tables, model, OutputFolder(spark, output_dir))
 
@@ -31,7 +39,11 @@ def regularized_boosting(
 def boosting_loss_curve(
     spark: SparkSession, tables: str, booster: Boosting = GRADIENT_BOOSTING
 ) -> DataFrame:
-    """Trace the error on past and on counted new visits tree by tree, to see how many pay off."""
+    """Trace the error on past and on counted new visits tree by tree, to see how many pay off.
+
+    There is a row for each number of trees from 0, with the mean squared errors of the unrounded
+    predictions. Trees beyond the lowest ``valid_mse`` only fit noise.
+    """
     past = spread(read_table(spark, tables, PAST_VISITS))
     pending = spread(read_table(spark, tables, PENDING_VISITS))
     model = booster.fit(past, MODEL_FEATURES)
@@ -50,6 +62,10 @@ def boosting_loss_curve(
 def boosting_stump(
     spark: SparkSession, tables: str, booster: Boosting = REGULARIZED_BOOSTING
 ) -> DataFrame:
-    """Find each feature's best single threshold, which shows effects that correlation misses."""
+    """Find each feature's best single threshold, which shows effects that correlation misses.
+
+    Every distinct value is tried. A feature's row has the threshold, its gain, and the rows and the
+    prediction on either side, as the first tree of ``regularized_boosting`` would make them.
+    """
     visits = read_table(spark, tables, PAST_VISITS)
     return best_thresholds(visits, MODEL_FEATURES, booster.rate, booster.l2)

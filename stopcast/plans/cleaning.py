@@ -16,7 +16,11 @@ from stopcast.sources.tables import PAST_VISITS, read_table
 
 
 def missing_value_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Per column: how many values are missing, and how many rows lack that column alone."""
+    """Per column: how many values are missing, and how many rows lack that column alone.
+
+    Training drops a row for any gap, even in a column that it never uses. ``n_sole_gap`` is how
+    many rows would be won back by ignoring the column.
+    """
     visits = read_table(spark, tables, PAST_VISITS)
     return profile_gaps(visits, other_columns(visits, [ROW_ID]))
 
@@ -26,6 +30,8 @@ def drop_duplicate_rows(
 ) -> DataFrame:
     """Keep the first copy of each visit that was delivered more than once, and count its copies.
 
+    Copies agree in everything but ``row_id``. Rows that merely share a key all stay.
+
     The table ``distinct_visits`` gets the kept rows with all their columns and ``n_copies``.
     ``source`` may also be a Parquet table, such as that one, or headed CSV.
     """
@@ -40,7 +46,11 @@ def clean_visits(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_keys(spark: SparkSession, tables: str) -> DataFrame:
-    """List output keys that several rows share, and in how many versions they come."""
+    """List output keys that several rows share, and in how many versions they come.
+
+    Predictions are handed in by key, so a shared key is ambiguous. One version means plain copies;
+    with more, ``min_up`` and ``max_up`` show whether the boardings are in dispute.
+    """
     versions = count_copies(read_table(spark, tables, PAST_VISITS).dropna(subset=[KEY]))
     return (
         versions.groupBy(KEY)

@@ -17,25 +17,39 @@ def _raw_visits(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def infer_types(spark: SparkSession, tables: str) -> DataFrame:
-    """Count each column's cells by kind and infer its type, as a reader without a schema must."""
+    """Count each column's cells by kind and infer its type, as a reader without a schema must.
+
+    Each column has a row with its numbers of missing, integer, decimal, boolean and text cells. All
+    cells are looked at, because a single odd one decides the ``inferred_type``.
+    """
     raw = _raw_visits(spark, tables)
     return profile_types(raw, other_columns(raw, [ROW_ID]))
 
 
 def cast_to_inferred_types(spark: SparkSession, tables: str) -> DataFrame:
-    """Give every column the type that all its cells fit, so that no value is lost."""
+    """Give every column the type that all its cells fit, so that no value is lost.
+
+    A column with even one cell of junk stays text; ``infer_types`` shows which those are.
+    """
     raw = _raw_visits(spark, tables)
     return with_inferred_types(raw, other_columns(raw, [ROW_ID]))
 
 
 def coerce_numeric(spark: SparkSession, tables: str) -> DataFrame:
-    """Force every column but the key to numbers; unreadable cells become null."""
+    """Force every column but the key to numbers; unreadable cells become null.
+
+    Flags become 1 and 0. No row or column is dropped, so a column of text ends up wholly null.
+    """
     raw = _raw_visits(spark, tables)
     return to_numbers(raw, other_columns(raw, [ROW_ID, KEY]))
 
 
 def coerce_float32(spark: SparkSession, tables: str) -> DataFrame:
-    """Make a compact table: the seven text columns stay text, all others become 32-bit floats."""
+    """Make a compact table: the seven text columns stay text, all others become 32-bit floats.
+
+    This halves the size of the numbers at the price of digits beyond the seventh, also in long ids.
+    Unreadable cells and numbers too large for a float are null.
+    """
     raw = as_text(_raw_visits(spark, tables), TEXT_COLUMNS)
     return to_floats(raw, other_columns(raw, [ROW_ID, *TEXT_COLUMNS]))
 
@@ -45,6 +59,9 @@ def drop_empty_columns(
 ) -> DataFrame:
     """Report which columns hold any number and how many cells coercion loses.
 
+    Each candidate feature has a row that divides its cells into numbers, blanks and lost text, and
+    gives its ``feature_index`` if it is kept.
+
     The table ``pruned_visits`` gets the row id, the key, the target and the columns that do.
     """
     raw = _raw_visits(spark, tables)

@@ -23,7 +23,11 @@ _ABSOLUTE_ERROR = f"abs({PREDICTION} - {TARGET})"
 
 
 def regression_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    """Compare the predictions for new visits with the counts that came later: MAE, MSE, RMSE."""
+    """Compare the predictions for new visits with the counts that came later: MAE, MSE, RMSE.
+
+    The one row also says how many visits were scored, how many of those have a count, and how many
+    predictions were negative before being raised to 0.
+    """
     scored = score_with_baseline(spark, tables, PENDING_VISITS)
     return with_counts(scored, read_table(spark, tables, COUNTS), "left").agg(
         F.count("*").alias("n_scored"),
@@ -33,7 +37,11 @@ def regression_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def errors_by_line_hour(spark: SparkSession, tables: str) -> DataFrame:
-    """Break the error on counted new visits down by bus line and arrival hour."""
+    """Break the error on counted new visits down by bus line and arrival hour.
+
+    A positive ``bias`` means that too many boardings were predicted. Visits without a line or a
+    valid time form groups of their own.
+    """
     scored = score_with_baseline(spark, tables, PENDING_VISITS)
     return (
         with_counts(scored, read_table(spark, tables, COUNTS))
@@ -56,7 +64,11 @@ def errors_by_prediction(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def worst_stations(spark: SparkSession, tables: str, top: int = 10) -> DataFrame:
-    """The stations that contribute most to the error on past visits."""
+    """The stations that contribute most to the error on past visits.
+
+    They are ranked by total absolute error, so a busy station with a modest error can outrank a
+    quiet one that is far off. That is where a better model gains most.
+    """
     stations = (
         labelled(score_with_baseline(spark, tables, PAST_VISITS))
         .dropna(subset=["station_id"])
@@ -72,7 +84,11 @@ def worst_stations(spark: SparkSession, tables: str, top: int = 10) -> DataFrame
 
 
 def approx_error_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimate the median and the tail of each line's absolute error on past visits."""
+    """Estimate the median and the tail of each line's absolute error on past visits.
+
+    A few bad misses barely move a mean. ``p50``, ``p90`` and ``p99`` are errors that did occur,
+    each within a thousandth of its exact rank.
+    """
     return (
         labelled(score_with_baseline(spark, tables, PAST_VISITS))
         .selectExpr("line_id", f"{_ABSOLUTE_ERROR} AS error")
@@ -83,7 +99,11 @@ def approx_error_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def best_model_per_line(spark: SparkSession, tables: str) -> DataFrame:
-    """Per bus line: does the network's fit on the load, its own fit or its mean predict best?"""
+    """Per bus line: does the network's fit on the load, its own fit or its mean predict best?
+
+    A line with few visits may do better with the network's fit than with its own. Each line with
+    past visits and counted new ones has a row per model, of which the lowest ``mae`` ``is_best``.
+    """
     needed = ["line_id", LOAD]
     past = drop_incomplete(read_table(spark, tables, PAST_VISITS), [*needed, TARGET])
     new = drop_incomplete(read_table(spark, tables, PENDING_VISITS), needed)

@@ -33,12 +33,20 @@ from stopcast.validation import require_columns, require_rows
 
 
 def product_features(spark: SparkSession, tables: str) -> DataFrame:
-    """The two product features that the all-numeric models add to each visit."""
+    """The two product features that the all-numeric models add to each visit.
+
+    ``latitude_longitude`` lets a tree cut the map along a diagonal. ``arrival_station_product`` is
+    the stop's position where the arrival was estimated, and else 0. A missing factor gives null.
+    """
     return with_products(read_table(spark, tables, PAST_VISITS)).select(ROW_ID, KEY, *PRODUCTS)
 
 
 def pairwise_interactions(spark: SparkSession, tables: str) -> DataFrame:
-    """Expand the six model features into 21 terms: themselves, then all products of two."""
+    """Expand the six model features into 21 terms: themselves, then all products of two.
+
+    Products let a linear model see that one feature's effect depends on another. The terms are
+    numbered as in ``rank_interactions``, but are neither filled nor scaled. There are no squares.
+    """
     products = pairwise_products(MODEL_FEATURES)
     terms = [*MODEL_FEATURES, *products]
     expanded = with_products(read_table(spark, tables, PAST_VISITS), products)
@@ -47,7 +55,11 @@ def pairwise_interactions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def arrival_hour_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Parse raw arrival times and flags into an hour polynomial and a 0/1, losing no row."""
+    """Parse raw arrival times and flags into an hour polynomial and a 0/1, losing no row.
+
+    The hour's square and cube let a linear model follow the rush hours. They and the tidied
+    ``arrival_clock`` are null where the time is invalid. A flag is 0 unless it reads as true.
+    """
     return with_arrival_features(read_table(spark, tables, RAW_VISITS)).select(
         ROW_ID,
         clock_text("arrival_time").alias("arrival_clock"),
@@ -59,20 +71,32 @@ def arrival_hour_features(spark: SparkSession, tables: str) -> DataFrame:
 def one_hot_vocabulary(
     spark: SparkSession, tables: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List every level of the six categories with its position, and save it as ``vocabulary``."""
+    """List every level of the six categories with its position, and save it as ``vocabulary``.
+
+    No level is left out, however rare; ``n_rows`` tells how often each occurs. Other tables are
+    encoded with the saved vocabulary so that their positions mean the same.
+    """
     visits = read_table(spark, tables, PAST_VISITS)
     return Vocabulary.fit(visits, CATEGORY_COLUMNS, OutputFolder(spark, output_dir)).table
 
 
 def one_hot_sparse(spark: SparkSession, tables: str) -> DataFrame:
-    """Encode each visit's categories as the positions that hold 1 in one wide 0/1 vector."""
+    """Encode each visit's categories as the positions that hold 1 in one wide 0/1 vector.
+
+    With thousands of stations, the at most six ``active`` positions take far less room than
+    ``width`` columns would. They are numbered as in ``one_hot_vocabulary``.
+    """
     visits = read_table(spark, tables, PAST_VISITS)
     vocabulary = Vocabulary.fit(visits, CATEGORY_COLUMNS)
     return vocabulary.encode(visits).selectExpr(ROW_ID, f"{vocabulary.width} AS width", "active")
 
 
 def unseen_levels(spark: SparkSession, tables: str) -> DataFrame:
-    """List lines, stations and other levels of new visits that no past visit has."""
+    """List lines, stations and other levels of new visits that no past visit has.
+
+    A one-hot model knows nothing of these, so they signal that it should be retrained. Each has a
+    row with its number of new visits and the time when it was first reported.
+    """
     known = levels(read_table(spark, tables, PAST_VISITS), CATEGORY_COLUMNS).distinct()
     return (
         levels(read_table(spark, tables, PENDING_VISITS), CATEGORY_COLUMNS, keep=["reported_at"])
@@ -86,13 +110,21 @@ def unseen_levels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def prepare_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Turn every visit with a valid time into model features."""
+    """Turn every visit with a valid time into model features.
+
+    Identifiers are dropped, the six categories become the list ``indicators`` of the one-hot
+    columns that hold 1, and the arrival time becomes its hour with square and cube. Gaps and
+    repeats stay.
+    """
     return encode_visits(drop_invalid_times(read_table(spark, tables, PAST_VISITS)))
 
 
 def prepare_train(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
     """Build the training table from complete, distinct visits with a valid time.
 
+    It has the columns of ``prepare_features``. A gap in any column rules a visit out, and of
+    several copies the first is kept.
+
     Its levels are saved as ``vocabulary``, so that other tables can be given the same columns.
     """
     visits = read_table(spark, tables, PAST_VISITS)
@@ -105,6 +137,9 @@ def prepare_train(spark: SparkSession, tables: str, output_dir: str | None = Non
 def prepare_test(spark: SparkSession, tables: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Give new visits the training table's feature columns, keeping every row.
 
+    Every visit needs a prediction, so an invalid time only leaves the hour terms null, and a level
+    that training never saw sets no indicator.
+
     The levels are read from ``vocabulary_dir``, as saved by ``prepare_train``, or fitted anew.
     """
     if vocabulary_dir:

@@ -35,7 +35,11 @@ def score_with_baseline(spark: SparkSession, tables: str, table: str) -> DataFra
 def csv_sink_predictions(
     spark: SparkSession, tables: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a prediction for every new visit as two-column CSV, and return what the files hold."""
+    """Write a prediction for every new visit as two-column CSV, and return what the files hold.
+
+    The output is ``predicted_passengers_up``. Reading it back proves that keys with commas, quotes
+    or line breaks reach the recipient intact. An empty key comes back null.
+    """
     output = OutputFolder(spark, output_dir)
     output.write_predictions(score_with_baseline(spark, tables, PENDING_VISITS))
     return output.read_predictions()
@@ -46,6 +50,9 @@ def csv_sink_by_run(
 ) -> DataFrame:
     """Write one CSV output per linear run, named after it, and return what the files hold.
 
+    The runs are ``Train Mean``, ``Load Line`` and ``Six Features``, from the simplest model to the
+    baseline. The result has a row for each run and new visit.
+
     ``runs`` picks some of the runs; the outputs of the others are left alone.
     """
     past, new = read_table(spark, tables, PAST_VISITS), read_table(spark, tables, PENDING_VISITS)
@@ -59,7 +66,11 @@ def csv_sink_by_run(
 
 
 def forecast_line_hour(spark: SparkSession, tables: str) -> DataFrame:
-    """Add up predicted boardings per day, line and hour, using each visit's latest report only."""
+    """Add up predicted boardings per day, line and hour, using each visit's latest report only.
+
+    Planners need totals, which resent and revised reports would inflate. ``predicted_peak`` is the
+    busiest single stop. Reports without a key are left out.
+    """
     reports = score_with_baseline(spark, tables, PENDING_VISITS).select(
         KEY, *REPORT_ORDER, "line_id", clock_hour("arrival_time").alias("arrival_hour"), PREDICTION
     )

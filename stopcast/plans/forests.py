@@ -74,7 +74,11 @@ def score_new_visits(
     output_dir: str | None = None,
     forest: RandomForest = presets.DEPTH10_FOREST,
 ) -> DataFrame:
-    """Train a forest on all past visits, save it as ``model``, and predict the new visits."""
+    """Train a forest on all past visits, save it as ``model``, and predict the new visits.
+
+    Each new visit has a row with its ``raw_prediction`` and the head count ``predicted_up``. The
+    scoring is that of ``score_with_saved_forest``, with the same outputs.
+    """
     output = OutputFolder(spark, output_dir)
     fit_on_past_visits(spark, tables, forest).save(spark, output.path("model"))
     return score_with_saved_forest(spark, tables, output.path("model"), output.root)
@@ -101,6 +105,9 @@ def retrain_with_late_counts(
 ) -> DataFrame:
     """Add the newly counted visits to the history, retrain, and predict all new visits.
 
+    This is how the forest learns of new lines and stations. Each new visit has a row with its
+    count, if any, beside its prediction.
+
     Saves the forest as ``model``. ``predicted_passengers_up`` gets the visits still uncounted.
     """
     columns = [*MODEL_FEATURES, TARGET]
@@ -121,7 +128,11 @@ def retrain_with_late_counts(
 def forest_importances(
     spark: SparkSession, tables: str, forest: RandomForest = presets.DEPTH10_FOREST
 ) -> DataFrame:
-    """Rank the numeric columns and two products by their share of a forest's error reduction."""
+    """Rank the numeric columns and two products by their share of a forest's error reduction.
+
+    The shares add up to 1 unless no tree splits. They are measured on the training rows, which
+    flatters features with many values, such as ids.
+    """
     visits = with_products(spread(read_table(spark, tables, PAST_VISITS)))
     model = forest.fit(visits, numeric_columns(visits, excluded=[ROW_ID, TARGET], flags=True))
     ranked = [(*pair, rank) for rank, pair in enumerate(model.summary.importances, 1)]
@@ -157,7 +168,11 @@ def feature_outage_errors(
 def compare_forest_presets(
     spark: SparkSession, tables: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the deep, depth-10 and tuned forests alike, and compare them on counted new visits."""
+    """Train the deep, depth-10 and tuned forests alike, and compare them on counted new visits.
+
+    Each counted visit has a row with its count, each forest's prediction and the name of the forest
+    with the lowest mean absolute error. ``metrics.csv`` has the errors.
+    """
     past = spread(read_table(spark, tables, PAST_VISITS))
     models = fit_each(FOREST_PRESETS, past, MODEL_FEATURES)
     pending = spread(read_table(spark, tables, PENDING_VISITS))
@@ -179,6 +194,9 @@ def repeated_holdout(
 ) -> DataFrame:
     """Refit on three fresh splits, or one per given seed, to see how much of an error is luck.
 
+    Two models whose errors differ by less than this spread cannot be told apart. There is a row for
+    each run and labelled visit, with a prediction if that run held it out.
+
     ``metrics.csv`` has each run's seed and errors, and ``spread.csv`` their spread.
     """
     seeds = split_seeds or fresh_seeds(3)

@@ -24,6 +24,10 @@ def _delivered_files(spark: SparkSession, tables: str) -> DataFrame:
 def encoding_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Label every delivered file with its encoding, and flag claims that the bytes contradict.
 
+    Senders' claims are often absent or wrong, so the verdict rests on the bytes alone: ``empty``,
+    ``ascii``, ``utf-8``, ``utf-16``, ``cp1255`` or ``cp1252``. ``high_bytes`` counts the bytes
+    beyond ASCII, and ``claim_wrong`` is null where there is no claim.
+
     Empty and ASCII files fit any claim.
     """
     data, claim, encoding = F.col("file_bytes"), F.col("stated_encoding"), F.col("encoding")
@@ -40,6 +44,9 @@ def encoding_profile(spark: SparkSession, tables: str) -> DataFrame:
 def csv_scan_codepage(spark: SparkSession, source: str, code_page: str | None = None) -> DataFrame:
     """Read deliveries as text in the legacy code page that their sender states, right or wrong.
 
+    Each record that fits its header has a row with ``file_id``, ``record_no`` and the visit
+    columns. Bytes that the code page lacks become U+FFFD, which makes a wrong claim easy to spot.
+
     Deliveries that state neither ``cp1255`` nor ``cp1252`` are skipped. With ``code_page``, all
     files are read in that one instead, and ``source`` may also be a CSV file or a folder of them.
     """
@@ -56,6 +63,10 @@ def csv_scan_codepage(spark: SparkSession, source: str, code_page: str | None =
 def csv_scan_detected(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Load deliveries of mixed encodings and layouts into one typed table, ``visits``.
 
+    Columns are found by header name. Absent columns, the missing end of a short record and cells
+    that do not fit their column's type are null. ``file_id`` and ``record_no`` lead back to the
+    file.
+
     Records with more cells than their header go to the table ``quarantine``. ``source`` may also
     be a CSV file or a folder of them.
     """
@@ -67,6 +78,9 @@ def csv_scan_detected(spark: SparkSession, source: str, output_dir: str | None =
 def validate_files(spark: SparkSession, tables: str) -> DataFrame:
     """Check each delivery before a run: is it empty, does it lack columns, are records ragged?
 
+    Each file's ``status`` is the first that applies of ``empty``, ``missing_columns``, ``ragged``
+    and ``ok``. The counts and lists of column names beside it tell the sender what to fix.
+
     Fails if no file holds a record.
     """
     expected = F.lit(list(VISIT_COLUMNS))

@@ -12,7 +12,12 @@ from stopcast.sources.tables import COUNTS, PENDING_VISITS, read_table
 
 
 def align_features_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """Put each new visit beside its latest count, keeping what is unmatched on either side."""
+    """Put each new visit beside its latest count, keeping what is unmatched on either side.
+
+    There is one row per row id. Its ``side`` is ``both``, ``features_only`` for a visit that awaits
+    its count, or ``label_only`` for a count of an unknown visit. Counts without a figure are
+    ignored.
+    """
     shown = [KEY, "line_id", "station_id", LOAD]
     visits = null_non_finite(read_table(spark, tables, PENDING_VISITS).select(ROW_ID, *shown))
     counts = winning_counts(read_table(spark, tables, COUNTS))
@@ -20,7 +25,10 @@ def align_features_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def attach_keys(spark: SparkSession, tables: str) -> DataFrame:
-    """Give every count of a known visit that visit's key. Repeats and recounts all stay."""
+    """Give every count of a known visit that visit's key. Repeats and recounts all stay.
+
+    Counts carry only a row id, which means nothing outside these tables.
+    """
     keys = read_table(spark, tables, PENDING_VISITS).select(ROW_ID, KEY)
     counts = read_table(spark, tables, COUNTS)
     return lookup(counts, keys, ROW_ID).select("count_id", ROW_ID, KEY, TARGET)

@@ -27,7 +27,11 @@ from stopcast.sources.tables import PAST_VISITS, read_table, small_table
 
 
 def linear_coefficients(spark: SparkSession, tables: str) -> DataFrame:
-    """The signed effect of one standard deviation of each of the six features on boardings."""
+    """The signed effect of one standard deviation of each of the six features on boardings.
+
+    This is the least-squares baseline behind the forecast and evaluation jobs. Each feature has a
+    row, and so has the ``intercept``, which is the mean of boardings.
+    """
     model = LeastSquares().fit(read_table(spark, tables, PAST_VISITS), MODEL_FEATURES)
     terms = [*model.coefficients.items(), ("intercept", model.intercept)]
     return small_table(spark, terms, "term string, coefficient double")
@@ -38,6 +42,9 @@ def rank_interactions(
 ) -> DataFrame:
     """Rank the six z-scored features and their pairwise products by absolute coefficient.
 
+    All 21 terms are fitted together by least squares. A strong product shows two features that act
+    jointly. The ``top`` terms have a row each, with their sign.
+
     The ranking is also written as ``interaction_ranking.csv``. ``source`` may also be a Parquet
     table or headed CSV.
     """
@@ -60,6 +67,8 @@ def rank_interactions(
 def one_hot_regression(spark: SparkSession, tables: str, penalty: float = 0.0001) -> DataFrame:
     """Fit the prepared training table linearly, giving every level its own effect.
 
+    There is a row for each level, each z-scored number and hour term, and the ``intercept``.
+
     The small ridge penalty makes the fit unique, since each column's indicators add up to one.
     """
     numbers = [*MODEL_FEATURES, *HOUR_TERMS]
@@ -69,7 +78,11 @@ def one_hot_regression(spark: SparkSession, tables: str, penalty: float = 0.0001
 
 
 def hour_curve_by_cluster(spark: SparkSession, tables: str) -> DataFrame:
-    """Fit each cluster's cubic curve of boardings over the day, beside the hourly means."""
+    """Fit each cluster's cubic curve of boardings over the day, beside the hourly means.
+
+    A gap between ``fitted_up`` and ``mean_up`` shows where the hour polynomial is too stiff to
+    follow an area's day. There is a row for each cluster and hour that has labelled visits.
+    """
     visits = drop_invalid_times(labelled(read_table(spark, tables, PAST_VISITS)))
     hours = visits.withColumn("arrival_hour", clock_hour("arrival_time"))
     curves = fit_polynomials(hours, "arrival_hour", TARGET, by=["cluster"], degree=3)

@@ -19,7 +19,11 @@ from stopcast.sources.tables import PAST_VISITS, PENDING_VISITS, RAW_VISITS, rea
 
 
 def impute_mean(spark: SparkSession, tables: str) -> DataFrame:
-    """Fill missing features and targets with their column's mean, marking what was filled."""
+    """Fill missing features and targets with their column's mean, marking what was filled.
+
+    Every visit keeps its row. ``n_missing_features`` and ``target_missing`` let later steps tell
+    measured values from filled ones. A column without any value stays null.
+    """
     columns = [*MODEL_FEATURES, TARGET]
     visits = keep_columns(read_table(spark, tables, PAST_VISITS), [ROW_ID, KEY, *columns])
     marks = {
@@ -30,13 +34,20 @@ def impute_mean(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean-fill and z-score the six model features over all past visits."""
+    """Mean-fill and z-score the six model features over all past visits.
+
+    This makes effects comparable between features. The deviation is that of the filled column as a
+    population. Filled values, and all values of a constant feature, become 0.
+    """
     visits = keep_columns(read_table(spark, tables, PAST_VISITS), [ROW_ID, KEY, *MODEL_FEATURES])
     return Scaler.fit(visits, MODEL_FEATURES).standardize(visits)
 
 
 def scale_new_visits(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
-    """Fit means and deviations on past visits, save them as ``scaler.json``, and scale new ones."""
+    """Fit means and deviations on past visits, save them as ``scaler.json``, and scale new ones.
+
+    A model must see new visits on the scale it was trained on, so they never affect the fit.
+    """
     scaler = Scaler.fit(read_table(spark, tables, PAST_VISITS), MODEL_FEATURES)
     path = OutputFolder(spark, output_dir).write_json("scaler", scaler.to_dict())
     return apply_saved_scaler(spark, tables, path)
@@ -50,7 +61,11 @@ def apply_saved_scaler(spark: SparkSession, tables: str, scaler_file: str) -> Da
 
 
 def holdout_train_scaled(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Split first, then scale both sides by the training side alone, so test rows cannot leak."""
+    """Split first, then scale both sides by the training side alone, so test rows cannot leak.
+
+    Each labelled visit has a row with its target, its ``side`` and its six z-scores. A fifth of
+    them are on the ``test`` side.
+    """
     visits = with_holdout(labelled(read_table(spark, tables, PAST_VISITS)), seed)
     scaler = Scaler.fit(visits.where(~F.col(HELD_OUT)), MODEL_FEATURES)
     return scaler.standardize(visits.select(ROW_ID, TARGET, holdout_side(), *MODEL_FEATURES))

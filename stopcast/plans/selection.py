@@ -20,7 +20,11 @@ from stopcast.sources.tables import PAST_VISITS, RAW_VISITS, read_table, small_t
 
 
 def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    """Correlate every pair of columns of the untyped visits, read as numbers: a heatmap's data."""
+    """Correlate every pair of columns of the untyped visits, read as numbers: a heatmap's data.
+
+    There is a row for each ordered pair, based on the ``n_pairs`` visits that have a number in both
+    columns. The correlation is null if either is constant on those.
+    """
     raw = spread(read_table(spark, tables, RAW_VISITS))
     return correlate_all(raw, other_columns(raw, [ROW_ID]))
 
@@ -33,6 +37,9 @@ def select_by_correlation(
 ) -> DataFrame:
     """Report which numeric columns correlate with boardings more strongly than the threshold.
 
+    Each candidate has a row with its correlation, over the visits where it and the target are
+    known, and with its ``feature_index`` if it is selected. The sign does not matter.
+
     The table ``selected_visits`` gets the row id, the key, those columns and the target.
     """
     visits = read_table(spark, tables, PAST_VISITS)
@@ -53,7 +60,11 @@ def select_by_correlation(
 def select_indicators(
     spark: SparkSession, tables: str, threshold: float = SELECTION_THRESHOLD
 ) -> DataFrame:
-    """Screen the one-hot matrix: correlate every line, station and other level with boardings."""
+    """Screen the one-hot matrix: correlate every line, station and other level with boardings.
+
+    Each level of the labelled visits has a row with its visits, their mean boardings, and whether
+    its indicator passes the threshold that ``select_by_correlation`` sets for numbers.
+    """
     visits = read_table(spark, tables, PAST_VISITS)
     return correlate_levels(visits, CATEGORY_COLUMNS, TARGET).select(
         indicator_name("source_column", "level").alias("feature"),
@@ -65,7 +76,11 @@ def select_indicators(
 
 
 def correlations_by_line(spark: SparkSession, tables: str) -> DataFrame:
-    """Set each feature's correlation with boardings within a line beside the network-wide one."""
+    """Set each feature's correlation with boardings within a line beside the network-wide one.
+
+    A feature may matter on every line and cancel out over the network, or the reverse. There is a
+    row for each line and feature; visits without a line count as one more line.
+    """
     visits, features = read_table(spark, tables, PAST_VISITS), ["station_index", *MODEL_FEATURES]
     one_per_feature = correlate_with_target(visits, features, TARGET).select(
         "feature", F.col("correlation").alias("network_correlation")

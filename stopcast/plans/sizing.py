@@ -12,7 +12,11 @@ _CONTINUOUS_FEATURES = ("latitude", "longitude", "station_index", "mekadem_nipua
 
 
 def approx_level_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimate how many levels each category and identifier has, to size the one-hot matrix."""
+    """Estimate how many levels each category and identifier has, to size the one-hot matrix.
+
+    Each column has a row with its exact number of values and ``approx_levels``, whose standard
+    error is under 1 percent.
+    """
     visits = read_table(spark, tables, PAST_VISITS)
     return count_levels(visits, [*CATEGORY_COLUMNS, *IDENTIFIER_COLUMNS])
 
@@ -20,11 +24,18 @@ def approx_level_counts(spark: SparkSession, tables: str) -> DataFrame:
 def approx_frequent_levels(spark: SparkSession, tables: str) -> DataFrame:
     """Find the levels that dominate the visits.
 
+    These are the keys that would crowd a join or a grouping. ``approx_rows`` estimates their
+    visits.
+
     All levels with 1 percent of the rows are reported, and none with less than half a percent.
     """
     return frequent_levels(read_table(spark, tables, PAST_VISITS), CATEGORY_COLUMNS, share=0.0075)
 
 
 def approx_split_points(spark: SparkSession, tables: str, bins: int = 32) -> DataFrame:
-    """Find cut points that divide each continuous feature into bins of about equal size."""
+    """Find cut points that divide each continuous feature into bins of about equal size.
+
+    Trees need only try such points as thresholds. There is a row per feature and ``cut_no``. A cut
+    is one of the feature's values, so a common value is the cut several times over.
+    """
     return split_points(read_table(spark, tables, PAST_VISITS), _CONTINUOUS_FEATURES, bins)

@@ -26,7 +26,11 @@ def with_experiment_sides(visits: DataFrame, seed: int = EXPERIMENT_SEED) -> Dat
 
 
 def sample_fractions(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw nested samples of exactly 5, 20, 50 and 75 percent; name each visit's smallest."""
+    """Draw nested samples of exactly 5, 20, 50 and 75 percent; name each visit's smallest.
+
+    Because each sample lies within the next, results on them differ by size and not by luck.
+    ``smallest_percent`` is null for a visit that is in none.
+    """
     visits = read_table(spark, tables, PAST_VISITS).select(ROW_ID, KEY)
     return with_nested_samples(visits, SAMPLE_PERCENTS, seed)
 
@@ -36,6 +40,8 @@ def holdout_split(
 ) -> DataFrame:
     """Split the visits into exactly 80 percent for training and 20 percent for testing.
 
+    Each visit has a row with its ``side``, ``train`` or ``test``. The test side is rounded up.
+
     With the seed ``None`` a fresh one is drawn, logged and written as ``split_seed.csv``.
     """
     if seed is None:
@@ -46,5 +52,9 @@ def holdout_split(
 
 
 def nested_split(spark: SparkSession, tables: str, seed: int = EXPERIMENT_SEED) -> DataFrame:
-    """Keep exactly 5 percent of the visits for quick experiments, and split those 75/25."""
+    """Keep exactly 5 percent of the visits for quick experiments, and split those 75/25.
+
+    Each visit has a row with its ``side``: ``train``, ``test`` or ``unsampled``. These are the
+    sides that ``export_training_set`` uses for the same seed.
+    """
     return with_experiment_sides(read_table(spark, tables, PAST_VISITS).select(ROW_ID, KEY), seed)

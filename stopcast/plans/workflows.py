@@ -102,6 +102,9 @@ def predict_boardings(
 ) -> DataFrame:
     """Predict boardings at held-out visits from six fixed features with a deep forest.
 
+    This is the plainest way to learn how well boardings can be predicted. A fifth of the visits is
+    held out. Each visit has a row that says whether it was, and if so its ``predicted_up``.
+
     Visits without a target are left out. Writes ``predicted_passengers_up`` and ``metrics.csv``.
     """
     visits = load_visits(spark, source, PAST_VISITS, encoding)
@@ -122,6 +125,9 @@ def predict_all_numeric(
 ) -> DataFrame:
     """From delivered files of unknown encoding to predictions, using every numeric column.
 
+    Every column that holds a number anywhere is a feature, as are the two products, so nobody has
+    to choose. Each well-formed record has a row, and the held-out fifth have a ``predicted_up``.
+
     Writes ``predicted_passengers_up_random_forest``, ``metrics.csv`` and ``importances.csv``.
     """
     records = all_records(load_files(spark, source))
@@ -147,6 +153,9 @@ def predict_tuned(
 ) -> DataFrame:
     """Predict from untyped visits with the tuned forest, on a fresh split unless a seed is given.
 
+    All numbers are narrowed to 32-bit floats, while the key stays text. Each visit has a row with
+    the ``split_seed`` that repeats the run, and the held-out fifth have a ``predicted_up``.
+
     Writes ``predicted_passengers_up_best_random_forest``, ``metrics.csv`` and ``importances.csv``.
     """
     if seed is None:
@@ -186,6 +195,10 @@ def compare_models(
 ) -> DataFrame:
     """Select features by correlation, try a forest and two boosters, and export the best.
 
+    All models share one split, and the lowest mean absolute error wins. Each visit has a row that
+    names the selected ``features`` and the ``best_model``; held-out visits also have each model's
+    prediction under its name.
+
     Writes ``predicted_passengers_up_<best model>``, ``metrics.csv`` and ``correlations``. If an
     earlier run had another winner, that one's output is emptied.
     """
@@ -222,6 +235,9 @@ def learning_curve(
 ) -> DataFrame:
     """Show how error and importances change with 5, 20, 50 and 75 percent of the rows.
 
+    An error that still falls at the largest sample means that more data would pay off. There is one
+    row per sample, and each sample lies within the next.
+
     Each sample has its own statistics and its own split, fresh unless ``split_seeds`` gives four
     seeds. Writes ``predicted_passengers_up_random_forest_<percent>`` and ``metrics.csv``.
     """

@@ -37,6 +37,8 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Load deliveries as they arrive, each file once, and sum up what is loaded per bus line.
 
+    A delivery with the name and the bytes of an earlier one is skipped, however late it comes.
+
     Typed records go to the table ``visits``, and those with too many cells to ``quarantine``.
     """
     output = OutputFolder(spark, output_dir)
@@ -64,7 +66,11 @@ def stream_ingest_files(
 def stream_clean_visits(
     spark: SparkSession, tables: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the table ``clean_visits`` of complete, distinct, validly timed visits up to date."""
+    """Keep the table ``clean_visits`` of complete, distinct, validly timed visits up to date.
+
+    A report that repeats an earlier one in every visit column is dropped, however late it comes. A
+    revision differs in some value, so it is kept beside the original.
+    """
     output = OutputFolder(spark, output_dir)
     visits = keep_columns(stream_table(spark, tables, PENDING_VISITS), UNLABELLED_COLUMNS)
     clean = first_arrivals(drop_invalid_times(drop_incomplete(visits)))
@@ -85,6 +91,8 @@ def stream_score_visits(
 ) -> DataFrame:
     """Append a prediction for every reported visit to the table ``predictions``.
 
+    Late and repeated reports are scored like any other.
+
     The first run trains the forest and saves it as ``model``; later runs score with that one.
     """
     output = OutputFolder(spark, output_dir)

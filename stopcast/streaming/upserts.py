@@ -25,6 +25,9 @@ def upsert_predictions(
 ) -> DataFrame:
     """Keep one baseline prediction per visit key in the table ``predictions``: its latest report's.
 
+    An older report that arrives late never replaces a newer one, so the table ends up the same in
+    whatever order the reports come.
+
     Reports without a key go to the table ``quarantine``.
     """
     output = OutputFolder(spark, output_dir)
@@ -73,6 +76,9 @@ def merge_late_counts(
 ) -> DataFrame:
     """Merge late counts and recounts into the table ``visits``, making it labelled training data.
 
+    A visit keeps its latest count, whenever that arrives. ``n_counts`` is how many different counts
+    it has had.
+
     The first run copies the new visits there. Counts without a figure or without a stored visit
     go to the table ``quarantine``.
     """
