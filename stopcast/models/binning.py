@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stopcast.cluster import cached, in_few_tasks, map_concurrently, task_slots
@@ -100,6 +100,10 @@ class Block(NamedTuple):
         """The cells at the given positions."""
         return Block(self.bins.take(positions, axis=1), self.figures.take(positions, axis=1))
 
+    def with_rows_up_to(self, most: int) -> Block:
+        """The same cells with their full weight, each counting as at most so many rows."""
+        return Block(self.bins, np.minimum(self.figures, np.float32([[np.inf], [np.inf], [most]])))
+
     @classmethod
     def concatenate(cls, blocks: Iterable[Block]) -> Block:
         """The cells of several blocks."""
@@ -157,15 +161,17 @@ class BinnedTable:
     binner: Binner
     n_rows: int
     target_mean: float
+    target_variance: float
 
 
-def _fit_binner(numbers: DataFrame, target: str) -> tuple[Binner, int, float]:
-    """The binner of the other columns, the number of rows and the target's mean, from one scan."""
+def _fit_binner(numbers: DataFrame, target: str) -> tuple[Binner, Row]:
+    """The binner of the other columns and a summary of the target, from one scan."""
     summary = summarise_columns(
         in_few_tasks(numbers),
         numbers.columns,
         F.count("value").alias("n_values"),
         exact_mean("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
         quantiles("value", _CUT_FRACTIONS, _CUT_RANK_ERROR).alias("cuts"),
     )
     found = {row.column_name: row for row in summary.collect()}
@@ -180,7 +186,7 @@ def _fit_binner(numbers: DataFrame, target: str) -> tuple[Binner, int, float]:
         if found[name].n_values < n_rows:
             points |= {math.nextafter(fill, -math.inf), fill}
         cuts.append(sorted(points))
-    return Binner(features, fills, cuts), n_rows, found[target].mean
+    return Binner(features, fills, cuts), found[target]
 
 
 @contextmanager
@@ -188,7 +194,7 @@ def binned(rows: DataFrame, features: Sequence[str], target: str = TARGET) -> It
     """Bin the rows that have a target, and keep them cached for the length of a ``with`` block."""
     used = [*features, target]
     numbers = to_numbers(keep_columns(labelled(rows, target), used), used)
-    binner, n_rows, target_mean = _fit_binner(numbers, target)
+    binner, of_target = _fit_binner(numbers, target)
     blocks = (
         numbers.select(
             binner.pattern(numbers).alias("pattern"),
@@ -196,11 +202,11 @@ def binned(rows: DataFrame, features: Sequence[str], target: str = TARGET) -> It
         )
         .groupBy("pattern", "target")
         .count()
-        .coalesce(max(task_slots(rows.sparkSession), n_rows // _MAX_ROWS_PER_TASK))
+        .coalesce(max(task_slots(rows.sparkSession), of_target.n_values // _MAX_ROWS_PER_TASK))
         .mapInArrow(_pack, "data binary")
     )
     with cached(blocks):
-        yield BinnedTable(blocks, binner, n_rows, target_mean)
+        yield BinnedTable(blocks, binner, of_target.n_values, of_target.mean, of_target.variance)
 
 
 class TreeLearner:

@@ -15,14 +15,15 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopcast.functions.numbers import to_number
@@ -55,11 +56,11 @@ class _Grid:
     """The crossing of some cuts per feature. Features without a cut have no axis."""
 
     def __init__(self, cuts: Mapping[int, Sequence[int]]):
-        cuts, every_bin = cuts or {0: []}, np.arange(trees.MAX_BINS)
-        self.shape = tuple(len(at) + 1 for at in cuts.values())
+        self.cuts, every_bin = cuts or {0: []}, np.arange(trees.MAX_BINS)
+        self.shape = tuple(len(at) + 1 for at in self.cuts.values())
         self._slots = {
             feature: np.searchsorted(sorted(at), every_bin).astype(np.uint8)
-            for feature, at in cuts.items()
+            for feature, at in self.cuts.items()
         }
 
     def coordinates(self, bins: np.ndarray) -> np.ndarray:
@@ -93,13 +94,23 @@ class _Stage(NamedTuple):
     trees: Sequence[np.ndarray]
     table: Broadcast
 
+    @classmethod
+    def of(cls, spark: SparkSession, grid: _Grid, grid_trees: Sequence[np.ndarray]) -> _Stage:
+        """Tabulate the trees and send the table to the executors."""
+        return cls(grid, grid_trees, spark.sparkContext.broadcast(grid.tabulate(grid_trees)))
+
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """The target's mean plus the trees of every stage. Its size is fixed by the settings."""
+    """The target's mean plus the trees of every stage. Its size is fixed by the settings.
+
+    ``train_losses`` is the mean squared error on the ``n_train`` rows after 0, 1, 2, ... trees.
+    """
 
     binner: Binner
     base: float
+    n_train: int
+    train_losses: Sequence[float]
     stages: tuple[_Stage, ...] = ()
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
@@ -121,6 +132,23 @@ class BoostedModel:
             .agg(F.sum("n_rows").alias("n_rows"), F.expr("sum(total) / sum(n_rows) AS mse"))
         )
 
+    def to_dict(self) -> dict:
+        """The model with its fill values and cut points, in a form that can be saved as JSON."""
+        stages = [
+            {"cuts": list(grid.cuts.items()), "trees": [tree.tolist() for tree in grid_trees]}
+            for grid, grid_trees, _ in self.stages
+        ]
+        return {**vars(self), "binner": asdict(self.binner), "stages": stages}
+
+    @classmethod
+    def from_dict(cls, spark: SparkSession, saved: Mapping) -> BoostedModel:
+        """The reverse of ``to_dict``."""
+        stages = []
+        for stage in saved["stages"]:
+            grid_trees = [np.array(list(map(tuple, nodes)), trees.NODE) for nodes in stage["trees"]]
+            stages.append(_Stage.of(spark, _Grid(dict(stage["cuts"])), grid_trees))
+        return cls(**{**saved, "binner": Binner(**saved["binner"]), "stages": tuple(stages)})
+
 
 @dataclass(frozen=True)
 class Boosting(TreeLearner):
@@ -140,31 +168,32 @@ class Boosting(TreeLearner):
 
     def fit_binned(self, table: BinnedTable) -> BoostedModel:
         """Add the trees a stage at a time. No state is kept per row, so the lineage stays flat."""
-        random = np.random.default_rng(self.seed)
-        model = BoostedModel(table.binner, table.target_mean)
-        context = table.blocks.sparkSession.sparkContext
+        spark, random = table.blocks.sparkSession, np.random.default_rng(self.seed)
+        losses = [table.target_variance]
+        model = BoostedModel(table.binner, table.target_mean, table.n_rows, train_losses=())
         sums = _residual_sums(table, model, _Grid({}))
         for done in range(0, self.n_trees, self.trees_per_pass):
-            grid = _Grid(self._choose_cuts(sums, random))
+            grid, grown = _Grid(self._choose_cuts(sums, random)), []
             sums = _residual_sums(table, model, grid)
             n_trees = min(self.trees_per_pass, self.n_trees - done)
-            grown = self._fit_trees(grid, sums[_GRID], n_trees)
-            stage = _Stage(grid, grown, context.broadcast(grid.tabulate(grown)))
-            model = BoostedModel(model.binner, model.base, (*model.stages, stage))
-            log.info("Boosted %d of %d trees", done + n_trees, self.n_trees)
-        return model
-
-    def _fit_trees(self, grid: _Grid, sums: _Sums, n_trees: int) -> list[np.ndarray]:
-        """Fit trees one after the other, taking each one's values off the boxes' residuals."""
+            for tree, error_removed in islice(self._fit_trees(grid, sums[_GRID]), n_trees):
+                grown.append(tree)
+                losses.append(max(losses[-1] - error_removed / table.n_rows, 0.0))
+            model = replace(model, stages=(*model.stages, _Stage.of(spark, grid, grown)))
+            log.info("Boosted %d trees, to a squared error of %.4f", done + n_trees, losses[-1])
+        return replace(model, train_losses=losses)
+
+    def _fit_trees(self, grid: _Grid, sums: _Sums) -> Iterator[tuple[np.ndarray, float]]:
+        """Tree after tree, each with the squared error that it takes off the boxes' residuals."""
         boxes, rows, residuals = sums
         coordinates = np.stack(np.unravel_index(boxes, grid.shape)).astype(np.uint8)
-        rule, grown = trees.SplitRule(l2=self.l2), []
-        for _ in range(n_trees):
+        rule = trees.SplitRule(l2=self.l2)
+        while True:
             tree, _ = trees.grow(coordinates, np.stack([rows, residuals, rows]), self.depth, rule)
             tree["value"] *= self.rate
-            residuals = residuals - rows * trees.predict(tree, coordinates)
-            grown.append(tree)
-        return grown
+            steps = trees.predict(tree, coordinates)
+            yield tree, float(np.sum(steps * (2 * residuals - rows * steps)))
+            residuals = residuals - rows * steps
 
     def _choose_cuts(
         self, sums: dict[int, _Sums], random: np.random.Generator

@@ -47,13 +47,12 @@ _BRANCH_CELLS_PER_TASK = 2_000_000
 
 
 class _OpenNode(NamedTuple):
-    """A leaf of a trunk that may still be split."""
+    """A leaf of a trunk that may still be split. It has no more cells than ``rows``."""
 
     tree: int
     node: int
     levels_left: int
     rows: float
-    cells: float
 
 
 @dataclass(frozen=True)
@@ -110,13 +109,13 @@ class _Growth:
         self.spark = table.blocks.sparkSession
         self.n_features = len(table.binner.features)
         self.trunks = {tree: trees.leaves([table.target_mean]) for tree in wave}
-        self.large = [_OpenNode(tree, 0, forest.depth, table.n_rows, table.n_rows) for tree in wave]
+        self.large = [_OpenNode(tree, 0, forest.depth, table.n_rows) for tree in wave]
         self.small: list[_OpenNode] = []
 
     def _tasks(self, nodes: Sequence[_OpenNode], n_partitions: int) -> ForestTasks:
         """The tasks of a pass over some nodes, which are dealt out to partitions by size."""
         wanted = defaultdict(list)
-        for rank, node in enumerate(sorted(nodes, key=lambda node: -node.cells)):
+        for rank, node in enumerate(sorted(nodes, key=lambda node: -node.rows)):
             lap, place = divmod(rank, n_partitions)
             partition = n_partitions - 1 - place if lap % 2 else place
             wanted[node.tree].append((node.node, node.levels_left, partition))
@@ -153,11 +152,10 @@ class _Growth:
             trunk[node] = (left, split.feature, split.cut, split.value)
             new_values[tree] += split.child_values
             self.gains[tree, split.feature] += split.gain
-            sizes = zip(split.child_rows, split.child_cells, strict=True)
-            for child, (rows, cells) in enumerate(sizes, left):
-                if levels_left > 1 and cells > 1:
-                    queue = self.large if cells > self.forest.limits.branch_cells else self.small
-                    queue.append(_OpenNode(tree, child, levels_left - 1, rows, cells))
+            for child, rows in enumerate(split.child_rows, left):
+                if levels_left > 1 and rows >= self.forest.min_split:
+                    queue = self.large if rows > self.forest.limits.branch_cells else self.small
+                    queue.append(_OpenNode(tree, child, levels_left - 1, rows))
         for tree, values in new_values.items():
             trunk = self.trunks[tree]
             self.trunks[tree] = np.concatenate([trunk, trees.leaves(values, len(trunk))])
@@ -165,13 +163,12 @@ class _Growth:
     def node_bound(self) -> float:
         """The most nodes that the finished trees can have."""
         most_leaves = (
-            min(2**node.levels_left, node.cells, node.rows / self.forest.min_leaf)
-            for node in self.small
+            min(2**node.levels_left, node.rows / self.forest.min_leaf) for node in self.small
         )
         return sum(map(len, self.trunks.values())) + 2 * sum(most_leaves)
 
     def _branches(self) -> DataFrame:
-        slots, cells = task_slots(self.spark), sum(node.cells for node in self.small)
+        slots, cells = task_slots(self.spark), sum(node.rows for node in self.small)
         n_partitions = slots * max(1, math.ceil(cells / slots / _BRANCH_CELLS_PER_TASK))
         log.info("Growing %d branches in %d tasks", len(self.small), n_partitions)
         return self._tasks(self.small, n_partitions).branches(self.blocks)

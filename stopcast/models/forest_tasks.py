@@ -17,12 +17,13 @@ from stopcast.models.bootstrap import Bootstrap
 
 Batches = Iterator[pa.RecordBatch]
 
-# Per feature and bin, a histogram holds the weight, the weighted target, the rows and the cells.
-_LINES = 4
+# Per feature and bin, a histogram holds the weight, the weighted target and the rows. A cell's rows
+# only count up to ``SplitRule.telling_rows``, so that their sum is also a close bound on the cells.
+_LINES = 3
 _PIECE_SCHEMA = "tree long, node long, levels_left long, partition int, data binary"
 _SPLIT_SCHEMA = (
     "tree long, node long, value double, gain double, feature long, cut long, "
-    "child_values array<double>, child_rows array<double>, child_cells array<double>"
+    "child_values array<double>, child_rows array<double>"
 )
 _BRANCH_SCHEMA = "tree long, node long, nodes binary, gains array<double>"
 
@@ -80,6 +81,7 @@ class ForestTasks:
             bootstrap = Bootstrap(block, self.seed)
             for tree, (trunk, wanted) in self.plan.value.items():
                 sample = bootstrap.draw(tree) if self.bootstrap else block
+                sample = sample.with_rows_up_to(self.rule.telling_rows)
                 slot_of_leaf = np.full(len(trunk), -1)
                 slot_of_leaf[[node for node, *_ in wanted]] = range(len(wanted))
                 slots = slot_of_leaf.take(trees.descend(trunk, sample.bins))
@@ -109,7 +111,7 @@ class ForestTasks:
             n_nodes = len(self.plan.value[tree][1])
             if tree not in totals:
                 totals[tree] = np.zeros((n_nodes, _LINES, self.n_features, trees.MAX_BINS))
-            lines, first_keys = [*sample.sums(), None], slots * trees.MAX_BINS
+            lines, first_keys = sample.sums(), slots * trees.MAX_BINS
             for feature, bins in enumerate(sample.bins):
                 keys = first_keys + bins
                 for line, values in enumerate(lines):
@@ -131,7 +133,7 @@ class ForestTasks:
         lines = histogram.reshape(_LINES, -1)[:, slots]
         (gain,), (feature,), (cut,), _ = trees.best_splits(slots, lines, totals, self.rule)
         sides = np.split(histogram[:, feature], [cut + 1], axis=1)
-        weight, total, rows, cells = np.stack([side.sum(axis=1) for side in sides], axis=1)
+        weight, total, rows = np.stack([side.sum(axis=1) for side in sides], axis=1)
         split = {
             "tree": tree,
             "node": node,
@@ -141,7 +143,6 @@ class ForestTasks:
             "cut": cut,
             "child_values": total / np.maximum(weight, 1),
             "child_rows": rows,
-            "child_cells": cells,
         }
         return pa.RecordBatch.from_pylist([split])
 

@@ -30,6 +30,11 @@ class SplitRule(NamedTuple):
     min_split: int = 2
     l2: float = 0.0
 
+    @property
+    def telling_rows(self) -> int:
+        """Whether a cell has this many rows or more makes no difference to what is allowed."""
+        return max(self.min_leaf, self.min_split - 1)
+
 
 class Splits(NamedTuple):
     """The best split of each of some nodes. ``entry`` is the last histogram entry to go left."""

@@ -4,36 +4,63 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopcast.models.boosting import Boosting
+from stopcast.models.boosting import BoostedModel, Boosting
 from stopcast.models.presets import GRADIENT_BOOSTING, REGULARIZED_BOOSTING
 from stopcast.models.stumps import best_thresholds
 from stopcast.operators.labels import with_counts
-from stopcast.plans.forests import fit_on_past_visits, predict_new_visits
+from stopcast.plans.training import fit_on_past_visits, predict_new_visits
 from stopcast.schema import MODEL_FEATURES
 from stopcast.sources.outputs import OutputFolder
-from stopcast.sources.tables import COUNTS, PAST_VISITS, PENDING_VISITS, read_table, spread
+from stopcast.sources.storage import read_json
+from stopcast.sources.tables import (
+    COUNTS,
+    PAST_VISITS,
+    PENDING_VISITS,
+    read_table,
+    small_table,
+    spread,
+)
+
+
+def _train_and_predict(tables: str, booster: Boosting, output: OutputFolder) -> DataFrame:
+    model = fit_on_past_visits(output.spark, tables, booster)
+    output.write_json("model", model.to_dict())
+    return predict_new_visits(output.spark, tables, model, output)
 
 
 def gradient_boosting(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
-    """Predict new visits with gradient-boosted trees; ``metrics.csv`` has the errors.
+    """Predict new visits with gradient-boosted trees, which are saved as ``model.json``.
 
     From the mean, each of 100 trees of depth 5 corrects a tenth of the error that remains. Each new
-    visit has a row with its ``raw_prediction`` and the head count ``predicted_up``.
+    visit has a row with its ``raw_prediction`` and the head count ``predicted_up``. If counts
+    have come in, ``metrics.csv`` has the errors.
     """
-    model = fit_on_past_visits(spark, tables, GRADIENT_BOOSTING)
-    return predict_new_visits(spark, tables, model, OutputFolder(spark, output_dir))
+    return _train_and_predict(tables, GRADIENT_BOOSTING, OutputFolder(spark, output_dir))
 
 
 def regularized_boosting(
     spark: SparkSession, tables: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict new visits with L2-regularised boosted trees; ``metrics.csv`` has the errors.
+    """Predict new visits with L2-regularised boosted trees, which are saved as ``model.json``.
 
     This takes larger steps than ``gradient_boosting``, and shrinks the leaves with few rows so that
-    a faulty counter cannot pull them far. The result has the same columns.
+    a faulty counter cannot pull them far. Its outputs are the same.
+    """
+    return _train_and_predict(tables, REGULARIZED_BOOSTING, OutputFolder(spark, output_dir))
+
+
+def score_with_saved_booster(
+    spark: SparkSession, tables: str, model_file: str, output_dir: str | None = None
+) -> DataFrame:
+    """Predict the new visits with saved boosted trees, without reading the past ones.
+
+    Writes ``predicted_passengers_up``, and ``metrics.csv`` if counts have come in.
     """
-    model = fit_on_past_visits(spark, tables, REGULARIZED_BOOSTING)
-    return predict_new_visits(spark, tables, model, OutputFolder(spark, output_dir))
+    model = BoostedModel.from_dict(spark, read_json(spark, model_file))
+    output = OutputFolder(spark, output_dir)
+    scored = predict_new_visits(spark, tables, model, output)
+    output.write_predictions(scored)
+    return scored
 
 
 def boosting_loss_curve(
@@ -44,10 +71,10 @@ def boosting_loss_curve(
     There is a row for each number of trees from 0, with the mean squared errors of the unrounded
     predictions. Trees beyond the lowest ``valid_mse`` only fit noise.
     """
-    past = spread(read_table(spark, tables, PAST_VISITS))
+    model = fit_on_past_visits(spark, tables, booster)
+    losses = [(n_trees, model.n_train, mse) for n_trees, mse in enumerate(model.train_losses)]
+    train = small_table(spark, losses, "n_trees long, n_train long, train_mse double")
     pending = spread(read_table(spark, tables, PENDING_VISITS))
-    model = booster.fit(past, MODEL_FEATURES)
-    train = model.loss_curve(past).toDF("n_trees", "n_train", "train_mse")
     counted = with_counts(pending, read_table(spark, tables, COUNTS))
     valid = model.loss_curve(counted).toDF("n_trees", "n_valid", "valid_mse")
     return train.join(valid, "n_trees", "left").selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stopcast.cluster import map_concurrently
 from stopcast.models import presets
-from stopcast.models.base import Learner, Model, score, score_each
+from stopcast.models.base import Learner, score, score_each
 from stopcast.models.binning import fit_each
 from stopcast.models.forest import RandomForest
 from stopcast.models.forest_model import load_forest
@@ -22,22 +22,14 @@ from stopcast.operators.labels import labelled, with_counts
 from stopcast.operators.metrics import Errors, best_model, error_metrics, measure_errors
 from stopcast.operators.sampling import DEFAULT_SEED, fresh_seeds
 from stopcast.operators.scaling import Scaler
-from stopcast.schema import (
-    HELD_OUT,
-    KEY,
-    MODEL_FEATURES,
-    PREDICTION,
-    RAW_PREDICTION,
-    ROW_ID,
-    TARGET,
-)
+from stopcast.plans.training import fit_on_past_visits, predict_new_visits
+from stopcast.schema import HELD_OUT, KEY, MODEL_FEATURES, PREDICTION, ROW_ID, TARGET
 from stopcast.sources.outputs import OutputFolder
 from stopcast.sources.storage import materialize
 from stopcast.sources.tables import (
     COUNTS,
     PAST_VISITS,
     PENDING_VISITS,
-    has_table,
     read_table,
     small_table,
     spread,
@@ -51,23 +43,6 @@ FOREST_PRESETS = {
 }
 
 
-def fit_on_past_visits(spark: SparkSession, tables: str, learner: Learner):
-    """Train on the six features of all labelled past visits."""
-    return learner.fit(spread(read_table(spark, tables, PAST_VISITS)), MODEL_FEATURES)
-
-
-def predict_new_visits(
-    spark: SparkSession, tables: str, model: Model, output: OutputFolder
-) -> DataFrame:
-    """Score every new visit. If counts have come in, report the errors against them."""
-    visits = spread(read_table(spark, tables, PENDING_VISITS))
-    scored = materialize(score(model, visits).select(ROW_ID, KEY, RAW_PREDICTION, PREDICTION))
-    if has_table(spark, tables, COUNTS):
-        counted = with_counts(scored, read_table(spark, tables, COUNTS))
-        output.report("metrics", Errors._fields, measure_errors(counted, [PREDICTION]).values())
-    return scored
-
-
 def score_new_visits(
     spark: SparkSession,
     tables: str,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stopcast.cluster import map_concurrently
@@ -23,7 +23,7 @@ from stopcast.models.forest import RandomForest
 from stopcast.models.holdout import Holdout, run_holdout
 from stopcast.operators.coercion import to_floats, to_numbers
 from stopcast.operators.columns import as_text, drop_columns, keep_columns, other_columns
-from stopcast.operators.correlation import SELECTION_THRESHOLD, correlate_all, target_correlations
+from stopcast.operators.correlation import SELECTION_THRESHOLD, Correlation, correlate_all
 from stopcast.operators.features import with_products
 from stopcast.operators.labels import labelled
 from stopcast.operators.metrics import Errors, best_model
@@ -170,9 +170,10 @@ def predict_tuned(
     return holdout.all_rows().select(ROW_ID, KEY, split_seed, HELD_OUT, PREDICTION)
 
 
-def _select_features(numbers: DataFrame, threshold: float) -> list[str]:
-    candidates = _candidates(numbers)
-    correlations = target_correlations(numbers, [*candidates, TARGET], TARGET)
+def _select_features(
+    matrix: Sequence[Row], candidates: Sequence[str], threshold: float
+) -> list[str]:
+    correlations = {a: Correlation(*figures) for a, b, *figures in matrix if b == TARGET}
     if correlations[TARGET].value is None:
         raise InputError(f"{TARGET} is constant or missing, so nothing correlates with it")
     selected = [name for name in candidates if correlations[name].exceeds(threshold)]
@@ -199,14 +200,16 @@ def compare_models(
     names the selected ``features`` and the ``best_model``; held-out visits also have each model's
     prediction under its name.
 
-    Writes ``predicted_passengers_up_<best model>``, ``metrics.csv`` and ``correlations``. If an
-    earlier run had another winner, that one's output is emptied.
+    Writes ``predicted_passengers_up_<best model>``, ``metrics.csv`` and ``correlations.csv``. If
+    an earlier run had another winner, that one's output is emptied.
     """
     visits = load_visits(spark, source, RAW_VISITS)
     require_columns(visits, [ROW_ID, KEY, TARGET])
     parsed = to_numbers(spread(visits), other_columns(visits, _NOT_NUMBERS))
     numbers = _store_usable(parsed, exclude, missing_target)
-    scaled, features = _fill_and_scale(numbers, _select_features(numbers, threshold))
+    matrix = sorted(correlate_all(numbers, other_columns(numbers, [ROW_ID])).collect())
+    selected = _select_features(matrix, _candidates(numbers), threshold)
+    scaled, features = _fill_and_scale(numbers, selected)
     holdout = run_holdout(learners, scaled, features, seed)
     winner = best_model(holdout.errors)
 
@@ -217,8 +220,7 @@ def compare_models(
             output.write_predictions(predicted, name, prediction=name)
     metrics = [[name, *errors, name == winner] for name, errors in holdout.errors.items()]
     output.report("metrics", ["model", *Errors._fields, "is_best"], metrics)
-    matrix = correlate_all(numbers, other_columns(numbers, [ROW_ID]))
-    output.write_csv("correlations", matrix.hint("rebalance"))
+    output.report("correlations", list(matrix[0].asDict()), matrix)
     return holdout.all_rows().withColumns(
         {"features": F.lit(",".join(features)), "best_model": F.lit(winner)}
     )

@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 # A CSV file with quoted line breaks is read by one task, so no part may grow without limit.
 _RECORDS_PER_CSV_PART = 5_000_000
+_LOGGED_LINES = 25
 
 
 def run_label(run: str) -> str:
@@ -99,8 +100,8 @@ class OutputFolder:
         return storage.read_json(self.spark, path)
 
     def report(self, name: str, header: Sequence[str], rows: Iterable[Sequence]) -> None:
-        """Log a few summary rows and keep them, in order, as the single file ``<name>.csv``."""
+        """Keep some summary rows, in order, as the single file ``<name>.csv``; log the first."""
         text = io.StringIO()
         csv.writer(text, lineterminator="\n").writerows([header, *rows])
-        log.info("%s\n%s", name, text.getvalue())
+        log.info("%s.csv\n%s", name, "\n".join(text.getvalue().splitlines()[:_LOGGED_LINES]))
         storage.write_text(self.spark, self.path(f"{name}.csv"), text.getvalue())

@@ -15,7 +15,7 @@ from stopcast.models.presets import DEPTH10_FOREST
 from stopcast.operators.cleaning import drop_incomplete
 from stopcast.operators.columns import keep_columns
 from stopcast.operators.features import drop_invalid_times
-from stopcast.plans.forests import fit_on_past_visits
+from stopcast.plans.training import fit_on_past_visits
 from stopcast.schema import KEY, PREDICTION, ROW_ID, TARGET, UNLABELLED_COLUMNS
 from stopcast.sources import deliveries
 from stopcast.sources.outputs import OutputFolder

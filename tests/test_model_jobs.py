@@ -55,6 +55,15 @@ def test_a_saved_forest_scores_without_past_visits_or_counts(spark, awkward_tabl
     assert_written(tmp_path / "scored" / "predicted_passengers_up", first)
 
 
+def test_a_saved_booster_scores_without_past_visits_or_counts(spark, awkward_tables, tmp_path):
+    first = by_row_id(boosting.regularized_boosting(spark, awkward_tables, tmp_path / "trained"))
+    add_part(tmp_path / "new", "pending_visits", read_arrow(awkward_tables, "pending_visits"))
+    model_file = str(tmp_path / "trained" / "model.json")
+    again = boosting.score_with_saved_booster(spark, tmp_path / "new", model_file, tmp_path)
+    assert by_row_id(again).equals(first)
+    assert_written(tmp_path / "predicted_passengers_up", first)
+
+
 def test_retraining_adds_the_counted_visits(spark, tables, tmp_path):
     result = by_row_id(forests.retrain_with_late_counts(spark, tables, tmp_path))
     counts = latest_counts(tables).reindex(result.index)

@@ -113,6 +113,7 @@ def test_boosting_is_exact_when_all_thresholds_fit_the_grid(spark, rate, l2):
         expected += rate * fitted_values(x, y - expected, depth=3, l2=l2)
         losses.append(np.mean((y - expected) ** 2))
     np.testing.assert_allclose(predictions(model, table), expected, atol=1e-9)
+    assert model.train_losses == pytest.approx(losses)
     curve = sorted(model.loss_curve(table).collect())
     assert curve == [(n_trees, 400, pytest.approx(mse)) for n_trees, mse in enumerate(losses)]
 

@@ -142,7 +142,7 @@ def test_compare_models(spark, tables, tmp_path):
     metrics = pd.read_csv(tmp_path / "metrics.csv", index_col="model")
     assert metrics.mae.to_dict() == pytest.approx(errors)
     assert_written(tmp_path / f"predicted_passengers_up_{winner}", result, winner)
-    assert len(read_csv_output(tmp_path / "correlations")[1]) == 22 * 22
+    assert len(read_csv_output(tmp_path / "correlations.csv")[1]) == 22 * 22
 
 
 def test_an_earlier_winner_leaves_no_predictions_behind(spark, awkward_tables, tmp_path):
