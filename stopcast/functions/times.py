@@ -29,6 +29,9 @@ def clock_text(name: str) -> Column:
 
 
 def utc_date(name: str) -> Column:
-    """The UTC date of a timestamp."""
-    days = f"floor(unix_seconds({quoted(name)}) / {_SECONDS_PER_DAY})"
-    return F.expr(f"date_from_unix_date(int({days}))")
+    """The UTC date of a timestamp. One that was stored without a time zone is taken as UTC."""
+    moment = quoted(name)
+    days = f"floor(unix_seconds(CAST({moment} AS timestamp_ltz)) / {_SECONDS_PER_DAY})"
+    return F.expr(
+        f"if(typeof({moment}) = 'timestamp_ntz', date({moment}), date_from_unix_date(int({days})))"
+    )

@@ -71,7 +71,8 @@ def csv_scan_detected(spark: SparkSession, source: str, output_dir: str | None =
     be a CSV file or a folder of them.
     """
     files, output = load_files(spark, source), OutputFolder(spark, output_dir)
-    output.write_table("quarantine", deliveries.rejected_records(files).hint("rebalance"))
+    rejected = deliveries.rejected_records(files, keep=["file_id", "file_name"])
+    output.write_table("quarantine", rejected.hint("rebalance"))
     return output.write_table("visits", deliveries.read_visits(files))
 
 

@@ -38,10 +38,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def needs_spreading(table: DataFrame) -> bool:
-    """Whether the table's files are too few and too small to keep the cluster busy."""
+    """Whether the table's files are too few and too small to keep half of the cluster busy."""
     slots = task_slots(table.sparkSession)
     n_files, n_bytes = storage.input_size(table)
-    return n_files < slots and n_bytes < slots * _ROW_GROUP_BYTES
+    return 2 * n_files <= slots and 2 * n_bytes < slots * _ROW_GROUP_BYTES
 
 
 def spread(table: DataFrame, *ids: str) -> DataFrame:

@@ -21,7 +21,9 @@ from stopcast.sources.outputs import OutputFolder
 from stopcast.streaming.runner import read_stored
 
 SEGMENT = "segment"
-# So many tasks may share the writing of one segment, since a batch often touches only one.
+# So many segments are written by whichever tasks have their rows. More are first gathered, each
+# in _LANES tasks.
+_FEW_SEGMENTS = 4
 _LANES = 16
 
 
@@ -47,10 +49,14 @@ def overwrite_segments(rows: DataFrame, path: str) -> None:
     writer.parquet(path, mode="overwrite", partitionBy=SEGMENT)
 
 
-def _write_marked(rows: DataFrame, path: str, marker: str) -> None:
+def _by_segment(rows: DataFrame) -> DataFrame:
+    """Gather each segment in a few tasks, lest every task write a file for every segment."""
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64(ROW_ID), _LANES))
-    balanced = laned.hint("rebalance", SEGMENT, "_lane").drop("_lane")
-    writer = balanced.write.option("partitionOverwriteMode", "static")
+    return laned.hint("rebalance", SEGMENT, "_lane").drop("_lane")
+
+
+def _write_marked(rows: DataFrame, path: str, marker: str) -> None:
+    writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=SEGMENT)
     storage.write_marker(rows.sparkSession, storage.join(path, marker), "")
 
@@ -68,9 +74,8 @@ class MergedTable:
     def create_once(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless an earlier run has done so in full."""
         if not self._is_marked(self._name, "_created"):
-            _write_marked(
-                rows.select(self._schema.names), self._output.path(self._name), "_created"
-            )
+            gathered = _by_segment(rows.select(self._schema.names))
+            _write_marked(gathered, self._output.path(self._name), "_created")
 
     def read(self, segments: Sequence[int] | None = None) -> DataFrame:
         """The stored rows with their ``segment``, or those of some segments."""
@@ -91,6 +96,8 @@ class MergedTable:
         if not self._is_marked(self._staging, marker):
             touched = [row[SEGMENT] for row in changes.select(SEGMENT).distinct().collect()]
             merged = combine(self.read(touched), changes).select(self._schema.names)
+            if len(touched) > _FEW_SEGMENTS:
+                merged = _by_segment(merged)
             _write_marked(merged, self._output.path(self._staging), marker)
         staged = read_stored(self._output, self._staging, self._schema)
         overwrite_segments(staged, self._output.path(self._name))

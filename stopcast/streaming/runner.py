@@ -15,6 +15,8 @@ from stopcast.sources.tables import needs_spreading, read_table, small_table, ta
 
 # A backlog is worked off in batches of this much input per task slot.
 _BATCH_BYTES_PER_SLOT = 1 << 30
+# By default Spark would skip a late file that is dated a week before the newest one it has seen.
+_OLDEST_FILE = "36500d"
 # State that never expires outgrows the heap, so it is kept on disk unless the session says where.
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,7 +34,7 @@ def stream_table(
         # The file source takes a folder or a pattern, but not the plain name of one file.
         path = f"{path[:-1]}[{path[-1]}]"
     slots = task_slots(spark)
-    reader = spark.readStream.schema(present.schema)
+    reader = spark.readStream.schema(present.schema).option("maxFileAge", _OLDEST_FILE)
     stream = reader.option("maxBytesPerTrigger", slots * _BATCH_BYTES_PER_SLOT).parquet(path)
     if spread_by and needs_spreading(present):
         return stream.repartition(slots, spread_by)

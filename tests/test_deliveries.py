@@ -48,7 +48,9 @@ def test_detected_files_are_typed_and_long_records_set_aside(spark, any_tables,
         (f["file_id"], *visit) for f in files for visit in plain_csv.typed_records(f["file_bytes"])
     ]
     too_long = [
-        (f["file_id"], *record) for f in files for record in plain_csv.long_records(f["file_bytes"])
+        (file["file_id"], file["file_name"], *record)
+        for file in files
+        for record in plain_csv.long_records(file["file_bytes"])
     ]
     assert too_long
     assert_rows(result, visits)

@@ -123,3 +123,8 @@ def test_encodings_are_told_from_every_byte(spark):
     )
     high_bytes = [None if data is None else sum(byte >= 0x80 for byte in data) for data, _ in cases]
     assert found.collect() == list(zip((label for _, label in cases), high_bytes, strict=True))
+
+
+def test_a_time_without_a_zone_is_taken_as_utc(spark):
+    table = spark.sql("SELECT timestamp_ntz '2025-03-03 00:30' AS moment")
+    assert table.select(times.utc_date("moment")).collect() == [(date(2025, 3, 3),)]

@@ -1,5 +1,6 @@
 """Streams end in the same tables however their input is batched, and wherever they are stopped."""
 
+import os
 from collections import defaultdict
 from dataclasses import replace
 from functools import partial
@@ -112,6 +113,22 @@ def test_a_merge_that_is_stopped_halfway_is_completed(spark, tmp_path, monkeypat
     assert_matches_sql(job(spark, tmp_path / "in", tmp_path / "out"), tmp_path / "in", sql)
 
 
+def test_a_late_file_counts_however_old_its_date_is(spark, tmp_path):
+    job, sql, order = STREAMS["shift"]
+    feed = arrivals(tmp_path / "in", order)
+    next(feed)
+    job(spark, tmp_path / "in", tmp_path / "out")
+    next(feed)
+    os.utime(max((tmp_path / "in" / f"{PENDING_VISITS}.parquet").iterdir()), (1e9, 1e9))
+    assert_matches_sql(job(spark, tmp_path / "in", tmp_path / "out"), tmp_path / "in", sql)
+
+
+def test_a_batch_may_touch_many_segments(spark, awkward_tables, tmp_path):
+    result = merge_late_counts(spark, awkward_tables, tmp_path, segments=merging.Segments(100, 9))
+    assert_matches_sql(result, awkward_tables, upserts_sql.COUNTED_VISITS)
+    assert len(list((tmp_path / "visits").glob("segment=*"))) == 9
+
+
 def test_a_merge_rewrites_only_the_segments_it_touches(spark, tmp_path):
     tables = awkward.build_tables()
     recent = pc.field(ROW_ID).isin(range(400, 800))
