@@ -168,7 +168,8 @@ class Vocabulary:
     @cached_property
     def feature_names(self) -> list[str]:
         """The indicator names in matrix order, for a matrix narrow enough to be flat."""
-        if self.width > MAX_FLAT_WIDTH:
+        too_long = any(block.n_bytes > BROADCAST_BYTES for block in self.blocks.values())
+        if self.width > MAX_FLAT_WIDTH or too_long:
             raise InputError(
                 f"{self.width} levels are too many for one column each; use the sparse encoding"
             )

@@ -48,6 +48,21 @@ def with_row_numbers(table: DataFrame, order: Sequence[str], name: str) -> DataF
     return with_running_totals(table, order, {name: F.lit(1)})
 
 
+def percentiles_by_counting(
+    table: DataFrame, name: str, by: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
+    """Per group: ``n_rows``, and as ``p<percent>`` the value at that rank, rounded up.
+
+    The column must have few distinct values, as head counts do. Rows are counted per value before
+    the shuffle, so only those counts are sorted, however large a group is.
+    """
+    group = Window.partitionBy(*by)
+    reached = 100 * F.sum("count").over(group.orderBy(name)) / F.sum("count").over(group)
+    counts = table.groupBy(*by, name).count().withColumn("_reached", reached)
+    lowest = (F.min(F.when(F.col("_reached") >= p, F.col(name))).alias(f"p{p}") for p in percents)
+    return counts.groupBy(*by).agg(F.sum("count").alias("n_rows"), *lowest)
+
+
 def top_rows(table: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows in the given order, with their ``rank`` from 1."""
     top = table.orderBy(*order).limit(count)

@@ -12,8 +12,7 @@ from stopcast.operators.cleaning import drop_incomplete
 from stopcast.operators.joins import lookup
 from stopcast.operators.labels import labelled, with_counts
 from stopcast.operators.metrics import error_metrics
-from stopcast.operators.ordering import top_rows
-from stopcast.operators.sketches import quantiles
+from stopcast.operators.ordering import percentiles_by_counting, top_rows
 from stopcast.plans.forecasts import score_with_baseline
 from stopcast.schema import LOAD, PREDICTION, RAW_PREDICTION, TARGET
 from stopcast.sources.storage import materialize
@@ -84,18 +83,15 @@ def worst_stations(spark: SparkSession, tables: str, top: int = 10) -> DataFrame
 
 
 def approx_error_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimate the median and the tail of each line's absolute error on past visits.
+    """Find the median and the tail of each line's absolute error on past visits.
 
-    A few bad misses barely move a mean. ``p50``, ``p90`` and ``p99`` are errors that did occur,
-    each within a thousandth of its exact rank.
+    A few bad misses barely move a mean, but they show in ``p90`` and ``p99``. Errors are whole
+    head counts, so a count per error is a smaller summary than a quantile sketch, and is exact.
     """
-    return (
-        labelled(score_with_baseline(spark, tables, PAST_VISITS))
-        .selectExpr("line_id", f"{_ABSOLUTE_ERROR} AS error")
-        .groupBy("line_id")
-        .agg(F.count("*").alias("n_visits"), quantiles("error", [0.5, 0.9, 0.99]).alias("at"))
-        .selectExpr("line_id", "n_visits", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
-    )
+    scored = labelled(score_with_baseline(spark, tables, PAST_VISITS))
+    errors = scored.selectExpr("line_id", f"{_ABSOLUTE_ERROR} AS error")
+    summary = percentiles_by_counting(errors, "error", by=["line_id"], percents=[50, 90, 99])
+    return summary.withColumnRenamed("n_rows", "n_visits")
 
 
 def best_model_per_line(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopcast.operators.joins import hot_keys, lookup
-from stopcast.operators.ordering import latest_per_key, with_row_numbers, with_running_totals
+from stopcast.operators.ordering import (
+    latest_per_key,
+    percentiles_by_counting,
+    with_row_numbers,
+    with_running_totals,
+)
 from stopcast.sources.tables import small_table
 from tests.support import assert_rows, rows_of, settings
 
@@ -37,6 +42,13 @@ def test_an_empty_table_can_be_numbered(spark):
     assert with_row_numbers(spark.range(0), ["id"], "number").collect() == []
 
 
+def test_a_percentile_is_the_value_at_its_rank(spark):
+    rows = [*(("even", value) for value in range(1, 11)), (None, 7), *[("hot", 0)] * 99, ("hot", 5)]
+    table = small_table(spark, rows, "name string, value long")
+    expected = [("even", 10, 5, 9, 10), (None, 1, 7, 7, 7), ("hot", 100, 0, 0, 0)]
+    assert_rows(percentiles_by_counting(table, "value", ["name"], [50, 90, 99]), expected)
+
+
 def test_a_missing_time_is_older_than_any_other(spark):
     rows = [("a", None, 9, "x"), ("a", 1, 1, "y"), ("a", 1, 2, None), ("b", None, 1, "z")]
     table = small_table(spark, rows, "key string, time int, number int, payload string")
