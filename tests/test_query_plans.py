@@ -4,7 +4,6 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from stopcast.operators.cleaning import count_copies
 from stopcast.operators.labels import current_reports, winning_counts
@@ -83,8 +82,7 @@ def test_only_small_tables_are_dealt_out(spark, small_tables, monkeypatch):
     visits = read_table(spark, small_tables, PAST_VISITS)
     n_files, n_bytes = input_size(visits.select(ROW_ID))
     assert (n_files, n_bytes) == (1, Path(small_tables, f"{PAST_VISITS}.parquet").stat().st_size)
-    tasks = spread(visits).select(F.spark_partition_id()).distinct()
-    assert tasks.count() == spark.sparkContext.defaultParallelism
+    assert spread(visits).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
     monkeypatch.setattr(table_source, "_ROW_GROUP_BYTES", 1)
     assert spread(visits) is visits
