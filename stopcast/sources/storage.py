@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import json
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +16,10 @@ from stopcast.validation import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writes_under_way: Counter[SparkSession] = Counter()
+_writes_lock = threading.Lock()
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -102,15 +110,62 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), "stopcast", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a query's shuffle files when it ends, not at some later garbage collection.
+
+    The session has its own setting back when the last of any concurrent blocks is left.
+    """
+    with _writes_lock:
+        ours = _writes_under_way[spark] or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            _writes_under_way[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            _writes_under_way[spark] -= bool(ours)
+            if not _writes_under_way[spark]:
+                del _writes_under_way[spark]
+                if ours:
+                    spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
+def _store(table: DataFrame, path: str) -> DataFrame:
+    spark = table.sparkSession
+    with _freeing_shuffles(spark):
+        table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, into the shared folder, and read it from there.
 
     This cuts the lineage in a way that survives the loss of executors. The copy is removed when
     the application exits.
     """
-    spark = table.sparkSession
-    path = new_folder(spark, "scratch")
-    table.write.parquet(path)
-    file_system, location = _locate(spark, path)
+    path = new_folder(table.sparkSession, "scratch")
+    stored = _store(table, path)
+    file_system, location = _locate(table.sparkSession, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(table.schema).parquet(path)
+    return stored
+
+
+class Scratch:
+    """Intermediate tables in a new folder, which is removed at the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for a table that nothing reads after the block."""
+        return _store(table, join(self._folder, uuid.uuid4().hex))
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, location = _locate(self._spark, self._folder)
+        file_system.delete(location, True)
