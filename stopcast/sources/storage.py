@@ -153,14 +153,20 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """Intermediate tables in a new folder, which is removed at the end of a ``with`` block."""
+    """Intermediate tables in a new folder, which is removed at the end of a ``with`` block.
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    Narrow tables can be held to ``max_files`` each, where the session's many shuffle partitions
+    would scatter them over tiny files.
+    """
+
+    def __init__(self, spark: SparkSession, max_files: int | None = None):
+        self._spark, self._max_files = spark, max_files
         self._folder = new_folder(spark, "scratch")
 
     def keep(self, table: DataFrame) -> DataFrame:
         """Like :func:`materialize`, for a table that nothing reads after the block."""
+        if self._max_files:
+            table = table.coalesce(self._max_files)
         return _store(table, join(self._folder, uuid.uuid4().hex))
 
     def __enter__(self) -> Scratch:
