@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopcast.models.binning import BLOCK_ROWS, in_blocks
 from stopcast.sources.storage import Scratch
 
 # Stars around their smallest node vanish in a step ordered by id. A long chain would lose only
@@ -17,6 +22,19 @@ def _simple(links: DataFrame) -> DataFrame:
     return ordered.where("a < b").distinct()
 
 
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each block of links by links to the smallest node that the block connects."""
+    for block in in_blocks(batches):
+        nodes, ends = np.unique([block["a"].to_numpy(), block["b"].to_numpy()], return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        moved = nodes[roots] != nodes
+        yield pa.record_batch({"a": nodes[roots][moved], "b": nodes[moved]})
+
+
 def _leaders(links: DataFrame, step: int) -> DataFrame:
     """For every linked node, the first of itself and its neighbours in the step's order."""
 
@@ -37,13 +55,16 @@ def _renamed(table: DataFrame, column: str, names: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """From links ``(a, b)`` to ``(node, component)``, the smallest node that each can reach.
 
-    Nodes that are linked only to themselves are left out. Each step merges every node into a
-    neighbour, and the expected number of steps is logarithmic. Aggregates thin out a hub before
-    the shuffle, and all joins are between stored tables, whose hot keys adaptive execution splits.
+    Nodes that are linked only to themselves are left out. Each step shortens the paths within
+    bounded blocks of links, and then merges every node into a neighbour; the expected number of
+    steps is logarithmic. Aggregates thin out a hub before the shuffle, and all joins are between
+    stored tables, whose hot keys adaptive execution splits.
     """
     links = scratch.keep(_simple(links))
     steps = []
-    while not links.isEmpty():
+    while n_links := links.count():
+        blocks = links.coalesce(n_links // BLOCK_ROWS + 1)
+        links = scratch.keep(blocks.mapInArrow(_as_stars, "a long, b long"))
         leaders = scratch.keep(_leaders(links, len(steps)))
         links = scratch.keep(_simple(_renamed(_renamed(links, "a", leaders), "b", leaders)))
         steps.append(leaders)

@@ -14,11 +14,13 @@ most of them, and only the rest is compared with everyone. No pair of documents
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopcast.cluster import task_slots
 from stopcast.llm.bloom import BlockedBloomFilter, attach
 from stopcast.llm.components import connected_components
 from stopcast.llm.frames import DOC_ID, TEXT, map_groups, text_function, unused_name, with_fields
@@ -27,6 +29,7 @@ from stopcast.sources.storage import Scratch, materialize
 
 # Short texts draw thousands of values each to fill their registers.
 _ROWS_PER_SLICE = 256
+_DOCUMENTS_PER_FILE = 100_000
 
 
 def _neighbourhoods(keyed: DataFrame, scratch: Scratch) -> DataFrame:
@@ -36,8 +39,7 @@ def _neighbourhoods(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     """
     spans = keyed.groupBy("key").agg(F.min(DOC_ID).alias("first"), F.max(DOC_ID).alias("last"))
     buckets = scratch.keep(spans.where("first < last").drop("last"))
-    sharing = keyed.where(BlockedBloomFilter.of(buckets, "key").may_hold(F.col("key")))
-    members = scratch.keep(sharing.join(buckets, "key").drop("key").distinct())
+    members = scratch.keep(keyed.join(buckets, "key").drop("key").distinct())
     homes = scratch.keep(members.groupBy(DOC_ID).agg(F.min("first")).toDF("first", "hood"))
     return members.join(homes, "first").select("hood", DOC_ID, "n_shingles")
 
@@ -169,8 +171,13 @@ def find_near_duplicates(
     full_set = text_function(
         similarity.full_sets, "registers binary, shingles binary", max_rows=_ROWS_PER_SLICE
     )
-    with Scratch(documents.sparkSession) as scratch:
-        sketches = scratch.keep(with_fields(texts, summary(F.col(TEXT))).drop(TEXT))
+    spark = documents.sparkSession
+    with ExitStack() as stack:
+        sketches = with_fields(texts, summary(F.col(TEXT))).drop(TEXT)
+        sketches = stack.enter_context(Scratch(spark)).keep(sketches)
+        n_files = max(task_slots(spark), sketches.count() // _DOCUMENTS_PER_FILE)
+        scratch = stack.enter_context(Scratch(spark, n_files))
+
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         originals = scratch.keep(
             linkable.groupBy("digest", "n_shingles", "registers").agg(

@@ -6,9 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from stopcast.llm import set_sketch
+from stopcast.llm import components, set_sketch
 from stopcast.llm.arrays import bounds_of
-from stopcast.llm.components import connected_components
 from stopcast.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from stopcast.llm.similarity import Similarity
 from stopcast.sources.storage import Scratch
@@ -69,11 +68,15 @@ def test_the_estimate_is_the_most_likely_similarity_and_near_the_true_one(other)
     assert joint.may_reach(0.8)[0] == (truth >= 0.8)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    links = [(n, n + 1) for n in range(40)] + [(900, n) for n in range(100, 400)] + [(-5, -5)]
+@pytest.mark.parametrize("one_link_per_block", [False, True])
+def test_components_of_a_chain_a_star_and_a_loop(spark, monkeypatch, one_link_per_block):
+    if one_link_per_block:
+        monkeypatch.setattr(components, "_as_stars", iter)
+    links = [(n, n + 1) for n in range(12)] + [(900, n) for n in range(100, 400)]
+    expected = smallest_reachable({*range(13), *range(100, 400), 900}, links)
     with Scratch(spark) as scratch:
-        found = connected_components(table(spark, links, "a long, b long"), scratch)
-        assert_rows(found, smallest_reachable({*range(41), *range(100, 400), 900}, links[:-1]).items())
+        given = table(spark, [*links, (-5, -5)], "a long, b long")
+        assert_rows(components.connected_components(given, scratch), expected.items())
 
 
 @pytest.mark.parametrize("block_documents", [128, 6])
