@@ -166,7 +166,8 @@ class Scratch:
     def keep(self, table: DataFrame) -> DataFrame:
         """Like :func:`materialize`, for a table that nothing reads after the block."""
         if self._max_files:
-            table = table.coalesce(self._max_files)
+            # A coalesced task would hold the sort buffers of all its partitions until it ends.
+            table = table.repartition(self._max_files)
         return _store(table, join(self._folder, uuid.uuid4().hex))
 
     def __enter__(self) -> Scratch:
