@@ -1,6 +1,7 @@
 """The compact form of a training table that all tree models share.
 
-Each feature is cut into at most 256 bins, so that it fits a byte. Rows that then agree in every
+Each feature is cut into at most 256 bins, so that it fits a byte: one per value if there is room,
+and else at exact quantiles. Neither depends on partitioning. Rows that then agree in every
 bin and in the target are counted into one *cell* by an ordinary aggregation. The cells are packed
 into blocks and cached across the cluster. Training time therefore grows with the number of
 distinct cells, which levels off as a bus network is observed for longer, and a row that is
@@ -17,28 +18,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stopcast.cluster import cached, in_few_tasks, map_concurrently, task_slots
+from stopcast.cluster import cached, map_concurrently, task_slots
 from stopcast.functions.numbers import to_number
 from stopcast.models.base import NO_TRAINING_ROWS, Learner, Model
 from stopcast.models.trees import MAX_BINS
 from stopcast.operators.coercion import to_numbers
-from stopcast.operators.columns import keep_columns, other_columns, summarise_columns
+from stopcast.operators.columns import cells, keep_columns, other_columns, summarise_columns
 from stopcast.operators.labels import labelled
+from stopcast.operators.ordering import with_running_totals
 from stopcast.operators.scaling import exact_mean
-from stopcast.operators.sketches import quantiles
 from stopcast.schema import TARGET
 from stopcast.validation import InputError, require_columns
 
 BLOCK_ROWS = 1 << 17
-_MAX_ROWS_PER_TASK = 200_000_000
+_MAX_ROWS_PER_TASK = 20_000_000
 
-# The quantiles to cut at. They lie closer together towards both ends, where a skewed feature's
-# values lie far apart. Two more cuts give the filled values a bin of their own.
-_CUT_FRACTIONS = (1 - np.cos(np.linspace(0, math.pi, MAX_BINS - 3, endpoint=False))) / 2
-_CUT_RANK_ERROR = 0.0005
+# Up to so many distinct values of all features together are ranked in one place.
+MAX_COLLECTED_VALUES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class Block(NamedTuple):
 
     def with_rows_up_to(self, most: int) -> Block:
         """The same cells with their full weight, each counting as at most so many rows."""
-        return Block(self.bins, np.minimum(self.figures, np.float32([[np.inf], [np.inf], [most]])))
+        return Block(self.bins, np.minimum(self.figures, [[np.inf], [np.inf], [most]]))
 
     @classmethod
     def concatenate(cls, blocks: Iterable[Block]) -> Block:
@@ -116,13 +116,13 @@ class Block(NamedTuple):
 
     def to_bytes(self) -> bytes:
         """The block as one binary value."""
-        return self.figures.astype(np.float32).tobytes() + self.bins.tobytes()
+        return self.figures.astype(float).tobytes() + self.bins.tobytes()
 
     @classmethod
     def from_bytes(cls, packed: bytes, n_features: int) -> Block:
         """The reverse of ``to_bytes``."""
-        n_cells = len(packed) // (3 * 4 + n_features)
-        figures = np.frombuffer(packed, np.float32, 3 * n_cells).reshape(3, n_cells)
+        n_cells = len(packed) // (3 * 8 + n_features)
+        figures = np.frombuffer(packed, float, 3 * n_cells).reshape(3, n_cells)
         bins = np.frombuffer(packed, np.uint8, offset=figures.nbytes).reshape(n_features, n_cells)
         return cls(bins, figures)
 
@@ -150,7 +150,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_blocks(batches):
         target, count = batch["target"].to_numpy(), batch["count"].to_numpy()
         block = Block(from_patterns(batch["pattern"]), np.stack([target, count, count]))
-        yield pa.record_batch({"data": [block.to_bytes()]})
+        yield pa.record_batch({"data": [block.to_bytes()], "n_cells": [len(batch)]})
 
 
 @dataclass(frozen=True)
@@ -160,53 +160,100 @@ class BinnedTable:
     blocks: DataFrame
     binner: Binner
     n_rows: int
+    n_cells: int
     target_mean: float
     target_variance: float
 
 
-def _fit_binner(numbers: DataFrame, target: str) -> tuple[Binner, Row]:
-    """The binner of the other columns and a summary of the target, from one scan."""
+def _cut_ranks(n_values: int, n_cuts: int) -> list[int]:
+    """The ranks to cut at. They are closer towards both ends, where skewed values lie far apart."""
+    fractions = (1 - np.cos(np.linspace(0, math.pi, n_cuts, endpoint=False))) / 2
+    return np.ceil(fractions * n_values).clip(1).astype(np.int64).tolist()
+
+
+def _cut_points(
+    numbers: DataFrame, n_values: Mapping[str, int], n_cuts: Mapping[str, int]
+) -> Iterator[set[float]]:
+    """For each feature of ``n_cuts``: all values but the last, or else those at ``_cut_ranks``."""
+    ranks = {name: _cut_ranks(n_values[name], most) for name, most in n_cuts.items()}
+    counts = cells(numbers, list(n_cuts)).dropna().groupBy("column_name", "value").count()
+    found = counts.limit(MAX_COLLECTED_VALUES + 1).toArrow()
+    if len(found) > MAX_COLLECTED_VALUES:
+        totals = {"place": F.lit(1), "reached": F.col("count")}
+        ranked = with_running_totals(counts, ["value"], totals, per=["column_name"])
+        wanted = F.create_map(*map(F.lit, sum(ranks.items(), ())))[F.col("column_name")]
+        first, last = F.expr("reached - count + 1"), F.col("reached")
+        at_a_rank = F.exists(wanted, lambda rank: rank.between(first, last))
+        found = ranked.where(at_a_rank | (F.col("place") <= MAX_BINS + 1)).toArrow()
+
+    for name, most in n_cuts.items():
+        own = found.filter(pc.equal(found["column_name"], name)).sort_by("value")
+        values = own["value"].to_numpy()
+        reached = own["reached"] if "reached" in own.schema.names else np.cumsum(own["count"])
+        fits = len(values) <= most + 1
+        yield set((values[:-1] if fits else values[np.searchsorted(reached, ranks[name])]).tolist())
+
+
+def _fit_binner(numbers: DataFrame, target: str, max_bins: int) -> tuple[Binner, Row]:
+    """The binner of the other columns, and a summary of the target."""
+    if not 4 <= max_bins <= MAX_BINS:
+        raise ValueError(f"max_bins must lie between 4 and {MAX_BINS}")
     summary = summarise_columns(
-        in_few_tasks(numbers),
+        numbers,
         numbers.columns,
         F.count("value").alias("n_values"),
         exact_mean("value").alias("mean"),
         F.var_pop("value").alias("variance"),
-        quantiles("value", _CUT_FRACTIONS, _CUT_RANK_ERROR).alias("cuts"),
+        F.max(F.abs("value")).alias("largest"),
     )
     found = {row.column_name: row for row in summary.collect()}
-    n_rows = found[target].n_values
-    if not n_rows:
+    n_values = {name: row.n_values for name, row in found.items()}
+    if not n_values[target]:
         raise InputError(NO_TRAINING_ROWS)
 
+    # Two cuts give the filled values a bin of their own.
     features = other_columns(numbers, [target])
+    has_gaps = {name: n_values[name] < n_values[target] for name in features}
+    points = _cut_points(numbers, n_values, {f: max_bins - 1 - 2 * has_gaps[f] for f in features})
     fills, cuts = [found[name].mean or 0.0 for name in features], []
-    for name, fill in zip(features, fills, strict=True):
-        points = set(found[name].cuts or [])
-        if found[name].n_values < n_rows:
-            points |= {math.nextafter(fill, -math.inf), fill}
-        cuts.append(sorted(points))
+    for name, fill, own in zip(features, fills, points, strict=True):
+        around_fill = {math.nextafter(fill, -math.inf), fill} if has_gaps[name] else set()
+        cuts.append(sorted(own | around_fill))
     return Binner(features, fills, cuts), found[target]
 
 
+def _summable(target: Column, summary: Row) -> Column:
+    """The target rounded to the finest power of two at which sums are exact, in any order.
+
+    Whole numbers stay as they are.
+    """
+    n_bits = math.frexp(summary.largest)[1] + summary.n_values.bit_length() + 3
+    scale = 2.0 ** min(max(53 - n_bits, 0), 1000)
+    return F.rint(target * scale) / scale
+
+
 @contextmanager
-def binned(rows: DataFrame, features: Sequence[str], target: str = TARGET) -> Iterator[BinnedTable]:
+def binned(
+    rows: DataFrame, features: Sequence[str], target: str = TARGET, max_bins: int = MAX_BINS
+) -> Iterator[BinnedTable]:
     """Bin the rows that have a target, and keep them cached for the length of a ``with`` block."""
     used = [*features, target]
     numbers = to_numbers(keep_columns(labelled(rows, target), used), used)
-    binner, of_target = _fit_binner(numbers, target)
+    binner, of_target = _fit_binner(numbers, target, max_bins)
+    n_rows = of_target.n_values
     blocks = (
         numbers.select(
             binner.pattern(numbers).alias("pattern"),
-            numbers[len(features)].cast("float").alias("target"),
+            _summable(numbers[len(features)], of_target).alias("target"),
         )
         .groupBy("pattern", "target")
         .count()
-        .coalesce(max(task_slots(rows.sparkSession), of_target.n_values // _MAX_ROWS_PER_TASK))
-        .mapInArrow(_pack, "data binary")
+        .coalesce(max(task_slots(rows.sparkSession), n_rows // _MAX_ROWS_PER_TASK))
+        .mapInArrow(_pack, "data binary, n_cells long")
     )
     with cached(blocks):
-        yield BinnedTable(blocks, binner, of_target.n_values, of_target.mean, of_target.variance)
+        (n_cells,) = blocks.agg(F.sum("n_cells")).first()
+        yield BinnedTable(blocks, binner, n_rows, n_cells, of_target.mean, of_target.variance)
 
 
 class TreeLearner:
@@ -216,9 +263,15 @@ class TreeLearner:
         """Train on a table that is already binned."""
         raise NotImplementedError
 
-    def fit(self, rows: DataFrame, features: Sequence[str], target: str = TARGET):
-        """Train on the rows that have a target."""
-        with binned(rows, features, target) as table:
+    def fit(
+        self,
+        rows: DataFrame,
+        features: Sequence[str],
+        target: str = TARGET,
+        max_bins: int = MAX_BINS,
+    ):
+        """Train on the rows that have a target, with up to ``max_bins`` bins per feature."""
+        with binned(rows, features, target, max_bins) as table:
             return self.fit_binned(table)
 
 

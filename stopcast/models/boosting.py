@@ -3,106 +3,98 @@
 With G a node's residual sum and H its rows, a split maximises the children's summed
 ``G^2 / (H + l2)`` and a leaf adds ``rate * G / (H + l2)`` (Chen and Guestrin, KDD 2016).
 
-Boosting level by level would pass over the data 500 times for 100 trees of depth 5. Here a pass
-sums the residuals of all rows over a *grid*, the crossing of a few candidate thresholds per
-feature. A tree that uses only those thresholds is constant within each box of the grid, so
-several trees in a row can be fitted exactly from the sums, whose number is fixed. The same pass
-shows along which features residuals remain, and the next grid puts its thresholds there.
+Every split is chosen from the histograms of all rows by node, feature and bin. Tasks add them up,
+a shuffle brings each level's together, and only the best splits are collected. Done a level at a
+time, 100 trees of depth 5 take 500 passes. So a pass also measures the levels that would follow if
+some *guessed* splits were right, and settles all of them up to the first wrong guess. Guesses come
+from a bounded pilot sample. They decide how many passes are needed, and never what is learned.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import islice
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopcast.cluster import cached
 from stopcast.functions.numbers import to_number
-from stopcast.models import trees
-from stopcast.models.binning import BinnedTable, Binner, TreeLearner, unpack
+from stopcast.models.binning import BinnedTable, Binner, Block, TreeLearner, unpack
+from stopcast.models.trees import MAX_BINS
 from stopcast.operators.labels import labelled
 from stopcast.schema import RAW_PREDICTION, TARGET
 
 log = logging.getLogger(__name__)
 
-# The depth of the one-feature trees whose splits are a feature's first candidates.
-_PROPOSAL_DEPTH = 8
-# A feature's share of the cuts grows with this power of the error it explains on its own. The
-# power is low so that features which matter only in combination keep some cuts.
-_PROMISE_EXPONENT = 0.25
-# Where a pass reports the sums of the grid's boxes; a feature's number marks those of its bins.
-_GRID = -1
-_SUMS_SCHEMA = "axis long, slot long, rows double, residual double"
-
-
-class _Sums(NamedTuple):
-    """The non-empty boxes of a grid, or bins of a feature, with their rows and residual sums."""
-
-    slots: np.ndarray
-    rows: np.ndarray
-    residuals: np.ndarray
-
-
-class _Grid:
-    """The crossing of some cuts per feature. Features without a cut have no axis."""
-
-    def __init__(self, cuts: Mapping[int, Sequence[int]]):
-        self.cuts, every_bin = cuts or {0: []}, np.arange(trees.MAX_BINS)
-        self.shape = tuple(len(at) + 1 for at in self.cuts.values())
-        self._slots = {
-            feature: np.searchsorted(sorted(at), every_bin).astype(np.uint8)
-            for feature, at in self.cuts.items()
-        }
-
-    def coordinates(self, bins: np.ndarray) -> np.ndarray:
-        """Each row's place along each axis. The grid's trees split on these."""
-        return np.stack([slots.take(bins[feature]) for feature, slots in self._slots.items()])
-
-    def boxes(self, bins: np.ndarray) -> np.ndarray:
-        """The number of each row's box."""
-        return np.ravel_multi_index(self.coordinates(bins), self.shape)
-
-    def tabulate(self, grid_trees: Sequence[np.ndarray]) -> np.ndarray:
-        """The sum of some trees in every box."""
-        table = np.zeros(self.shape)
-        pending = [(tree, 0, [slice(0, size) for size in self.shape]) for tree in grid_trees]
-        while pending:
-            tree, node, region = pending.pop()
-            left, axis, cut, value = tree[node].item()
-            if left == node:
-                table[tuple(region)] += value
-                continue
-            halves = slice(region[axis].start, cut + 1), slice(cut + 1, region[axis].stop)
-            for child, half in enumerate(halves, left):
-                pending.append((tree, child, [*region[:axis], half, *region[axis + 1 :]]))
-        return table.ravel()
-
-
-class _Stage(NamedTuple):
-    """Consecutive trees on one grid, and their sum per box, of which there are a fixed number."""
-
-    grid: _Grid
-    trees: Sequence[np.ndarray]
-    table: Broadcast
+Batches = Iterator[pa.RecordBatch]
+
+# Scores this close, relatively, are a tie, which the first feature and the lowest bin win.
+_TIE = 1e-10
+_MIN_CELLS_PER_TASK = 1 << 14
+_HISTOGRAM_BYTES_PER_PASS = 32 << 20
+# After so many passes the cached targets are replaced by their residuals.
+_PASSES_PER_REBASE = 25
+
+
+class Level(NamedTuple):
+    """The nodes of one level of a tree, and what a tree that ended with their children would add.
+
+    Node ``n`` sends a row to child ``2 * n`` if its bin of ``features[n]`` is at most ``cuts[n]``,
+    and else to ``2 * n + 1``. A node that is not split cuts after the last bin.
+    """
+
+    features: np.ndarray
+    cuts: np.ndarray
+    steps: np.ndarray
+
+    def children(self, nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """Each row's node on the next level."""
+        tested = bins.ravel().take((self.features * len(nodes)).take(nodes) + np.arange(len(nodes)))
+        return 2 * nodes + (tested > self.cuts.take(nodes))
+
+
+class _Descent:
+    """Some rows on their way through level after level of tree after tree."""
+
+    def __init__(self, bins: np.ndarray, residuals: np.ndarray, depth: int, weights=None):
+        self.bins, self.residuals, self.weights = np.ascontiguousarray(bins), residuals, weights
+        self.nodes, self.n_nodes, self.depth = np.zeros(len(residuals), np.intp), 1, depth
 
     @classmethod
-    def of(cls, spark: SparkSession, grid: _Grid, grid_trees: Sequence[np.ndarray]) -> _Stage:
-        """Tabulate the trees and send the table to the executors."""
-        return cls(grid, grid_trees, spark.sparkContext.broadcast(grid.tabulate(grid_trees)))
+    def of(cls, block: Block, depth: int) -> _Descent:
+        return cls(block.bins, block.figures[0], depth, block.figures[1])
+
+    def follow(self, *levels: Level) -> _Descent:
+        """Go down these levels. At the end of a tree, its steps leave the residuals."""
+        for level in levels:
+            self.nodes, self.n_nodes = level.children(self.nodes, self.bins), 2 * self.n_nodes
+            if self.n_nodes == 1 << self.depth:
+                self.residuals = self.residuals - level.steps.take(self.nodes)
+                self.nodes, self.n_nodes = np.zeros_like(self.nodes), 1
+        return self
+
+    def histograms(self) -> np.ndarray:
+        """The rows and the residual sum per node, feature and bin."""
+        sums = np.empty((2, self.n_nodes, len(self.bins), MAX_BINS))
+        lines, first_slots = (self.weights, self.weights * self.residuals), self.nodes * MAX_BINS
+        for feature, bins in enumerate(self.bins):
+            slots = first_slots + bins
+            for total, line in zip(sums[:, :, feature], lines, strict=True):
+                total[:] = np.bincount(slots, line, total.size).reshape(total.shape)
+        return sums
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """The target's mean plus the trees of every stage. Its size is fixed by the settings.
+    """The target's mean plus trees of ``depth`` levels each. Its size is fixed by the settings.
 
     ``train_losses`` is the mean squared error on the ``n_train`` rows after 0, 1, 2, ... trees.
     """
@@ -111,159 +103,194 @@ class BoostedModel:
     base: float
     n_train: int
     train_losses: Sequence[float]
-    stages: tuple[_Stage, ...] = ()
+    depth: int
+    levels: Sequence[Level]
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The predictions for a batch of binned rows."""
-        steps = (table.value.take(grid.boxes(bins)) for grid, _, table in self.stages)
-        return sum(steps, np.full(bins.shape[1], self.base))
+        from_zero = _Descent(bins, np.zeros(bins.shape[1]), self.depth)
+        return self.base - from_zero.follow(*self.levels).residuals
 
     def transform(self, rows: DataFrame, output: str = RAW_PREDICTION) -> DataFrame:
         """Add the unrounded prediction."""
         return rows.withColumn(output, self.binner.apply(rows, self.predict, "double"))
 
+    def _squared_errors(self, batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            residuals = batch.column(0).to_numpy() - self.base
+            rows = _Descent(self.binner.to_bins(batch.columns[1:]), residuals, self.depth)
+            totals = [np.square(residuals).sum()]
+            for first in range(0, len(self.levels), self.depth):
+                rows.follow(*self.levels[first : first + self.depth])
+                totals.append(np.square(rows.residuals).sum())
+            n_trees, n_rows = range(len(totals)), [len(batch)] * len(totals)
+            yield pa.record_batch({"n_trees": n_trees, "n_rows": n_rows, "total": totals})
+
     def loss_curve(self, rows: DataFrame, target: str = TARGET) -> DataFrame:
         """Rows ``(n_trees, n_rows, mse)`` for the first 0, 1, 2, ... trees, from one scan."""
         return (
             labelled(rows, target)
             .select(to_number(rows.schema[target]).alias("target"), *self.binner.inputs(rows))
-            .mapInArrow(partial(_squared_errors, self), "n_trees long, n_rows long, total double")
+            .mapInArrow(self._squared_errors, "n_trees long, n_rows long, total double")
             .groupBy("n_trees")
             .agg(F.sum("n_rows").alias("n_rows"), F.expr("sum(total) / sum(n_rows) AS mse"))
         )
 
     def to_dict(self) -> dict:
         """The model with its fill values and cut points, in a form that can be saved as JSON."""
-        stages = [
-            {"cuts": list(grid.cuts.items()), "trees": [tree.tolist() for tree in grid_trees]}
-            for grid, grid_trees, _ in self.stages
-        ]
-        return {**vars(self), "binner": asdict(self.binner), "stages": stages}
+        levels = [[line.tolist() for line in level] for level in self.levels]
+        return {**vars(self), "binner": asdict(self.binner), "levels": levels}
 
     @classmethod
-    def from_dict(cls, spark: SparkSession, saved: Mapping) -> BoostedModel:
+    def from_dict(cls, saved: Mapping) -> BoostedModel:
         """The reverse of ``to_dict``."""
-        stages = []
-        for stage in saved["stages"]:
-            grid_trees = [np.array(list(map(tuple, nodes)), trees.NODE) for nodes in stage["trees"]]
-            stages.append(_Stage.of(spark, _Grid(dict(stage["cuts"])), grid_trees))
-        return cls(**{**saved, "binner": Binner(**saved["binner"]), "stages": tuple(stages)})
+        levels = [Level(*map(np.array, level)) for level in saved["levels"]]
+        return cls(**{**saved, "binner": Binner(**saved["binner"]), "levels": levels})
 
 
 @dataclass(frozen=True)
 class Boosting(TreeLearner):
-    """The settings of a boosted model.
-
-    Fewer ``trees_per_pass`` and more ``grid_boxes`` offer the trees more thresholds, at the price
-    of more passes and of larger sums. If the full crossing of all bins fits, all are offered.
-    """
+    """The settings of a boosted model. Splits are guessed from about ``pilot_cells`` at most."""
 
     n_trees: int = 100
     depth: int = 5
     rate: float = 0.1
     l2: float = 0.0
-    seed: int = 42
-    trees_per_pass: int = 10
-    grid_boxes: int = 1 << 18
+    pilot_cells: int = 1 << 17
 
     def fit_binned(self, table: BinnedTable) -> BoostedModel:
-        """Add the trees a stage at a time. No state is kept per row, so the lineage stays flat."""
-        spark, random = table.blocks.sparkSession, np.random.default_rng(self.seed)
-        losses = [table.target_variance]
-        model = BoostedModel(table.binner, table.target_mean, table.n_rows, train_losses=())
-        sums = _residual_sums(table, model, _Grid({}))
-        for done in range(0, self.n_trees, self.trees_per_pass):
-            grid, grown = _Grid(self._choose_cuts(sums, random)), []
-            sums = _residual_sums(table, model, grid)
-            n_trees = min(self.trees_per_pass, self.n_trees - done)
-            for tree, error_removed in islice(self._fit_trees(grid, sums[_GRID]), n_trees):
-                grown.append(tree)
-                losses.append(max(losses[-1] - error_removed / table.n_rows, 0.0))
-            model = replace(model, stages=(*model.stages, _Stage.of(spark, grid, grown)))
-            log.info("Boosted %d trees, to a squared error of %.4f", done + n_trees, losses[-1])
-        return replace(model, train_losses=losses)
-
-    def _fit_trees(self, grid: _Grid, sums: _Sums) -> Iterator[tuple[np.ndarray, float]]:
-        """Tree after tree, each with the squared error that it takes off the boxes' residuals."""
-        boxes, rows, residuals = sums
-        coordinates = np.stack(np.unravel_index(boxes, grid.shape)).astype(np.uint8)
-        rule = trees.SplitRule(l2=self.l2)
-        while True:
-            tree, _ = trees.grow(coordinates, np.stack([rows, residuals, rows]), self.depth, rule)
-            tree["value"] *= self.rate
-            steps = trees.predict(tree, coordinates)
-            yield tree, float(np.sum(steps * (2 * residuals - rows * steps)))
-            residuals = residuals - rows * steps
-
-    def _choose_cuts(
-        self, sums: dict[int, _Sums], random: np.random.Generator
-    ) -> dict[int, list[int]]:
-        """Fill the grid with each feature's best thresholds; promising features get more."""
-        candidates = []
-        for feature in sorted(sums.keys() - {_GRID}):
-            _, rows, residuals = sums[feature]
-            promise = (residuals**2 / rows).sum() ** _PROMISE_EXPONENT
-            ranked = enumerate(_rank_cuts(sums[feature], random), 1)
-            candidates += [(-promise / rank, rank, feature, cut) for rank, cut in ranked]
-        cuts, n_boxes = {}, 1
-        for *_, feature, cut in sorted(candidates):
-            slots = len(cuts.get(feature, ())) + 1
-            if (grown := n_boxes // slots * (slots + 1)) <= self.grid_boxes:
-                cuts.setdefault(feature, []).append(cut)
-                n_boxes = grown
-        return dict(sorted(cuts.items()))
-
-
-def _rank_cuts(by_bin: _Sums, random: np.random.Generator) -> list[int]:
-    """A feature's cuts: first those that explain most on their own, then the rest at random."""
-    bins, rows, residuals = by_bin
-    positions = np.arange(len(bins), dtype=np.uint8)[None]
-    sums = np.stack([rows, residuals, rows])
-    tree, gains = trees.grow(positions, sums, _PROPOSAL_DEPTH, trees.SplitRule())
-    useful = tree["cut"][np.argsort(-gains)[: np.count_nonzero(gains)]]
-    rest = random.permutation(np.setdiff1d(positions[0, :-1], useful))
-    return bins[np.concatenate([useful, rest])].tolist()
-
-
-def _residual_sums(table: BinnedTable, model: BoostedModel, grid: _Grid) -> dict[int, _Sums]:
-    """One pass over the table: the residuals by box of the grid and by bin of each feature."""
-    sums = (
-        table.blocks.mapInArrow(partial(_add_residuals, model, grid), _SUMS_SCHEMA)
-        .groupBy("axis", "slot")
-        .sum("rows", "residual")
-        .toArrow()
-        .sort_by("slot")
-    )
-    axis, *columns = (column.to_numpy() for column in sums.columns)
-    return {one: _Sums(*(line[axis == one] for line in columns)) for one in set(axis.tolist())}
-
-
-def _add_residuals(model: BoostedModel, grid: _Grid, batches) -> Iterator[pa.RecordBatch]:
-    n_features = len(model.binner.features)
-    totals = {feature: np.zeros((2, trees.MAX_BINS)) for feature in range(n_features)}
-    totals[_GRID] = np.zeros((2, math.prod(grid.shape)))
-    for block in unpack(batches, n_features):
-        rows, target_sums, _ = block.sums()
-        residuals = target_sums - rows * model.predict(block.bins)
-        for axis, total in totals.items():
-            slots = grid.boxes(block.bins) if axis == _GRID else block.bins[axis]
-            for line, values in zip(total, (rows, residuals), strict=True):
-                line += np.bincount(slots, values, len(line))
-    for axis, (rows, residuals) in totals.items():
-        slots = rows.nonzero()[0]
-        columns = [np.full(len(slots), axis), slots, rows[slots], residuals[slots]]
-        yield pa.record_batch(columns, names=["axis", "slot", "rows", "residual"])
-
-
-def _squared_errors(model: BoostedModel, batches) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        bins = model.binner.to_bins(batch.columns[1:])
-        residuals = batch.column(0).to_numpy() - model.base
-        totals = [np.square(residuals).sum()]
-        for stage in model.stages:
-            coordinates = stage.grid.coordinates(bins)
-            for tree in stage.trees:
-                residuals -= trees.predict(tree, coordinates)
-                totals.append(np.square(residuals).sum())
-        n_rows = [len(batch)] * len(totals)
-        yield pa.record_batch({"n_trees": range(len(totals)), "n_rows": n_rows, "total": totals})
+        """Settle at least one level per pass. No state is kept per row that cannot be redone."""
+        n_features = len(table.binner.features)
+        bytes_per_tree = (16 * n_features * MAX_BINS) << self.depth
+        most_ahead = max(1, _HISTOGRAM_BYTES_PER_PASS // bytes_per_tree)
+        blocks = table.blocks.coalesce(table.n_cells // _MIN_CELLS_PER_TASK + 1)
+        passes = _Passes(n_features, self.depth, self.rate, self.l2)
+        pilot, base = passes.pilot(table, self.pilot_cells), table.target_mean
+        settled, losses, n_applied, n_passes, ahead = [], [table.target_variance], 0, 0, 1
+
+        with ExitStack() as caches:
+            while (n_done := len(losses) - 1) < self.n_trees:
+                n_ahead = min(ahead, most_ahead, self.n_trees - n_done)
+                guesses = passes.guess(pilot, settled[n_done * self.depth :], n_ahead)
+                measured = passes.measure(blocks, base, settled[n_applied:], guesses)
+                ahead *= 8
+                for guess, (level, error_removed) in zip(guesses, measured, strict=True):
+                    settled.append(level)
+                    if ends_tree := len(settled) % self.depth == 0:
+                        losses.append(max(losses[-1] - error_removed / table.n_rows, 0.0))
+                    if not _agree(guess, level, ends_tree):
+                        ahead = 1
+                        break
+                n_whole = (len(losses) - 1) * self.depth
+                pilot = passes.less(pilot, 0.0, settled[n_done * self.depth : n_whole])
+
+                n_passes += 1
+                if n_passes % _PASSES_PER_REBASE == 0:
+                    rebase = partial(passes.rebased, base, settled[n_applied:n_whole])
+                    older, blocks = blocks, blocks.mapInArrow(rebase, "data binary")
+                    caches.enter_context(cached(blocks)).count()
+                    older.unpersist()
+                    base, n_applied = 0.0, n_whole
+        log.info("Boosted in %d passes, to a squared error of %.4f", n_passes, losses[-1])
+        return BoostedModel(
+            table.binner, table.target_mean, table.n_rows, losses, self.depth, settled
+        )
+
+
+@dataclass(frozen=True)
+class _Passes:
+    """The Spark jobs that train a boosted model, and the arithmetic that their tasks do."""
+
+    n_features: int
+    depth: int
+    rate: float
+    l2: float
+
+    def less(self, block: Block, base: float, trees: Sequence[Level]) -> Block:
+        """The cells with their residuals after a constant and some whole trees as targets."""
+        residuals = _Descent.of(block, self.depth).follow(*trees).residuals - base
+        return Block(block.bins, np.vstack([residuals, block.figures[1:]]))
+
+    def rebased(self, base: float, trees, batches: Batches) -> Batches:
+        """``less`` for a task's blocks."""
+        for block in unpack(batches, self.n_features):
+            yield pa.record_batch({"data": [self.less(block, base, trees).to_bytes()]})
+
+    def pilot(self, table: BinnedTable, max_cells: int) -> Block:
+        """Evenly spaced cells of the table, with their residuals after the mean."""
+        stride = -(-table.n_cells // max_cells)
+
+        def thin_out(batches: Batches) -> Batches:
+            skip = 0
+            for block in unpack(batches, self.n_features):
+                n_cells = block.bins.shape[1]
+                drawn, skip = np.arange(skip, n_cells, stride), (skip - n_cells) % stride
+                yield pa.record_batch({"data": [block.take(drawn).to_bytes()]})
+
+        drawn = table.blocks.mapInArrow(thin_out, "data binary").where("length(data) > 0")
+        cells = Block.concatenate(unpack(drawn.toArrow().to_batches(), self.n_features))
+        return self.less(cells, table.target_mean, [])
+
+    def guess(self, pilot: Block, begun: Sequence[Level], n_trees: int) -> list[Level]:
+        """The levels with which the pilot would go on from the begun tree to ``n_trees`` trees."""
+        cells, guesses = _Descent.of(pilot, self.depth).follow(*begun), []
+        for _ in range(n_trees * self.depth - len(begun)):
+            guesses.append(self._best_splits(cells.histograms())[0])
+            cells.follow(guesses[-1])
+        return guesses
+
+    def _best_splits(self, histograms: np.ndarray) -> tuple[Level, float]:
+        """The best level for these histograms, and the squared error that its steps remove."""
+        left = histograms.cumsum(axis=3)
+        sides = np.stack([left, left[..., -1:] - left]).reshape(2, 2, histograms.shape[1], -1)
+        rows, residuals = sides[:, 0], sides[:, 1]
+        means = residuals / np.maximum(rows + self.l2, 1)
+        scores = (means * residuals).sum(axis=0)
+        uncut, top = scores[:, MAX_BINS - 1], scores.max(axis=1)
+        best = (scores >= top[:, None] * (1 - _TIE)).argmax(axis=1)
+        best[top <= uncut * (1 + 2 * _TIE)] = MAX_BINS - 1
+
+        nodes, (features, cuts) = np.arange(len(best)), np.divmod(best, MAX_BINS)
+        # A cut moves halfway through the empty bins that follow it.
+        alike = left[0, nodes, features] == rows[0, nodes, best][:, None]
+        cuts = np.minimum(cuts + (alike.sum(axis=1) - 1) // 2, MAX_BINS - 1)
+        rows, residuals, means = (of[:, nodes, best].T.ravel() for of in (rows, residuals, means))
+        steps = self.rate * means
+        return Level(features, cuts, steps), float(steps @ (2 * residuals - rows * steps))
+
+    def measure(
+        self, blocks: DataFrame, base: float, settled, guesses: Sequence[Level]
+    ) -> list[tuple[Level, float]]:
+        """One pass: the best level in place of each guess, if the guesses before it are right."""
+
+        def add_up(batches: Batches) -> Batches:
+            totals = {}
+            for block in unpack(batches, self.n_features):
+                cells = _Descent.of(self.less(block, base, []), self.depth).follow(*settled)
+                for place, guess in enumerate(guesses):
+                    totals[place] = cells.histograms() + totals.get(place, 0)
+                    cells.follow(guess)
+            for place, total in totals.items():
+                yield pa.record_batch({"place": [place], "data": [total.tobytes()]})
+
+        def choose(pieces: Batches) -> Batches:
+            first = next(pieces)
+            parts = chain.from_iterable(batch["data"] for batch in chain([first], pieces))
+            summed = sum(np.frombuffer(part.as_py()) for part in parts)
+            level, removed = self._best_splits(summed.reshape(2, -1, self.n_features, MAX_BINS))
+            row = {"place": first["place"][0].as_py(), **level._asdict(), "removed": removed}
+            yield pa.RecordBatch.from_pylist([row])
+
+        histograms = blocks.mapInArrow(add_up, "place long, data binary")
+        chosen = histograms.groupBy("place").applyInArrow(
+            choose,
+            "place long, features array<long>, cuts array<long>, steps array<double>, "
+            "removed double",
+        )
+        return [(Level(*map(np.array, row[1:4])), row.removed) for row in sorted(chosen.collect())]
+
+
+def _agree(guess: Level, level: Level, ends_tree: bool) -> bool:
+    """Whether what was measured after a guess holds for the true level too."""
+    same_splits = (guess.features == level.features).all() and (guess.cuts == level.cuts).all()
+    return same_splits and (not ends_tree or np.allclose(guess.steps, level.steps, 1e-12, 1e-13))

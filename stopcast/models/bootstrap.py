@@ -38,14 +38,15 @@ class Bootstrap:
         self._line = np.minimum(rows, _TABULATED_MEAN).astype(np.intp) << _QUANTILE_BITS
         self._large = (rows > _TABULATED_MEAN).nonzero()[0]
         self._hash = np.ones(len(target), np.uint64)
-        for position, part in enumerate([target.view(np.uint32), *block.bins]):
+        halves = target.astype(float).view(np.uint32).reshape(-1, 2).T
+        for position, part in enumerate([*halves, *block.bins]):
             self._hash = (self._hash + part) * _odd_multiplier(seed, 0, position)
             self._hash ^= self._hash >> 32
 
     def draw(self, tree: int) -> Block:
         """The cells in a tree's sample, each weighted by how often it was drawn."""
         quantile = (self._hash * _odd_multiplier(self._seed, 1, tree)) >> (64 - _QUANTILE_BITS)
-        draws = self._quantiles.take(self._line + quantile.view(np.int64)).astype(np.float32)
+        draws = self._quantiles.take(self._line + quantile.view(np.int64)).astype(float)
         target, rows, _ = self._block.figures
         mean, excess = rows[self._large], draws[self._large] - _TABULATED_MEAN
         draws[self._large] = np.rint(mean + excess * np.sqrt(mean / _TABULATED_MEAN))

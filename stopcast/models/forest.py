@@ -76,7 +76,9 @@ class RandomForest(TreeLearner):
 
     def fit_binned(self, table: BinnedTable) -> ForestModel:
         """Grow the trees, in waves if their trunks might not fit one broadcast together."""
-        large_per_level = table.n_rows // self.limits.branch_cells
+        telling_rows = trees.SplitRule(self.min_leaf, self.min_split).telling_rows
+        n_rows = min(table.n_rows, table.n_cells * telling_rows)
+        large_per_level = n_rows // self.limits.branch_cells
         trunk_bound = min(2 << self.depth, 3 + 2 * self.depth * large_per_level)
         waves = self.limits.waves(self.n_trees, trunk_bound)
         gains = np.zeros((self.n_trees, len(table.binner.features)))
@@ -135,8 +137,10 @@ class _Growth:
         while self.large:
             nodes, self.large = self.large[:per_pass], self.large[per_pass:]
             log.info("Splitting %d large nodes of %d trees", len(nodes), len(self.trunks))
-            splits = self._tasks(nodes, min(task_slots(self.spark), len(nodes))).splits(self.blocks)
-            self._apply_splits(nodes, {(row.tree, row.node): row for row in splits.collect()})
+            tasks = self._tasks(nodes, min(task_slots(self.spark), len(nodes)))
+            splits = tasks.splits(self.blocks).collect()
+            tasks.plan.destroy()
+            self._apply_splits(nodes, {(row.tree, row.node): row for row in splits})
 
     def _apply_splits(self, nodes: Sequence[_OpenNode], splits: dict[tuple, Row]) -> None:
         new_values = defaultdict(list)

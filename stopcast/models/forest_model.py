@@ -33,6 +33,7 @@ _SUBTREE_SCHEMA = "tree long, node long, nodes binary"
 _TREES_FOLDER = "trees"
 _SUMMARY_FILE = f"{_TREES_FOLDER}/_forest.json"
 _PATTERN = "_pattern"
+_VOTE_STEP = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,8 @@ def subtree_table(spark: SparkSession, trunks: Mapping[int, np.ndarray]) -> Data
 
 
 def _votes(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    # Votes of 32 bits add up exactly in 64, so the order in which they arrive does not matter.
-    return trees.predict(tree, bins).astype(np.float32)
+    # Multiples of this step add up exactly, so the order in which votes arrive does not matter.
+    return np.rint(trees.predict(tree, bins) / _VOTE_STEP) * _VOTE_STEP
 
 
 class ForestModel(ABC):
@@ -155,13 +156,18 @@ class StoredForest(ForestModel):
         pattern = F.hex(self.summary.binner.pattern(rows))
         keyed = storage.materialize(rows.withColumn(_PATTERN, pattern))
         patterns = keyed.select(F.unhex(_PATTERN).alias(_PATTERN)).distinct()
-        votes = reduce(DataFrame.union, (self._votes_of(wave, patterns) for wave in self.waves))
-        means = votes.groupBy(_PATTERN).agg((F.sum("vote") / self.summary.n_trees).alias(output))
-        predictions = storage.materialize(means.withColumn(_PATTERN, F.hex(_PATTERN)))
+        with storage.Scratch(rows.sparkSession) as scratch:
+            sums = [self._votes_of(wave, patterns, scratch) for wave in self.waves]
+            mean = (F.sum("vote") / self.summary.n_trees).alias(output)
+            means = reduce(DataFrame.union, sums).groupBy(_PATTERN).agg(mean)
+            predictions = storage.materialize(means.withColumn(_PATTERN, F.hex(_PATTERN)))
         return lookup(keyed, predictions, _PATTERN).drop(_PATTERN)
 
-    def _votes_of(self, wave: range, patterns: DataFrame) -> DataFrame:
-        """Send the patterns down the trunks, then stream them past the branches they reach."""
+    def _votes_of(self, wave: range, patterns: DataFrame, scratch: storage.Scratch) -> DataFrame:
+        """Send the patterns down a wave's trunks and past its branches, and store their votes.
+
+        The trunks are released before the next wave's are fetched.
+        """
         subtrees = self.subtrees.where(F.col("tree").between(wave.start, wave.stop - 1))
         trunks = {row.tree: row.nodes for row in subtrees.where("node = 0").collect()}
         shared = patterns.sparkSession.sparkContext.broadcast(trunks)
@@ -169,12 +175,15 @@ class StoredForest(ForestModel):
             partial(_send_down_trunks, shared), "tree long, node long, value double, bins binary"
         )
         vote = partial(_vote_in_branches, len(self.summary.binner.features))
-        return (
+        votes = (
             parcels.unionByName(subtrees.where("node > 0"), allowMissingColumns=True)
             .repartition("tree", "node")
             .sortWithinPartitions("tree", "node", F.col("nodes").isNull())
-            .mapInArrow(vote, f"{_PATTERN} binary, vote float")
+            .mapInArrow(vote, f"{_PATTERN} binary, vote double")
         )
+        sums = scratch.keep(votes.groupBy(_PATTERN).agg(F.sum("vote").alias("vote")))
+        shared.destroy()
+        return sums
 
     def save(self, spark: SparkSession, path: str) -> None:
         self._write(self.subtrees, path, self.waves)

@@ -71,9 +71,9 @@ class ForestTasks:
         dealt = pieces.repartitionById(self.n_partitions, "partition")
         return dealt.groupBy("partition", "tree", "node")
 
-    def _feature_order(self, tree: int, node: int) -> list[int]:
-        """A random order to try features in, so that none is favoured when gains tie."""
-        return np.random.default_rng([self.seed, tree, node]).permutation(self.n_features).tolist()
+    def _feature_order(self, tree: int) -> list[int]:
+        """The random order in which all nodes of a tree try the features, to break ties."""
+        return np.random.default_rng([self.seed, tree]).permutation(self.n_features).tolist()
 
     def _samples(self, blocks: Batches) -> Iterator[tuple[int, Block, np.ndarray]]:
         """Per block and tree: the sampled cells in wanted leaves, and each one's planned leaf."""
@@ -126,7 +126,7 @@ class ForestTasks:
         tree, node = first["tree"][0].as_py(), first["node"][0].as_py()
         parts = chain.from_iterable(batch["data"] for batch in chain([first], pieces))
         summed = sum(np.frombuffer(part.as_py()) for part in parts)
-        order = self._feature_order(tree, node)
+        order = self._feature_order(tree)
         histogram = summed.reshape(_LINES, self.n_features, -1)[:, order]
 
         slots, totals = np.flatnonzero(histogram[0]), histogram[:, 0].sum(axis=1, keepdims=True)
@@ -156,7 +156,7 @@ class ForestTasks:
         """Grow the subtree below one small node from all of its cells."""
         tree, node, levels = (pieces[name][0].as_py() for name in ("tree", "node", "levels_left"))
         block = Block.concatenate(unpack(pieces.to_batches(), self.n_features))
-        order = self._feature_order(tree, node)
+        order = self._feature_order(tree)
         nodes, gains = trees.grow(block.bins, block.sums(), levels, self.rule, order)
         by_feature = np.bincount(nodes["feature"], gains, self.n_features)
         return pa.Table.from_pylist(

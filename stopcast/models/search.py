@@ -1,4 +1,4 @@
-"""A random search for forest settings, in two steps so that most trials are cheap."""
+"""A random search for forest settings."""
 
 from __future__ import annotations
 
@@ -20,14 +20,13 @@ from stopcast.operators.sampling import with_holdout
 from stopcast.schema import HELD_OUT
 from stopcast.sources.tables import spread
 
-SHAPES = {
+CHOICES = {
+    "n_trees": (10, 20, 40, 80, 117),
     "depth": (6, 8, 10, 12, 14, 18),
     "min_leaf": (1, 2, 4, 8),
     "min_split": (2, 6, 12, 24),
     "bootstrap": (True, False),
 }
-SCREENING_TREES = 10
-TREE_COUNTS = (40, 117)
 
 Trial = tuple[RandomForest, Errors]
 
@@ -45,23 +44,17 @@ def _by_error(trial: Trial) -> tuple:
 
 
 def search_forests(
-    rows: DataFrame, features: Sequence[str], n_shapes: int, seed: int
+    rows: DataFrame, features: Sequence[str], n_trials: int, seed: int
 ) -> list[Trial]:
     """Every trial with its held-out errors, best first; the smaller forest wins a tie.
 
-    The tuned forest's tree shape and ``n_shapes - 1`` random ones are screened with a few trees
-    each, and the best shape is then tried with more trees. Every trial trains on all rows of the
-    training side, which are binned once.
+    The tuned forest and ``n_trials - 1`` random choices of all five settings are each trained at
+    their full size, on all rows of the training side, which are binned once.
     """
-    every_shape = [dict(zip(SHAPES, values, strict=True)) for values in product(*SHAPES.values())]
-    incumbent = replace(TUNED_FOREST, n_trees=SCREENING_TREES)
-    others = [f for f in (replace(incumbent, **shape) for shape in every_shape) if f != incumbent]
-    screened = [incumbent, *random.Random(seed).sample(others, n_shapes - 1)]
+    choices = (dict(zip(CHOICES, values, strict=True)) for values in product(*CHOICES.values()))
+    others = [f for f in (replace(TUNED_FOREST, **own) for own in choices) if f != TUNED_FOREST]
+    forests = [TUNED_FOREST, *random.Random(seed).sample(others, n_trials - 1)]
 
     rows = spread(with_holdout(rows, seed))
     with binned(rows.where(~F.col(HELD_OUT)), features) as train:
-        trials = _try(screened, train, rows.where(HELD_OUT))
-        best_shape, _ = min(trials, key=_by_error)
-        larger = [replace(best_shape, n_trees=n_trees) for n_trees in TREE_COUNTS]
-        trials += _try(larger, train, rows.where(HELD_OUT))
-    return sorted(trials, key=_by_error)
+        return sorted(_try(forests, train, rows.where(HELD_OUT)), key=_by_error)

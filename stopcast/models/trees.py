@@ -1,7 +1,7 @@
 """Array arithmetic on regression trees over binned features.
 
-The forest and the booster use Spark to reduce their input to pieces of bounded size: histograms,
-or the cells of one small node. These helpers turn such a piece into splits.
+The forest uses Spark to reduce its input to pieces of bounded size: histograms, or the cells of
+one small node. These helpers turn such a piece into splits.
 
 A tree is an array of ``NODE`` records with the root first. A row goes to the child ``left`` if
 its bin of ``feature`` is at most ``cut``, and to ``left + 1`` otherwise. A leaf points at itself.

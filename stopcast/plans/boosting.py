@@ -50,15 +50,15 @@ def regularized_boosting(
 
 
 def score_with_saved_booster(
-    spark: SparkSession, tables: str, model_file: str, output_dir: str | None = None
+    spark: SparkSession, source: str, model_file: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict the new visits with saved boosted trees, without reading the past ones.
 
     Writes ``predicted_passengers_up``, and ``metrics.csv`` if counts have come in.
     """
-    model = BoostedModel.from_dict(spark, read_json(spark, model_file))
+    model = BoostedModel.from_dict(read_json(spark, model_file))
     output = OutputFolder(spark, output_dir)
-    scored = predict_new_visits(spark, tables, model, output)
+    scored = predict_new_visits(spark, source, model, output)
     output.write_predictions(scored)
     return scored
 

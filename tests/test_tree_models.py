@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from stopcast.models import binning, boosting, presets
 from stopcast.models.binning import binned
 from stopcast.models.boosting import Boosting
 from stopcast.models.forest import RandomForest
@@ -18,7 +19,7 @@ from stopcast.models.linear import LeastSquares
 from stopcast.models.mllib import MLlibLearner
 from stopcast.operators.labels import labelled
 from stopcast.schema import MODEL_FEATURES, RAW_PREDICTION, ROW_ID, TARGET
-from stopcast.sources.tables import PAST_VISITS, read_table
+from stopcast.sources.tables import PAST_VISITS, PENDING_VISITS, read_table
 from stopcast.validation import InputError
 from tests.plain_trees import fitted_values, noisy_rows
 from tests.support import by_row_id
@@ -28,8 +29,8 @@ FEATURES = ["a", "b", "c", "constant"]
 TIGHT = ForestLimits(branch_cells=150, histogram_bytes=100_000, trunk_nodes=15, compact_nodes=0)
 
 
-def as_table(spark, x, y):
-    columns = {ROW_ID: np.arange(len(y)), **dict(zip(FEATURES, x.T, strict=True)), TARGET: y}
+def as_table(spark, x, y, names=FEATURES):
+    columns = {ROW_ID: np.arange(len(y)), **dict(zip(names, x.T, strict=True)), TARGET: y}
     return spark.createDataFrame(pa.table(columns))
 
 
@@ -101,11 +102,13 @@ def test_loading_needs_a_forest_that_was_saved_in_full(spark, tmp_path):
         load_forest(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize(("rate", "l2"), [(0.1, 0.0), (0.3, 1.0)])
-def test_boosting_is_exact_when_all_thresholds_fit_the_grid(spark, rate, l2):
-    x, y = noisy_rows(400, seed=4)
-    table = as_table(spark, x, y)
-    model = Boosting(n_trees=8, depth=3, rate=rate, l2=l2, trees_per_pass=3).fit(table, FEATURES)
+@pytest.mark.parametrize(("rate", "l2", "pilot_cells"), [(0.1, 0.0, 1_000), (0.3, 1.0, 20)])
+def test_boosting_twelve_many_valued_features_is_greedy(spark, monkeypatch, rate, l2, pilot_cells):
+    monkeypatch.setattr(boosting, "_PASSES_PER_REBASE", 7)
+    x, y = noisy_rows(400, seed=4, levels=(200, 120, 2, *[100] * 9))
+    names = [f"x{at}" for at in range(12)]
+    table = as_table(spark, x, y, names)
+    model = Boosting(8, 3, rate, l2, pilot_cells).fit(table, names)
 
     expected = np.full(len(y), y.mean())
     losses = [y.var()]
@@ -118,14 +121,24 @@ def test_boosting_is_exact_when_all_thresholds_fit_the_grid(spark, rate, l2):
     assert curve == [(n_trees, 400, pytest.approx(mse)) for n_trees, mse in enumerate(losses)]
 
 
-def test_a_coarse_grid_costs_little_accuracy(spark):
-    train, test = (as_table(spark, *noisy_rows(4_000, seed, (200, 12, 2, 50))) for seed in (5, 6))
-    exact = Boosting(n_trees=40, depth=3, rate=0.2)
-    errors = [
-        booster.fit(train, FEATURES).loss_curve(test).where("n_trees = 40").first().mse
-        for booster in (exact, replace(exact, grid_boxes=2_000))
-    ]
-    assert errors[1] < 1.05 * errors[0]
+@pytest.mark.parametrize("max_collected", [10_000, 10])
+def test_values_get_their_own_bins_if_they_fit_and_else_exact_ranks(
+    spark, monkeypatch, max_collected
+):
+    monkeypatch.setattr(binning, "MAX_COLLECTED_VALUES", max_collected)
+    rows = spark.range(1, 1002).selectExpr("id AS many", "least(id, 5) AS few", f"1 AS {TARGET}")
+    with binned(rows, ["many", "few"], max_bins=5) as table:
+        assert table.binner.cuts == [[1, 147, 501, 855], [1, 2, 3, 4]]
+
+
+@pytest.mark.parametrize("preset", [presets.DEEP_FOREST, presets.TUNED_FOREST])
+def test_one_seed_predicts_new_visits_alike_under_any_limits(spark, tables, preset):
+    past, new = (read_table(spark, tables, name) for name in (PAST_VISITS, PENDING_VISITS))
+    forest = replace(preset, n_trees=10)
+    one = forest.fit(past.repartition(4), MODEL_FEATURES)
+    other = replace(forest, limits=ForestLimits(branch_cells=2_500))
+    other = other.fit(past.repartition(7), MODEL_FEATURES)
+    assert (predictions(one, new) == predictions(other, new)).all()
 
 
 LEARNERS = [RandomForest(n_trees=10, depth=6), Boosting(n_trees=10), LeastSquares()]
@@ -143,8 +156,8 @@ class TestEveryLearner:
         assert other < alike[0]
 
     def test_a_single_row_is_enough(self, spark, learner):
-        table = as_table(spark, np.array([[1, math.nan, 3, 4]]), np.array([5.0]))
-        assert predictions(learner.fit(table, FEATURES), table).tolist() == [5]
+        table = as_table(spark, np.array([[1, math.nan, 3, 4]]), np.array([2.0**24 + 1]))
+        assert predictions(learner.fit(table, FEATURES), table).tolist() == [2**24 + 1]
 
     def test_there_must_be_a_target(self, spark, learner):
         with pytest.raises(InputError, match="no rows with a target"):
