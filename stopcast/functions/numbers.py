@@ -5,6 +5,8 @@ Spark's own casts are too generous for this: they accept ``1d``, ``0x1p3``, ``Na
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,3 +128,12 @@ def to_passengers(name: str) -> Column:
         f"WHEN {value} >= {_LARGEST_BIGINT} THEN {_LARGEST_BIGINT} "
         f"ELSE bigint(rint({value})) END"
     )
+
+
+def in_safe_unit(name: str, aggregate: Callable[[str, str], str]) -> str:
+    """SQL for ``aggregate(value, unit)``, in a unit in which the column's squares stay finite.
+
+    Both units are measured in the same scan, and each group takes the one that suits it.
+    """
+    large, plain = aggregate(f"({name} / 1e170D)", "1e170D"), aggregate(name, "1D")
+    return f"if(greatest(max({name}), -double(min({name}))) > 1e100D, {large}, {plain})"

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopcast.functions.numbers import in_safe_unit
 from stopcast.functions.sql_text import quoted
 
 
@@ -16,9 +17,11 @@ def fit_lines(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFr
     Neither column may be missing.
     """
     x, y = quoted(x), quoted(y)
-    slope = f"try_divide(covar_pop({x}, {y}), var_pop({x}))"
+    slope = in_safe_unit(
+        x, lambda value, unit: f"try_divide(covar_pop({value}, {y}), var_pop({value})) / {unit}"
+    )
     return rows.groupBy(*by).agg(
-        F.expr(f"avg({x}) AS mean_x"),
+        F.expr(in_safe_unit(x, lambda value, unit: f"avg({value}) * {unit}")).alias("mean_x"),
         F.expr(f"avg({y}) AS mean_y"),
         F.expr(f"if(min({x}) < max({x}), {slope}, 0) AS slope"),
     )

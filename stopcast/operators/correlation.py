@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopcast.functions.numbers import in_safe_unit
 from stopcast.functions.sql_text import array, double, quoted
 from stopcast.operators.coercion import to_numbers
 from stopcast.operators.columns import cells, levels
@@ -35,13 +36,14 @@ class Correlation(NamedTuple):
 
 def _pearson() -> list[Column]:
     """Aggregates over ``x`` and ``y``, which are null together. Spark's own fails on constants."""
+    covariance = in_safe_unit(
+        "x", lambda x, _: in_safe_unit("y", lambda y, _: f"covar_pop({x}, {y})")
+    )
+    of_x, of_y = (in_safe_unit(name, lambda value, _: f"stddev_pop({value})") for name in "xy")
+    ratio = f"nanvl(try_divide({covariance}, {of_x} * {of_y}), NULL)"
     return [
         F.expr("count(x) AS n_pairs"),
-        F.expr(
-            """if(min(x) < max(x) AND min(y) < max(y),
-                  nanvl(try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL),
-                  NULL) AS correlation"""
-        ),
+        F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {ratio}, NULL) AS correlation"),
     ]
 
 

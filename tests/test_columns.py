@@ -4,10 +4,15 @@ import math
 
 import pytest
 
+from stopcast.models.curves import fit_lines
 from stopcast.operators.cleaning import drop_incomplete
 from stopcast.operators.coercion import conform, with_inferred_types
 from stopcast.operators.columns import as_text, drop_columns, keep_columns, numeric_columns
-from stopcast.operators.correlation import target_correlations
+from stopcast.operators.correlation import (
+    correlate_all,
+    correlate_with_target,
+    target_correlations,
+)
 from stopcast.operators.metrics import Errors, best_model, measure_errors
 from stopcast.operators.scaling import Scaler
 from stopcast.sources.outputs import OutputFolder
@@ -109,3 +114,16 @@ def test_a_column_may_have_any_name(spark):
 def test_enormous_values_do_not_spoil_the_z_scores(spark):
     table = small_table(spark, [(1e308,), (1e308,), (3.0,), (3.0,)], "x double")
     assert_rows(Scaler.fit(table, ["x"]).standardize(table), [(1.0,), (1.0,), (-1.0,), (-1.0,)])
+
+
+def test_one_huge_cell_overflows_neither_correlations_nor_lines(spark):
+    rows = [(1, 1.0, 1), (1, 2.0, 2), (1, 3.0, 3), (1, 1e200, 100), (2, 1.0, 5), (2, 2.0, 3)]
+    table = small_table(spark, rows, "line int, x double, y long")
+    # Beside the huge cell the others are 0, so x acts as the indicator of the last row.
+    expected = 73.5 / math.sqrt(0.75 * 7205)
+    by_line = correlate_with_target(table, ["x"], "y", by=["line"])
+    assert_rows(by_line, [(1, "x", 4, expected), (2, "x", 2, -1.0)])
+    matrix = correlate_all(table.where("line = 1"), ["x", "y"]).where("col_a = 'x'")
+    assert_rows(matrix, [("x", "x", 4, 1.0), ("x", "y", 4, expected)])
+    at_two = fit_lines(table, "x", "y", ["line"]).selectExpr("mean_y + slope * (2 - mean_x)")
+    assert_rows(at_two, [(2.0,), (3.0,)])
