@@ -25,11 +25,11 @@ from stopcast.schema import (
     PRODUCTS,
     ROW_ID,
     UNLABELLED_COLUMNS,
-    VISIT_COLUMNS,
 )
+from stopcast.sources.inputs import load_typed_visits
 from stopcast.sources.outputs import OutputFolder
-from stopcast.sources.tables import PAST_VISITS, PENDING_VISITS, RAW_VISITS, read_table
-from stopcast.validation import require_columns, require_rows
+from stopcast.sources.tables import PAST_VISITS, PENDING_VISITS, RAW_VISITS, has_table, read_table
+from stopcast.validation import InputError, require_rows
 
 
 def product_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,17 +109,17 @@ def unseen_levels(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def prepare_features(spark: SparkSession, tables: str) -> DataFrame:
+def prepare_features(spark: SparkSession, source: str) -> DataFrame:
     """Turn every visit with a valid time into model features.
 
     Identifiers are dropped, the six categories become the list ``indicators`` of the one-hot
     columns that hold 1, and the arrival time becomes its hour with square and cube. Gaps and
     repeats stay.
     """
-    return encode_visits(drop_invalid_times(read_table(spark, tables, PAST_VISITS)))
+    return encode_visits(drop_invalid_times(load_typed_visits(spark, source, PAST_VISITS)))
 
 
-def prepare_train(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+def prepare_train(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Build the training table from complete, distinct visits with a valid time.
 
     It has the columns of ``prepare_features``. A gap in any column rules a visit out, and of
@@ -127,14 +127,13 @@ def prepare_train(spark: SparkSession, tables: str, output_dir: str | None = Non
 
     Its levels are saved as ``vocabulary``, so that other tables can be given the same columns.
     """
-    visits = read_table(spark, tables, PAST_VISITS)
-    require_columns(visits, [ROW_ID, *VISIT_COLUMNS])
+    visits = load_typed_visits(spark, source, PAST_VISITS)
     require_rows(visits)
     training_vocabulary(visits, OutputFolder(spark, output_dir))
     return encode_visits(training_rows(visits))
 
 
-def prepare_test(spark: SparkSession, tables: str, vocabulary_dir: str | None = None) -> DataFrame:
+def prepare_test(spark: SparkSession, source: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Give new visits the training table's feature columns, keeping every row.
 
     Every visit needs a prediction, so an invalid time only leaves the hour terms null, and a level
@@ -144,7 +143,9 @@ def prepare_test(spark: SparkSession, tables: str, vocabulary_dir: str | None =
     """
     if vocabulary_dir:
         vocabulary = Vocabulary.load(spark, vocabulary_dir)
+    elif has_table(spark, source, PAST_VISITS):
+        vocabulary = training_vocabulary(read_table(spark, source, PAST_VISITS))
     else:
-        vocabulary = training_vocabulary(read_table(spark, tables, PAST_VISITS))
-    visits = keep_columns(read_table(spark, tables, PENDING_VISITS), [ROW_ID, *UNLABELLED_COLUMNS])
+        raise InputError("without past visits, the levels must be given as vocabulary_dir")
+    visits = load_typed_visits(spark, source, PENDING_VISITS, UNLABELLED_COLUMNS)
     return encode_visits(visits, vocabulary).drop("active")

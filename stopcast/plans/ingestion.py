@@ -71,9 +71,9 @@ def csv_scan_detected(spark: SparkSession, source: str, output_dir: str | None =
     be a CSV file or a folder of them.
     """
     files, output = load_files(spark, source), OutputFolder(spark, output_dir)
-    rejected = deliveries.rejected_records(files, keep=["file_id", "file_name"])
-    output.write_table("quarantine", rejected.hint("rebalance"))
-    return output.write_table("visits", deliveries.read_visits(files))
+    with deliveries.visits_and_rejects(files, ["file_id", "file_name"]) as (visits, rejected):
+        output.write_table("quarantine", rejected.hint("rebalance"))
+        return output.write_table("visits", visits.drop("file_name"))
 
 
 def validate_files(spark: SparkSession, tables: str) -> DataFrame:

@@ -31,7 +31,7 @@ from stopcast.operators.sampling import DEFAULT_SEED, fresh_seeds, with_nested_s
 from stopcast.operators.scaling import Scaler
 from stopcast.plans.splits import SAMPLE_PERCENTS
 from stopcast.schema import HELD_OUT, KEY, MODEL_FEATURES, PREDICTION, ROW_ID, TARGET, TEXT_COLUMNS
-from stopcast.sources.inputs import RECORD_ID, all_records, load_files, load_visits
+from stopcast.sources.inputs import RECORD_ID, all_records, delivered_name, load_files, load_visits
 from stopcast.sources.outputs import OutputFolder, predictions_name
 from stopcast.sources.storage import materialize
 from stopcast.sources.tables import PAST_VISITS, RAW_VISITS, small_table, spread
@@ -89,7 +89,8 @@ def _deliver(output: OutputFolder, holdout: Holdout, seed: int, run: str | None
 
 
 def _importances(holdout: Holdout) -> list[tuple[str, float]]:
-    return holdout.models[PREDICTION].summary.importances
+    ranked = holdout.models[PREDICTION].summary.importances
+    return [(delivered_name(feature), share) for feature, share in ranked]
 
 
 def predict_boardings(
@@ -222,7 +223,7 @@ def compare_models(
     output.report("metrics", ["model", *Errors._fields, "is_best"], metrics)
     output.report("correlations", list(matrix[0].asDict()), matrix)
     return holdout.all_rows().withColumns(
-        {"features": F.lit(",".join(features)), "best_model": F.lit(winner)}
+        {"features": F.lit(",".join(map(delivered_name, features))), "best_model": F.lit(winner)}
     )
 
 

@@ -8,6 +8,7 @@ these small outlines then tells which is true, and how many records came before.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from itertools import count, groupby
@@ -21,14 +22,16 @@ from stopcast.operators.ordering import with_row_numbers
 from stopcast.sources import storage
 from stopcast.validation import InputError
 
+log = logging.getLogger(__name__)
+
 # Files up to this size are read whole by one task.
 WHOLE_FILE_BYTES = 32 << 20
 # The files' numbers are broadcast if their paths take no more than this together.
 _BROADCAST_PATH_BYTES = 64 << 20
 
 # A quote at the start of a cell, up to the quote that closes it or the end of the data.
-_QUOTED_CELL = re.compile(rb'"(?<![^,\r\n]")(?:[^"]++|"")*+(?:"|\Z)')
-_FIRST_RECORD = re.compile(rb"(?:%s|[^\r\n])++" % _QUOTED_CELL.pattern)
+_QUOTED_CELL = re.compile(rb'"(?<![^,\n]")(?:[^"]++|"")*+(?:"|\Z)')
+_FIRST_RECORD = re.compile(rb"(?:%s|[^\r\n]|\r(?!\n))++" % _QUOTED_CELL.pattern)
 _CHUNK_KEY = ("file_name", "block_start", "chunk_no")
 _CHUNK_SCHEMA = (
     "file_name string, block_start long, chunk_no long, data binary, first_record binary, "
@@ -49,6 +52,7 @@ def read_csv_files(
     ``file_bytes`` and ``records_before``. Each piece of a large file begins with its header.
     Unless an encoding is given, each file's own is detected. UTF-16 files are always read whole.
     """
+    _report_other_files(spark, path)
     listing = _reader(spark, path).load(str(path), "binaryFile")
     listing = listing.select(F.col("_metadata.file_path").alias("file_name"), "length", "content")
     path_bytes, largest = listing.selectExpr("sum(length(file_name))", "max(length)").first()
@@ -72,6 +76,15 @@ def read_csv_files(
     return files.join(numbered.hint(strategy), "file_name")
 
 
+def _report_other_files(spark: SparkSession, path: str) -> None:
+    if not storage.is_file(spark, path):
+        listing = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+        others = listing.where("NOT endswith(lower(path), '.csv')")
+        n_others, first = others.selectExpr("count(*)", "min(path)").first()
+        if n_others:
+            log.warning("Skipping %d files not named .csv, such as %s", n_others, first)
+
+
 def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     if storage.is_file(spark, path):
         return spark.read
@@ -98,7 +111,7 @@ def _outline(data: bytes) -> dict:
     """Whether some whole lines end inside a quoted cell, and how many records they complete."""
     unquoted = _QUOTED_CELL.sub(b"x", data)
     ends_inside = not unquoted.endswith(b"\n")
-    records = sum(map(bool, unquoted.splitlines())) - ends_inside
+    records = sum(map(bool, unquoted.replace(b"\r\n", b"\n").split(b"\n"))) - ends_inside
     return {"ends_inside": ends_inside, "records": records}
 
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import islice, tee
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from stopcast.cluster import task_slots
+from stopcast.cluster import cached, task_slots
 from stopcast.functions.encodings import detect_encoding
 from stopcast.operators.coercion import apply_types
 from stopcast.schema import VISIT_TYPES
@@ -31,12 +33,18 @@ MAX_COLUMNS = 2_000
 # A file beyond this size is cut into pieces of so many records, which many tasks share.
 LARGE_FILE_BYTES = 4 << 20
 RECORDS_PER_PIECE = 5_000
+SURPLUS = "cells"
 
 _LARGEST_VALUE_BYTES = 2**31 - 1
 _CODECS = {"empty": "ascii", "utf-8": "utf-8-sig"}
 _ROWS_PER_BATCH = 5_000
 _FILE_COLUMNS = ("file_bytes", "encoding", "records_before")
 
+# A carriage return that ends no line is part of its cell, but the csv module takes it for a line
+# end. It passes through there as a lone surrogate, which no decoded text can hold.
+_LONE_RETURN = re.compile("\r(?!\n)")
+_HIDDEN_RETURN = "\udc0d"
+
 # Turns a file's lines of text, and the number of records that came before them, into rows.
 _Reader = Callable[[Iterator[str], int], Iterable[tuple]]
 
@@ -48,14 +56,25 @@ def with_encoding(files: DataFrame, encoding: str | None = None) -> DataFrame:
     return files.withColumn("encoding", F.lit(encoding) if encoding else detected)
 
 
+def _with_returns(value):
+    if isinstance(value, list | tuple):
+        return list(map(_with_returns, value))
+    return value.replace(_HIDDEN_RETURN, "\r") if isinstance(value, str) else value
+
+
 def _rows_of_files(read: _Reader, files: pa.RecordBatch) -> Iterator[tuple]:
     """Each row after its file's position. Bytes that a file's encoding lacks become U+FFFD."""
     csv.field_size_limit(_LARGEST_VALUE_BYTES)
     columns = (files[name].to_pylist() for name in _FILE_COLUMNS)
     for position, (data, encoding, records_before) in enumerate(zip(*columns, strict=True)):
         codec = _CODECS.get(encoding, encoding)
-        lines = io.TextIOWrapper(io.BytesIO(data or b""), codec, "replace", newline="")
-        for row in read(lines, records_before):
+        lines = io.TextIOWrapper(io.BytesIO(data or b""), codec, "replace", newline="\n")
+        if data and data.count(b"\r") > data.count(b"\r\n"):
+            hidden = (_LONE_RETURN.sub(_HIDDEN_RETURN, line) for line in lines)
+            rows = map(_with_returns, read(hidden, records_before))
+        else:
+            rows = read(lines, records_before)
+        for row in rows:
             yield position, *row
 
 
@@ -109,20 +128,16 @@ def _header_cells(lines: Iterator[str], _: int) -> Iterator[tuple]:
 
 
 def header_names(files: DataFrame) -> list[str]:
-    """Every column name in any file's header, by earliest position.
-
-    Spark does not tell names apart by case, so of such spellings only the commonest is listed.
-    """
+    """Every column name in any file's header, by earliest position."""
     names = (
         _read_files(files, [], _header_cells, {"position": pa.int64(), "name": pa.string()})
         .groupBy("name")
-        .agg(F.min("position").alias("position"), F.count("*").alias("n_files"))
+        .agg(F.min("position").alias("position"))
         .take(MAX_COLUMNS + 1)
     )
     if len(names) > MAX_COLUMNS:
         raise InputError(f"the files name over {MAX_COLUMNS} columns; do they lack their headers?")
-    commonest = {row.name.lower(): row for row in sorted(names, key=lambda r: (r.n_files, r.name))}
-    return [row.name for row in sorted(commonest.values(), key=lambda r: (r.position, r.name))]
+    return [row.name for row in sorted(names, key=lambda r: (r.position, r.name))]
 
 
 def _pieces(records_per_piece: int, lines: Iterator[str], _: int) -> Iterator[tuple]:
@@ -136,7 +151,7 @@ def _pieces(records_per_piece: int, lines: Iterator[str], _: int) -> Iterator[tu
 
     header, records_before = text_of_next(1), 0
     while records := text_of_next(records_per_piece):
-        yield (header + records).encode(_CODECS["utf-8"]), "utf-8", records_before
+        yield _with_returns(header + records).encode(_CODECS["utf-8"]), "utf-8", records_before
         records_before += records_per_piece
 
 
@@ -163,37 +178,46 @@ def _matched(columns: Sequence[str], lines: Iterator[str], records_before: int)
     for record_no, cells in enumerate(records, records_before + 1):
         if len(cells) <= len(header):
             cells += [None] * (len(header) + 1 - len(cells))
-            yield record_no, *[cells[at] for at in positions]
+            yield record_no, *[cells[at] for at in positions], None
+        else:
+            yield record_no, *[None] * len(positions), cells
 
 
-def read_records(
-    files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("file_id",)
-) -> DataFrame:
-    """One row per record that fits its header: ``keep``, ``record_no`` and ``columns``.
-
-    Columns are matched by exact header name and hold the cell's text; they are null where the
-    header or a short record lacks them. A file's non-blank records are numbered from 1, or after
-    ``records_before`` if the table has that column and the row is a later piece of a file.
-    """
+def _parse(files: DataFrame, columns: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+    """Every record. One with more cells than its header has them as ``cells``, and no columns."""
     require_columns(files, ["file_bytes"])
     if "records_before" not in files.columns:
         files = _share_large_files(files, keep)
     fields = {"record_no": pa.int64(), **dict.fromkeys(columns, pa.string())}
-    return _read_files(files, keep, partial(_matched, columns), fields)
+    fields[SURPLUS] = pa.list_(pa.string())
+    return _read_files(files, keep, partial(_matched, list(columns.values())), fields)
 
 
-def read_visits(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
-    """``read_records`` for the visit columns, with their types. Cells that misfit are null."""
-    return apply_types(read_records(files, list(VISIT_TYPES), keep), VISIT_TYPES)
+def read_records(
+    files: DataFrame,
+    columns: Sequence[str] | Mapping[str, str],
+    keep: Sequence[str] = ("file_id",),
+) -> DataFrame:
+    """One row per record that fits its header: ``keep``, ``record_no`` and ``columns``.
 
+    Columns are matched by exact header name and hold the cell's text; they are null where the
+    header or a short record lacks them. A file's non-blank records are numbered from 1, or after
+    ``records_before`` if the table has that column and the row is a later piece of a file. A
+    mapping of ``columns`` gives for each column's name the header name to read it from.
+    """
+    named = columns if isinstance(columns, Mapping) else {name: name for name in columns}
+    return _parse(files, named, keep).where(F.col(SURPLUS).isNull()).drop(SURPLUS)
 
-def _too_long(lines: Iterator[str], records_before: int) -> Iterator[tuple]:
-    header, records = _tokenise(lines)
-    numbered = enumerate(records, records_before + 1)
-    return ((record_no, cells) for record_no, cells in numbered if len(cells) > len(header))
 
+@contextmanager
+def visits_and_rejects(
+    files: DataFrame, keep: Sequence[str]
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The typed visits, and the records with surplus ``cells``, from one pass over the files.
 
-def rejected_records(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
-    """The records with more cells than their header: ``keep``, ``record_no`` and ``cells``."""
-    fields = {"record_no": pa.int64(), "cells": pa.list_(pa.string())}
-    return _read_files(files, keep, _too_long, fields)
+    The parsed records are cached during the ``with`` block. Cells that misfit their type are null.
+    """
+    with cached(_parse(files, {name: name for name in VISIT_TYPES}, keep)) as records:
+        fits = F.col(SURPLUS).isNull()
+        visits = apply_types(records.where(fits).drop(SURPLUS), VISIT_TYPES)
+        yield visits, records.where(~fits).select(*keep, "record_no", SURPLUS)

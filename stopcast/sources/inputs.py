@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stopcast.operators.coercion import apply_types
-from stopcast.schema import ROW_ID
+from stopcast.operators.coercion import apply_types, conform
+from stopcast.operators.columns import keep_columns
+from stopcast.schema import ROW_ID, VISIT_COLUMNS, VISIT_TYPES
 from stopcast.sources import storage
 from stopcast.sources.csv_folder import read_csv_files
-from stopcast.sources.deliveries import header_names, read_records, with_encoding
+from stopcast.sources.deliveries import SURPLUS, header_names, read_records, with_encoding
 from stopcast.sources.tables import DELIVERIES, spread, table_path
 from stopcast.validation import InputError
 
 # Together these tell a delivered record from all others.
 RECORD_ID = ("file_id", "record_no")
 
-_RESERVED_NAMES = {*RECORD_ID, ROW_ID, ""}
+_RESERVED_NAMES = {*RECORD_ID, ROW_ID, SURPLUS, ""}
+# What follows this character in a column's name only serves to tell it from another.
+_APART = "\x1f"
 _RECORDS_PER_FILE = 1 << 38
 
 
-def _parquet_path(spark: SparkSession, source: str, table: str) -> str | None:
+def parquet_path(spark: SparkSession, source: str, table: str) -> str | None:
+    """Where the table lies if ``source`` is a folder of tables or a Parquet table, else None."""
     if storage.exists(spark, table_path(source, table)):
         return table_path(source, table)
     if not storage.matches_any(spark, source):
@@ -32,7 +38,7 @@ def _parquet_path(spark: SparkSession, source: str, table: str) -> str | None:
 
 def load_files(spark: SparkSession, source: str, encoding: str | None = None) -> DataFrame:
     """Delivered files with their ``encoding``, from a table of deliveries or from CSV on disk."""
-    path = _parquet_path(spark, source, DELIVERIES)
+    path = parquet_path(spark, source, DELIVERIES)
     if path is None:
         return read_csv_files(spark, source, encoding)
     return with_encoding(spread(spark.read.parquet(path), "file_id"), encoding)
@@ -41,10 +47,20 @@ def load_files(spark: SparkSession, source: str, encoding: str | None = None) ->
 def all_records(files: DataFrame) -> DataFrame:
     """The well-formed records as text, under ``RECORD_ID`` and every column that a header names.
 
-    Missing-value tokens are null. Unnamed columns, and any named like an id, are ignored.
+    Missing-value tokens are null. Spark does not tell names apart by case, so a name that is
+    empty, an id's, or another's in a different case gets a suffix; see ``delivered_name``.
     """
-    names = [name for name in header_names(files) if name.lower() not in _RESERVED_NAMES]
-    return apply_types(read_records(files, names), dict.fromkeys(names, "string"))
+    columns, taken = {}, {*_RESERVED_NAMES, *VISIT_COLUMNS}
+    for position, name in enumerate(header_names(files)):
+        is_free = name in VISIT_COLUMNS or name.lower() not in taken
+        columns[name if is_free else f"{name}{_APART}{position}"] = name
+        taken.add(name.lower())
+    return apply_types(read_records(files, columns), dict.fromkeys(columns, "string"))
+
+
+def delivered_name(column: str) -> str:
+    """What a column of ``all_records`` is called in the files."""
+    return column.partition(_APART)[0]
 
 
 def load_visits(
@@ -56,8 +72,20 @@ def load_visits(
     file or a folder of them. CSV is parsed once, in ``encoding`` or else in the detected one, and
     its row ids ascend with the file's path and the record's place in it.
     """
-    if path := _parquet_path(spark, source, table):
+    if path := parquet_path(spark, source, table):
         return spark.read.parquet(path)
     records = all_records(read_csv_files(spark, source, encoding))
     numbered = records.selectExpr(f"file_id * {_RECORDS_PER_FILE} + record_no AS {ROW_ID}", "*")
     return storage.materialize(numbered.drop(*RECORD_ID))
+
+
+def load_typed_visits(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    columns: Sequence[str] = VISIT_COLUMNS,
+    encoding: str | None = None,
+) -> DataFrame:
+    """The row id and the given visit columns of ``load_visits``, each with its proper type."""
+    visits = load_visits(spark, source, table, encoding)
+    return conform(keep_columns(visits, [ROW_ID, *columns]), VISIT_TYPES)

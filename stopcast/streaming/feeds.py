@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stopcast.cluster import cached
 from stopcast.functions.times import clock_hour
 from stopcast.models.base import score
 from stopcast.models.forest import RandomForest
@@ -45,9 +44,9 @@ def stream_ingest_files(
     files = deliveries.with_encoding(first_deliveries(stream_table(spark, tables, DELIVERIES)))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            quarantine_batch(deliveries.rejected_records(batch, _FILE_COLUMNS), output, batch_id)
-            append_batch(deliveries.read_visits(batch, _FILE_COLUMNS), output, "visits", batch_id)
+        with deliveries.visits_and_rejects(batch, _FILE_COLUMNS) as (visits, rejected):
+            quarantine_batch(rejected, output, batch_id)
+            append_batch(visits, output, "visits", batch_id)
 
     for_each_batch(files, output, load)
     summed = StructType.fromDDL(f"file_id bigint, line_id bigint, {TARGET} bigint")
