@@ -9,6 +9,7 @@ from stopcast.functions.sql_text import quoted
 
 # H:MM or H:MM:SS within one day, possibly padded with spaces.
 _CLOCK = r"^ *+(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])? *\z"
+_DATE = r"^ *+([0-9]{4}-[0-9]{2}-[0-9]{2})[ T](?=[0-9])"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -35,3 +36,10 @@ def utc_date(name: str) -> Column:
     return F.expr(
         f"if(typeof({moment}) = 'timestamp_ntz', date({moment}), date_from_unix_date(int({days})))"
     )
+
+
+def without_date(name: str) -> Column:
+    """The text after a real ``YYYY-MM-DD`` and a space or ``T``; any other text as it is."""
+    date = F.regexp_extract(quoted(name), _DATE, 1).try_cast("date")
+    clock = F.regexp_replace(quoted(name), _DATE, "")
+    return F.when(date.isNotNull(), clock).otherwise(F.col(quoted(name)))

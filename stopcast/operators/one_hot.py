@@ -1,7 +1,7 @@
 """One-hot encoding with a vocabulary that is a table, so it may have any number of levels.
 
 Every level is kept. A null or unknown value sets no indicator. Rows stay sparse, as the names or
-positions of their indicators, until a flat export asks for one column per level.
+positions of their indicators, until a flat export spells them out as text.
 """
 
 from __future__ import annotations
@@ -16,18 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from stopcast.functions.sql_text import quoted, text, text_array
-from stopcast.operators.columns import levels, numeric_columns, other_columns
+from stopcast.operators.columns import levels, numeric_columns
 from stopcast.operators.joins import lookup
 from stopcast.operators.ordering import with_row_numbers
 from stopcast.sources.outputs import OutputFolder
 from stopcast.sources.storage import materialize
-from stopcast.validation import InputError, require_columns
+from stopcast.validation import require_columns
 
 # A column's levels are broadcast up to this size; larger ones are joined by shuffle.
 BROADCAST_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 64
-# The most levels that are ever spelled out as columns.
-MAX_FLAT_WIDTH = 50_000
 
 
 class Block(NamedTuple):
@@ -100,10 +98,18 @@ class Vocabulary:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, names: Sequence[str], output: OutputFolder | None = None
+        cls,
+        rows: DataFrame,
+        names: Sequence[str],
+        output: OutputFolder | None = None,
+        numbers_as_text: Sequence[str] = (),
     ) -> Vocabulary:
-        """Find the levels of the named columns. An ``output`` gets them as ``vocabulary``."""
-        numeric = f"array_contains({text_array(numeric_columns(rows))}, source_column)"
+        """Find the levels of the named columns. An ``output`` gets them as ``vocabulary``.
+
+        The levels of the text columns ``numbers_as_text`` stay verbatim, but ascend numerically.
+        """
+        numbers = text_array([*numeric_columns(rows), *numbers_as_text])
+        numeric = f"array_contains({numbers}, source_column)"
         counted = materialize(
             levels(rows, names)
             .groupBy("source_column", "level")
@@ -167,26 +173,5 @@ class Vocabulary:
 
     @cached_property
     def feature_names(self) -> list[str]:
-        """The indicator names in matrix order, for a matrix narrow enough to be flat."""
-        too_long = any(block.n_bytes > BROADCAST_BYTES for block in self.blocks.values())
-        if self.width > MAX_FLAT_WIDTH or too_long:
-            raise InputError(
-                f"{self.width} levels are too many for one column each; use the sparse encoding"
-            )
+        """The indicator names in matrix order, which make one line of a flat export."""
         return [name for _, name in sorted(self.table.select("feature_index", "feature").collect())]
-
-    def flatten(self, encoded: DataFrame) -> DataFrame:
-        """Replace ``indicators`` and ``active`` by one 0/1 column per level."""
-        names, positions, indicators = self.feature_names, {}, []
-        for name, block in self.blocks.items():
-            first_from_start = f"get(filter(active, at -> at >= {block.start}), 0)"
-            positions[position_column(name)] = F.expr(f"coalesce({first_from_start}, -1)")
-            own = range(block.start, block.start + block.width)
-            indicators += [f"int({quoted(position_column(name))} = {at}) AS _{at}" for at in own]
-
-        others = other_columns(encoded, ["active"])
-        place = others.index("indicators")
-        before, after = others[:place], others[place + 1 :]
-        columns = [*map(quoted, before), *indicators, *map(quoted, after)]
-        # The names come from the data, so they are kept out of the SQL.
-        return encoded.withColumns(positions).selectExpr(*columns).toDF(*before, *names, *after)

@@ -1,4 +1,4 @@
-"""The job that exports a small, flat training matrix for tools outside Spark."""
+"""Jobs that export flat training and test matrices for tools outside Spark."""
 
 from __future__ import annotations
 
@@ -6,20 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopcast.cluster import map_concurrently
-from stopcast.operators.coercion import conform
-from stopcast.operators.columns import keep_columns
+from stopcast.functions.numbers import parse_decimal
+from stopcast.functions.times import is_clock_time, without_date
+from stopcast.operators.cleaning import count_nulls, drop_incomplete
+from stopcast.operators.coercion import apply_types
 from stopcast.operators.features import encode_visits, training_rows, training_vocabulary
+from stopcast.operators.one_hot import Vocabulary
 from stopcast.plans.splits import EXPERIMENT_SEED, with_experiment_sides
-from stopcast.schema import ROW_ID, TARGET, VISIT_COLUMNS, VISIT_TYPES
-from stopcast.sources.inputs import load_visits
+from stopcast.schema import CATEGORY_COLUMNS, KEY, ROW_ID, TARGET, VISIT_COLUMNS, VISIT_TYPES
+from stopcast.sources.deliveries import outlines, read_records
+from stopcast.sources.inputs import RECORD_ID, load_files, load_typed_visits
+from stopcast.sources.matrices import write_matrix
 from stopcast.sources.outputs import OutputFolder
-from stopcast.sources.storage import materialize
+from stopcast.sources.storage import Scratch, materialize
 from stopcast.sources.tables import PAST_VISITS
-from stopcast.validation import require_rows
+from stopcast.validation import InputError, require_rows
 
+_NUMBERS = [name for name, kind in VISIT_TYPES.items() if kind in ("bigint", "double")]
 _EXPORTED_NAMES = {"arrival_hour_2": "arrival_hour^2", "arrival_hour_3": "arrival_hour^3"}
 
 
+def _export(features: DataFrame, vocabulary: Vocabulary, path: str) -> int:
+    named = features.withColumnsRenamed(_EXPORTED_NAMES)
+    return write_matrix(named, vocabulary.feature_names, path)
+
+
 def export_training_set(
     spark: SparkSession,
     source: str,
@@ -33,8 +44,7 @@ def export_training_set(
     under the same columns. Neither has ids or the target. The result tells what became of each
     visit. ``source`` may also be a Parquet table or headed CSV.
     """
-    visits = load_visits(spark, source, PAST_VISITS, encoding)
-    visits = conform(keep_columns(visits, [ROW_ID, *VISIT_COLUMNS]), VISIT_TYPES)
+    visits = load_typed_visits(spark, source, PAST_VISITS, encoding=encoding)
     require_rows(visits)
     sides = with_experiment_sides(visits, seed)
     sample = materialize(sides.where("side != 'unsampled'"))
@@ -46,9 +56,7 @@ def export_training_set(
 
     def export(side: str) -> int:
         features = encoded.where(F.col("side") == side).drop(ROW_ID, TARGET, "side")
-        matrix = vocabulary.flatten(features.withColumnsRenamed(_EXPORTED_NAMES))
-        output.write_csv(f"{side}_X", matrix)
-        return len(matrix.columns)
+        return _export(features, vocabulary, output.path(f"{side}_X"))
 
     width, _ = map_concurrently(spark, export, ["train", "test"])
     cleaned = train.select(ROW_ID).join(encoded.where("side = 'train'"), ROW_ID, "left")
@@ -59,3 +67,59 @@ def export_training_set(
         .unionByName(others, allowMissingColumns=True)
         .withColumn("export_width", F.lit(width))
     )
+
+
+def _with_roles(records: DataFrame) -> DataFrame:
+    """Add each record's ``role``, and take any date off its arrival time."""
+    copies = drop_incomplete(records).groupBy(*VISIT_COLUMNS)
+    firsts = copies.agg(F.min(F.struct(*RECORD_ID)).alias("id")).selectExpr("id.*", "true AS first")
+    role = (
+        F.when(F.col(TARGET).isNull(), "test")
+        .when(count_nulls(VISIT_COLUMNS) > 0, "incomplete")
+        .when(F.col("first").isNull(), "repeated")
+        .when(~is_clock_time("arrival_time"), "bad_time")
+        .otherwise("train")
+    )
+    marked = records.join(firsts, list(RECORD_ID), "left")
+    timed = marked.withColumn("arrival_time", without_date("arrival_time"))
+    return timed.withColumn("role", role).drop("first")
+
+
+def prepare_deliveries(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    vocabulary_dir: str | None = None,
+) -> DataFrame:
+    """From delivered CSV files to matching matrices: labelled records train, the others test.
+
+    Each record that fits its header has a row with its ``role``: ``test`` without boardings, else
+    ``incomplete``, ``repeated``, ``bad_time`` or ``train``. Arrival times may carry a date. Cells
+    are compared, and become levels, exactly as they are written.
+
+    ``train`` has the features and the target, and ``test`` the key and the same features. The
+    levels are saved as ``vocabulary``; pass that as ``vocabulary_dir`` to prepare other files.
+    """
+    files, output = load_files(spark, source), OutputFolder(spark, output_dir)
+    cells = apply_types(read_records(files, VISIT_COLUMNS), dict.fromkeys(VISIT_COLUMNS, "string"))
+    readable = {name: F.when(parse_decimal(name).isNotNull(), F.col(name)) for name in _NUMBERS}
+    with Scratch(spark) as scratch:
+        records = scratch.keep(cells.withColumns(readable))
+        if records.isEmpty() and outlines(files).where("n_records > 0").isEmpty():
+            raise InputError("the input is empty: no delivered file holds a data record")
+        if vocabulary_dir:
+            vocabulary = Vocabulary.load(spark, vocabulary_dir)
+        else:
+            complete = drop_incomplete(records)
+            vocabulary = Vocabulary.fit(complete, CATEGORY_COLUMNS, output, _NUMBERS)
+        trimmed = {name: F.trim(name) for name in _NUMBERS if name not in CATEGORY_COLUMNS}
+        visits = _with_roles(records).withColumns({**trimmed, "key": F.col(KEY)})
+        encoded = materialize(encode_visits(visits, vocabulary))
+
+    features = encoded.drop(*RECORD_ID, "role", "key", TARGET).columns
+    train = encoded.where("role = 'train'").select(*features, TARGET)
+    test = encoded.where("role = 'test'").select(F.col("key").alias(KEY), *features)
+    _export(train, vocabulary, output.path("train"))
+    _export(test, vocabulary, output.path("test"))
+    indicators = "if(role IN ('train', 'test'), indicators, NULL) AS indicators"
+    return encoded.selectExpr(*RECORD_ID, "role", "arrival_hour", indicators)

@@ -78,6 +78,16 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def change_ending(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the parts that were just written to a folder the ending that suits their content."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location):
+        if (path := status.getPath().toString()).endswith(old):
+            _, renamed = _locate(spark, path.removesuffix(old) + new)
+            if not file_system.rename(status.getPath(), renamed):
+                raise OSError(f"could not rename {path}")
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The contents of a small JSON file."""
     file_system, location = _locate(spark, path)
@@ -132,10 +142,10 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
-def _store(table: DataFrame, path: str) -> DataFrame:
+def _store(table: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     spark = table.sparkSession
     with _freeing_shuffles(spark):
-        table.write.parquet(path)
+        table.write.parquet(path, compression=compression)
     return spark.read.schema(table.schema).parquet(path)
 
 
@@ -156,11 +166,13 @@ class Scratch:
     """Intermediate tables in a new folder, which is removed at the end of a ``with`` block.
 
     Narrow tables can be held to ``max_files`` each, where the session's many shuffle partitions
-    would scatter them over tiny files.
+    would scatter them over tiny files. Large ones can be given a stronger ``compression``.
     """
 
-    def __init__(self, spark: SparkSession, max_files: int | None = None):
-        self._spark, self._max_files = spark, max_files
+    def __init__(
+        self, spark: SparkSession, max_files: int | None = None, compression: str | None = None
+    ):
+        self._spark, self._max_files, self._compression = spark, max_files, compression
         self._folder = new_folder(spark, "scratch")
 
     def keep(self, table: DataFrame) -> DataFrame:
@@ -168,7 +180,7 @@ class Scratch:
         if self._max_files:
             # A coalesced task would hold the sort buffers of all its partitions until it ends.
             table = table.repartition(self._max_files)
-        return _store(table, join(self._folder, uuid.uuid4().hex))
+        return _store(table, join(self._folder, uuid.uuid4().hex), self._compression)
 
     def __enter__(self) -> Scratch:
         return self

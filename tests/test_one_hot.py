@@ -1,16 +1,15 @@
 """The vocabulary's order, and encoding other tables with it."""
 
-from dataclasses import replace
-
 import pytest
+from pyspark.sql import functions as F
 
 from stopcast.operators import one_hot
 from stopcast.operators.one_hot import Vocabulary
 from stopcast.plans import features, features_sql
 from stopcast.schema import TARGET
+from stopcast.sources import matrices
 from stopcast.sources.tables import small_table
-from stopcast.validation import InputError
-from tests.support import add_part, assert_matches_sql, assert_rows, read_arrow
+from tests.support import add_part, assert_matches_sql, assert_rows, read_arrow, read_csv_output
 
 SCHEMA = "id int, n long, text string, empty string"
 
@@ -57,22 +56,24 @@ def test_null_and_unknown_values_set_nothing(vocabulary, new_rows, monkeypatch,
     )
 
 
-def test_the_flat_form_has_a_column_for_every_level(vocabulary, new_rows):
-    flat = vocabulary.flatten(vocabulary.encode(new_rows).select("id", "indicators", "active"))
-    assert flat.columns == ["id", *vocabulary.feature_names]
-    assert_rows(flat, [(1, 1, 0, 0, 0, 1), (2, 0, 0, 1, 0, 0), (3, 0, 0, 0, 0, 0)])
-
-
-def test_a_level_that_looks_like_a_setting_names_its_column_verbatim(spark):
-    rows = small_table(spark, [("${spark.app.name}",)], "text string")
-    vocabulary = Vocabulary.fit(rows, ["text"])
-    assert vocabulary.flatten(vocabulary.encode(rows)).columns == ["text", "text_${spark.app.name}"]
-
-
-def test_too_many_levels_are_not_flattened(vocabulary, new_rows, monkeypatch):
-    monkeypatch.setattr(one_hot, "MAX_FLAT_WIDTH", 4)
-    with pytest.raises(InputError, match="5 levels are too many"):
-        replace(vocabulary).flatten(vocabulary.encode(new_rows))
+def test_the_flat_form_has_a_column_for_every_level(vocabulary, new_rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(matrices, "_PART_BYTES", 1)
+    encoded = vocabulary.encode(new_rows).select("id", "indicators", "active").coalesce(1)
+    matrices.write_matrix(encoded, vocabulary.feature_names, str(tmp_path))
+    header, records = read_csv_output(tmp_path)
+    assert header == ["id", *vocabulary.feature_names]
+    assert sorted(map("".join, records)) == ["110001", "200100", "300000"]
+
+
+def test_sixty_thousand_levels_and_odd_names_are_exported(spark, tmp_path):
+    odd = '${spark.app.name}, "a"\n'
+    levels = spark.range(60_000).select("id", F.lit(odd).alias("text"))
+    vocabulary = Vocabulary.fit(levels, ["id", "text"])
+    encoded = vocabulary.encode(levels.where("id = 59998")).select("indicators", "active", "text")
+    assert matrices.write_matrix(encoded, vocabulary.feature_names, str(tmp_path)) == 60_002
+    header, (record,) = read_csv_output(tmp_path)
+    filled = {name: cell for name, cell in zip(header, record, strict=True) if cell != "0"}
+    assert filled == {"id_59998": "1", f"text_{odd}": "1", "text": odd}
 
 
 def test_saved_levels_prepare_new_visits_without_the_past_ones(spark, awkward_tables, tmp_path):
