@@ -13,8 +13,9 @@ from stopcast.models import presets
 from stopcast.models.base import Learner, score, score_each
 from stopcast.models.binning import fit_each
 from stopcast.models.forest import RandomForest
-from stopcast.models.forest_model import load_forest
+from stopcast.models.forest_model import is_saved, load_forest
 from stopcast.models.holdout import run_holdout
+from stopcast.models.node_forest import NodeForest
 from stopcast.models.search import search_forests
 from stopcast.operators.columns import numeric_columns
 from stopcast.operators.features import with_products
@@ -24,16 +25,19 @@ from stopcast.operators.sampling import DEFAULT_SEED, fresh_seeds
 from stopcast.operators.scaling import Scaler
 from stopcast.plans.training import fit_on_past_visits, predict_new_visits
 from stopcast.schema import HELD_OUT, KEY, MODEL_FEATURES, PREDICTION, ROW_ID, TARGET
+from stopcast.sources.inputs import load_visits, parquet_path
 from stopcast.sources.outputs import OutputFolder
 from stopcast.sources.storage import materialize
 from stopcast.sources.tables import (
     COUNTS,
+    FOREST_NODES,
     PAST_VISITS,
     PENDING_VISITS,
     read_table,
     small_table,
     spread,
 )
+from stopcast.validation import InputError
 
 # The forests of a comparison, in the order that breaks ties.
 FOREST_PRESETS = {
@@ -56,20 +60,49 @@ def score_new_visits(
     """
     output = OutputFolder(spark, output_dir)
     fit_on_past_visits(spark, tables, forest).save(spark, output.path("model"))
-    return score_with_saved_forest(spark, tables, output.path("model"), output.root)
+    scored = score_with_saved_forest(spark, tables, output.path("model"), output.root)
+    return scored.drop("forest_id")
+
+
+def _node_forest(spark: SparkSession, place: str) -> NodeForest:
+    if path := parquet_path(spark, place, FOREST_NODES):
+        return NodeForest.latest(spark.read.parquet(path))
+    raise InputError(f"there is no saved forest at {place}")
 
 
 def score_with_saved_forest(
-    spark: SparkSession, tables: str, model_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Predict the new visits with a saved forest, without reading the past ones.
 
+    ``model_dir`` is a model that ``score_new_visits`` saved, or a table of nodes, of which the
+    latest ``forest_id`` is used. By default it is the table ``forest_nodes`` of ``source``.
+
     Writes ``predicted_passengers_up``, and ``metrics.csv`` if counts have come in.
     """
+    if model_dir and is_saved(spark, model_dir):
+        model, forest_id = load_forest(spark, model_dir), None
+    else:
+        model = _node_forest(spark, model_dir or source)
+        forest_id = model.forest_id
     output = OutputFolder(spark, output_dir)
-    scored = predict_new_visits(spark, tables, load_forest(spark, model_dir), output)
+    scored = predict_new_visits(spark, source, model, output)
     output.write_predictions(scored)
-    return scored
+    used = F.lit(forest_id).cast("long").alias("forest_id")
+    return scored.select(ROW_ID, KEY, used, *scored.columns[2:])
+
+
+def explain_predictions(
+    spark: SparkSession, source: str, model_dir: str | None = None
+) -> DataFrame:
+    """Split each new visit's prediction by a saved forest into one signed share per feature.
+
+    ``base_value``, the mean of the trees' roots, and the six shares add up to ``raw_prediction``.
+    The forest is the latest in the table of nodes at ``model_dir``, or else in ``forest_nodes``.
+    """
+    forest = _node_forest(spark, model_dir or source)
+    visits = spread(load_visits(spark, source, PENDING_VISITS))
+    return forest.explain(visits).select(ROW_ID, "explanation.*")
 
 
 def retrain_with_late_counts(
@@ -205,7 +238,7 @@ def search_forest_settings(
     spark: SparkSession,
     tables: str,
     output_dir: str | None = None,
-    n_shapes: int = 8,
+    n_trials: int = 8,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Search depth, leaf size, split size, bootstrap and tree count on the six features.
@@ -214,7 +247,7 @@ def search_forest_settings(
     The same rows are written as ``forest_trials.csv``.
     """
     visits = labelled(read_table(spark, tables, PAST_VISITS))
-    trials = search_forests(visits, MODEL_FEATURES, n_shapes, seed)
+    trials = search_forests(visits, MODEL_FEATURES, n_trials, seed)
     rows = [
         (rank, f.n_trees, f.depth, f.min_leaf, f.min_split, f.bootstrap, e.n_counted, e.mae, e.rmse)
         for rank, (f, e) in enumerate(trials, 1)

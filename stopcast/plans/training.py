@@ -8,6 +8,7 @@ from stopcast.models.base import Learner, Model, score
 from stopcast.operators.labels import with_counts
 from stopcast.operators.metrics import Errors, measure_errors
 from stopcast.schema import KEY, MODEL_FEATURES, PREDICTION, RAW_PREDICTION, ROW_ID
+from stopcast.sources.inputs import load_visits
 from stopcast.sources.outputs import OutputFolder
 from stopcast.sources.storage import materialize
 from stopcast.sources.tables import (
@@ -18,6 +19,7 @@ from stopcast.sources.tables import (
     read_table,
     spread,
 )
+from stopcast.validation import require_columns
 
 
 def fit_on_past_visits(spark: SparkSession, tables: str, learner: Learner):
@@ -26,12 +28,13 @@ def fit_on_past_visits(spark: SparkSession, tables: str, learner: Learner):
 
 
 def predict_new_visits(
-    spark: SparkSession, tables: str, model: Model, output: OutputFolder
+    spark: SparkSession, source: str, model: Model, output: OutputFolder
 ) -> DataFrame:
     """Score every new visit. If counts have come in, report the errors against them."""
-    visits = spread(read_table(spark, tables, PENDING_VISITS))
+    visits = spread(load_visits(spark, source, PENDING_VISITS))
+    require_columns(visits, [KEY])
     scored = materialize(score(model, visits).select(ROW_ID, KEY, RAW_PREDICTION, PREDICTION))
-    if has_table(spark, tables, COUNTS):
-        counted = with_counts(scored, read_table(spark, tables, COUNTS))
+    if has_table(spark, source, COUNTS):
+        counted = with_counts(scored, read_table(spark, source, COUNTS))
         output.report("metrics", Errors._fields, measure_errors(counted, [PREDICTION]).values())
     return scored

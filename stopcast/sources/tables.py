@@ -18,6 +18,7 @@ RAW_VISITS = "raw_visits"
 PENDING_VISITS = "pending_visits"
 COUNTS = "boarding_counts"
 DELIVERIES = "schedule_files"
+FOREST_NODES = "forest_nodes"
 
 _ROW_GROUP_BYTES = 128 << 20
 

@@ -21,7 +21,8 @@ ROWS_OF_REPORTS = {
 NEED_ROWS = """
     approx_error_quantiles boosting_loss_curve compare_forest_presets compare_models csv_sink_by_run
     csv_sink_predictions errors_by_line_hour errors_by_prediction export_training_set
-    feature_outage_errors forecast_line_hour
+    explain_predictions feature_outage_errors forecast_line_hour prepare_deliveries
+    score_with_saved_forest
     forest_importances gradient_boosting learning_curve linear_coefficients one_hot_regression
     predict_all_numeric predict_boardings predict_tuned prepare_train rank_interactions
     regression_metrics regularized_boosting repeated_holdout retrain_with_late_counts

@@ -51,7 +51,7 @@ def test_a_saved_forest_scores_without_past_visits_or_counts(spark, awkward_tabl
     add_part(tmp_path / "new", "pending_visits", read_arrow(awkward_tables, "pending_visits"))
     model_dir = str(tmp_path / "trained" / "model")
     again = forests.score_with_saved_forest(spark, tmp_path / "new", model_dir, tmp_path / "scored")
-    assert by_row_id(again).equals(first)
+    assert by_row_id(again.drop("forest_id")).equals(first)
     assert_written(tmp_path / "scored" / "predicted_passengers_up", first)
 
 
@@ -148,6 +148,7 @@ def test_the_search_ranks_its_trials_by_held_out_error(spark, tables, tmp_path):
     assert trials.mae[0] <= 0.75 * (targets - targets.median()).abs().mean()
     assert set(trials.n_valid) == {math.ceil(len(targets) / 5)}
     assert trials[searched].nunique().min() > 1
+    assert [117, 18, 2, 6, True] in trials[searched].to_numpy().tolist()
     assert not trials.duplicated(searched).any()
     assert len(pd.read_csv(tmp_path / "forest_trials.csv")) == len(trials)
 
