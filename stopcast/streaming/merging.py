@@ -32,11 +32,13 @@ class Segments:
     """A table's partitions: runs of ``span`` row ids, numbered in a cycle of ``count``.
 
     Row ids follow arrival, and corrections concern recent visits, so a batch touches few segments.
-    A table must keep the same values for as long as it lives.
+    By default the cycle is too long to come round, so new rows never share a segment with old ones
+    and no segment outgrows ``span`` rows. A short cycle suits scattered ids. A table must keep the
+    same values for as long as it lives.
     """
 
     span: int = 10_000_000
-    count: int = 1_024
+    count: int = 2**31 - 1
 
     def of_row(self) -> Column:
         """The segment of a row's ``row_id``."""
