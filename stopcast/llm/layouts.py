@@ -63,7 +63,8 @@ class _Designer:
         return _element("ul", self._some(2, 7, lambda: _element("li", self._link(longest))))
 
     def _remark(self) -> str:
-        text = self._words(3, self.random.choice([12, 40, 120])) + " " + self._some(0, 1, self._link)
+        text = self._words(3, self.random.choice([12, 40, 120]))
+        text += " " + self._some(0, 1, self._link)
         return _element("p", text) if self._often(0.5) else text
 
     def _heading(self) -> str:
@@ -89,7 +90,8 @@ class _Designer:
 
     def _form(self) -> str:
         controls = (_element(tag, self._words(1, 4)) for tag in ("label", "button"))
-        return self._frame("form", self._some(0, 2, self._heading, self._remark) + "".join(controls))
+        invitation = self._some(0, 2, self._heading, self._remark)
+        return self._frame("form", invitation + "".join(controls))
 
     def _teaser(self) -> str:
         tag = "article" if self._often(self.semantic / 3) else "div"
@@ -134,7 +136,8 @@ class _Designer:
         if head and self._often(0.2):
             head = _element("header" if self.semantic else "div", head, self._name("header"))
         tail = self._some(0, 2, self._social, self._comments, self._footer) * self._often(0.35)
-        tag = self.random.choice(["article"] * 3 + ["main"]) if self._often(self.semantic) else "div"
+        is_semantic = self._often(self.semantic)
+        tag = self.random.choice(["article"] * 3 + ["main"]) if is_semantic else "div"
         name = self._name("content") * (tag == "div" or self._often(0.4))
         return _element(tag, head + body + tail * bool(self.named), name, mark=1)
 

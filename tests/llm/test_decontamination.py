@@ -52,7 +52,8 @@ def test_overlap_is_that_of_brute_force_also_if_the_benchmark_is_split(spark, ma
     texts += [prose(1, 12), " ".join(LONG.split()[12:]), f"{LONG}; {OTHER.replace(' ', '-')} one"]
     texts += [f"{prose(6, 20_000)} {prose(1, 14)}", "x Çödé İstanbul"]
     given = with_clashing_columns(documents(spark, texts))
-    found = find_contamination(given.union(given), benchmark(spark), max_index_bytes=max_index_bytes)
+    twice = given.union(given)
+    found = find_contamination(twice, benchmark(spark), max_index_bytes=max_index_bytes)
     expected = [(at, *plain_overlap(text), "mine") for at, text in enumerate(texts)]
     columns = "doc_id", "n_words", "n_hit", "item_ids", "contaminated", "key"
     assert_rows(found.select(*columns), expected * 2)

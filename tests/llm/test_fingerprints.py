@@ -26,7 +26,8 @@ def test_edits_rebuild_the_other_text_and_roots_tell_equality(spark):
     for _ in range(40):
         lines = LINES.copy()
         for at in draw.sample(range(180), 3):
-            lines[at : at + draw.randint(0, 3)] = draw.sample([*LINES, "", "new"], draw.randint(0, 2))
+            inserted = draw.sample([*LINES, "", "new"], draw.randint(0, 2))
+            lines[at : at + draw.randint(0, 3)] = inserted
         pairs.append(("\n".join(LINES), "\n".join(lines)))
 
     for one, other, same_root, alike, found in compared(spark, pairs):
@@ -56,6 +57,6 @@ def test_documents_keep_their_columns_and_a_null_tree_gives_null(spark):
     found = fingerprint_documents(given)
     assert found.columns == [*given.columns, "fingerprint"]
     missing = F.when(F.col("doc_id") == 1, F.col("tree"))
-    results = found.select(F.length("fingerprint"), likeness("tree", missing), edits(missing, "tree"))
-    assert results.collect() == [(64, None, None), (64, 1.0, []), (64, None, None)]
+    results = F.length("fingerprint"), likeness("tree", missing), edits(missing, "tree")
+    assert found.select(*results).collect() == [(64, None, None), (64, 1.0, []), (64, None, None)]
     assert fingerprint_documents(documents(spark, [])).collect() == []

@@ -87,7 +87,8 @@ def test_empty_tables_give_empty_results(spark, small_tables, tmp_path, job):
 def test_each_stage_of_the_pipeline_removes_what_it_should(spark, tables):
     corpus = read_table(spark, tables, "documents")
     clean = read_table(spark, tables, "labels").where("toxic = 0 AND quality = 1").select("doc_id")
-    words = corpus.join(clean, "doc_id").where("n_chars > 3000").orderBy("doc_id").first().text.split()
+    long_and_clean = corpus.join(clean, "doc_id").where("n_chars > 3000")
+    words = long_and_clean.orderBy("doc_id").first().text.split()
     text, item = " ".join(reversed(words)), read_arrow(tables, "benchmark")["text"][0].as_py()
     # The abuse in document -2 is made up for the test.
     planted = [(-1, "12345"), (-2, " ".join(words[:40]) + " stupid idiot, pathetic scum")]

@@ -55,7 +55,8 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
 def test_labels_teach_abuse_that_the_standard_voters_miss(spark):
     texts = [f"{prose(n, 40)} grob{n % 5}x grob{n % 3}x" for n in range(60)]
     texts += [prose(n, 40) for n in range(100, 400)] + ODD_TEXTS
-    labels = [(n, int(n < 60)) for n in range(0, 360, 2)] + [(0, 0), (None, 1), (61, None), (999, 1)]
+    labels = [(n, int(n < 60)) for n in range(0, 360, 2)]
+    labels += [(0, 0), (None, 1), (61, None), (999, 1)]
     given = with_clashing_columns(documents(spark, texts))
     model = fit_toxicity_model(given.union(given), table(spark, labels, "doc_id long, toxic int"))
     found = by_id(score_toxicity(given, model))

@@ -55,7 +55,8 @@ def rules(spark, values):
 
 
 def test_canonical_forms(spark):
-    assert_rows(urls(spark, CANONICAL).select("url", canonical_url(F.col("url"))), CANONICAL.items())
+    found = urls(spark, CANONICAL).select("url", canonical_url(F.col("url")))
+    assert_rows(found, CANONICAL.items())
 
 
 def test_the_filter_misses_nothing_and_claims_little(spark):
