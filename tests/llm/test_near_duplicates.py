@@ -71,7 +71,7 @@ def test_the_estimate_is_the_most_likely_similarity_and_near_the_true_one(other)
 @pytest.mark.parametrize("one_link_per_block", [False, True])
 def test_components_of_a_chain_a_star_and_a_loop(spark, monkeypatch, one_link_per_block):
     if one_link_per_block:
-        monkeypatch.setattr(components, "_as_stars", iter)
+        monkeypatch.setattr(components, "_as_stars", lambda batches: batches)
     links = [(n, n + 1) for n in range(12)] + [(900, n) for n in range(100, 400)]
     expected = smallest_reachable({*range(13), *range(100, 400), 900}, links)
     with Scratch(spark) as scratch:
