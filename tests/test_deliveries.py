@@ -13,7 +13,7 @@ from stopcast.schema import VISIT_COLUMNS
 from stopcast.sources import deliveries
 from stopcast.sources.csv_folder import read_csv_files
 from stopcast.sources.deliveries import read_records
-from stopcast.sources.inputs import load_files, load_visits
+from stopcast.sources.inputs import delivered_name, load_files, load_visits
 from stopcast.validation import InputError
 from tests import awkward, plain_csv
 from tests.support import add_part, assert_rows, read_arrow, rows_of, settings
@@ -110,12 +110,16 @@ def test_one_file_is_read_in_the_given_code_page(spark, tmp_path):
         csv_scan_codepage(spark, path)
 
 
-def test_visits_from_csv_have_every_named_column_and_ascending_row_ids(spark, tmp_path):
+def test_visits_from_csv_have_every_column_and_ascending_row_ids(spark, tmp_path):
     (tmp_path / "1.csv").write_text(",a,row_id\n0,x,5\n1,NA,5\n")
     (tmp_path / "2.csv").write_text("b.c,a,A\ny,z,other\n")
     visits = load_visits(spark, tmp_path, "stop_visits").orderBy("row_id").drop("row_id")
-    assert visits.columns == ["b.c", "a"]
-    assert visits.collect() == [(None, "x"), (None, None), ("y", "z")]
+    assert list(map(delivered_name, visits.columns)) == ["", "b.c", "a", "A", "row_id"]
+    assert visits.collect() == [
+        ("0", None, "x", None, "5"),
+        ("1", None, None, None, "5"),
+        (None, "y", "z", "other", None),
+    ]
 
 
 @pytest.mark.parametrize(("name", "message"), [("", "no CSV records"), ("absent", "nothing at")])

@@ -10,7 +10,7 @@ from stopcast.plans.forests import explain_predictions, score_with_saved_forest
 from stopcast.schema import KEY, MODEL_FEATURES, ROW_ID
 from stopcast.sources.tables import read_table, small_table
 from stopcast.validation import InputError
-from tests.support import add_part, assert_rows, read_csv_output
+from tests.support import add_part, assert_rows, by_row_id, read_csv_output
 
 NODE_SCHEMA = (
     "node_id long, forest_id long, tree_no long, depth long, feature string, fill_value double, "
@@ -72,3 +72,10 @@ def test_visits_are_scored_from_a_table_or_from_csv(spark, folder, tmp_path):
     path.write_text(f"{KEY},latitude\na,1\n")
     with pytest.raises(InputError, match="lacks these columns: longitude"):
         score_with_saved_forest(spark, str(path), folder)
+
+
+def test_realistic_explanations_add_up_to_the_predictions(spark, small_tables):
+    explained = by_row_id(explain_predictions(spark, small_tables))
+    scored = by_row_id(score_with_saved_forest(spark, small_tables))
+    assert explained.pop("raw_prediction").equals(scored.raw_prediction)
+    assert explained.sum(axis=1).tolist() == pytest.approx(scored.raw_prediction.tolist())
