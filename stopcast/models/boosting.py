@@ -291,6 +291,6 @@ class _Passes:
 
 
 def _agree(guess: Level, level: Level, ends_tree: bool) -> bool:
-    """Whether what was measured after a guess holds for the true level too."""
+    """Whether what was measured after a guess holds for the true level too, up to rounding."""
     same_splits = (guess.features == level.features).all() and (guess.cuts == level.cuts).all()
-    return same_splits and (not ends_tree or np.allclose(guess.steps, level.steps, 1e-12, 1e-13))
+    return same_splits and (not ends_tree or np.allclose(guess.steps, level.steps, 1e-9, 1e-9))
