@@ -282,7 +282,7 @@ def score_documents(
     texts = texts.toDF(DOC_ID, TEXT, "trains", "deleted")
     chunks = map_slices(texts, _tokenise, _CHUNKS, max_bytes=chunk_bytes, max_rows=chunk_bytes)
 
-    with Scratch(documents.sparkSession) as scratch:
+    with Scratch(documents.sparkSession, compression="zstd") as scratch:
         chunks = scratch.keep(chunks.withColumn("chunk", F.monotonically_increasing_id()))
         sums = np.zeros((2, 3), np.int64)
         sizes = chunks.groupBy("deleted").sum("n_tokens", "train_tokens", "train_documents")
