@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 # Files up to this size are read whole by one task.
 WHOLE_FILE_BYTES = 32 << 20
+# Chunks that quoted cells tie together go to one task, which takes no more than this.
+MAX_PIECE_BYTES = 256 << 20
 # The files' numbers are broadcast if their paths take no more than this together.
 _BROADCAST_PATH_BYTES = 64 << 20
 
@@ -51,6 +53,7 @@ def read_csv_files(
     The columns are ``file_id`` (from 1, in order of path), ``file_name``, ``encoding``,
     ``file_bytes`` and ``records_before``. Each piece of a large file begins with its header.
     Unless an encoding is given, each file's own is detected. UTF-16 files are always read whole.
+    A quote that stays open for over ``MAX_PIECE_BYTES`` is an error that names its file.
     """
     _report_other_files(spark, path)
     listing = _reader(spark, path).load(str(path), "binaryFile")
@@ -145,7 +148,7 @@ def _read_chunks(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
     )
     # Only at the very start of a file are the bytes of a byte-order mark really one.
     data = F.expr("if(block_start = 0 AND chunk_no = 0, data, concat(binary(' '), data))")
-    return chunks.withColumn("encoding", detect_encoding(data))
+    return chunks.withColumns({"encoding": detect_encoding(data), "n_bytes": F.length("data")})
 
 
 def _place_chunks(chunks: DataFrame) -> DataFrame:
@@ -168,6 +171,7 @@ def _place_chunks(chunks: DataFrame) -> DataFrame:
         .withColumn("begins_inside", settled != F.col("flipped"))
         .select(
             *_CHUNK_KEY,
+            "n_bytes",
             F.count_if(~F.col("begins_inside")).over(so_far).alias("piece_no"),
             (F.col("begins_inside") | F.lead("begins_inside").over(in_order)).alias("is_part"),
             (F.coalesce(F.sum(records).over(before), F.lit(0)) - 1).alias("records_before"),
@@ -177,12 +181,25 @@ def _place_chunks(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _require_closed_quotes(places: DataFrame) -> None:
+    """Find a piece that is too large from the sizes of its chunks, before any is gathered."""
+    pieces = places.where("is_part").groupBy("file_name", "piece_no")
+    sizes = pieces.agg(F.sum("n_bytes").alias("n_bytes"), F.min("records_before").alias("after"))
+    if runaway := sizes.where(F.col("n_bytes") > MAX_PIECE_BYTES).first():
+        raise InputError(
+            f"quoted text runs on for {runaway.n_bytes} bytes in {runaway.file_name}, somewhere "
+            f"after record {max(runaway.after, 0)}; is a closing quote missing?"
+        )
+
+
 def _join_chunks(chunks: DataFrame) -> DataFrame:
     """Pieces that begin with a record: a chunk that begins inside a cell joins the one before.
 
     Nearly every chunk is a piece as it is, and only the others are grouped.
     """
-    placed = chunks.select(*_CHUNK_KEY, "data").join(_place_chunks(chunks), list(_CHUNK_KEY))
+    places = storage.materialize(_place_chunks(chunks))
+    _require_closed_quotes(places)
+    placed = chunks.select(*_CHUNK_KEY, "data").join(places, list(_CHUNK_KEY))
     in_order = "sort_array(collect_list(struct(block_start, chunk_no, data)))"
     joined = (
         placed.where("is_part")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stopcast.plans.ingestion import csv_scan_codepage, csv_scan_detected, validate_files
 from stopcast.schema import VISIT_COLUMNS
-from stopcast.sources import deliveries
+from stopcast.sources import csv_folder, deliveries
 from stopcast.sources.csv_folder import read_csv_files
 from stopcast.sources.deliveries import read_records
 from stopcast.sources.inputs import delivered_name, load_files, load_visits
@@ -156,6 +156,14 @@ def test_large_files_are_cut_at_record_boundaries(spark, tmp_path):
     assert_rows(read_records(files, ["a\nb", "c"]), expected)
 
 
+def test_an_unclosed_quote_cannot_gather_a_large_file(spark, tmp_path, monkeypatch):
+    (tmp_path / "broken.csv").write_text('a,b\n1,2\n"never closed,3\n' + "4,5\n" * 2_000)
+    monkeypatch.setattr(csv_folder, "MAX_PIECE_BYTES", 4_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        with pytest.raises(InputError, match="broken.csv.*closing quote"):
+            read_csv_files(spark, tmp_path, whole_file_bytes=100)
+
+
 def test_large_deliveries_are_shared_by_several_tasks(spark, awkward_tables, tmp_path, monkeypatch):
     large = large_text(random.Random(1)).encode("utf-16")
     folder = deliver(tmp_path, large, *(file["file_bytes"] for file in files_of(awkward_tables)))
