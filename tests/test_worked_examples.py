@@ -1,12 +1,21 @@
 """Jobs on a few rows whose results are worked out by hand, and reports read back from disk."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from stopcast.plans import boosting, cleaning, features, linear, selection
+from stopcast.plans import (
+    boosting,
+    cleaning,
+    evaluation,
+    features,
+    forecasts,
+    labelling,
+    linear,
+    selection,
+)
 from stopcast.schema import KEY, ROW_ID, TARGET
 from tests import awkward
 from tests.support import add_part, assert_rows
@@ -33,6 +42,65 @@ def folder(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def counted(tmp_path_factory):
+    """No feature is known, so the baseline predicts the mean, 2, for every visit."""
+    folder, day = tmp_path_factory.mktemp("counted"), datetime(2025, 3, 4, 23)
+    past = {"station_id": [5, 5, 3, 3, None, 9], TARGET: [0, 4, 0, 4, 2, None]}
+    write(folder, "stop_visits", awkward.PAST_SCHEMA, **past)
+    new = {
+        KEY: ["a", "a", "b", None],
+        "line_id": [1, 1, None, 1],
+        "arrival_time": ["07:15:00", "08:20:00", "24:10:00", "07:30:00"],
+        "reported_at": [day, day, None, day],
+    }
+    write(folder, "pending_visits", awkward.PENDING_SCHEMA, **new)
+    counts = {
+        "count_id": [1, 2, 3, 4, 5, 6],
+        ROW_ID: [0, 0, 2, 9, 1, 0],
+        TARGET: [9, 5, 1, 3, None, 7],
+        "counted_at": [day, day, None, day, day, None],
+    }
+    write(folder, "boarding_counts", awkward.COUNTS_SCHEMA, **counts)
+    return str(folder)
+
+
+def test_the_higher_id_wins_among_counts_of_one_time(spark, counted):
+    found = labelling.align_features_labels(spark, counted).select(ROW_ID, "side", TARGET)
+    waiting = [(1, "features_only", None), (3, "features_only", None)]
+    assert_rows(found, [(0, "both", 5), (2, "both", 1), (9, "label_only", 3), *waiting])
+
+
+def test_visits_without_a_line_or_an_hour_have_errors_of_their_own(spark, counted):
+    expected = [(1, 7, 1, -3.0, 3.0, 3.0), (None, None, 1, 1.0, 1.0, 1.0)]
+    assert_rows(evaluation.errors_by_line_hour(spark, counted), expected)
+
+
+def test_uncounted_visits_add_nothing_to_the_errors_of_a_prediction(spark, counted):
+    assert_rows(evaluation.errors_by_prediction(spark, counted), [(2, 3.0, 2, 2.0, 5**0.5)])
+
+
+def test_equally_bad_stations_are_ranked_by_id(spark, counted):
+    expected = [(3, 1, 2, 4, 2.0, 0.0), (5, 2, 2, 4, 2.0, 0.0)]
+    assert_rows(evaluation.worst_stations(spark, counted), expected)
+
+
+def test_the_forecast_takes_the_later_row_among_reports_of_one_time(spark, counted):
+    expected = [(date(2025, 3, 4), 1, 8, 1, 2, 2), (None, None, None, 1, 2, 2)]
+    assert_rows(forecasts.forecast_line_hour(spark, counted), expected)
+
+
+def test_an_incomplete_copy_is_lost_as_incomplete(spark, folder):
+    lines = [(1, 2, 0.0), (2, 2, 4.0), (None, 1, 4.0)]
+    expected = [(line, n_rows, n_rows, 0, 0, 0, mean, None) for line, n_rows, mean in lines]
+    assert_rows(cleaning.cleaning_losses_by_line(spark, folder), expected)
+
+
+def test_a_visit_without_a_line_counts_against_every_line_indicator(spark, folder):
+    found = selection.select_indicators(spark, folder).drop("feature")
+    assert_rows(found, [(2, 0.0, -1.0, True), (1, 4.0, 3**-0.5, True)])
+
+
 def test_null_keys_are_not_repeats(spark, folder):
     found = cleaning.repeated_keys(spark, folder)
     columns = KEY, "n_rows", "n_versions", "first_row_id", "min_up", "max_up"
