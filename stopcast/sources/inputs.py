@@ -12,6 +12,7 @@ from stopcast.schema import ROW_ID, VISIT_COLUMNS, VISIT_TYPES
 from stopcast.sources import storage
 from stopcast.sources.csv_folder import read_csv_files
 from stopcast.sources.deliveries import SURPLUS, header_names, read_records, with_encoding
+from stopcast.sources.segmented import is_segmented, read_segmented
 from stopcast.sources.tables import DELIVERIES, spread, table_path
 from stopcast.validation import InputError
 
@@ -68,10 +69,12 @@ def load_visits(
 ) -> DataFrame:
     """Visits with a ``row_id``, for a job that scans them several times.
 
-    ``source`` is a folder of tables that includes ``table``, a Parquet table, or headed CSV: one
-    file or a folder of them. CSV is parsed once, in ``encoding`` or else in the detected one, and
-    its row ids ascend with the file's path and the record's place in it.
+    ``source`` is a folder of tables that includes ``table``, a Parquet table, a merged table, or
+    headed CSV: one file or a folder of them. CSV is parsed once, in ``encoding`` or else in the
+    detected one, and its row ids ascend with the file's path and the record's place in it.
     """
+    if is_segmented(spark, source):
+        return read_segmented(spark, source)
     if path := parquet_path(spark, source, table):
         return spark.read.parquet(path)
     records = all_records(read_csv_files(spark, source, encoding))

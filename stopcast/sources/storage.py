@@ -9,6 +9,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _writes_under_way: Counter[SparkSession] = Counter()
 _writes_lock = threading.Lock()
+_passing_scratch: ContextVar[Scratch | None] = ContextVar("passing_scratch", default=None)
 
 
 def join(folder: str, *names: str) -> str:
@@ -49,6 +51,14 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a small folder holds; none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
 def input_size(table: DataFrame) -> tuple[int, int]:
     """The number of files that a table is read from, and their bytes.
 
@@ -153,8 +163,10 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, into the shared folder, and read it from there.
 
     This cuts the lineage in a way that survives the loss of executors. The copy is removed when
-    the application exits.
+    the application exits, or at the end of an enclosing :func:`passing_tables` block.
     """
+    if scratch := _passing_scratch.get():
+        return scratch.keep(table)
     path = new_folder(table.sparkSession, "scratch")
     stored = _store(table, path)
     file_system, location = _locate(table.sparkSession, path)
@@ -188,3 +200,14 @@ class Scratch:
     def __exit__(self, *error) -> None:
         file_system, location = _locate(self._spark, self._folder)
         file_system.delete(location, True)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of a ``with`` block, the tables that this thread materialises in it."""
+    with Scratch(spark) as scratch:
+        token = _passing_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _passing_scratch.reset(token)

@@ -1,15 +1,14 @@
-"""Merging batches into a plain partitioned Parquet table, safely across stops.
+"""Merging batches into a segmented Parquet table, safely across stops.
 
-A merge rewrites only the partitions that its batch touches. It first writes them to a staging
-folder and marks that with the batch's number, and only then overwrites them in the table. A batch
-that is replayed either finds the table untouched or finds its staged result, so it is applied
-exactly once wherever it was stopped.
+A merge writes the segments that its batch touches once, beside their current rows, and then
+publishes a manifest with the batch's number. A batch that is replayed either finds the table
+untouched or finds its own manifest, so it is applied exactly once wherever it was stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +17,10 @@ from pyspark.sql.types import StructType
 from stopcast.schema import ROW_ID
 from stopcast.sources import storage
 from stopcast.sources.outputs import OutputFolder
-from stopcast.streaming.runner import read_stored
+from stopcast.sources.segmented import ROWS_FOLDER, SEGMENT, SIDE, Manifest, side_path
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-SEGMENT = "segment"
 # So many segments are written by whichever tasks have their rows. More are first gathered, each
 # in _LANES tasks.
 _FEW_SEGMENTS = 4
@@ -45,10 +45,10 @@ class Segments:
         return F.expr(f"int(pmod({ROW_ID} DIV {self.span}, {self.count}))")
 
 
-def overwrite_segments(rows: DataFrame, path: str) -> None:
-    """Replace the segments that ``rows`` has, and leave the others."""
+def overwrite_segments(rows: DataFrame, path: str, *within: str) -> None:
+    """Replace the segments that ``rows`` has, or just its partitions ``within`` them."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=SEGMENT)
+    writer.parquet(path, mode="overwrite", partitionBy=[SEGMENT, *within])
 
 
 def _by_segment(rows: DataFrame) -> DataFrame:
@@ -57,50 +57,70 @@ def _by_segment(rows: DataFrame) -> DataFrame:
     return laned.hint("rebalance", SEGMENT, "_lane").drop("_lane")
 
 
-def _write_marked(rows: DataFrame, path: str, marker: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=SEGMENT)
-    storage.write_marker(rows.sparkSession, storage.join(path, marker), "")
-
-
 class MergedTable:
-    """The named table of an output folder. ``schema`` lists its columns but for ``segment``."""
+    """The named table of an output folder. ``schema`` lists its columns but for ``segment``.
 
-    def __init__(self, output: OutputFolder, name: str, schema: StructType):
-        self._output, self._name, self._staging = output, name, f"{name}_staging"
-        self._schema = StructType(list(schema)).add(SEGMENT, "integer")
+    The manifest keeps each segment's range of ``key``, a text or number that is never null.
+    """
 
-    def _is_marked(self, name: str, marker: str) -> bool:
-        return storage.exists(self._output.spark, storage.join(self._output.path(name), marker))
+    def __init__(self, output: OutputFolder, name: str, schema: StructType, key: str = ROW_ID):
+        self._spark, self._path, self._key = output.spark, output.path(name), key
+        self._schema = StructType(list(schema)).add(SEGMENT, "integer")
+        published = Manifest.latest(self._spark, self._path)
+        self._manifest = published or Manifest(self._schema.jsonValue())
 
     def create_once(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless an earlier run has done so in full."""
-        if not self._is_marked(self._name, "_created"):
-            gathered = _by_segment(rows.select(self._schema.names))
-            _write_marked(gathered, self._output.path(self._name), "_created")
+        if not self._manifest.version:
+            self._apply(None, rows, lambda _, first_rows: first_rows)
 
-    def read(self, segments: Sequence[int] | None = None) -> DataFrame:
+    def read(self, segments: Iterable[int] | None = None) -> DataFrame:
         """The stored rows with their ``segment``, or those of some segments."""
-        rows = read_stored(self._output, self._name, self._schema)
-        return rows if segments is None else rows.where(F.col(SEGMENT).isin(list(segments)))
-
-    def merge(
-        self,
-        batch_id: int,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> DataFrame:
+        wanted = self._manifest.sides if segments is None else segments
+        return self._manifest.read(self._spark, self._path, wanted)
+
+    def segments_for(self, rows: DataFrame) -> list[int]:
+        """The segments that may hold a key of ``rows``: those whose range of keys meets theirs."""
+        least, greatest = rows.agg(F.min(self._key), F.max(self._key)).first()
+        if least is None:
+            return []
+        ranges = self._manifest.key_ranges.items()
+        return [segment for segment, (low, high) in ranges if low <= greatest and least <= high]
+
+    def merge(self, batch_id: int, changes: DataFrame, combine: Combine) -> DataFrame:
         """Replace the segments that ``changes`` names by ``combine(their rows, changes)``.
 
         ``combine`` may add and alter rows but not remove them. Returns the new segments' rows.
         """
-        marker = f"_batch_{batch_id}"
-        if not self._is_marked(self._staging, marker):
-            touched = [row[SEGMENT] for row in changes.select(SEGMENT).distinct().collect()]
-            merged = combine(self.read(touched), changes).select(self._schema.names)
-            if len(touched) > _FEW_SEGMENTS:
-                merged = _by_segment(merged)
-            _write_marked(merged, self._output.path(self._staging), marker)
-        staged = read_stored(self._output, self._staging, self._schema)
-        overwrite_segments(staged, self._output.path(self._name))
-        return staged
+        if self._manifest.batch_id != batch_id:
+            self._apply(batch_id, changes, combine)
+        return self.read(self._manifest.changed)
+
+    def _apply(self, batch_id: int | None, changes: DataFrame, combine: Combine) -> None:
+        old = self._manifest
+        spans = changes.groupBy(SEGMENT).agg(F.array(F.min(self._key), F.max(self._key)))
+        touched = dict(spans.collect())
+        spare = {segment: 1 - old.sides.get(segment, 1) for segment in touched}
+        written = self._write(combine(self.read(touched), changes), spare)
+        keys = {segment: touched[segment] + old.key_ranges.get(segment, []) for segment in written}
+        new = replace(
+            old,
+            version=old.version + 1,
+            batch_id=batch_id,
+            changed=written,
+            sides=old.sides | {segment: spare[segment] for segment in written},
+            key_ranges=old.key_ranges | {at: [min(own), max(own)] for at, own in keys.items()},
+        )
+        new.publish(self._spark, self._path)
+        self._manifest = new
+
+    def _write(self, rows: DataFrame, sides: dict[int, int]) -> list[int]:
+        """Write each segment to the given side of it, and return the segments that had rows."""
+        rows = rows.select(self._schema.names)
+        if len(sides) > _FEW_SEGMENTS:
+            rows = _by_segment(rows)
+        on_second = F.col(SEGMENT).isin([segment for segment, side in sides.items() if side])
+        rows = rows.withColumn(SIDE, on_second.cast("int"))
+        overwrite_segments(rows, storage.join(self._path, ROWS_FOLDER), SIDE)
+        folders = {segment: side_path(self._path, segment, side) for segment, side in sides.items()}
+        return [at for at, folder in folders.items() if storage.exists(self._spark, folder)]

@@ -13,9 +13,10 @@ from stopcast.operators.labels import COUNT_ORDER
 from stopcast.operators.metrics import error_metrics
 from stopcast.schema import MODEL_FEATURES, PREDICTION, ROW_ID, TARGET
 from stopcast.sources.outputs import OutputFolder
+from stopcast.sources.segmented import SEGMENT
 from stopcast.sources.tables import COUNTS, PENDING_VISITS
 from stopcast.streaming.fitted import lasting_baseline, lasting_scaler
-from stopcast.streaming.merging import SEGMENT, MergedTable, Segments, overwrite_segments
+from stopcast.streaming.merging import MergedTable, Segments, overwrite_segments
 from stopcast.streaming.runner import for_each_batch, read_stored, stream_table
 
 

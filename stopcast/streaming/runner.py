@@ -59,8 +59,16 @@ def for_each_batch(
     handle: Callable[[DataFrame, int], None],
     mode: str = "append",
 ) -> None:
-    """Hand every new batch and its number to ``handle``, which may see the last one again."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
+    """Hand every new batch and its number to ``handle``, which may see the last one again.
+
+    Tables that ``handle`` materialises last only as long as its batch.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with storage.passing_tables(output.spark):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(run).trigger(availableNow=True)
     with _default_setting(output.spark, _STATE_STORE_SETTING, _STATE_ON_DISK):
         query = writer.start(checkpointLocation=output.path("checkpoint"))
     try:

@@ -11,10 +11,11 @@ from stopcast.operators.joins import lookup
 from stopcast.operators.labels import COUNT_ORDER, current_reports, winning_counts
 from stopcast.schema import KEY, PREDICTION, ROW_ID, TARGET
 from stopcast.sources.outputs import OutputFolder
+from stopcast.sources.segmented import SEGMENT
 from stopcast.sources.tables import COUNTS, PENDING_VISITS, read_table
 from stopcast.streaming.distinct import first_arrivals
 from stopcast.streaming.fitted import lasting_baseline
-from stopcast.streaming.merging import SEGMENT, MergedTable, Segments
+from stopcast.streaming.merging import MergedTable, Segments
 from stopcast.streaming.runner import for_each_batch, quarantine_batch, stream_table
 
 _COUNT_COLUMNS = (*COUNT_ORDER, TARGET)
@@ -28,19 +29,23 @@ def upsert_predictions(
     An older report that arrives late never replaces a newer one, so the table ends up the same in
     whatever order the reports come.
 
+    Only segments whose range of keys meets a batch's are searched for its keys, so old ones are
+    left unread as long as keys grow with time.
+
     Reports without a key go to the table ``quarantine``.
     """
     output = OutputFolder(spark, output_dir)
     scored = score(lasting_baseline(tables, output), stream_table(spark, tables, PENDING_VISITS))
     columns = [KEY, ROW_ID, "reported_at", PREDICTION]
-    table = MergedTable(output, "predictions", scored.select(columns).schema)
+    table = MergedTable(output, "predictions", scored.select(columns).schema, KEY)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         quarantine_batch(batch.where(F.col(KEY).isNull()), output, batch_id)
         reports = current_reports(batch.select(columns))
         # A key stays in the segment where it was first stored. The semi join lets Spark find the
         # keys of a small batch without shuffling the stored ones.
-        homes = table.read().select(KEY, SEGMENT).join(reports, KEY, "left_semi")
+        stored = table.read(table.segments_for(batch)).select(KEY, SEGMENT)
+        homes = stored.join(reports, KEY, "left_semi")
         changes = (
             reports.join(homes, KEY, "left")
             .withColumn(SEGMENT, F.coalesce(SEGMENT, segments.of_row()))

@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
@@ -13,6 +14,10 @@ from stopcast.models.base import score
 from stopcast.models.forest_model import ForestLimits, load_forest
 from stopcast.models.presets import DEPTH10_FOREST
 from stopcast.schema import KEY, PREDICTION, ROW_ID, TARGET, UNLABELLED_COLUMNS, VISIT_COLUMNS
+from stopcast.sources import storage
+from stopcast.sources.inputs import load_visits
+from stopcast.sources.outputs import OutputFolder
+from stopcast.sources.segmented import SEGMENT, Manifest, read_segmented, side_path
 from stopcast.sources.tables import COUNTS, DELIVERIES, PAST_VISITS, PENDING_VISITS, read_table
 from stopcast.streaming import (
     feeds,
@@ -99,17 +104,19 @@ def test_a_merge_that_is_stopped_halfway_is_completed(spark, tmp_path, monkeypat
     feed = arrivals(tmp_path / "in", order)
     next(feed)
     job(spark, tmp_path / "in", tmp_path / "out")
+    before = rows_of(read_segmented(spark, tmp_path / "out" / table).selectExpr("hash(*)"))
     list(feed)
 
-    def lose_a_segment_and_stop(*_):
-        for part in (tmp_path / "out" / table / "segment=1").glob("*.parquet"):
+    def lose_a_segment_and_stop(manifest, _, path):
+        for part in Path(side_path(path, 1, manifest.sides[1])).glob("*.parquet"):
             part.unlink()
         raise OSError("stopped for the test")
 
     with monkeypatch.context() as patch:
-        patch.setattr(merging, "overwrite_segments", lose_a_segment_and_stop)
+        patch.setattr(Manifest, "publish", lose_a_segment_and_stop)
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             job(spark, tmp_path / "in", tmp_path / "out")
+    assert_rows(read_segmented(spark, tmp_path / "out" / table).selectExpr("hash(*)"), before)
     assert_matches_sql(job(spark, tmp_path / "in", tmp_path / "out"), tmp_path / "in", sql)
 
 
@@ -126,7 +133,7 @@ def test_a_late_file_counts_however_old_its_date_is(spark, tmp_path):
 def test_a_batch_may_touch_many_segments(spark, awkward_tables, tmp_path):
     result = merge_late_counts(spark, awkward_tables, tmp_path, segments=merging.Segments(100, 9))
     assert_matches_sql(result, awkward_tables, upserts_sql.COUNTED_VISITS)
-    assert len(list((tmp_path / "visits").glob("segment=*"))) == 9
+    assert len(list((tmp_path / "visits").rglob("segment=*"))) == 9
 
 
 def test_a_merge_rewrites_only_the_segments_it_touches(spark, tmp_path):
@@ -137,15 +144,31 @@ def test_a_merge_rewrites_only_the_segments_it_touches(spark, tmp_path):
     for counts in (~recent, recent):
         add_part(tmp_path / "in", COUNTS, tables[COUNTS].filter(counts))
         merge_late_counts(spark, tmp_path / "in", tmp_path / "out")
-        files.append(set((tmp_path / "out" / "visits").glob("*/*.parquet")))
-    assert {file.parent.name for file in files[0] ^ files[1]} == {"segment=1"}
+        files.append(set((tmp_path / "out" / "visits").rglob("*.parquet")))
+    assert {file.parents[1].name for file in files[0] ^ files[1]} == {"segment=1"}
+
+
+def test_new_keys_neither_read_nor_rewrite_old_segments(spark, tmp_path):
+    def reports(first):
+        rows = spark.range(first, first + 400).selectExpr(f"id AS {ROW_ID}", f"string(id) AS {KEY}")
+        return rows.withColumn(SEGMENT, merging.Segments(span=400).of_row())
+
+    schema = reports(0).drop(SEGMENT).schema
+    for batch_id, first in enumerate([2000, 2400, 2800]):
+        table = merging.MergedTable(OutputFolder(spark, tmp_path), "reports", schema, KEY)
+        assert table.segments_for(reports(first)) == []
+        table.merge(batch_id, reports(first), lambda old, new: old.unionByName(new))
+    assert table.segments_for(reports(2700)) == [6, 7]
+    assert table.segments_for(reports(0).limit(0)) == []
+    every_file = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))
+    assert every_file.count() == table.read().count() == 1200
 
 
 def test_merged_visits_keep_their_features_and_unusable_counts_are_set_aside(
     spark, awkward_tables, tmp_path
 ):
     merge_late_counts(spark, awkward_tables, tmp_path)
-    stored = spark.read.parquet(str(tmp_path / "visits")).select(
+    stored = load_visits(spark, tmp_path / "visits", PAST_VISITS).select(
         ROW_ID, *UNLABELLED_COLUMNS, "reported_at"
     )
     assert read_table(spark, awkward_tables, PENDING_VISITS).exceptAll(stored).isEmpty()
@@ -219,6 +242,16 @@ def test_a_resumed_stream_scores_with_the_model_it_began_with(
     assert_rows(result, rows_of(at_once.select(result.columns)))
 
 
+def test_a_batch_leaves_no_scratch_tables(spark, small_tables, tmp_path):
+    files, stream = [], runner.stream_table(spark, small_tables, PENDING_VISITS)
+    runner.for_each_batch(
+        stream,
+        OutputFolder(spark, tmp_path),
+        lambda batch, _: files.extend(storage.materialize(batch).inputFiles()),
+    )
+    assert files and not any(storage.exists(spark, file) for file in files)
+
+
 @pytest.mark.parametrize("name", ["predictions", "matches", "shift"])
 def test_a_resumed_stream_keeps_the_fit_it_began_with(
     spark, awkward_tables, small_tables, tmp_path, name
