@@ -1,11 +1,14 @@
 """Training a random forest in which every tree sees a bootstrap of the whole table.
 
-The method follows PLANET (Panda et al., VLDB 2009) and grows each tree in two phases.
+The method follows PLANET (Panda et al., VLDB 2009) and grows each tree in up to three phases.
 
 *Trunk.* While a node is too large for one task, it is split from histograms: tasks add up the
 histograms of all such nodes of all trees over their own blocks, a shuffle brings each node's
 histograms together, and only the chosen splits are collected. One pass splits a whole level.
 
+*Limbs.* A trunk ends where one of its levels would no longer fit one pass, or the trunks one
+broadcast. Nodes that are still large then go on in tables; see ``stopcast.models.limbs``.
+
 *Branches.* The cells of each node that has become small are shuffled to one task, which grows the
 rest of that subtree. Deep trees thus take a few passes instead of one per level, and their nodes
 are never in one place unless there are few of them.
@@ -18,7 +21,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -39,6 +42,7 @@ from stopcast.models.forest_model import (
     subtree_table,
 )
 from stopcast.models.forest_tasks import ForestTasks, histogram_bytes
+from stopcast.models.limbs import grow_limbs
 from stopcast.sources.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -86,7 +90,8 @@ class RandomForest(TreeLearner):
         for wave in waves:
             growth = _Growth(self, table, wave, gains)
             growth.grow_trunks()
-            if len(waves) == 1 and growth.node_bound() <= self.limits.compact_nodes:
+            is_small = not growth.large and growth.node_bound() <= self.limits.compact_nodes
+            if len(waves) == 1 and is_small:
                 whole_trees = growth.collect_trees()
                 return CompactForest(_summarise(table, gains), whole_trees)
             stored.append(growth.store_subtrees())
@@ -132,15 +137,25 @@ class _Growth:
         )
 
     def grow_trunks(self) -> None:
-        """Split nodes from histograms until every open node is small enough for one task."""
+        """Split level after level until all open nodes are small, or the trunks are full."""
         per_pass = max(1, self.forest.limits.histogram_bytes // histogram_bytes(self.n_features))
-        while self.large:
-            nodes, self.large = self.large[:per_pass], self.large[per_pass:]
-            log.info("Splitting %d large nodes of %d trees", len(nodes), len(self.trunks))
-            tasks = self._tasks(nodes, min(task_slots(self.spark), len(nodes)))
-            splits = tasks.splits(self.blocks).collect()
-            tasks.plan.destroy()
-            self._apply_splits(nodes, {(row.tree, row.node): row for row in splits})
+        while self.large and self._has_room(per_pass):
+            level, self.large = self.large, []
+            for first in range(0, len(level), per_pass):
+                self._split(level[first : first + per_pass])
+
+    def _has_room(self, per_pass: int) -> bool:
+        """Whether each tree's next level fits one pass, and all trunks one broadcast after it."""
+        widest = max(Counter(node.tree for node in self.large).values())
+        n_nodes = sum(map(len, self.trunks.values())) + 2 * len(self.large)
+        return widest <= per_pass and n_nodes <= self.forest.limits.trunk_nodes
+
+    def _split(self, nodes: Sequence[_OpenNode]) -> None:
+        log.info("Splitting %d large nodes of %d trees", len(nodes), len(self.trunks))
+        tasks = self._tasks(nodes, min(task_slots(self.spark), len(nodes)))
+        splits = tasks.splits(self.blocks).collect()
+        tasks.plan.destroy()
+        self._apply_splits(nodes, {(row.tree, row.node): row for row in splits})
 
     def _apply_splits(self, nodes: Sequence[_OpenNode], splits: dict[tuple, Row]) -> None:
         new_values = defaultdict(list)
@@ -165,7 +180,7 @@ class _Growth:
             self.trunks[tree] = np.concatenate([trunk, trees.leaves(values, len(trunk))])
 
     def node_bound(self) -> float:
-        """The most nodes that the finished trees can have."""
+        """The most nodes that the trunks and the branches of their small leaves can have."""
         most_leaves = (
             min(2**node.levels_left, node.rows / self.forest.min_leaf) for node in self.small
         )
@@ -180,14 +195,21 @@ class _Growth:
     def collect_trees(self) -> list[np.ndarray]:
         """Grow the branches and graft them onto their trunks."""
         branches = defaultdict(dict)
-        for tree, node, nodes, gains in sorted(self._branches().collect()):
+        grown = self._branches().select("tree", "node", "nodes", "gains")
+        for tree, node, nodes, gains in sorted(grown.collect()):
             branches[tree][node] = np.frombuffer(nodes, trees.NODE)
             self.gains[tree] += gains
         return [trees.graft(trunk, branches[tree]) for tree, trunk in self.trunks.items()]
 
     def store_subtrees(self) -> DataFrame:
-        """Grow the branches into a table, and add the trunks to it."""
+        """Grow the limbs and branches into a table, and add the trunks to it."""
         branches = materialize(self._branches())
+        if self.large:
+            log.info("Growing limbs from %d large nodes", len(self.large))
+            tasks = self._tasks(self.large, n_partitions=1)
+            limbs = grow_limbs(tasks, self.blocks, self.forest.limits.branch_cells)
+            tasks.plan.destroy()
+            branches = branches.union(limbs)
         totals = branches.selectExpr("tree", "posexplode(gains)").groupBy("tree", "pos").sum("col")
         for tree, feature, gain in totals.collect():
             self.gains[tree, feature] += gain

@@ -21,18 +21,20 @@ from pyspark.sql import functions as F
 
 from stopcast.models import trees
 from stopcast.models.binning import Binner, from_patterns, in_blocks, to_patterns
+from stopcast.models.limbs import PATTERN_PARCELS, PLACE, descend_limbs
 from stopcast.operators.joins import lookup
 from stopcast.schema import RAW_PREDICTION
 from stopcast.sources import storage
 from stopcast.sources.tables import small_table
 from stopcast.validation import InputError
 
-# Node 0 of a tree holds its trunk; any other row holds the branch below that node of the trunk.
-_SUBTREE_SCHEMA = "tree long, node long, nodes binary"
+# Node 0 of a tree holds its trunk; any other row holds a fork or branch below that node of it.
+_SUBTREE_SCHEMA = "tree long, node long, path string, nodes binary, is_fork boolean"
 # The summary lies among the trees and is written last, so it vouches for them.
 _TREES_FOLDER = "trees"
 _SUMMARY_FILE = f"{_TREES_FOLDER}/_forest.json"
 _PATTERN = "_pattern"
+_VOTE_SCHEMA = f"{_PATTERN} binary, vote double"
 _VOTE_STEP = 2.0**-30
 
 
@@ -42,7 +44,7 @@ class ForestLimits:
 
     ``branch_cells``: the most cells from which one task grows a subtree.
     ``histogram_bytes``: the most memory that a task gives to histograms in one pass.
-    ``trunk_nodes``: the most trunk nodes that are broadcast together, unless one trunk has more.
+    ``trunk_nodes``: the most trunk nodes that are collected or broadcast together.
     ``compact_nodes``: the most nodes of a forest that is broadcast whole.
     """
 
@@ -51,6 +53,10 @@ class ForestLimits:
     trunk_nodes: int = 4_000_000
     compact_nodes: int = 4_000_000
 
+    def __post_init__(self):
+        if self.trunk_nodes < 3:
+            raise ValueError("trunk_nodes must leave room for a root and its two children")
+
     def waves(self, n_trees: int, nodes_per_trunk: int) -> list[range]:
         """The trees in groups whose trunks fit one broadcast."""
         size = max(1, self.trunk_nodes // nodes_per_trunk)
@@ -75,7 +81,7 @@ class ForestSummary:
 
 def subtree_table(spark: SparkSession, trunks: Mapping[int, np.ndarray]) -> DataFrame:
     """Trunks, or whole trees, as rows of a table of subtrees."""
-    rows = [(tree, 0, nodes.tobytes()) for tree, nodes in trunks.items()]
+    rows = [(tree, 0, "", nodes.tobytes(), False) for tree, nodes in trunks.items()]
     return small_table(spark, rows, _SUBTREE_SCHEMA)
 
 
@@ -119,6 +125,8 @@ def load_forest(spark: SparkSession, path: str) -> ForestModel:
     summary = ForestSummary(**{**saved, "binner": Binner(**saved["binner"])})
     subtrees = spark.read.schema(_SUBTREE_SCHEMA).parquet(storage.join(path, _TREES_FOLDER))
     if waves:
+        # A forest that was saved without these two columns has no limbs.
+        subtrees = subtrees.fillna({"path": "", "is_fork": False})
         return StoredForest(summary, subtrees, [range(*wave) for wave in waves])
     whole_trees = [np.frombuffer(row.nodes, trees.NODE) for row in sorted(subtrees.collect())]
     return CompactForest(summary, whole_trees)
@@ -164,24 +172,26 @@ class StoredForest(ForestModel):
         return lookup(keyed, predictions, _PATTERN).drop(_PATTERN)
 
     def _votes_of(self, wave: range, patterns: DataFrame, scratch: storage.Scratch) -> DataFrame:
-        """Send the patterns down a wave's trunks and past its branches, and store their votes.
+        """Send the patterns down a wave's trunks, limbs and branches, and store their votes.
 
         The trunks are released before the next wave's are fetched.
         """
         subtrees = self.subtrees.where(F.col("tree").between(wave.start, wave.stop - 1))
         trunks = {row.tree: row.nodes for row in subtrees.where("node = 0").collect()}
         shared = patterns.sparkSession.sparkContext.broadcast(trunks)
-        parcels = patterns.mapInArrow(
-            partial(_send_down_trunks, shared), "tree long, node long, value double, bins binary"
-        )
-        vote = partial(_vote_in_branches, len(self.summary.binner.features))
-        votes = (
-            parcels.unionByName(subtrees.where("node > 0"), allowMissingColumns=True)
-            .repartition("tree", "node")
-            .sortWithinPartitions("tree", "node", F.col("nodes").isNull())
-            .mapInArrow(vote, f"{_PATTERN} binary, vote double")
-        )
-        sums = scratch.keep(votes.groupBy(_PATTERN).agg(F.sum("vote").alias("vote")))
+        parcels = patterns.mapInArrow(partial(_send_down_trunks, shared), PATTERN_PARCELS)
+        forks, branches = subtrees.where("is_fork"), subtrees.where("node > 0 AND NOT is_fork")
+        (n_levels,) = forks.selectExpr("ifnull(max(length(path)) + 1, 0)").first()
+        n_features = len(self.summary.binner.features)
+        with storage.Scratch(patterns.sparkSession) as on_the_way:
+            votes = (
+                descend_limbs(parcels, forks, n_levels, n_features, on_the_way)
+                .unionByName(branches.drop("is_fork"), allowMissingColumns=True)
+                .repartition(*PLACE)
+                .sortWithinPartitions(*PLACE, F.col("nodes").isNull())
+                .mapInArrow(partial(_vote_in_branches, n_features), _VOTE_SCHEMA)
+            )
+            sums = scratch.keep(votes.groupBy(_PATTERN).agg(F.sum("vote").alias("vote")))
         shared.destroy()
         return sums
 
@@ -199,8 +209,9 @@ def _send_down_trunks(trunks: Broadcast, batches) -> Iterator[pa.RecordBatch]:
                 {
                     "tree": tree,
                     "node": node,
+                    "path": "",
                     "value": trunk["value"][node],
-                    "bins": bins.take(positions, axis=1).tobytes(),
+                    "data": bins.take(positions, axis=1).tobytes(),
                 }
                 for node, positions in trees.positions_by_leaf(trees.descend(trunk, bins))
             ]
@@ -212,9 +223,9 @@ def _vote_in_branches(n_features: int, batches) -> Iterator[pa.RecordBatch]:
     place, branch = None, None
     for batch in batches:
         for row in batch.to_pylist():
-            if place != (row["tree"], row["node"]):
-                place, nodes = (row["tree"], row["node"]), row["nodes"]
+            if place != (own_place := [row[name] for name in PLACE]):
+                place, nodes = own_place, row["nodes"]
                 branch = np.frombuffer(nodes, trees.NODE) if nodes else trees.leaves([row["value"]])
-            if row["bins"]:
-                bins = np.frombuffer(row["bins"], np.uint8).reshape(n_features, -1)
+            if row["data"]:
+                bins = np.frombuffer(row["data"], np.uint8).reshape(n_features, -1)
                 yield pa.record_batch({_PATTERN: to_patterns(bins), "vote": _votes(branch, bins)})

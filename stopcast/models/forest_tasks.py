@@ -20,12 +20,14 @@ Batches = Iterator[pa.RecordBatch]
 # Per feature and bin, a histogram holds the weight, the weighted target and the rows. A cell's rows
 # only count up to ``SplitRule.telling_rows``, so that their sum is also a close bound on the cells.
 _LINES = 3
-_PIECE_SCHEMA = "tree long, node long, levels_left long, partition int, data binary"
+_PIECE_SCHEMA = "tree long, node long, path string, levels_left long, partition int, data binary"
 _SPLIT_SCHEMA = (
-    "tree long, node long, value double, gain double, feature long, cut long, "
+    "tree long, node long, path string, value double, gain double, feature long, cut long, "
     "child_values array<double>, child_rows array<double>"
 )
-_BRANCH_SCHEMA = "tree long, node long, nodes binary, gains array<double>"
+GROWN_SCHEMA = (
+    "tree long, node long, path string, nodes binary, is_fork boolean, gains array<double>"
+)
 
 
 def histogram_bytes(n_features: int) -> int:
@@ -33,6 +35,16 @@ def histogram_bytes(n_features: int) -> int:
     return 8 * _LINES * n_features * trees.MAX_BINS
 
 
+def add_to_histograms(histograms: np.ndarray, cells: Block, slots: np.ndarray) -> None:
+    """Add each cell to the histogram in its slot."""
+    lines, first_keys = cells.sums(), slots * trees.MAX_BINS
+    for feature, bins in enumerate(cells.bins):
+        keys = first_keys + bins
+        for line, values in enumerate(lines):
+            sums = np.bincount(keys, values, len(histograms) * trees.MAX_BINS)
+            histograms[:, line, feature] += sums.reshape(len(histograms), -1)
+
+
 @dataclass(frozen=True)
 class ForestTasks:
     """One pass over the blocks of a binned table.
@@ -51,23 +63,38 @@ class ForestTasks:
 
     def splits(self, blocks: DataFrame) -> DataFrame:
         """Each leaf's value and best split, whose gain is 0 if there is none."""
+        return self.splits_of(self._by_node(blocks.mapInArrow(self._add_histograms, _PIECE_SCHEMA)))
+
+    def branches(self, blocks: DataFrame) -> DataFrame:
+        """The subtree below each leaf, and its gain per feature."""
+        return self.branches_of(self._by_node(self.parcels(blocks)))
+
+    def parcels(self, blocks: DataFrame) -> DataFrame:
+        """The sampled cells of each leaf, in one piece per block."""
+        return blocks.mapInArrow(self._deal_cells, _PIECE_SCHEMA)
+
+    def splits_of(self, histograms: GroupedData) -> DataFrame:
+        """Like :meth:`splits`, from histograms that are grouped by node."""
 
         def choose(pieces: Batches) -> Batches:
             yield self._choose_split(pieces)
 
-        return self._by_node(blocks, self._add_histograms).applyInArrow(choose, _SPLIT_SCHEMA)
+        return histograms.applyInArrow(choose, _SPLIT_SCHEMA)
 
-    def branches(self, blocks: DataFrame) -> DataFrame:
-        """The subtree below each leaf, and its gain per feature."""
+    def branches_of(self, parcels: GroupedData) -> DataFrame:
+        """Like :meth:`branches`, from cells that are grouped by node."""
 
         def grow(pieces: pa.Table) -> pa.Table:
             return self._grow_branch(pieces)
 
-        return self._by_node(blocks, self._deal_cells).applyInArrow(grow, _BRANCH_SCHEMA)
+        return parcels.applyInArrow(grow, GROWN_SCHEMA)
+
+    def empty_histograms(self, n_nodes: int) -> np.ndarray:
+        """Zeros by node, line, feature and bin."""
+        return np.zeros((n_nodes, _LINES, self.n_features, trees.MAX_BINS))
 
-    def _by_node(self, blocks: DataFrame, make_pieces: Callable[[Batches], Batches]) -> GroupedData:
+    def _by_node(self, pieces: DataFrame) -> GroupedData:
         # The nodes are few and their work is known, so hashing would balance it needlessly badly.
-        pieces = blocks.mapInArrow(make_pieces, _PIECE_SCHEMA)
         dealt = pieces.repartitionById(self.n_partitions, "partition")
         return dealt.groupBy("partition", "tree", "node")
 
@@ -98,6 +125,7 @@ class ForestTasks:
             {
                 "tree": [tree] * len(data),
                 "node": nodes,
+                "path": [""] * len(data),
                 "levels_left": levels_left,
                 "partition": pa.array(partitions, pa.int32()),
                 "data": list(data.values()),
@@ -108,15 +136,9 @@ class ForestTasks:
         """One histogram per wanted leaf, over all of the task's blocks."""
         totals = {}
         for tree, sample, slots in self._samples(blocks):
-            n_nodes = len(self.plan.value[tree][1])
             if tree not in totals:
-                totals[tree] = np.zeros((n_nodes, _LINES, self.n_features, trees.MAX_BINS))
-            lines, first_keys = sample.sums(), slots * trees.MAX_BINS
-            for feature, bins in enumerate(sample.bins):
-                keys = first_keys + bins
-                for line, values in enumerate(lines):
-                    sums = np.bincount(keys, values, n_nodes * trees.MAX_BINS)
-                    totals[tree][:, line, feature] += sums.reshape(n_nodes, -1)
+                totals[tree] = self.empty_histograms(len(self.plan.value[tree][1]))
+            add_to_histograms(totals[tree], sample, slots)
         for tree, histograms in totals.items():
             yield self._pieces(tree, {slot: each.tobytes() for slot, each in enumerate(histograms)})
 
@@ -137,6 +159,7 @@ class ForestTasks:
         split = {
             "tree": tree,
             "node": node,
+            "path": first["path"][0].as_py(),
             "value": total.sum() / weight.sum(),
             "gain": gain if rows.sum() >= self.rule.min_split else 0.0,
             "feature": order[feature],
@@ -154,11 +177,11 @@ class ForestTasks:
 
     def _grow_branch(self, pieces: pa.Table) -> pa.Table:
         """Grow the subtree below one small node from all of its cells."""
-        tree, node, levels = (pieces[name][0].as_py() for name in ("tree", "node", "levels_left"))
+        (place,) = pieces.select(["tree", "node", "path"]).slice(0, 1).to_pylist()
         block = Block.concatenate(unpack(pieces.to_batches(), self.n_features))
-        order = self._feature_order(tree)
+        levels, order = pieces["levels_left"][0].as_py(), self._feature_order(place["tree"])
         nodes, gains = trees.grow(block.bins, block.sums(), levels, self.rule, order)
         by_feature = np.bincount(nodes["feature"], gains, self.n_features)
         return pa.Table.from_pylist(
-            [{"tree": tree, "node": node, "nodes": nodes.tobytes(), "gains": by_feature}]
+            [{**place, "nodes": nodes.tobytes(), "is_fork": False, "gains": by_feature}]
         )

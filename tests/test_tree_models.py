@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from stopcast.models import binning, boosting, presets
+from stopcast.models import binning, boosting, presets, trees
 from stopcast.models.binning import binned
 from stopcast.models.boosting import Boosting
 from stopcast.models.forest import RandomForest
@@ -75,6 +75,42 @@ def test_limits_and_partitioning_do_not_change_a_forest(spark, tmp_path):
     assert predictions(reseeded, table).tolist() != expected.tolist()
 
 
+def test_a_forest_with_limbs_is_the_same_and_keeps_its_trunks_bounded(spark, tmp_path):
+    table, unseen = (as_table(spark, *noisy_rows(600, seed)) for seed in (5, 6))
+    forest, limits = RandomForest(n_trees=2, depth=7), replace(TIGHT, branch_cells=40, trunk_nodes=7)
+    compact = forest.fit(table, FEATURES)
+    replace(forest, limits=limits).fit(table, FEATURES).save(spark, str(tmp_path))
+    stored = load_forest(spark, str(tmp_path))
+
+    assert not stored.subtrees.where("is_fork AND length(path) > 0").isEmpty()
+    sizes = dict(stored.subtrees.where("node = 0").select("tree", F.length("nodes")).collect())
+    for wave in stored.waves:
+        assert sum(map(sizes.get, wave)) <= limits.trunk_nodes * trees.NODE.itemsize
+    assert predictions(stored, unseen).tolist() == predictions(compact, unseen).tolist()
+    assert stored.summary.shares == pytest.approx(compact.summary.shares)
+
+
+def test_four_times_the_cells_cost_four_times_the_reads(spark, monkeypatch):
+    reads, from_bytes = spark.sparkContext.accumulator(0), binning.Block.from_bytes.__func__
+
+    def counting(cls, packed, n_features):
+        block = from_bytes(cls, packed, n_features)
+        reads.add(block.bins.shape[1])
+        return block
+
+    monkeypatch.setattr(binning.Block, "from_bytes", classmethod(counting))
+    # A pass has room for one node here, so passes alone would read the table once per large node.
+    limits = ForestLimits(branch_cells=100, histogram_bytes=1)
+    forest, reads_per_cell = RandomForest(1, depth=5, bootstrap=False, limits=limits), []
+    for n_rows in (1_000, 4_000):
+        with binned(as_table(spark, *noisy_rows(n_rows, seed=7)), FEATURES) as table:
+            reads.value = 0
+            forest.fit_binned(table)
+            reads_per_cell.append(reads.value / table.n_cells)
+    assert forest.depth < reads_per_cell[1] <= 2 * forest.depth + 1
+    assert reads_per_cell[1] < 1.2 * reads_per_cell[0]
+
+
 def test_a_stored_forest_scores_a_much_repeated_row_in_many_tasks(spark):
     x, y = noisy_rows(300, seed=8)
     forest = RandomForest(n_trees=2, depth=4, limits=ForestLimits(compact_nodes=0))
