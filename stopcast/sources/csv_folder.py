@@ -4,14 +4,18 @@ Quoted cells may hold line breaks, so a reader that starts in the middle of a fi
 where records begin. Large files are therefore read as chunks of whole lines, and every chunk
 is outlined twice: as if it began outside a quoted cell, and as if inside one. A window over
 these small outlines then tells which is true, and how many records came before.
+
+In UTF-16 the byte of a line feed also occurs inside other characters. Such chunks are first cut
+anew at true line ends, which their offsets in the file reveal, and recoded as UTF-8.
 """
 
 from __future__ import annotations
 
+import codecs
 import logging
 import re
 from collections.abc import Iterator
-from itertools import count, groupby
+from itertools import count, groupby, product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -40,6 +44,8 @@ _CHUNK_SCHEMA = (
     "from_outside struct<ends_inside: boolean, records: long>, "
     "from_inside struct<ends_inside: boolean, records: long>"
 )
+_RAW_CHUNK_SCHEMA = f"{_CHUNK_SCHEMA}, file_size long, wide_line_ends array<long>"
+_WIDE_CODECS = ("utf-16-le", "utf-16-be")
 
 
 def read_csv_files(
@@ -52,7 +58,7 @@ def read_csv_files(
 
     The columns are ``file_id`` (from 1, in order of path), ``file_name``, ``encoding``,
     ``file_bytes`` and ``records_before``. Each piece of a large file begins with its header.
-    Unless an encoding is given, each file's own is detected. UTF-16 files are always read whole.
+    Unless an encoding is given, each file's own is detected. Pieces of UTF-16 files are in UTF-8.
     A quote that stays open for over ``MAX_PIECE_BYTES`` is an error that names its file.
     """
     _report_other_files(spark, path)
@@ -62,18 +68,9 @@ def read_csv_files(
     if not largest:
         raise InputError(f"the input is empty: there are no CSV records at {path}")
 
-    whole, pieces = F.col("length") <= whole_file_bytes, None
+    files = _whole_files(spark, path, whole_file_bytes, encoding)
     if largest > whole_file_bytes:
-        chunks = storage.materialize(_read_chunks(spark, path, whole_file_bytes))
-        wide = chunks.where(F.col("encoding") == "utf-16").select("file_name").collect()
-        is_wide = F.col("file_name").isin([row.file_name for row in wide])
-        whole, pieces = whole | is_wide, _join_chunks(chunks.where(~is_wide))
-
-    files = _whole_files(spark, path, whole)
-    if pieces is not None:
-        files = files.unionByName(pieces)
-    if encoding:
-        files = files.withColumn("encoding", F.lit(encoding))
+        files = files.unionByName(_pieces(spark, path, whole_file_bytes, encoding))
     numbered = with_row_numbers(listing.select("file_name"), ["file_name"], "file_id")
     strategy = "broadcast" if path_bytes <= _BROADCAST_PATH_BYTES else "shuffle_hash"
     return files.join(numbered.hint(strategy), "file_name")
@@ -94,16 +91,20 @@ def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
 
 
-def _whole_files(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
+def _encoding(data: Column, given: str | None) -> Column:
+    return F.lit(given) if given else detect_encoding(data)
+
+
+def _whole_files(spark: SparkSession, path: str, up_to: int, encoding: str | None) -> DataFrame:
     """Conditions on the metadata are applied to the listing, so other files are never opened."""
     return (
         _reader(spark, path)
         .load(str(path), "binaryFile")
         .selectExpr("_metadata.file_path AS file_name", "_metadata.file_size AS length", "content")
-        .where(wanted)
+        .where(F.col("length") <= up_to)
         .select(
             "file_name",
-            detect_encoding(F.col("content")).alias("encoding"),
+            _encoding(F.col("content"), encoding).alias("encoding"),
             F.col("content").alias("file_bytes"),
             F.lit(0).cast("long").alias("records_before"),
         )
@@ -118,37 +119,122 @@ def _outline(data: bytes) -> dict:
     return {"ends_inside": ends_inside, "records": records}
 
 
+def _chunk(file_name: str, block_start: int, chunk_no: int, data: bytes) -> dict:
+    first_record = block_start == 0 and _FIRST_RECORD.search(data)
+    return {
+        "file_name": [file_name],
+        "block_start": [block_start],
+        "chunk_no": [chunk_no],
+        "data": [data],
+        "first_record": pa.array([first_record[0] if first_record else None], pa.binary()),
+        "from_outside": [_outline(data)],
+        "from_inside": [_outline(b'"' + data)],
+    }
+
+
+def _wide_line_ends(data: bytes) -> Iterator[int | None]:
+    """Where the first line would end in each of ``_WIDE_CODECS``, at an even and an odd offset."""
+    is_possible = b"\0" in data
+    for codec, parity in product(_WIDE_CODECS, (0, 1)):
+        line_feed = "\n".encode(codec)
+        at = data.find(line_feed) if is_possible else -1
+        while at >= 0 and at % 2 != parity:
+            at = data.find(line_feed, at + 1)
+        yield at + 2 if at >= 0 else None
+
+
 def _chunks_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = {}
     for batch in batches:
         rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
-        for (file_name, block_start), lines in groupby(rows, key=lambda row: row[:2]):
+        for (file_name, file_size, block_start), lines in groupby(rows, key=lambda row: row[:3]):
             chunk_no = next(numbers.setdefault((file_name, block_start), count()))
             data = b"".join(line + b"\n" for *_, line in lines)
-            first_record = block_start == 0 and _FIRST_RECORD.search(data)
-            chunk = {
-                "file_name": [file_name],
-                "block_start": [block_start],
-                "chunk_no": [chunk_no],
-                "data": [data],
-                "first_record": pa.array([first_record[0] if first_record else None], pa.binary()),
-                "from_outside": [_outline(data)],
-                "from_inside": [_outline(b'"' + data)],
-            }
-            yield pa.record_batch(chunk)
-
-
-def _read_chunks(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
+            chunk = _chunk(file_name, block_start, chunk_no, data)
+            line_ends = pa.array([list(_wide_line_ends(data))], pa.list_(pa.int64()))
+            yield pa.record_batch({**chunk, "file_size": [file_size], "wide_line_ends": line_ends})
+
+
+def _read_chunks(
+    spark: SparkSession, path: str, larger_than: int, encoding: str | None
+) -> DataFrame:
     chunks = (
         _reader(spark, path)
         .text(str(path), lineSep="\n")
         .where(F.col("_metadata.file_size") > larger_than)
-        .selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
-        .mapInArrow(_chunks_of_lines, _CHUNK_SCHEMA)
+        .selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_size",
+            "_metadata.file_block_start",
+            "binary(value)",
+        )
+        .mapInArrow(_chunks_of_lines, _RAW_CHUNK_SCHEMA)
     )
     # Only at the very start of a file are the bytes of a byte-order mark really one.
     data = F.expr("if(block_start = 0 AND chunk_no = 0, data, concat(binary(' '), data))")
-    return chunks.withColumns({"encoding": detect_encoding(data), "n_bytes": F.length("data")})
+    own, by_mark = F.col("encoding"), "if(startswith(data, X'FEFF'), 'utf-16-be', 'utf-16-le')"
+    wide_codec = F.when(own == "utf-16", F.expr(by_mark)).when(own.isin(*_WIDE_CODECS), own)
+    given = encoding and codecs.lookup(encoding).name
+    chunks = chunks.withColumn("encoding", _encoding(data, given))
+    return chunks.withColumns({"n_bytes": F.length("data"), "wide_codec": wide_codec})
+
+
+def _wide_cuts(chunks: DataFrame) -> DataFrame:
+    """For each chunk: its file's ``wide_codec``, its ``offset``, and its first true line end.
+
+    The bytes up to that ``cut`` complete the run of lines numbered ``run_no``; the rest begin the
+    next run. A chunk without a line end has no cut.
+    """
+    in_order = Window.partitionBy("file_name").orderBy("block_start", "chunk_no")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    codec_no = F.array_position(F.lit(list(_WIDE_CODECS)), F.col("wide_codec")) - 1
+    return (
+        chunks.withColumn("wide_codec", F.first("wide_codec").over(in_order))
+        .withColumn("offset", F.zeroifnull(F.sum("n_bytes").over(before)))
+        .withColumn("cut", F.col("wide_line_ends")[2 * codec_no + F.col("offset") % 2])
+        .withColumn("run_no", F.count("cut").over(before))
+        .select(*_CHUNK_KEY, "n_bytes", "wide_codec", "offset", "cut", "run_no")
+    )
+
+
+def _recode(fragments: pa.Table) -> pa.Table:
+    (run,) = fragments.select(["file_name", "run_no", "wide_codec"]).slice(0, 1).to_pylist()
+    data = b"".join(fragments.sort_by("offset")["data"].to_pylist())
+    text = data.decode(run["wide_codec"], "replace")
+    if run["run_no"] == 0:
+        text = text.removeprefix("\ufeff")
+    lines = (text.removesuffix("\n") + "\n").encode()
+    return pa.table(_chunk(run["file_name"], 0, run["run_no"], lines))
+
+
+def _in_utf8(chunks: DataFrame) -> DataFrame:
+    """The same files, with the chunks of those in UTF-16 cut at true line ends and recoded."""
+    cuts = storage.materialize(_wide_cuts(chunks).where("wide_codec IS NOT NULL"))
+    unbroken = cuts.where("cut IS NULL").groupBy("file_name", "run_no").sum("n_bytes")
+    if runaway := unbroken.where(F.col("sum(n_bytes)") > MAX_PIECE_BYTES).first():
+        raise InputError(f"a line of {runaway.file_name} has over {MAX_PIECE_BYTES} bytes")
+
+    placed = chunks.select(*_CHUNK_KEY, "file_size", "data").join(cuts, list(_CHUNK_KEY))
+    # A file's last chunk was given a line feed that the file may lack.
+    real = F.expr("substring(data, 1, int(least(n_bytes, file_size - offset)))")
+    fragments = placed.withColumn("data", real).selectExpr(
+        "file_name",
+        "wide_codec",
+        "offset",
+        "stack(2, run_no, substring(data, 1, int(ifnull(cut, n_bytes))),"
+        " run_no + 1, substring(data, int(cut) + 1)) AS (run_no, data)",
+    )
+    runs = fragments.where("length(data) > 0").groupBy("file_name", "run_no")
+    recoded = runs.applyInArrow(_recode, _CHUNK_SCHEMA)
+    recoded = recoded.withColumns({"encoding": F.lit("utf-8"), "n_bytes": F.length("data")})
+    others = chunks.join(cuts.where("offset = 0"), "file_name", "anti")
+    return storage.materialize(recoded).union(others.select(recoded.columns))
+
+
+def _pieces(spark: SparkSession, path: str, larger_than: int, encoding: str | None) -> DataFrame:
+    chunks = storage.materialize(_read_chunks(spark, path, larger_than, encoding))
+    has_utf16 = not chunks.where("wide_codec IS NOT NULL").isEmpty()
+    return _join_chunks(_in_utf8(chunks) if has_utf16 else chunks)
 
 
 def _place_chunks(chunks: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Records out of delivered CSV files, given as a table with one row of ``file_bytes`` per file.
 
 Spark's CSV reader takes neither the legacy code pages nor a different header in each file, and it
-does not number records. So tasks decode and tokenise their files with Python's codecs and ``csv``
-module, and stream the records on in small batches. Everything else is done in Spark.
+does not number records. So tasks decode their files and parse them into columns with Arrow. Only
+ragged files go record by record through the ``csv`` module. Everything else is done in Spark.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from contextlib import contextmanager
 from functools import partial
 from itertools import islice, tee
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -38,6 +40,8 @@ SURPLUS = "cells"
 _LARGEST_VALUE_BYTES = 2**31 - 1
 _CODECS = {"empty": "ascii", "utf-8": "utf-8-sig"}
 _ROWS_PER_BATCH = 5_000
+# A larger file is streamed instead of being held as text and as columns at once.
+_COLUMNAR_BYTES = 64 << 20
 _FILE_COLUMNS = ("file_bytes", "encoding", "records_before")
 
 # A carriage return that ends no line is part of its cell, but the csv module takes it for a line
@@ -47,6 +51,8 @@ _HIDDEN_RETURN = "\udc0d"
 
 # Turns a file's lines of text, and the number of records that came before them, into rows.
 _Reader = Callable[[Iterator[str], int], Iterable[tuple]]
+# Turns a file's ``_FILE_COLUMNS`` into the same rows as columns, or gives None if it cannot.
+_Shortcut = Callable[[bytes | None, str, int], list[pa.Array] | None]
 
 
 def with_encoding(files: DataFrame, encoding: str | None = None) -> DataFrame:
@@ -84,6 +90,7 @@ def _read_files(
     read: _Reader,
     fields: dict[str, pa.DataType],
     rows_per_batch: int = _ROWS_PER_BATCH,
+    shortcut: _Shortcut | None = None,
 ) -> DataFrame:
     """The rows that ``read`` makes of each file, as the file's ``keep`` columns and ``fields``."""
     require_columns(files, [*keep, "encoding", "file_bytes"])
@@ -91,14 +98,24 @@ def _read_files(
         files = files.withColumn("records_before", F.lit(0))
     schema = StructType([*files.select(*keep).schema, *from_arrow_schema(pa.schema(fields))])
 
+    def beside_files(batch: pa.RecordBatch, positions, columns) -> pa.RecordBatch:
+        kept = (batch[name].take(pa.array(positions)) for name in keep)
+        return pa.record_batch([*kept, *columns], names=schema.names)
+
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if shortcut:
+                declined = []
+                for at in range(len(batch)):
+                    columns = shortcut(*(batch[name][at].as_py() for name in _FILE_COLUMNS))
+                    declined.append(columns is None)
+                    if columns and (n_records := len(columns[0])):
+                        yield beside_files(batch, np.full(n_records, at), columns)
+                batch = batch.filter(pa.array(declined, pa.bool_()))
             rows = _rows_of_files(read, batch)
             while some := list(islice(rows, rows_per_batch)):
                 positions, *values = zip(*some, strict=True)
-                kept = (batch[name].take(pa.array(positions)) for name in keep)
-                columns = [*kept, *map(pa.array, values, fields.values())]
-                yield pa.record_batch(columns, names=schema.names)
+                yield beside_files(batch, positions, map(pa.array, values, fields.values()))
 
     return files.select(*keep, *_FILE_COLUMNS).mapInArrow(in_batches, schema)
 
@@ -183,6 +200,45 @@ def _matched(columns: Sequence[str], lines: Iterator[str], records_before: int)
             yield record_no, *[None] * len(positions), cells
 
 
+def regular_cells(text: str) -> list[pa.Array] | None:
+    """CSV text as columns that begin with their header cell, or None if it is not that regular.
+
+    It is not if it is blank or ragged, or has what Arrow would misread: a carriage return that ends
+    no line, a NUL, or a leading byte-order mark that is part of the text.
+    """
+    if text.count("\r") > text.count("\r\n") or "\0" in text or text.startswith("\ufeff"):
+        return None
+    data = text.encode()
+    header, _ = _tokenise(map(bytes.decode, io.BytesIO(data)))
+    names = list(map(str, range(len(header))))
+    try:
+        table = arrow_csv.read_csv(
+            pa.py_buffer(data),
+            arrow_csv.ReadOptions(column_names=names, block_size=len(data) + 1, use_threads=False),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+        )
+    except pa.ArrowInvalid:
+        return None
+    return [column.combine_chunks() for column in table.columns]
+
+
+def _matched_columns(
+    columns: Sequence[str], data: bytes | None, encoding: str, records_before: int
+) -> list[pa.Array] | None:
+    if not data or len(data) > _COLUMNAR_BYTES:
+        return None
+    if not (cells := regular_cells(data.decode(_CODECS.get(encoding, encoding), "replace"))):
+        return None
+    by_name = {column[0].as_py(): column[1:] for column in reversed(cells)}
+    n_records = len(cells[0]) - 1
+    return [
+        pa.array(np.arange(n_records) + records_before + 1),
+        *(by_name.get(name, pa.nulls(n_records, pa.string())) for name in columns),
+        pa.nulls(n_records, pa.list_(pa.string())),
+    ]
+
+
 def _parse(files: DataFrame, columns: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
     """Every record. One with more cells than its header has them as ``cells``, and no columns."""
     require_columns(files, ["file_bytes"])
@@ -190,7 +246,9 @@ def _parse(files: DataFrame, columns: Mapping[str, str], keep: Sequence[str]) ->
         files = _share_large_files(files, keep)
     fields = {"record_no": pa.int64(), **dict.fromkeys(columns, pa.string())}
     fields[SURPLUS] = pa.list_(pa.string())
-    return _read_files(files, keep, partial(_matched, list(columns.values())), fields)
+    names = list(columns.values())
+    at_once = partial(_matched_columns, names)
+    return _read_files(files, keep, partial(_matched, names), fields, shortcut=at_once)
 
 
 def read_records(

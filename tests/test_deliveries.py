@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -152,10 +153,45 @@ def test_large_files_are_cut_at_record_boundaries(spark, tmp_path):
     with settings(spark, tiny_splits):
         files = read_csv_files(spark, tmp_path, whole_file_bytes=100)
     pieces = dict(files.groupBy("file_id").count().collect())
-    assert min(pieces[1], pieces[2]) > 50
+    assert min(pieces[1], pieces[2], pieces[3]) > 50
     assert_rows(read_records(files, ["a\nb", "c"]), expected)
 
 
+@pytest.mark.parametrize("given", [None, "UTF-16BE"])
+def test_large_utf16_files_are_cut_only_at_true_line_ends(spark, tmp_path, given):
+    # In UTF-16 these characters hold the bytes of a line feed, also across two of them.
+    decoys = "\u4e0a\u0a05\u4e00\u0a05\u0a0a\U0001f60a"
+    rng, expected = random.Random(2), []
+    kinds = product(["utf-16-be"] if given else ["utf-16-le", "utf-16-be"], ["", "\n", "\u4e00"])
+    for file_id, (codec, ending) in enumerate(kinds, 1):
+        text = large_text(rng).replace("plain", decoys) + ending
+        (tmp_path / f"{file_id}.csv").write_bytes(("\ufeff" * (not given) + text).encode(codec))
+        _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+        expected += [(file_id, n, *[*cells, None][:2]) for n, cells in enumerate(records, 1)]
+
+    tiny_splits = {
+        "spark.sql.files.maxPartitionBytes": "5001",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+    }
+    with settings(spark, tiny_splits):
+        files = read_csv_files(spark, tmp_path, given, whole_file_bytes=100)
+    assert min(row["count"] for row in files.groupBy("file_id").count().collect()) > 50
+    assert_rows(read_records(files, ["a\nb", "c"]), expected)
+
+
+def test_text_parsed_by_columns_equals_text_parsed_by_records():
+    rng, n_regular = random.Random(3), 0
+    parts = ["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\n", "\r\n", "NA", "\\", "\ufeff"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randrange(14)))
+        if columns := deliveries.regular_cells(text):
+            records = filter(None, csv.reader(io.StringIO(text, newline="\n")))
+            assert list(zip(*(own.to_pylist() for own in columns))) == list(map(tuple, records))
+            n_regular += 1
+    assert n_regular > 2_000
+    assert not any(map(deliveries.regular_cells, ["", "\n", "a,b\n1\n", "a\n1,2\n", "a\n1\r2\n"]))
+
+
 def test_an_unclosed_quote_cannot_gather_a_large_file(spark, tmp_path, monkeypatch):
     (tmp_path / "broken.csv").write_text('a,b\n1,2\n"never closed,3\n' + "4,5\n" * 2_000)
     monkeypatch.setattr(csv_folder, "MAX_PIECE_BYTES", 4_000)
