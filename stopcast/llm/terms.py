@@ -1,7 +1,8 @@
 """Terms as features of texts.
 
 A term is a lowered word, or a stem such as ``idiot-``, which stands for all longer words that
-start with it.
+start with it. A term is *dense* in a text that repeats it and is not too long for that to be
+chance. Many terms mean little when they are mentioned once, and much when they are dense.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopcast.llm.arrays import as_lists, as_struct, distinct, owners_of, unpack
+from stopcast.llm.arrays import as_lists, as_struct, factorize, owners_of, unpack
 from stopcast.llm.frames import TEXT, map_slices, text_function, with_fields
 from stopcast.llm.words import ALPHANUMERIC, Words
 
 STEM_MARK = "-"
 STEM_LENGTHS = (4, 5, 6, 7)
 SLICE_BYTES = 1 << 21
+DENSE_HITS, DENSE_SHARE = 2, 0.004
 
 _WIDE_PUNCTUATION = "‘’‚“”„«»‹›…–—¡¿·• "
 
@@ -49,6 +51,10 @@ class TermMatrix:
     counts: np.ndarray
     n_words: np.ndarray
 
+    def is_dense(self) -> np.ndarray:
+        """For each entry, whether its term is dense in its text."""
+        return self.counts >= np.maximum(DENSE_HITS, DENSE_SHARE * self.n_words)[self.rows]
+
 
 class TermList:
     """Distinct terms to look for."""
@@ -85,39 +91,44 @@ class TermList:
 
 
 def _tally_terms(batch: pa.RecordBatch) -> Iterator[list]:
-    """Every term of a slice, with the number of texts that have it and the sum of their targets."""
+    """Every term of a slice, with the number of texts that have it and the sum of their targets.
+
+    A second row counts only the texts in which the term is dense.
+    """
     vocabulary, targets = _Vocabulary(batch[TEXT]), batch["target"].to_numpy()
-    cells = distinct(owners_of(vocabulary.words.bounds) << 32 | vocabulary.codes)
-    texts, entries = cells >> 32, cells & 0xFFFFFFFF
+    cells = owners_of(vocabulary.words.bounds) << 32 | vocabulary.codes
+    cells, counts = np.unique(cells, return_counts=True)
+    texts, entries, n_words = cells >> 32, cells & 0xFFFFFFFF, vocabulary.words.counts()
     for length in (0, *STEM_LENGTHS):
         longer = (vocabulary.lengths > length)[entries]
-        texts, entries = texts[longer], entries[longer]
+        texts, entries, counts = texts[longer], entries[longer], counts[longer]
         encoded = vocabulary.cut_to(length).dictionary_encode()
-        cells = distinct(texts << 32 | encoded.indices.to_numpy()[entries])
-        columns = cells & 0xFFFFFFFF
-        n_texts, sums = np.bincount(columns), np.bincount(columns, targets[cells >> 32])
-        seen = np.flatnonzero(n_texts)
+        cells, codes = factorize(texts << 32 | encoded.indices.to_numpy()[entries])
+        found = TermMatrix(cells >> 32, cells & 0xFFFFFFFF, np.bincount(codes, counts), n_words)
         mark = STEM_MARK if length else ""
-        names = pc.binary_join_element_wise(encoded.dictionary.take(seen), mark, "")
-        yield [names, n_texts[seen], sums[seen]]
+        for dense, chosen in ((False, slice(None)), (True, found.is_dense())):
+            rows, columns = found.rows[chosen], found.columns[chosen]
+            n_texts, sums = np.bincount(columns), np.bincount(columns, targets[rows])
+            seen = np.flatnonzero(n_texts)
+            names = pc.binary_join_element_wise(encoded.dictionary.take(seen), mark, "")
+            yield [names, np.full(len(seen), dense), n_texts[seen], sums[seen]]
 
 
 def telling_terms(sample: DataFrame, max_terms: int) -> TermList:
     """The terms that go most significantly with a high ``target``, which lies between 0 and 1.
 
-    Several texts must have the term, and their mean target must lie a third of the way from the
-    overall mean to 1.
+    Several texts must have the term, or have it densely, and their mean target must lie a third of
+    the way from the overall mean to 1.
     """
     mean = sample.agg(F.avg("target")).first()[0] or 0.0
-    tallies = map_slices(
-        sample, _tally_terms, "term string, texts long, targets double", max_bytes=SLICE_BYTES
-    )
-    totals = tallies.groupBy("term").sum().toDF("term", "texts", "targets")
+    schema = "term string, dense boolean, texts long, targets double"
+    tallies = map_slices(sample, _tally_terms, schema, max_bytes=SLICE_BYTES)
+    totals = tallies.groupBy("term", "dense").sum().toDF(*tallies.columns)
     lift = F.round(F.col("targets") / F.col("texts") - mean, 9)
     telling = totals.where((F.col("texts") > 1) & (lift > (1 - mean) / 3))
     best = telling.orderBy(F.desc(lift * F.sqrt("texts")), "term").limit(max_terms)
     # With a step after the limit, one task merges the partitions' best terms.
-    return TermList(sorted(best.agg(F.collect_list("term")).first()[0]))
+    return TermList(sorted(best.agg(F.collect_set("term")).first()[0]))
 
 
 def collect_matrix(sample: DataFrame, terms: TermList) -> tuple[TermMatrix, np.ndarray]:

@@ -26,7 +26,7 @@ THRESHOLD = 0.3
 
 _TYPICAL_WORDS = 200
 _DESCENT_STEPS = 300
-_L1_PENALTY, _L2_PENALTY = 0.05, 0.005
+_L1_PENALTY, _L2_PENALTY = 0.5, 0.05
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -34,19 +34,23 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _design(matrix: TermMatrix, n_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of the features: each term's count, the text's length, and 1."""
-    texts = np.arange(len(matrix.n_words))
-    lengths = np.log((matrix.n_words + 1) / _TYPICAL_WORDS)
+    """Rows, columns and values of the features.
+
+    These are each term's count, that count again where the term is dense, the text's length, and 1.
+    """
+    texts, dense = np.arange(len(matrix.n_words)), matrix.is_dense()
+    counts, lengths = np.log2(1 + matrix.counts), np.log((matrix.n_words + 1) / _TYPICAL_WORDS)
+    last_two = np.repeat([2 * n_terms, 2 * n_terms + 1], len(texts))
     return (
-        np.concatenate([matrix.rows, texts, texts]),
-        np.concatenate([matrix.columns, np.repeat([n_terms, n_terms + 1], len(texts))]),
-        np.concatenate([np.log2(1 + matrix.counts), lengths.clip(0), np.ones(len(texts))]),
+        np.concatenate([matrix.rows, matrix.rows[dense], texts, texts]),
+        np.concatenate([matrix.columns, n_terms + matrix.columns[dense], last_two]),
+        np.concatenate([counts, counts[dense], lengths.clip(0), np.ones(len(texts))]),
     )
 
 
 @dataclass(frozen=True)
 class LinearClassifier:
-    """Logistic regression on terms. The last two weights are for the length and the intercept."""
+    """Logistic regression with two weights per term, one for the length and an intercept."""
 
     terms: TermList
     weights: np.ndarray
@@ -59,7 +63,7 @@ class LinearClassifier:
         sees one more clean text than there is, so that nothing is toxic if nothing is known.
         """
         rows, columns, values = _design(matrix, len(terms))
-        is_term = np.arange(len(terms) + 2) < len(terms)
+        is_term = np.arange(2 * len(terms) + 2) < 2 * len(terms)
         weights, momentum, scale = np.zeros((3, len(is_term)))
         weights[-1] = -3.0
         for step in range(_DESCENT_STEPS):
@@ -70,9 +74,10 @@ class LinearClassifier:
             momentum, scale = 0.8 * momentum + 0.2 * slope, 0.9 * scale + 0.1 * slope**2
             weights -= 0.3 * (1 - step / _DESCENT_STEPS) * momentum / (np.sqrt(scale) + 1e-6)
             weights[is_term] = weights[is_term].clip(0)
-        useful = np.flatnonzero(weights[is_term])
+        by_term = weights[is_term].reshape(2, len(terms))
+        useful = np.flatnonzero(by_term.any(axis=0))
         kept = TermList([terms.terms[term] for term in useful])
-        return cls(kept, np.append(weights[useful], weights[-2:]))
+        return cls(kept, np.append(by_term[:, useful], weights[-2:]))
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """Each text's probability of being toxic."""

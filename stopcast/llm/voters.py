@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stopcast.llm.terms import STEM_MARK, TermList, TermMatrix
+from stopcast.llm.terms import DENSE_HITS, DENSE_SHARE, STEM_MARK, TermList, TermMatrix
 
 # The votes on a text are the bits of one integer.
 MAX_VOTERS = 62
@@ -19,7 +20,8 @@ MAX_VOTERS = 62
 class Voter:
     """Votes for ``label`` if a text matches its RE2 pattern, or has enough of its terms.
 
-    Enough is ``min_hits`` occurrences that make up ``min_share`` of the text's words.
+    Enough is ``min_hits`` occurrences that make up ``min_share`` of the text's words. A voter
+    with ``terms_by_fold`` judges each text by the list of that text's fold instead.
     """
 
     name: str
@@ -28,6 +30,12 @@ class Voter:
     min_hits: int = 1
     min_share: float = 0.0
     label: int = 1
+    terms_by_fold: Sequence[Sequence[str]] = ()
+
+
+def _folds(matrix: TermMatrix, n_folds: int) -> np.ndarray:
+    """The fold of each entry's text. It follows from the text alone, so copies share it."""
+    return matrix.n_words[matrix.rows] % n_folds
 
 
 def _with_endings(words: str) -> list[str]:
@@ -74,14 +82,17 @@ class Panel:
         if len(voters) > MAX_VOTERS:
             raise ValueError(f"a panel has at most {MAX_VOTERS} voters")
         self.voters = list(voters)
-        self._terms = TermList(sorted({term for voter in voters for term in voter.terms}))
-        self._listed = [np.isin(self._terms.terms, list(voter.terms)) for voter in voters]
+        lists = [voter.terms_by_fold or [voter.terms] for voter in voters]
+        terms = sorted({term for folds in lists for own in folds for term in own})
+        self._terms = TermList(terms)
+        self._listed = [np.stack([np.isin(terms, list(own)) for own in folds]) for folds in lists]
 
     def vote(self, texts: pa.Array) -> np.ndarray:
         """For each text, an integer whose bit ``v`` tells whether voter ``v`` fires."""
         found, votes = self._terms.count_in(texts), np.zeros(len(texts), np.int64)
         for bit, (voter, listed) in enumerate(zip(self.voters, self._listed, strict=True)):
-            hits = np.bincount(found.rows, found.counts * listed[found.columns], len(texts))
+            counts = found.counts * listed[_folds(found, len(listed)), found.columns]
+            hits = np.bincount(found.rows, counts, len(texts))
             fires = hits >= np.maximum(voter.min_hits, voter.min_share * found.n_words)
             if voter.pattern:
                 matches = pc.match_substring_regex(texts, voter.pattern).fill_null(False)
@@ -123,24 +134,31 @@ def _suspects(matrix: TermMatrix, toxic: np.ndarray, usable: np.ndarray) -> np.n
 
 
 def mine_voters(
-    terms: TermList, matrix: TermMatrix, labels: np.ndarray, n_folds: int = 4
+    terms: TermList, matrix: TermMatrix, labels: np.ndarray, n_folds: int = 7
 ) -> list[Voter]:
-    """Voters that tell labelled texts apart. Each kind is mined once without each fold.
+    """Voters that tell labelled texts apart.
 
     Short lists of words and of stems fire at a single hit. A long list of all suspect words is
-    less sure of each, and fires where they are dense.
+    less sure of each, and fires where they are dense. So does a list of terms that clean texts
+    mention too, but only toxic ones repeat.
+
+    Each text is judged by lists mined without its fold. Otherwise the voters would look infallible
+    on the labelled texts, and the label model would take their silence for proof of innocence.
     """
     is_stem = np.array([term.endswith(STEM_MARK) for term in terms.terms], bool)[matrix.columns]
-    lengths, toxic, voters = np.array(list(map(len, terms.terms))), labels > 0.5, []
-
-    def add(name: str, picked: Sequence[int], **rules) -> None:
-        if len(picked):
-            voters.append(Voter(name, [terms.terms[term] for term in picked], **rules))
-
-    for fold in range(n_folds):
-        seen = matrix.rows % n_folds != fold
-        add(f"mined words {fold}", _cover(matrix, toxic, seen & ~is_stem, lengths))
-        add(f"mined stems {fold}", _cover(matrix, toxic, seen & is_stem, lengths))
-        suspects = _suspects(matrix, toxic, seen & ~is_stem)
-        add(f"suspect words {fold}", suspects, min_hits=2, min_share=0.004)
-    return voters
+    lengths, toxic = np.array(list(map(len, terms.terms))), labels > 0.5
+    cover, folds = partial(_cover, lengths=lengths), _folds(matrix, n_folds)
+
+    def mined(name: str, pick: Callable, usable: np.ndarray, **rules) -> Voter:
+        picks = (pick(matrix, toxic, usable & (folds != fold)) for fold in range(n_folds))
+        lists = [[terms.terms[term] for term in picked] for picked in picks]
+        return Voter(name, terms_by_fold=lists, **rules)
+
+    if_dense = {"min_hits": DENSE_HITS, "min_share": DENSE_SHARE}
+    voters = [
+        mined("mined words", cover, ~is_stem),
+        mined("mined stems", cover, is_stem),
+        mined("suspect words", _suspects, ~is_stem, **if_dense),
+        mined("dense terms", cover, matrix.is_dense(), **if_dense),
+    ]
+    return [voter for voter in voters if any(voter.terms_by_fold)]

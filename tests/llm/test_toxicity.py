@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from stopcast.llm.label_model import LabelModel
+from stopcast.llm.terms import TermList
 from stopcast.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from stopcast.llm.voters import STANDARD_VOTERS, Panel, Voter
+from stopcast.llm.voters import STANDARD_VOTERS, Panel, Voter, mine_voters
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
 
 
@@ -43,6 +44,25 @@ def test_the_standard_patterns_fire():
     assert panel.vote(pa.array(texts)).tolist() == [1, 2, 4, 8, 0]
 
 
+def test_a_mined_voter_cannot_learn_a_label_by_heart():
+    texts = [f"{prose(n, 20 + n)} own{n} own{n} own{n}" for n in range(7)] * 2
+    texts = pa.array(texts + [prose(n, 30) for n in range(100, 120)])
+    terms = TermList([f"own{n}" for n in range(7)])
+    voters = mine_voters(terms, terms.count_in(texts), np.arange(len(texts)) < 14)
+    assert voters
+    assert not Panel(voters).vote(texts).any()
+
+
+def test_a_stem_that_clean_texts_mention_is_toxic_only_where_it_is_dense(spark):
+    texts = [f"{prose(n, 40 + n)} grobble{n}a grobble{n}b" for n in range(40)]
+    texts += [f"{prose(n, 40 + n % 40)} grobble{n}a" for n in range(40, 400)]
+    labels = table(spark, [(n, int(n < 40)) for n in range(0, 400, 2)], "doc_id long, toxic int")
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    once, twice = " grobblex", " grobblex grobbley"
+    new = [prose(500, 50) + once, prose(501, 5_000) + twice, prose(502, 50) + twice]
+    assert set(by_id(drop_toxic(documents(spark, new), model))) == {0, 1}
+
+
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     insults = ["idiot scum", "pathetic moron", "stupid loser", "disgusting clown"]
     texts = [f"{prose(n, 30)} {insults[n % 4]} snarfle" for n in range(60)]
