@@ -16,7 +16,7 @@ from stopcast.plans import (
     linear,
     selection,
 )
-from stopcast.schema import KEY, ROW_ID, TARGET
+from stopcast.schema import KEY, LOAD, ROW_ID, TARGET
 from tests import awkward
 from tests.support import add_part, assert_rows
 
@@ -123,6 +123,44 @@ def test_a_line_whose_values_are_constant_has_no_correlation(spark, folder):
     assert_rows(found.select("line_id", "n_pairs", "correlation"), [(1, 2, None), (2, 1, None)])
 
 
+def test_each_line_gets_its_best_model_and_the_earlier_one_on_a_tie(spark, tmp_path):
+    # Line 1 rises and line 2 is flat. The network's fit is 2 + load, and both lines' means are 4.
+    past = {"line_id": [1, 1, 2, 2, None, 1], LOAD: [0.0, 4.0, 0.0, 4.0, 1.0, None]}
+    write(tmp_path, "stop_visits", awkward.PAST_SCHEMA, **past, **{TARGET: [0, 8, 4, 4, 99, 99]})
+    new = {"line_id": [1, 2, 3, None, 1], LOAD: [3.0, 1.0, 1.0, 1.0, 1.0]}
+    write(tmp_path, "pending_visits", awkward.PENDING_SCHEMA, **new)
+    counts = {"count_id": range(5), TARGET: [6, 4, 1, 1, None]}
+    write(tmp_path, "boarding_counts", awkward.COUNTS_SCHEMA, **counts)
+    expected = [
+        (1, "network_fit", 1, 1.0, 1.0, False),
+        (1, "line_fit", 1, 0.0, 0.0, True),
+        (1, "line_mean", 1, 2.0, 2.0, False),
+        (2, "network_fit", 1, 1.0, 1.0, False),
+        (2, "line_fit", 1, 0.0, 0.0, True),
+        (2, "line_mean", 1, 0.0, 0.0, False),
+    ]
+    assert_rows(evaluation.best_model_per_line(spark, str(tmp_path)), expected)
+
+
+def test_one_huge_load_spoils_neither_correlations_nor_fits(spark, tmp_path):
+    loads, targets, folder = [1.0, 2.0, 3.0, 1e200], [1, 2, 3, 100], str(tmp_path)
+    past = {"line_id": [1] * 4, LOAD: loads, TARGET: targets}
+    write(tmp_path, "stop_visits", awkward.PAST_SCHEMA, **past)
+    cells = {ROW_ID: [0, 1, 2, 3], LOAD: list(map(str, loads)), TARGET: list(map(str, targets))}
+    add_part(tmp_path, "raw_visits", pa.table(cells))
+    write(tmp_path, "pending_visits", awkward.PENDING_SCHEMA, **{"line_id": [1], LOAD: [5e199]})
+    write(tmp_path, "boarding_counts", awkward.COUNTS_SCHEMA, **{"count_id": [1], TARGET: [51]})
+
+    # In units of the huge one, the loads are 0, 0, 0 and 1, and the fit runs from 2 to 100.
+    pearson = [(73.5 / (0.75 * 7205) ** 0.5,)]
+    for job in (selection.select_by_correlation, selection.correlations_by_line):
+        assert_rows(job(spark, folder).where(f"feature = '{LOAD}'").select("correlation"), pearson)
+    matrix = selection.correlation_matrix(spark, folder).select("correlation")
+    assert_rows(matrix, [*pearson, (1.0,)] * 2)
+    errors = evaluation.best_model_per_line(spark, folder).select("model", "mae")
+    assert_rows(errors, [("network_fit", 0.0), ("line_fit", 0.0), ("line_mean", 25.0)])
+
+
 def test_the_interaction_ranking_is_written_in_order(spark, small_tables, tmp_path):
     ranked = linear.rank_interactions(spark, small_tables, tmp_path).orderBy("rank").collect()
     written = pd.read_csv(tmp_path / "interaction_ranking.csv")
