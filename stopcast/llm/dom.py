@@ -64,6 +64,12 @@ _ENDED_BY = {
     "tr": {"tr"},
     "p": _BLOCKS - {"label", "button"},
 }
+# An inline element with such a cue is a block of its own where it stands between blocks.
+_INSERT_CUES = sum(1 << list(CUE_KINDS).index(kind) for kind in ("advert", "notice", "social"))
+_CONTAINERS = {"", "article", "body", "div", "main", "section"}
+# Eight digits already name no character, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_TAG_START = re.compile(r"<[A-Za-z!/?]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -73,6 +79,19 @@ def _cues(attributes: dict) -> int:
     return sum({_CUE_OF_WORD.get(word.lower(), 0) for word in _NAME_WORDS.findall(names)})
 
 
+def _parsable(html: str) -> str:
+    """A page without what the parser would reject, or search to the end again and again.
+
+    A tag that the page ends in is dropped. Marked sections, and comments that never close, end at
+    the next ``>``.
+    """
+    if unfinished := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: unfinished.start()]
+    closed, last_end, rest = html.rpartition("-->")
+    html = closed + last_end + rest.replace("<!--", "<! ")
+    return _LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! "))
+
+
 class _PageReader(HTMLParser):
     """Appends one page's nodes to ``nodes``, closing elements where browsers would."""
 
@@ -107,9 +126,13 @@ class _PageReader(HTMLParser):
             self.stack.pop()
             self.open_tags[closed] -= 1
 
+    def _is_insert(self, attributes: dict) -> bool:
+        between_blocks = self.stack[-1][2] in _CONTAINERS and not self.run
+        return between_blocks and bool(_cues(attributes) & _INSERT_CUES)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _VOID:
-            if tag in ("br", "hr"):
+            if self.run and tag in ("br", "hr"):
                 self.run.append(" ")
             return
         while tag in _ENDED_BY.get(self.stack[-1][2], ()):
@@ -119,7 +142,7 @@ class _PageReader(HTMLParser):
         if own:
             unseen = unseen or "hidden" in own or _INVISIBLE_STYLE.search(own.get("style") or "")
             mark = own[MARK] == "1" if MARK in own else mark
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or (own and self._is_insert(own)):
             self._end_run()
             block = self._add(block, _KIND_OF_TAG.get(tag, 0), _cues(own) if own else 0, 0)
             block_tag = tag
@@ -136,13 +159,12 @@ class _PageReader(HTMLParser):
         tag, _, _, unseen, _ = self.stack[-1]
         if tag == "title":
             self.title = self.title or " ".join(data.split())
-        elif not unseen:
+        elif not unseen and (self.run or not data.isspace()):
             self.run.append(data)
             self.link_chars += len(data) if self.open_tags["a"] else 0
 
     def read(self, html: str) -> None:
-        # Browsers take marked sections for comments, while the parser rejects unknown ones.
-        self.feed(html.replace("<![", "<!"))
+        self.feed(_parsable(html))
         self.close()
         self._close("")
 

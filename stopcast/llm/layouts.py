@@ -79,6 +79,8 @@ class _Designer:
         return self._frame("navigation", self._links())
 
     def _advert(self) -> str:
+        if self.named == 1 and self._often(0.3):
+            return _element("p", self._words(2, 30), self._name("advert"), mark=0)
         return self._frame("advert", self._remark())
 
     def _notice(self) -> str:
@@ -163,7 +165,10 @@ class _Designer:
         after = self._some(0, 2, self._sidebar, self._comments, self._advert, self._form)
         top = self._some(0, 3, self._header, self._menu, self._menu, self._notice, self._advert)
         bottom = self._footer() * self._often(0.85) + self._notice() * self._often(0.2)
-        middle = self._wrapped(before + self._article(headline) + after)
+        # Some pages have no article, which shows only if their frames are recognisable.
+        is_bare = max(self.semantic, self.named) == 1 and self._often(0.08)
+        centre = self._sidebar() if is_bare else self._article(headline)
+        middle = self._wrapped(before + centre + after)
         body = self._wrapped(top + middle + bottom)
         if self._often(0.05):
             body = self._some(1, 6, self._paragraph, lambda: self._words(1, 400) + " ")

@@ -56,6 +56,20 @@ PAGES = {
     "long": (f"<nav>{MENU}</nav><article>" + f"<p>{A}" * 3000, "|".join([A] * 3000)),
     "deep": ("<div>" * 3000 + f"<article>{ARTICLE}", MAIN_TEXT),
     "only a frame": (f"<body><nav>{MENU}</nav><footer>Ours</footer></body>", ""),
+    "only frames with prose": (
+        f"<body><header>{MENU}</header><div class='cookie'>We use cookies.</div>"
+        f"<aside><p>{A}</p></aside><footer><p>{B}</p></footer></body>",
+        "",
+    ),
+    "inline inserts": (
+        f"<article><h1>A headline</h1><p>{A} <b class='share'>kept</b></p>\n"
+        f"<ins class='adsbygoogle'>Buy now</ins><p>{B}</p><span class='share'>Share it</span>",
+        f"A headline|{A} kept|{B}",
+    ),
+    "endless references": (
+        f"<article><p title='&#{'7' * 5000};'>{A} &#{'0' * 5000}65; &#{'1' * 5000};",
+        f"{A} A \ufffd",
+    ),
     "only text": (A, A),
     "empty": ("", ""),
     "null": (None, ""),
@@ -100,6 +114,11 @@ def test_decoding_finds_the_best_choice_without_contradictions(seed):
     assert decode(trees, log_odds).tolist() == max(choices, key=log_odds.dot).tolist()
 
 
+@pytest.mark.parametrize("opening", ["<a ", '<a b="', "<!--", "<!-- >", "<![[>", "</"])
+def test_markup_that_never_closes_gives_no_text(opening):
+    assert list(filter(None, BlockTrees(["<p>1 < 2" + opening * 100_000]).texts)) == ["1 < 2"]
+
+
 def test_boosted_trees_learn_an_interaction():
     features = np.random.default_rng(0).random((4, 4000), np.float32)
     labels = (features[0] > 0.3) ^ (features[2] > 0.6)
