@@ -21,6 +21,8 @@ TEXT = "text"
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 2048
 
+_RELEASE_BYTES = 1 << 20
+
 
 def slices(
     texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
@@ -35,6 +37,13 @@ def slices(
         start = stop
 
 
+def _release_memory(n_bytes_read: int) -> None:
+    """After sizeable work, hand freed memory back, which a worker would keep while it idles."""
+    if n_bytes_read > _RELEASE_BYTES:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def text_function(
     compute: Callable[..., pa.Array], result_type: str, **limits: int
 ) -> Callable[..., Column]:
@@ -42,7 +51,9 @@ def text_function(
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = slices(columns[0], **limits)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        results = [compute(*(column[part] for column in columns)) for part in parts]
+        _release_memory(columns[0].nbytes)
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, result_type)
 
@@ -61,6 +72,7 @@ def map_slices(
             for part in slices(batch[TEXT], **limits):
                 for columns in compute(batch[part]):
                     yield pa.record_batch(list(columns), schema=arrow_schema)
+            _release_memory(batch.nbytes)
 
     return table.mapInArrow(apply, schema)
 
@@ -72,7 +84,9 @@ def map_groups(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group: pa.Table) -> pa.Table:
-        return pa.table(list(compute(group)), schema=arrow_schema)
+        result = pa.table(list(compute(group)), schema=arrow_schema)
+        _release_memory(group.nbytes)
+        return result
 
     return groups.applyInArrow(apply, schema)
 
