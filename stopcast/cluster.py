@@ -10,10 +10,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stopcast.sources.storage import input_size
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
+MAX_TASK_BYTES = 4 << 30
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -25,11 +28,14 @@ def in_few_tasks(table: DataFrame) -> DataFrame:
     """Tie the number of partitions to the size of the cluster rather than of the data.
 
     For aggregates whose partial results are large, such as sketches and histograms: each task
-    then folds many input splits into one partial result. Nothing is shuffled.
+    then folds many input splits into one partial result. Nothing is shuffled. Files are read in
+    tasks of about ``MAX_TASK_BYTES`` at most, which bounds what a lost task has to redo.
     """
     spark = table.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return table.coalesce(max(2 * task_slots(spark), shuffle_partitions))
+    n_files, n_bytes = input_size(table)
+    by_size = min(n_bytes // MAX_TASK_BYTES + 1, 2**31 - 1) if n_files else 1
+    return table.coalesce(max(2 * task_slots(spark), shuffle_partitions, by_size))
 
 
 @contextmanager

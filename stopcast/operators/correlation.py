@@ -52,14 +52,15 @@ def correlate_all(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Each task folds its rows into one set of moments per pair of columns before the shuffle.
     """
-    values = f"posexplode({array(names)})"
+    values = array(names)
+    from_low_on = f"slice({values}, _low + 1, {len(names)})"
     triangle = (
         to_numbers(table, names)
-        .selectExpr(*map(quoted, names), f"{values} AS (_low, _x)")
+        .selectExpr(*map(quoted, names), f"posexplode({values}) AS (_low, _x)")
         .where("_x IS NOT NULL")
-        .selectExpr("_low AS low", "_x AS x", f"{values} AS (high, y)")
-        .where("low <= high AND y IS NOT NULL")
-        .groupBy("low", "high")
+        .selectExpr("_low AS low", "_x AS x", f"posexplode({from_low_on}) AS (gap, y)")
+        .where("y IS NOT NULL")
+        .groupBy("low", F.expr("low + gap AS high"))
         .agg(*_pearson())
     )
     pairs = [(a, b, min(i, j), max(i, j)) for (i, a), (j, b) in product(enumerate(names), repeat=2)]
