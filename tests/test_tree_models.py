@@ -77,7 +77,8 @@ def test_limits_and_partitioning_do_not_change_a_forest(spark, tmp_path):
 
 def test_a_forest_with_limbs_is_the_same_and_keeps_its_trunks_bounded(spark, tmp_path):
     table, unseen = (as_table(spark, *noisy_rows(600, seed)) for seed in (5, 6))
-    forest, limits = RandomForest(n_trees=2, depth=7), replace(TIGHT, branch_cells=40, trunk_nodes=7)
+    forest = RandomForest(n_trees=2, depth=7)
+    limits = replace(TIGHT, branch_cells=40, trunk_nodes=7)
     compact = forest.fit(table, FEATURES)
     replace(forest, limits=limits).fit(table, FEATURES).save(spark, str(tmp_path))
     stored = load_forest(spark, str(tmp_path))
