@@ -31,6 +31,7 @@ from stopcast.models.binning import BinnedTable, Binner, Block, TreeLearner, unp
 from stopcast.models.trees import MAX_BINS
 from stopcast.operators.labels import labelled
 from stopcast.schema import RAW_PREDICTION, TARGET
+from stopcast.sources.storage import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,8 @@ Batches = Iterator[pa.RecordBatch]
 _TIE = 1e-10
 _MIN_CELLS_PER_TASK = 1 << 14
 _HISTOGRAM_BYTES_PER_PASS = 32 << 20
-# After so many passes the cached targets are replaced by their residuals.
+# After so many passes the targets are replaced by their residuals. These are written down, since
+# a cache that is built on another cache describes it twice, and so doubles the plan every time.
 _PASSES_PER_REBASE = 25
 
 
@@ -163,12 +165,13 @@ class Boosting(TreeLearner):
         n_features = len(table.binner.features)
         bytes_per_tree = (16 * n_features * MAX_BINS) << self.depth
         most_ahead = max(1, _HISTOGRAM_BYTES_PER_PASS // bytes_per_tree)
-        blocks = table.blocks.coalesce(table.n_cells // _MIN_CELLS_PER_TASK + 1)
+        most_tasks = table.n_cells // _MIN_CELLS_PER_TASK + 1
+        blocks = table.blocks.coalesce(most_tasks)
         passes = _Passes(n_features, self.depth, self.rate, self.l2)
         pilot, base = passes.pilot(table, self.pilot_cells), table.target_mean
         settled, losses, n_applied, n_passes, ahead = [], [table.target_variance], 0, 0, 1
 
-        with ExitStack() as caches:
+        with ExitStack() as held:
             while (n_done := len(losses) - 1) < self.n_trees:
                 n_ahead = min(ahead, most_ahead, self.n_trees - n_done)
                 guesses = passes.guess(pilot, settled[n_done * self.depth :], n_ahead)
@@ -187,9 +190,10 @@ class Boosting(TreeLearner):
                 n_passes += 1
                 if n_passes % _PASSES_PER_REBASE == 0:
                     rebase = partial(passes.rebased, base, settled[n_applied:n_whole])
-                    older, blocks = blocks, blocks.mapInArrow(rebase, "data binary")
-                    caches.enter_context(cached(blocks)).count()
-                    older.unpersist()
+                    with held.pop_all():
+                        scratch = held.enter_context(Scratch(blocks.sparkSession))
+                        stored = scratch.keep(blocks.mapInArrow(rebase, "data binary"))
+                    blocks = held.enter_context(cached(stored.coalesce(most_tasks)))
                     base, n_applied = 0.0, n_whole
         log.info("Boosted in %d passes, to a squared error of %.4f", n_passes, losses[-1])
         return BoostedModel(

@@ -1,6 +1,8 @@
 """Forests and boosted trees trained on Spark, against the same models grown the slow way."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from dataclasses import replace
 
 import numpy as np
@@ -158,6 +160,23 @@ def test_boosting_twelve_many_valued_features_is_greedy(spark, monkeypatch, rate
     assert curve == [(n_trees, 400, pytest.approx(mse)) for n_trees, mse in enumerate(losses)]
 
 
+def test_the_plan_of_a_boosting_pass_does_not_grow_with_the_passes_before_it(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_PASSES_PER_REBASE", 1)
+    measure, plan_sizes = boosting._Passes.measure, []
+
+    def noting_the_plan(passes, blocks, *levels):
+        with redirect_stdout(io.StringIO()) as plan:
+            blocks.explain()
+        plan_sizes.append(len(plan.getvalue()))
+        return measure(passes, blocks, *levels)
+
+    monkeypatch.setattr(boosting._Passes, "measure", noting_the_plan)
+    table = as_table(spark, *noisy_rows(400, seed=4))
+    Boosting(n_trees=9, depth=1, pilot_cells=20).fit(table, FEATURES)
+    assert len(plan_sizes) == 9
+    assert max(plan_sizes[1:]) < 1.1 * plan_sizes[1], plan_sizes
+
+
 @pytest.mark.parametrize("max_collected", [10_000, 10])
 def test_values_get_their_own_bins_if_they_fit_and_else_exact_ranks(
     spark, monkeypatch, max_collected
