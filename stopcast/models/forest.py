@@ -43,6 +43,7 @@ from stopcast.models.forest_model import (
 )
 from stopcast.models.forest_tasks import ForestTasks, histogram_bytes
 from stopcast.models.limbs import grow_limbs
+from stopcast.models.packing import unpack_branch
 from stopcast.sources.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -197,7 +198,7 @@ class _Growth:
         branches = defaultdict(dict)
         grown = self._branches().select("tree", "node", "nodes", "gains")
         for tree, node, nodes, gains in sorted(grown.collect()):
-            branches[tree][node] = np.frombuffer(nodes, trees.NODE)
+            branches[tree][node] = unpack_branch(nodes)
             self.gains[tree] += gains
         return [trees.graft(trunk, branches[tree]) for tree, trunk in self.trunks.items()]
 

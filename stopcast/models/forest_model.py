@@ -1,8 +1,9 @@
 """Fitted forests: scoring, importances, saving and loading.
 
 A forest that is known to be small is broadcast and scores rows where they lie. Any other stays a
-table of subtrees: the rows' distinct patterns of bins are shuffled to the subtrees they fall into,
-and the results are joined back. Both give the same predictions.
+table of subtrees: the rows' distinct patterns of bins are listed on numbered *sheets* and shuffled
+to the subtrees they fall into. The votes return to their sheets in bulk, and their sums are joined
+back to the rows. Both kinds give the same predictions.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +22,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopcast.cluster import task_slots
 from stopcast.models import trees
 from stopcast.models.binning import Binner, from_patterns, in_blocks, to_patterns
 from stopcast.models.limbs import PATTERN_PARCELS, PLACE, descend_limbs
+from stopcast.models.packing import pack_lines, unpack_branch, unpack_lines
 from stopcast.operators.joins import lookup
 from stopcast.schema import RAW_PREDICTION
 from stopcast.sources import storage
@@ -36,6 +41,11 @@ _SUMMARY_FILE = f"{_TREES_FOLDER}/_forest.json"
 _PATTERN = "_pattern"
 _VOTE_SCHEMA = f"{_PATTERN} binary, vote double"
 _VOTE_STEP = 2.0**-30
+# A pattern's address is its sheet's number and its place there. It travels in lines below the bins.
+_SHEET_BITS = 16
+_SHEET_SIZE = 1 << _SHEET_BITS
+_ADDRESS = np.dtype("<i8")
+_SHEETS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -165,33 +175,34 @@ class StoredForest(ForestModel):
         keyed = storage.materialize(rows.withColumn(_PATTERN, pattern))
         patterns = keyed.select(F.unhex(_PATTERN).alias(_PATTERN)).distinct()
         with storage.Scratch(rows.sparkSession) as scratch:
-            sums = [self._votes_of(wave, patterns, scratch) for wave in self.waves]
+            sheets = _store_on_sheets(patterns, scratch)
+            sums = [self._votes_of(wave, sheets, scratch) for wave in self.waves]
             mean = (F.sum("vote") / self.summary.n_trees).alias(output)
             means = reduce(DataFrame.union, sums).groupBy(_PATTERN).agg(mean)
             predictions = storage.materialize(means.withColumn(_PATTERN, F.hex(_PATTERN)))
         return lookup(keyed, predictions, _PATTERN).drop(_PATTERN)
 
-    def _votes_of(self, wave: range, patterns: DataFrame, scratch: storage.Scratch) -> DataFrame:
+    def _votes_of(self, wave: range, sheets: DataFrame, scratch: storage.Scratch) -> DataFrame:
         """Send the patterns down a wave's trunks, limbs and branches, and store their votes.
 
         The trunks are released before the next wave's are fetched.
         """
         subtrees = self.subtrees.where(F.col("tree").between(wave.start, wave.stop - 1))
         trunks = {row.tree: row.nodes for row in subtrees.where("node = 0").collect()}
-        shared = patterns.sparkSession.sparkContext.broadcast(trunks)
-        parcels = patterns.mapInArrow(partial(_send_down_trunks, shared), PATTERN_PARCELS)
+        shared = sheets.sparkSession.sparkContext.broadcast(trunks)
+        parcels = sheets.mapInArrow(partial(_send_down_trunks, shared), PATTERN_PARCELS)
         forks, branches = subtrees.where("is_fork"), subtrees.where("node > 0 AND NOT is_fork")
         (n_levels,) = forks.selectExpr("ifnull(max(length(path)) + 1, 0)").first()
-        n_features = len(self.summary.binner.features)
-        with storage.Scratch(patterns.sparkSession) as on_the_way:
+        with storage.Scratch(sheets.sparkSession) as on_the_way:
             votes = (
-                descend_limbs(parcels, forks, n_levels, n_features, on_the_way)
+                descend_limbs(parcels, forks, n_levels, on_the_way)
                 .unionByName(branches.drop("is_fork"), allowMissingColumns=True)
                 .repartition(*PLACE)
                 .sortWithinPartitions(*PLACE, F.col("nodes").isNull())
-                .mapInArrow(partial(_vote_in_branches, n_features), _VOTE_SCHEMA)
+                .mapInArrow(_vote_in_branches, "sheet long, votes binary")
             )
-            sums = scratch.keep(votes.groupBy(_PATTERN).agg(F.sum("vote").alias("vote")))
+            by_sheet = votes.unionByName(sheets, allowMissingColumns=True).groupBy("sheet")
+            sums = scratch.keep(by_sheet.applyInArrow(_add_up_votes, _VOTE_SCHEMA))
         shared.destroy()
         return sums
 
@@ -199,10 +210,30 @@ class StoredForest(ForestModel):
         self._write(self.subtrees, path, self.waves)
 
 
+def _store_on_sheets(patterns: DataFrame, scratch: storage.Scratch) -> DataFrame:
+    """Rows ``(data, sheet)``. They are stored, so that a retried task finds the same addresses."""
+
+    def to_sheets(batches) -> Iterator[pa.RecordBatch]:
+        for batch in in_blocks(batches):
+            bins = from_patterns(batch[_PATTERN])
+            for sheet in np.array_split(bins, -(-len(batch) // _SHEET_SIZE), axis=1):
+                yield pa.record_batch({"data": [pack_lines(*sheet)]})
+
+    packed = patterns.orderBy(_PATTERN).mapInArrow(to_sheets, "data binary")
+    # The 47 bits that an address leaves: 24 for the partition and 23 for the sheet within it.
+    number = "shiftleft(bigint(spark_partition_id()), 23) + monotonically_increasing_id() % 8388608"
+    sheets = scratch.keep(packed.withColumn("sheet", F.expr(number)))
+    slots = task_slots(patterns.sparkSession)
+    return sheets.repartition(max(slots, sheets.count() // _SHEETS_PER_TASK))
+
+
 def _send_down_trunks(trunks: Broadcast, batches) -> Iterator[pa.RecordBatch]:
-    """One parcel of patterns per block, tree and leaf of the trunk that any of them reaches."""
-    for batch in in_blocks(batches):
-        bins = from_patterns(batch[_PATTERN])
+    """One parcel of patterns per sheet, tree and leaf of the trunk that any of them reaches."""
+    for sheet in (row for batch in batches for row in batch.to_pylist()):
+        bins = np.array(unpack_lines(sheet["data"]))
+        places = np.arange(bins.shape[1])
+        addresses = (places + (sheet["sheet"] << _SHEET_BITS)).astype(_ADDRESS)
+        lines = np.vstack([bins, *addresses.view(np.uint8).reshape(len(places), -1).T])
         for tree, packed in trunks.value.items():
             trunk = np.frombuffer(packed, trees.NODE)
             parcels = [
@@ -211,21 +242,48 @@ def _send_down_trunks(trunks: Broadcast, batches) -> Iterator[pa.RecordBatch]:
                     "node": node,
                     "path": "",
                     "value": trunk["value"][node],
-                    "data": bins.take(positions, axis=1).tobytes(),
+                    "data": pack_lines(*lines.take(positions, axis=1)),
                 }
-                for node, positions in trees.positions_by_leaf(trees.descend(trunk, bins))
+                for node, positions in trees.reached_leaves(trunk, bins, places)
             ]
             yield pa.RecordBatch.from_pylist(parcels)
 
 
-def _vote_in_branches(n_features: int, batches) -> Iterator[pa.RecordBatch]:
+def _joined(parcels: Iterator[dict]) -> Iterator[np.ndarray]:
+    """The lines of some parcels, in matrices of about the size of a sheet."""
+    pending, n_patterns = [], 0
+    for data in filter(None, map(itemgetter("data"), parcels)):
+        pending.append(unpack_lines(data))
+        n_patterns += len(pending[-1][0])
+        if n_patterns >= _SHEET_SIZE:
+            yield np.hstack(pending)
+            pending, n_patterns = [], 0
+    if pending:
+        yield np.hstack(pending)
+
+
+def _vote_in_branches(batches) -> Iterator[pa.RecordBatch]:
     """Each branch comes just before its parcels. Without one, the trunk's leaf gives the vote."""
-    place, branch = None, None
-    for batch in batches:
-        for row in batch.to_pylist():
-            if place != (own_place := [row[name] for name in PLACE]):
-                place, nodes = own_place, row["nodes"]
-                branch = np.frombuffer(nodes, trees.NODE) if nodes else trees.leaves([row["value"]])
-            if row["data"]:
-                bins = np.frombuffer(row["data"], np.uint8).reshape(n_features, -1)
-                yield pa.record_batch({_PATTERN: to_patterns(bins), "vote": _votes(branch, bins)})
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, own in groupby(rows, itemgetter(*PLACE)):
+        first = next(own)
+        branch = unpack_branch(first["nodes"]) if first["nodes"] else trees.leaves([first["value"]])
+        for lines in _joined(chain([first], own)):
+            addresses = np.frombuffer(lines[-_ADDRESS.itemsize :].T.tobytes(), _ADDRESS)
+            sheets, places = addresses >> _SHEET_BITS, addresses % _SHEET_SIZE
+            starts = np.flatnonzero(np.diff(sheets, prepend=-1))
+            by_sheet = (np.split(line, starts[1:]) for line in (places, _votes(branch, lines)))
+            votes = list(map(pack_lines, *by_sheet))
+            yield pa.record_batch({"sheet": sheets[starts], "votes": votes})
+
+
+def _add_up_votes(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each pattern of one sheet, which is among the pieces, with the sum of its votes."""
+    sums = np.zeros(_SHEET_SIZE)
+    for row in (row for batch in pieces for row in batch.to_pylist()):
+        if row["data"]:
+            bins = np.array(unpack_lines(row["data"]))
+        else:
+            places, votes = unpack_lines(row["votes"])
+            sums[places] += votes
+    yield pa.record_batch({_PATTERN: to_patterns(bins), "vote": sums[: bins.shape[1]]})

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, GroupedData
 from stopcast.models import trees
 from stopcast.models.binning import Block, unpack
 from stopcast.models.bootstrap import Bootstrap
+from stopcast.models.packing import pack_branch
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -183,5 +184,5 @@ class ForestTasks:
         nodes, gains = trees.grow(block.bins, block.sums(), levels, self.rule, order)
         by_feature = np.bincount(nodes["feature"], gains, self.n_features)
         return pa.Table.from_pylist(
-            [{**place, "nodes": nodes.tobytes(), "is_fork": False, "gains": by_feature}]
+            [{**place, "nodes": pack_branch(nodes), "is_fork": False, "gains": by_feature}]
         )

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from stopcast.models import trees
 from stopcast.models.binning import Block
 from stopcast.models.forest_tasks import GROWN_SCHEMA, Batches, ForestTasks, add_to_histograms
+from stopcast.models.packing import pack_lines, unpack_lines
 from stopcast.sources.storage import Scratch, materialize
 
 PLACE = ["tree", "node", "path"]
@@ -117,21 +118,21 @@ def grow_limbs(tasks: ForestTasks, blocks: DataFrame, branch_cells: int) -> Data
     return reduce(DataFrame.union, grown)
 
 
-def _halve_patterns(n_features: int, parcels: Batches) -> Batches:
+def _halve_patterns(parcels: Batches) -> Batches:
     for row, run in _runs(parcels):
-        bins = np.hstack([np.frombuffer(data, np.uint8).reshape(n_features, -1) for data in run])
+        bins = np.hstack([unpack_lines(data) for data in run])
         if row["nodes"] is None:
-            yield _row_at(row, value=row["value"], data=bins.tobytes())
+            yield _row_at(row, value=row["value"], data=pack_lines(*bins))
             continue
         fork, *children = np.frombuffer(row["nodes"], trees.NODE)
         sides = _sides(bins, fork["feature"], fork["cut"])
         for turn, child, side in zip("LR", children, sides, strict=True):
             if len(side):
-                yield _row_at(row, turn, value=child["value"], data=bins[:, side].tobytes())
+                yield _row_at(row, turn, value=child["value"], data=pack_lines(*bins[:, side]))
 
 
 def descend_limbs(
-    parcels: DataFrame, forks: DataFrame, n_levels: int, n_features: int, scratch: Scratch
+    parcels: DataFrame, forks: DataFrame, n_levels: int, scratch: Scratch
 ) -> DataFrame:
     """Move parcels of patterns from the leaves of the trunks down to where the forks end."""
     arrived = []
@@ -139,7 +140,7 @@ def descend_limbs(
         on_level = F.length("path") == level
         own = forks.where(on_level).select(*PLACE, "nodes")
         joined = parcels.join(own.hint("merge"), PLACE, "left")
-        halved = joined.mapInArrow(partial(_halve_patterns, n_features), PATTERN_PARCELS)
+        halved = joined.mapInArrow(_halve_patterns, PATTERN_PARCELS)
         moved = scratch.keep(halved)
         arrived.append(moved.where(on_level))
         parcels = moved.where(~on_level)

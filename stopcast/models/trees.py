@@ -75,6 +75,22 @@ def predict(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
     return tree["value"][descend(tree, bins)]
 
 
+def reached_leaves(
+    tree: np.ndarray, bins: np.ndarray, rows: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf that some of these rows reach, with their positions. For trees of few nodes."""
+    pending = [(0, rows)] if len(rows) else []
+    while pending:
+        node, rows = pending.pop()
+        left, feature, cut, _ = tree.item(node)
+        if left == node:
+            yield node, rows
+            continue
+        goes_right = _pick(bins[feature], rows) > cut
+        sides = rows.compress(~goes_right), rows.compress(goes_right)
+        pending += [(child, side) for child, side in enumerate(sides, left) if len(side)]
+
+
 def positions_by_leaf(leaf_of_row: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each leaf that has rows, with the positions of those rows."""
     counts = np.bincount(leaf_of_row)
