@@ -21,6 +21,10 @@ NODE = np.dtype([("left", "<i4"), ("feature", "<u2"), ("cut", "u1"), ("value", "
 
 # A gain below this share of the node's own score is rounding noise.
 _NOISE = 1e-12
+# From so many cells on, a node is best served by a histogram with a place for every bin.
+_DENSE_CELLS = 512
+# Smaller nodes are grown in batches of about so many bins, which stay in the processor's cache.
+_BATCH_BINS = 1 << 17
 
 
 class SplitRule(NamedTuple):
@@ -158,28 +162,22 @@ class _Histograms:
     of the current ones, less those that stay empty, so they remain in order without any sorting.
     """
 
-    def __init__(self, bins: np.ndarray):
-        self.slots = np.arange(len(bins) * MAX_BINS, dtype=np.int32)
-        self.entries = bins + MAX_BINS * np.arange(len(bins))[:, None]
+    def __init__(self, slots: np.ndarray, entries: np.ndarray):
+        self.slots, self.entries = slots, entries
 
     def keep(self, cells: np.ndarray) -> None:
         """Go on with these cells only."""
         self.entries = _pick(self.entries, cells)
 
-    def _sum(self, line: np.ndarray) -> np.ndarray:
-        # Near the root the entries are few, and it is faster to take one feature at a time.
-        if len(self.slots) < len(line) // 2:
-            return sum(np.bincount(entries, line, len(self.slots)) for entries in self.entries)
-        return np.bincount(self.entries.ravel(), np.tile(line, len(self.entries)))
-
     def add_up(self, lines: np.ndarray) -> list[np.ndarray]:
-        """Sum each line of the cells per entry, and forget the entries that no cell has."""
-        sums = list(map(self._sum, lines))
-        filled, renumbered = (sums[0] > 0).nonzero()[0], np.empty(len(self.slots), np.intp)
+        """Forget the entries that no cell has, and sum each line of the cells per entry."""
+        is_filled, renumbered = np.zeros(len(self.slots), bool), np.empty(len(self.slots), np.intp)
+        is_filled[self.entries.ravel()] = True
+        filled = is_filled.nonzero()[0]
         self.slots, renumbered[filled] = _pick(self.slots, filled), np.arange(len(filled))
-        for entries in self.entries:
-            entries[:] = _pick(renumbered, entries)
-        return [_pick(line, filled) for line in sums]
+        self.entries = _pick(renumbered, self.entries)
+        per_feature = np.tile(lines, len(self.entries))
+        return [np.bincount(self.entries.ravel(), line) for line in per_feature]
 
     def split(self, node_of_cell: np.ndarray, splits: Splits) -> np.ndarray:
         """Move on to the next level, and tell which cells go right."""
@@ -191,41 +189,158 @@ class _Histograms:
         return goes_right
 
 
+class _Sapling:
+    """A tree while it grows. ``leaf`` is each cell's node after the large nodes have been split.
+
+    Only the bins that occur have a place in a histogram. ``slots`` lists them, and ``ranks`` has
+    each cell's place among those of each feature.
+    """
+
+    def __init__(self, bins: np.ndarray, sums: np.ndarray, depth: int, rule: SplitRule):
+        self.bins, self.sums, self.rule = bins, sums, rule
+        self.n_lines = 3 if rule.min_leaf > 1 else 2
+        occurs = np.stack([np.bincount(line, minlength=MAX_BINS) > 0 for line in bins])
+        self.ranks = np.stack(list(map(_pick, (occurs.cumsum(axis=1) - 1).astype(np.uint8), bins)))
+        self.slots = np.flatnonzero(occurs).astype(np.int32)
+        self.widths = occurs.sum(axis=1)
+        self.starts = self.widths.cumsum() - self.widths
+
+        self.leaf = np.zeros(bins.shape[1], np.intp)
+        self.gains = np.zeros(min(2 * len(self.leaf), 2 << depth))
+        self.nodes, self.size = leaves(self.gains), 1
+        self.levels_left = np.full(len(self.gains), depth)
+
+    def _split(self, level: np.ndarray, splits: Splits) -> np.ndarray:
+        """Make the splits that gain, and list all their left children and then the right ones."""
+        made = splits.gain > 0
+        parents = level[made]
+        left = self.size + 2 * np.arange(len(parents))
+        self.nodes["left"][parents], self.gains[parents] = left, splits.gain[made]
+        self.nodes["feature"][parents] = splits.feature[made]
+        self.nodes["cut"][parents] = splits.cut[made]
+        self.levels_left[left] = self.levels_left[left + 1] = self.levels_left[parents] - 1
+        self.levels_left[level] = 0
+        self.size += 2 * len(parents)
+        return np.concatenate([left, left + 1])
+
+    def _dense_histograms(self, cells: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
+        """The sums of some cells by line, node and slot."""
+        histograms = np.empty((self.n_lines, n_nodes, len(self.slots)))
+        lines = _pick(self.sums[: self.n_lines], cells)
+        for ranks, start, width in zip(self.ranks, self.starts, self.widths, strict=True):
+            keys = node * width + _pick(ranks, cells)
+            for sums, line in zip(histograms[..., start : start + width], lines, strict=True):
+                sums[:] = np.bincount(keys, line, sums.size).reshape(sums.shape)
+        return histograms
+
+    def split_large_nodes(self) -> None:
+        """Only the smaller of two children is added up. The other is the rest of its parent."""
+        fewest, n_cells = max(_DENSE_CELLS, self.rule.min_split), len(self.leaf)
+        if n_cells < fewest or not self.levels_left[0]:
+            return
+        level, cells, node = np.array([0]), np.arange(n_cells), np.zeros(n_cells, np.intp)
+        histograms = self._dense_histograms(cells, node, 1)
+        while True:
+            totals = histograms[..., : self.widths[0]].sum(axis=2)
+            self.nodes["value"][level] = totals[1] / (totals[0] + self.rule.l2)
+            filled = np.flatnonzero(histograms[0] > 0)
+            slots = _pick(np.tile(self.slots, len(level)), filled)
+            lines = _pick(histograms.reshape(self.n_lines, -1), filled)
+            self._split(level, best_splits(slots, lines, totals, self.rule))
+
+            # A node that was not split is its own left child.
+            forks = self.nodes[level]
+            children = (forks["left"][:, None] + [0, 1]).ravel()
+            deciding = _pick(forks["feature"].astype(np.intp) * n_cells, node) + cells
+            child = 2 * node + (_pick(self.bins.ravel(), deciding) > _pick(forks["cut"], node))
+            sizes = np.bincount(child, minlength=len(children))
+            is_large = (sizes >= fewest) & (self.levels_left[forks["left"]] > 0).repeat(2)
+            larger = 2 * np.arange(len(level)) + (sizes[1::2] > sizes[::2])
+            larger = larger[is_large[larger]]
+            smaller, following = larger ^ 1, np.append(larger, (larger ^ 1)[is_large[larger ^ 1]])
+            if not len(following):
+                self.leaf[cells] = _pick(children, child)
+                return
+
+            at, place = _members(smaller, len(children), child)
+            of_smaller = self._dense_histograms(_pick(cells, at), place, len(smaller))
+            of_larger = histograms.take(larger // 2, axis=1) - of_smaller
+            histograms = np.hstack([of_larger, of_smaller.compress(is_large[smaller], axis=1)])
+            done = _pick(~is_large, child).nonzero()[0]
+            self.leaf[_pick(cells, done)] = _pick(children, _pick(child, done))
+            at, node = _members(following, len(children), child)
+            level, cells = children[following], _pick(cells, at)
+
+    def _settle(self, level: np.ndarray, node: np.ndarray, sums: np.ndarray) -> tuple:
+        """Give these nodes their values, and return their totals and whether each may be split.
+
+        Cells whose node was not split have the number just past this level's nodes.
+        """
+        totals = np.stack([np.bincount(node, line)[: len(level)] for line in sums])
+        self.nodes["value"][level] = totals[1] / (totals[0] + self.rule.l2)
+        is_open = totals[2] >= max(self.rule.min_split, 2 * self.rule.min_leaf)
+        is_open &= (self.levels_left[level] > 0) & (np.bincount(node)[: len(level)] > 1)
+        return totals, is_open
+
+    def split_small_nodes(self) -> None:
+        """Grow the rest of the tree, a batch of nodes at a time."""
+        sizes = np.bincount(self.leaf)
+        level = sizes.nonzero()[0]
+        node = _pick((sizes > 0).cumsum() - 1, self.leaf)
+        roots = level[self._settle(level, node, self.sums)[1]]
+        if not len(roots):
+            return
+        costs = np.maximum(sizes[roots] * len(self.bins), len(self.slots) // 4)
+        batch = (costs.cumsum() - costs) // _BATCH_BINS
+        cells, root = _members(roots, len(sizes), self.leaf)
+        for number, at in positions_by_leaf(_pick(batch, root)):
+            first, end = batch.searchsorted([number, number + 1])
+            self._grow_batch(roots[first:end], _pick(cells, at), _pick(root, at) - first)
+
+    def _grow_batch(self, level: np.ndarray, cells: np.ndarray, node: np.ndarray) -> None:
+        entries = _pick(self.ranks, cells) + self.starts[:, None] + node * len(self.slots)
+        histograms = _Histograms(np.tile(self.slots, len(level)), entries)
+        sums = _pick(self.sums, cells)
+        while True:
+            totals, is_open = self._settle(level, node, sums)
+            open_nodes = is_open.nonzero()[0]
+            if not len(open_nodes):
+                return
+            kept, node = _members(open_nodes, len(level) + 1, node)
+            if len(kept) < sums.shape[1]:
+                histograms.keep(kept)
+                sums = _pick(sums, kept)
+
+            lines = histograms.add_up(sums[: self.n_lines])
+            splits = best_splits(histograms.slots, lines, _pick(totals, open_nodes), self.rule)
+            level, made = self._split(level[open_nodes], splits), splits.gain > 0
+            goes_right = histograms.split(node, splits)
+            child = _pick(made.cumsum() - 1, node) + len(level) // 2 * goes_right
+            node = np.where(_pick(made, node), child, len(level))
+
+
+def _members(chosen: np.ndarray, n_nodes: int, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the cells whose node is a chosen one, and that node's place among them."""
+    places = np.full(n_nodes, -1)
+    places[chosen] = np.arange(len(chosen))
+    place = _pick(places, node)
+    positions = (place >= 0).nonzero()[0]
+    return positions, _pick(place, positions)
+
+
 def grow(
     bins: np.ndarray, sums: np.ndarray, depth: int, rule: SplitRule, order: Sequence[int] = ()
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Grow a tree greedily, a whole level at a time, and return it with each node's gain.
+    """Grow a tree greedily, many nodes at a time, and return it with each node's gain.
 
     ``sums`` has three lines: each cell's weight, its weighted target and its rows. Features are
     tried in ``order`` if that is given.
     """
     varying = [f for f in order or range(len(bins)) if bins[f].min() < bins[f].max()]
     features = np.resize(varying or [0], max(len(varying), 2))
-    histograms, node = _Histograms(bins[features]), np.zeros(bins.shape[1], np.intp)
-    gains = np.zeros(min(2 * len(node), 2 << depth))
-    tree, size, level = leaves(gains), 1, np.array([0])
-    for levels_left in range(depth, -1, -1):
-        # Cells whose node was not split have the number just past this level's nodes.
-        totals = np.stack([np.bincount(node, line)[: len(level)] for line in sums])
-        tree["value"][level] = totals[1] / (totals[0] + rule.l2)
-        is_open = np.append(totals[2] >= max(rule.min_split, 2 * rule.min_leaf), False)
-        if not levels_left or not is_open.any():
-            break
-        cells, open_nodes = _pick(is_open, node).nonzero()[0], is_open.nonzero()[0]
-        if len(cells) < len(node):
-            histograms.keep(cells)
-            node, sums = _pick(is_open.cumsum() - 1, _pick(node, cells)), _pick(sums, cells)
-
-        lines = histograms.add_up(sums if rule.min_leaf > 1 else sums[:2])
-        splits = best_splits(histograms.slots, lines, _pick(totals, open_nodes), rule)
-        made = splits.gain > 0
-        parents = level[open_nodes[made]]
-        left = size + 2 * np.arange(len(parents))
-        tree["left"][parents], gains[parents] = left, splits.gain[made]
-        tree["feature"][parents] = features[splits.feature[made]]
-        tree["cut"][parents] = splits.cut[made]
-
-        level, size = np.concatenate([left, left + 1]), size + 2 * len(parents)
-        child = _pick(made.cumsum() - 1, node) + len(parents) * histograms.split(node, splits)
-        node = np.where(_pick(made, node), child, len(level))
-    return tree[:size], gains[:size]
+    sapling = _Sapling(bins[features], sums, depth, rule)
+    sapling.split_large_nodes()
+    sapling.split_small_nodes()
+    tree, gains = sapling.nodes[: sapling.size], sapling.gains[: sapling.size]
+    tree["feature"] = np.where(gains > 0, features[tree["feature"]], 0)
+    return tree, gains

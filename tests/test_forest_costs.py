@@ -14,6 +14,24 @@ from tests.plain_trees import fitted_values, noisy_rows
 from tests.test_tree_models import FEATURES, as_table, predictions
 
 
+@pytest.mark.parametrize("rule", [trees.SplitRule(), trees.SplitRule(2, 6), trees.SplitRule(900)])
+def test_a_large_tree_is_greedy_and_adds_up_only_its_smaller_children(monkeypatch, rule):
+    add_up, n_added = trees._Sapling._dense_histograms, []
+
+    def counting(sapling, cells, *nodes):
+        n_added.append(len(cells))
+        return add_up(sapling, cells, *nodes)
+
+    monkeypatch.setattr(trees._Sapling, "_dense_histograms", counting)
+    monkeypatch.setattr(trees, "_BATCH_BINS", 2_000)
+    x, y = noisy_rows(5_000, seed=1)
+    bins, ones = x.T.astype(np.uint8), np.ones(len(y))
+    tree, _ = trees.grow(bins, np.stack([ones, y, ones]), 8, rule)
+    expected = fitted_values(x, y, 8, None, *rule)
+    np.testing.assert_allclose(trees.predict(tree, bins), expected, atol=1e-9)
+    assert max(n_added[1:]) <= len(y) / 2
+
+
 def test_a_branch_is_stored_small_and_plain_ones_can_still_be_read():
     x, y = noisy_rows(5_000, seed=3, levels=(200, 200, 2))
     bins, ones = x.T.astype(np.uint8), np.ones(len(y))
