@@ -2,8 +2,8 @@
 
 Each feature is cut into at most 256 bins, so that it fits a byte: one per value if there is room,
 and else at exact quantiles. Neither depends on partitioning. Rows that then agree in every
-bin and in the target are counted into one *cell* by an ordinary aggregation. The cells are packed
-into blocks and cached across the cluster. Training time therefore grows with the number of
+bin and in the target are counted into one *cell* by an ordinary aggregation. The cells are sorted,
+packed into blocks and cached across the cluster. Training time therefore grows with the number of
 distinct cells, which levels off as a bus network is observed for longer, and a row that is
 repeated a billion times costs as much as any other.
 """
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from stopcast.cluster import cached, map_concurrently, task_slots
 from stopcast.functions.numbers import to_number
 from stopcast.models.base import NO_TRAINING_ROWS, Learner, Model
+from stopcast.models.packing import pack_lines, unpack_lines
 from stopcast.models.trees import MAX_BINS
 from stopcast.operators.coercion import to_numbers
 from stopcast.operators.columns import cells, keep_columns, other_columns, summarise_columns
@@ -91,7 +92,10 @@ def from_patterns(patterns: pa.Array) -> np.ndarray:
 
 
 class Block(NamedTuple):
-    """Some cells: their bins, and three lines with each cell's target, weight and rows."""
+    """Some cells: their bins, and three lines with each cell's target, weight and rows.
+
+    In the sample of a tree, the lines are instead those of ``summed``.
+    """
 
     bins: np.ndarray
     figures: np.ndarray
@@ -100,31 +104,25 @@ class Block(NamedTuple):
         """The cells at the given positions."""
         return Block(self.bins.take(positions, axis=1), self.figures.take(positions, axis=1))
 
-    def with_rows_up_to(self, most: int) -> Block:
-        """The same cells with their full weight, each counting as at most so many rows."""
-        return Block(self.bins, np.minimum(self.figures, [[np.inf], [np.inf], [most]]))
-
     @classmethod
     def concatenate(cls, blocks: Iterable[Block]) -> Block:
         """The cells of several blocks."""
         return cls(*map(np.hstack, zip(*blocks, strict=True)))
 
-    def sums(self) -> np.ndarray:
-        """Each cell's weight, weighted target and rows: what histograms add up."""
-        target, weight, rows = self.figures.astype(float)
-        return np.stack([weight, weight * target, rows])
+    def summed(self, most_rows: int) -> Block:
+        """The cells with what histograms add up: weight, weighted target, and rows up to a most."""
+        target, weight, rows = self.figures
+        return Block(self.bins, np.stack([weight, weight * target, np.minimum(rows, most_rows)]))
 
     def to_bytes(self) -> bytes:
         """The block as one binary value."""
-        return self.figures.astype(float).tobytes() + self.bins.tobytes()
+        return pack_lines(*self.bins, *self.figures)
 
     @classmethod
     def from_bytes(cls, packed: bytes, n_features: int) -> Block:
         """The reverse of ``to_bytes``."""
-        n_cells = len(packed) // (3 * 8 + n_features)
-        figures = np.frombuffer(packed, float, 3 * n_cells).reshape(3, n_cells)
-        bins = np.frombuffer(packed, np.uint8, offset=figures.nbytes).reshape(n_features, n_cells)
-        return cls(bins, figures)
+        lines = unpack_lines(packed)
+        return cls(np.array(lines[:n_features]), np.array(lines[n_features:], float))
 
 
 def unpack(batches: Iterable[pa.RecordBatch], n_features: int) -> Iterator[Block]:
@@ -241,6 +239,8 @@ def binned(
     numbers = to_numbers(keep_columns(labelled(rows, target), used), used)
     binner, of_target = _fit_binner(numbers, target, max_bins)
     n_rows = of_target.n_values
+    n_tasks = max(task_slots(rows.sparkSession), n_rows // _MAX_ROWS_PER_TASK)
+    # Sorted cells compress well, and a block of them reaches only a part of each tree.
     blocks = (
         numbers.select(
             binner.pattern(numbers).alias("pattern"),
@@ -248,7 +248,8 @@ def binned(
         )
         .groupBy("pattern", "target")
         .count()
-        .coalesce(max(task_slots(rows.sparkSession), n_rows // _MAX_ROWS_PER_TASK))
+        .repartitionByRange(n_tasks, "pattern", "target")
+        .sortWithinPartitions("pattern", "target")
         .mapInArrow(_pack, "data binary, n_cells long")
     )
     with cached(blocks):

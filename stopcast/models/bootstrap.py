@@ -44,11 +44,10 @@ class Bootstrap:
             self._hash ^= self._hash >> 32
 
     def draw(self, tree: int) -> Block:
-        """The cells in a tree's sample, each weighted by how often it was drawn."""
+        """All cells, each weighted by how often a tree's sample has drawn it, if at all."""
         quantile = (self._hash * _odd_multiplier(self._seed, 1, tree)) >> (64 - _QUANTILE_BITS)
         draws = self._quantiles.take(self._line + quantile.view(np.int64)).astype(float)
         target, rows, _ = self._block.figures
         mean, excess = rows[self._large], draws[self._large] - _TABULATED_MEAN
         draws[self._large] = np.rint(mean + excess * np.sqrt(mean / _TABULATED_MEAN))
-        sample = Block(self._block.bins, np.stack([target, draws, np.minimum(draws, rows)]))
-        return sample.take((draws > 0).nonzero()[0])
+        return Block(self._block.bins, np.stack([target, draws, np.minimum(draws, rows)]))

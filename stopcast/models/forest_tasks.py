@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, GroupedData
 from stopcast.models import trees
 from stopcast.models.binning import Block, unpack
 from stopcast.models.bootstrap import Bootstrap
-from stopcast.models.packing import pack_branch
+from stopcast.models.packing import pack_branch, pack_lines, unpack_lines
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -36,9 +36,14 @@ def histogram_bytes(n_features: int) -> int:
     return 8 * _LINES * n_features * trees.MAX_BINS
 
 
+def pack_histogram(histogram: np.ndarray) -> bytes:
+    """One node's histogram as a binary value."""
+    return pack_lines(*histogram.reshape(_LINES, -1))
+
+
 def add_to_histograms(histograms: np.ndarray, cells: Block, slots: np.ndarray) -> None:
     """Add each cell to the histogram in its slot."""
-    lines, first_keys = cells.sums(), slots * trees.MAX_BINS
+    lines, first_keys = cells.figures, slots * trees.MAX_BINS
     for feature, bins in enumerate(cells.bins):
         keys = first_keys + bins
         for line, values in enumerate(lines):
@@ -109,15 +114,13 @@ class ForestTasks:
             bootstrap = Bootstrap(block, self.seed)
             for tree, (trunk, wanted) in self.plan.value.items():
                 sample = bootstrap.draw(tree) if self.bootstrap else block
-                sample = sample.with_rows_up_to(self.rule.telling_rows)
-                slot_of_leaf = np.full(len(trunk), -1)
-                slot_of_leaf[[node for node, *_ in wanted]] = range(len(wanted))
-                slots = slot_of_leaf.take(trees.descend(trunk, sample.bins))
-                inside = (slots >= 0).nonzero()[0]
-                if len(inside) < len(slots):
-                    sample, slots = sample.take(inside), slots.take(inside)
-                if len(slots):
-                    yield tree, sample, slots
+                sample = sample.summed(self.rule.telling_rows)
+                drawn = (sample.figures[0] > 0).nonzero()[0]
+                found = dict(trees.reached_leaves(trunk, sample.bins, drawn))
+                inside = {at: found[node] for at, (node, *_) in enumerate(wanted) if node in found}
+                if inside:
+                    slots = np.repeat(list(inside), list(map(len, inside.values())))
+                    yield tree, sample.take(np.concatenate(list(inside.values()))), slots
 
     def _pieces(self, tree: int, data: dict[int, bytes]) -> pa.RecordBatch:
         _, wanted = self.plan.value[tree]
@@ -141,14 +144,15 @@ class ForestTasks:
                 totals[tree] = self.empty_histograms(len(self.plan.value[tree][1]))
             add_to_histograms(totals[tree], sample, slots)
         for tree, histograms in totals.items():
-            yield self._pieces(tree, {slot: each.tobytes() for slot, each in enumerate(histograms)})
+            filled = ((slot, each) for slot, each in enumerate(histograms) if each[0, 0].any())
+            yield self._pieces(tree, {slot: pack_histogram(each) for slot, each in filled})
 
     def _choose_split(self, pieces: Batches) -> pa.RecordBatch:
         """Add up one node's histograms, one at a time, and find its best split."""
         first = next(pieces)
         tree, node = first["tree"][0].as_py(), first["node"][0].as_py()
         parts = chain.from_iterable(batch["data"] for batch in chain([first], pieces))
-        summed = sum(np.frombuffer(part.as_py()) for part in parts)
+        summed = sum(np.array(unpack_lines(part.as_py()), float) for part in parts)
         order = self._feature_order(tree)
         histogram = summed.reshape(_LINES, self.n_features, -1)[:, order]
 
@@ -181,7 +185,7 @@ class ForestTasks:
         (place,) = pieces.select(["tree", "node", "path"]).slice(0, 1).to_pylist()
         block = Block.concatenate(unpack(pieces.to_batches(), self.n_features))
         levels, order = pieces["levels_left"][0].as_py(), self._feature_order(place["tree"])
-        nodes, gains = trees.grow(block.bins, block.sums(), levels, self.rule, order)
+        nodes, gains = trees.grow(block.bins, block.figures, levels, self.rule, order)
         by_feature = np.bincount(nodes["feature"], gains, self.n_features)
         return pa.Table.from_pylist(
             [{**place, "nodes": pack_branch(nodes), "is_fork": False, "gains": by_feature}]

@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 from stopcast.models import trees
 from stopcast.models.binning import Block
-from stopcast.models.forest_tasks import GROWN_SCHEMA, Batches, ForestTasks, add_to_histograms
+from stopcast.models.forest_tasks import (
+    GROWN_SCHEMA,
+    Batches,
+    ForestTasks,
+    add_to_histograms,
+    pack_histogram,
+)
 from stopcast.models.packing import pack_lines, unpack_lines
 from stopcast.sources.storage import Scratch, materialize
 
@@ -70,7 +76,7 @@ def _histograms(tasks: ForestTasks, parcels: Batches) -> Batches:
         for row, run in runs:
             cells = _cells(run, tasks.n_features)
             add_to_histograms(total, cells, np.zeros(cells.bins.shape[1], np.intp))
-        yield _row_at(row, data=total.tobytes())
+        yield _row_at(row, data=pack_histogram(total))
 
 
 def _forks(n_features: int, splits: Batches) -> Batches:

@@ -32,6 +32,15 @@ def test_a_large_tree_is_greedy_and_adds_up_only_its_smaller_children(monkeypatc
     assert max(n_added[1:]) <= len(y) / 2
 
 
+@pytest.mark.parametrize("target", [0, 255, 256, 2**16, 2**32 - 1, 2**32, -1, 0.1, 1e300])
+def test_a_block_takes_a_few_bytes_per_cell_and_loses_nothing(target):
+    x, _ = noisy_rows(5_000, seed=2)
+    block = Block(x.T.astype(np.uint8), np.stack([x[:, 2] * target, x[:, 1], x[:, 3] + 1]))
+    packed = block.to_bytes()
+    assert len(packed) < 6 * len(x)
+    assert all(map(np.array_equal, Block.from_bytes(packed, len(FEATURES)), block))
+
+
 def test_a_branch_is_stored_small_and_plain_ones_can_still_be_read():
     x, y = noisy_rows(5_000, seed=3, levels=(200, 200, 2))
     bins, ones = x.T.astype(np.uint8), np.ones(len(y))
