@@ -43,11 +43,10 @@ def pack_histogram(histogram: np.ndarray) -> bytes:
 
 def add_to_histograms(histograms: np.ndarray, cells: Block, slots: np.ndarray) -> None:
     """Add each cell to the histogram in its slot."""
-    lines, first_keys = cells.figures, slots * trees.MAX_BINS
+    addends, first_keys = trees.Addends(cells.figures), slots * trees.MAX_BINS
     for feature, bins in enumerate(cells.bins):
-        keys = first_keys + bins
-        for line, values in enumerate(lines):
-            sums = np.bincount(keys, values, len(histograms) * trees.MAX_BINS)
+        lines = addends.by(first_keys + bins, len(histograms) * trees.MAX_BINS)
+        for line, sums in enumerate(lines):
             histograms[:, line, feature] += sums.reshape(len(histograms), -1)
 
 

@@ -49,6 +49,33 @@ class Splits(NamedTuple):
     entry: np.ndarray
 
 
+class Addends:
+    """Some cells' weight, weighted target and perhaps rows, to be summed by key after key.
+
+    All lines are added in one sweep, as complex numbers. Weight and rows are whole numbers, and
+    share the real part as long as both of their sums fit it exactly.
+    """
+
+    def __init__(self, lines: np.ndarray):
+        self._lines, self._together = lines, None
+        rows = lines[2:].sum(axis=0)
+        self._unit = 2.0 ** int(rows.sum()).bit_length()
+        if (lines[0].sum() + 1) * self._unit < 2**53:
+            self._together = np.empty(lines.shape[1], complex)
+            self._together.real, self._together.imag = lines[0] + rows / self._unit, lines[1]
+
+    def by(self, keys: np.ndarray, n_keys: int) -> list[np.ndarray]:
+        """Each line's sum per key."""
+        if self._together is None:
+            return [np.bincount(keys, line, n_keys) for line in self._lines]
+        sums = np.zeros(n_keys, complex)
+        np.add.at(sums, keys, self._together)
+        if len(self._lines) == 2:
+            return [sums.real, sums.imag]
+        weight = np.floor(sums.real)
+        return [weight, sums.imag, (sums.real - weight) * self._unit]
+
+
 def leaves(values: Sequence[float], first: int = 0) -> np.ndarray:
     """Leaf records for the positions of a tree from ``first`` on."""
     nodes = np.zeros(len(values), NODE)
@@ -226,11 +253,11 @@ class _Sapling:
     def _dense_histograms(self, cells: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
         """The sums of some cells by line, node and slot."""
         histograms = np.empty((self.n_lines, n_nodes, len(self.slots)))
-        lines = _pick(self.sums[: self.n_lines], cells)
+        addends = Addends(_pick(self.sums[: self.n_lines], cells))
         for ranks, start, width in zip(self.ranks, self.starts, self.widths, strict=True):
-            keys = node * width + _pick(ranks, cells)
-            for sums, line in zip(histograms[..., start : start + width], lines, strict=True):
-                sums[:] = np.bincount(keys, line, sums.size).reshape(sums.shape)
+            sums = addends.by(node * width + _pick(ranks, cells), n_nodes * width)
+            for histogram, line in zip(histograms, sums, strict=True):
+                histogram[:, start : start + width] = line.reshape(n_nodes, width)
         return histograms
 
     def split_large_nodes(self) -> None:

@@ -70,3 +70,13 @@ def test_votes_travel_in_bulk_and_find_their_own_rows(spark, monkeypatch):
     monkeypatch.setattr(forest_model, "_SHEET_SIZE", 256)
     assert predictions(stored, table).tolist() == expected.tolist()
     assert 0 < n_sent.value < 500
+
+
+@pytest.mark.parametrize("n_lines", [2, 3])
+@pytest.mark.parametrize("heaviest", [5, 2**30, 2**42])
+def test_lines_that_are_added_together_stay_exact(n_lines, heaviest):
+    rng = np.random.default_rng(6)
+    keys, weight, rows = (rng.integers(1, most, 1_000) for most in (9, heaviest, 6))
+    lines = np.stack([weight, rng.normal(size=1_000), rows])[:n_lines]
+    expected = [np.bincount(keys, line, 10) for line in lines]
+    assert np.array_equal(trees.Addends(lines).by(keys, 10), expected)
