@@ -120,7 +120,9 @@ class _Growth:
         self.large = [_OpenNode(tree, 0, forest.depth, table.n_rows) for tree in wave]
         self.small: list[_OpenNode] = []
 
-    def _tasks(self, nodes: Sequence[_OpenNode], n_partitions: int) -> ForestTasks:
+    def _tasks(
+        self, nodes: Sequence[_OpenNode], n_partitions: int, merge_runs: bool = True
+    ) -> ForestTasks:
         """The tasks of a pass over some nodes, which are dealt out to partitions by size."""
         wanted = defaultdict(list)
         for rank, node in enumerate(sorted(nodes, key=lambda node: -node.rows)):
@@ -135,6 +137,7 @@ class _Growth:
             rule=trees.SplitRule(self.forest.min_leaf, self.forest.min_split),
             bootstrap=self.forest.bootstrap,
             seed=self.forest.seed,
+            merge_runs=merge_runs,
         )
 
     def grow_trunks(self) -> None:
@@ -207,7 +210,7 @@ class _Growth:
         branches = materialize(self._branches())
         if self.large:
             log.info("Growing limbs from %d large nodes", len(self.large))
-            tasks = self._tasks(self.large, n_partitions=1)
+            tasks = self._tasks(self.large, n_partitions=1, merge_runs=False)
             limbs = grow_limbs(tasks, self.blocks, self.forest.limits.branch_cells)
             tasks.plan.destroy()
             branches = branches.union(limbs)

@@ -50,13 +50,26 @@ def add_to_histograms(histograms: np.ndarray, cells: Block, slots: np.ndarray) -
             histograms[:, line, feature] += sums.reshape(len(histograms), -1)
 
 
+class _Runs:
+    """The runs of a block's cells that differ only in the target, and so can never be parted."""
+
+    def __init__(self, block: Block):
+        is_first = np.append(True, (block.bins[:, 1:] != block.bins[:, :-1]).any(axis=0))
+        self._bins, self._run_of_cell = block.bins.compress(is_first, axis=1), is_first.cumsum() - 1
+
+    def merge(self, sample: Block) -> Block:
+        """One cell per run, with the sums of its cells."""
+        sums = [np.bincount(self._run_of_cell, line) for line in sample.figures]
+        return Block(self._bins, np.stack(sums))
+
+
 @dataclass(frozen=True)
 class ForestTasks:
     """One pass over the blocks of a binned table.
 
     ``plan`` maps each tree to its trunk and to the leaves to work on, which are given as
     ``(node, levels_left, partition)``. What is shuffled are *pieces*: a task's histogram of one
-    node, or a block's cells in one node.
+    node, or a block's cells in one node. With ``merge_runs``, cells with equal bins go as one.
     """
 
     plan: Broadcast
@@ -65,6 +78,7 @@ class ForestTasks:
     rule: trees.SplitRule
     bootstrap: bool
     seed: int
+    merge_runs: bool = False
 
     def splits(self, blocks: DataFrame) -> DataFrame:
         """Each leaf's value and best split, whose gain is 0 if there is none."""
@@ -110,10 +124,11 @@ class ForestTasks:
     def _samples(self, blocks: Batches) -> Iterator[tuple[int, Block, np.ndarray]]:
         """Per block and tree: the sampled cells in wanted leaves, and each one's planned leaf."""
         for block in unpack(blocks, self.n_features):
-            bootstrap = Bootstrap(block, self.seed)
+            bootstrap, runs = Bootstrap(block, self.seed), _Runs(block)
             for tree, (trunk, wanted) in self.plan.value.items():
                 sample = bootstrap.draw(tree) if self.bootstrap else block
                 sample = sample.summed(self.rule.telling_rows)
+                sample = runs.merge(sample) if self.merge_runs else sample
                 drawn = (sample.figures[0] > 0).nonzero()[0]
                 found = dict(trees.reached_leaves(trunk, sample.bins, drawn))
                 inside = {at: found[node] for at, (node, *_) in enumerate(wanted) if node in found}

@@ -72,6 +72,18 @@ def test_votes_travel_in_bulk_and_find_their_own_rows(spark, monkeypatch):
     assert 0 < n_sent.value < 500
 
 
+def test_cells_that_differ_only_in_the_target_reach_a_branch_as_one(spark):
+    x, y = noisy_rows(3_000, seed=5, levels=(5, 2, 1, 1))
+    with binned(as_table(spark, x, y), FEATURES) as table:
+        blocks = table.blocks.toArrow()
+    plan = SimpleNamespace(value={0: (trees.leaves([0]), [(0, 3, 0)])})
+    tasks = ForestTasks(plan, 1, len(FEATURES), trees.SplitRule(), False, 1, merge_runs=True)
+    dealt = pa.Table.from_batches(tasks._deal_cells(blocks.to_batches()))
+    cells = Block.concatenate(unpack(dealt.to_batches(), len(FEATURES)))
+    assert cells.bins.shape[1] < 10 + len(blocks)
+    assert cells.figures.sum(axis=1) == pytest.approx([len(y), y.sum(), len(y)])
+
+
 @pytest.mark.parametrize("n_lines", [2, 3])
 @pytest.mark.parametrize("heaviest", [5, 2**30, 2**42])
 def test_lines_that_are_added_together_stay_exact(n_lines, heaviest):
