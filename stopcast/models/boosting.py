@@ -176,13 +176,14 @@ class Boosting(TreeLearner):
                 n_ahead = min(ahead, most_ahead, self.n_trees - n_done)
                 guesses = passes.guess(pilot, settled[n_done * self.depth :], n_ahead)
                 measured = passes.measure(blocks, base, settled[n_applied:], guesses)
-                ahead *= 8
+                ahead = max(8 * ahead, 1)
                 for guess, (level, error_removed) in zip(guesses, measured, strict=True):
                     settled.append(level)
                     if ends_tree := len(settled) % self.depth == 0:
                         losses.append(max(losses[-1] - error_removed / table.n_rows, 0.0))
                     if not _agree(guess, level, ends_tree):
-                        ahead = 1
+                        # While even the first guess fails, looking further is wasted.
+                        ahead = 0 if guess is guesses[0] else 1
                         break
                 n_whole = (len(losses) - 1) * self.depth
                 pilot = passes.less(pilot, 0.0, settled[n_done * self.depth : n_whole])
@@ -236,9 +237,12 @@ class _Passes:
         return self.less(cells, table.target_mean, [])
 
     def guess(self, pilot: Block, begun: Sequence[Level], n_trees: int) -> list[Level]:
-        """The levels with which the pilot would go on from the begun tree to ``n_trees`` trees."""
+        """The levels with which the pilot would go on from the begun tree to ``n_trees`` trees.
+
+        There is always at least one.
+        """
         cells, guesses = _Descent.of(pilot, self.depth).follow(*begun), []
-        for _ in range(n_trees * self.depth - len(begun)):
+        for _ in range(max(n_trees * self.depth - len(begun), 1)):
             guesses.append(self._best_splits(cells.histograms())[0])
             cells.follow(guesses[-1])
         return guesses

@@ -177,6 +177,19 @@ def test_the_plan_of_a_boosting_pass_does_not_grow_with_the_passes_before_it(spa
     assert max(plan_sizes[1:]) < 1.1 * plan_sizes[1], plan_sizes
 
 
+def test_a_booster_stops_looking_ahead_while_its_guesses_fail(spark, monkeypatch):
+    measure, n_measured = boosting._Passes.measure, []
+
+    def counting_levels(passes, blocks, base, settled, guesses):
+        n_measured.append(len(guesses))
+        return measure(passes, blocks, base, settled, guesses)
+
+    monkeypatch.setattr(boosting._Passes, "measure", counting_levels)
+    table = as_table(spark, *noisy_rows(400, seed=4, levels=(200, 120, 2, 1)))
+    Boosting(n_trees=1, depth=5, pilot_cells=1).fit(table, FEATURES)
+    assert sum(n_measured) <= 10
+
+
 @pytest.mark.parametrize("max_collected", [10_000, 10])
 def test_values_get_their_own_bins_if_they_fit_and_else_exact_ranks(
     spark, monkeypatch, max_collected
