@@ -13,16 +13,15 @@ from a bounded pilot sample. They decide how many passes are needed, and never w
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stopcast.cluster import cached
@@ -269,33 +268,32 @@ class _Passes:
     def measure(
         self, blocks: DataFrame, base: float, settled, guesses: Sequence[Level]
     ) -> list[tuple[Level, float]]:
-        """One pass: the best level in place of each guess, if the guesses before it are right."""
+        """One pass: the best level in place of each guess, if the guesses before it are right.
 
-        def add_up(batches: Batches) -> Batches:
+        It runs on the table's RDD, which is planned only once. As a query of its own, each of
+        hundreds of passes would leave its plans and their metrics in the application's memory.
+        """
+
+        def add_up(rows: Iterator[Row]) -> Iterable[tuple[int, np.ndarray]]:
             totals = {}
-            for block in unpack(batches, self.n_features):
+            for row in rows:
+                block = Block.from_bytes(row.data, self.n_features)
                 cells = _Descent.of(self.less(block, base, []), self.depth).follow(*settled)
                 for place, guess in enumerate(guesses):
                     totals[place] = cells.histograms() + totals.get(place, 0)
                     cells.follow(guess)
-            for place, total in totals.items():
-                yield pa.record_batch({"place": [place], "data": [total.tobytes()]})
-
-        def choose(pieces: Batches) -> Batches:
-            first = next(pieces)
-            parts = chain.from_iterable(batch["data"] for batch in chain([first], pieces))
-            summed = sum(np.frombuffer(part.as_py()) for part in parts)
-            level, removed = self._best_splits(summed.reshape(2, -1, self.n_features, MAX_BINS))
-            row = {"place": first["place"][0].as_py(), **level._asdict(), "removed": removed}
-            yield pa.RecordBatch.from_pylist([row])
-
-        histograms = blocks.mapInArrow(add_up, "place long, data binary")
-        chosen = histograms.groupBy("place").applyInArrow(
-            choose,
-            "place long, features array<long>, cuts array<long>, steps array<double>, "
-            "removed double",
-        )
-        return [(Level(*map(np.array, row[1:4])), row.removed) for row in sorted(chosen.collect())]
+            return totals.items()
+
+        def choose(histograms: np.ndarray) -> tuple[tuple, float]:
+            level, removed = self._best_splits(histograms)
+            return tuple(level), removed
+
+        packed = blocks.rdd
+        n_choosing = min(len(guesses), packed.getNumPartitions())
+        chosen = packed.mapPartitions(add_up).reduceByKey(np.add, n_choosing).mapValues(choose)
+        measured = [(Level(*level), removed) for _, (level, removed) in sorted(chosen.collect())]
+        chosen.cleanShuffleDependencies()
+        return measured
 
 
 def _agree(guess: Level, level: Level, ends_tree: bool) -> bool:

@@ -3,7 +3,7 @@
 from functools import partial
 
 import pytest
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 
 from stopcast.models.boosting import Boosting
 from stopcast.models.forest import RandomForest
@@ -40,3 +40,23 @@ def test_lost_tasks_change_nothing(spark, awkward_tables, tmp_path, monkeypatch,
     monkeypatch.setattr(frame, "mapInArrow", losing_the_first_task)
     assert_rows(JOBS[name](spark, awkward_tables), expected)
     assert loss.exists()
+
+
+def test_a_lost_task_in_every_boosting_pass_changes_nothing(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
+    expected = rows_of(JOBS["booster"](spark, awkward_tables))
+    map_partitions, loss = RDD.mapPartitions, tmp_path / "a task was lost"
+
+    def losing_the_first_task(rdd, function, *more, **named):
+        def work_then_fail(rows):
+            yield from function(rows)
+            if TaskContext.get().partitionId() == TaskContext.get().attemptNumber() == 0:
+                loss.touch()
+                raise OSError("lost for the test")
+
+        return map_partitions(rdd, work_then_fail, *more, **named)
+
+    monkeypatch.setattr(RDD, "mapPartitions", losing_the_first_task)
+    assert_rows(JOBS["booster"](spark, awkward_tables), expected)
+    assert loss.exists()

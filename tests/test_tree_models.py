@@ -190,6 +190,22 @@ def test_a_booster_stops_looking_ahead_while_its_guesses_fail(spark, monkeypatch
     assert sum(n_measured) <= 10
 
 
+def test_more_boosting_passes_leave_no_more_queries_in_memory(spark):
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest_query():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    with binned(as_table(spark, *noisy_rows(400, seed=4)), FEATURES) as table:
+        latest = [latest_query()]
+        for n_trees in (2, 8):
+            Boosting(n_trees, depth=1, pilot_cells=20).fit_binned(table)
+            latest.append(latest_query())
+    of_two_passes, of_eight_passes = np.diff(latest)
+    assert of_eight_passes == of_two_passes
+
+
 @pytest.mark.parametrize("max_collected", [10_000, 10])
 def test_values_get_their_own_bins_if_they_fit_and_else_exact_ranks(
     spark, monkeypatch, max_collected
