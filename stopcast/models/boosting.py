@@ -39,7 +39,11 @@ Batches = Iterator[pa.RecordBatch]
 # Scores this close, relatively, are a tie, which the first feature and the lowest bin win.
 _TIE = 1e-10
 _MIN_CELLS_PER_TASK = 1 << 14
+# A task that adds up far fewer cells times levels costs more to start and to track than to run.
+_CELL_LEVELS_PER_TASK = 1 << 19
 _HISTOGRAM_BYTES_PER_PASS = 32 << 20
+# Up to so many nodes, a sweep over single bytes for each costs less than looking up every row's.
+_MAX_SWEPT_NODES = 32
 # After so many passes the targets are replaced by their residuals. These are written down, since
 # a cache that is built on another cache describes it twice, and so doubles the plan every time.
 _PASSES_PER_REBASE = 25
@@ -58,8 +62,13 @@ class Level(NamedTuple):
 
     def children(self, nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """Each row's node on the next level."""
-        tested = bins.ravel().take((self.features * len(nodes)).take(nodes) + np.arange(len(nodes)))
-        return 2 * nodes + (tested > self.cuts.take(nodes))
+        if len(self.cuts) > _MAX_SWEPT_NODES:
+            tested = (self.features * len(nodes)).take(nodes) + np.arange(len(nodes))
+            return 2 * nodes + (bins.ravel().take(tested) > self.cuts.take(nodes))
+        goes_right = np.zeros(len(nodes), bool)
+        for node, cut in enumerate(self.cuts.tolist()):
+            goes_right |= (nodes == node) & (bins[self.features[node]] > cut)
+        return 2 * nodes + goes_right
 
 
 class _Descent:
@@ -67,11 +76,12 @@ class _Descent:
 
     def __init__(self, bins: np.ndarray, residuals: np.ndarray, depth: int, weights=None):
         self.bins, self.residuals, self.weights = np.ascontiguousarray(bins), residuals, weights
-        self.nodes, self.n_nodes, self.depth = np.zeros(len(residuals), np.intp), 1, depth
+        self.nodes = np.zeros(len(residuals), np.min_scalar_type((1 << depth) - 1))
+        self.n_nodes, self.depth = 1, depth
 
     @classmethod
-    def of(cls, block: Block, depth: int) -> _Descent:
-        return cls(block.bins, block.figures[0], depth, block.figures[1])
+    def of(cls, block: Block, depth: int, base: float = 0.0) -> _Descent:
+        return cls(block.bins, block.figures[0] - base, depth, block.figures[1])
 
     def follow(self, *levels: Level) -> _Descent:
         """Go down these levels. At the end of a tree, its steps leave the residuals."""
@@ -85,7 +95,8 @@ class _Descent:
     def histograms(self) -> np.ndarray:
         """The rows and the residual sum per node, feature and bin."""
         sums = np.empty((2, self.n_nodes, len(self.bins), MAX_BINS))
-        lines, first_slots = (self.weights, self.weights * self.residuals), self.nodes * MAX_BINS
+        lines = self.weights, self.weights * self.residuals
+        first_slots = self.nodes.astype(np.intp) * MAX_BINS
         for feature, bins in enumerate(self.bins):
             slots = first_slots + bins
             for total, line in zip(sums[:, :, feature], lines, strict=True):
@@ -166,7 +177,7 @@ class Boosting(TreeLearner):
         most_ahead = max(1, _HISTOGRAM_BYTES_PER_PASS // bytes_per_tree)
         most_tasks = table.n_cells // _MIN_CELLS_PER_TASK + 1
         blocks = table.blocks.coalesce(most_tasks)
-        passes = _Passes(n_features, self.depth, self.rate, self.l2)
+        passes = _Passes(table.n_cells, n_features, self.depth, self.rate, self.l2)
         pilot, base = passes.pilot(table, self.pilot_cells), table.target_mean
         settled, losses, n_applied, n_passes, ahead = [], [table.target_variance], 0, 0, 1
 
@@ -205,6 +216,7 @@ class Boosting(TreeLearner):
 class _Passes:
     """The Spark jobs that train a boosted model, and the arithmetic that their tasks do."""
 
+    n_cells: int
     n_features: int
     depth: int
     rate: float
@@ -278,7 +290,7 @@ class _Passes:
             totals = {}
             for row in rows:
                 block = Block.from_bytes(row.data, self.n_features)
-                cells = _Descent.of(self.less(block, base, []), self.depth).follow(*settled)
+                cells = _Descent.of(block, self.depth, base).follow(*settled)
                 for place, guess in enumerate(guesses):
                     totals[place] = cells.histograms() + totals.get(place, 0)
                     cells.follow(guess)
@@ -288,7 +300,9 @@ class _Passes:
             level, removed = self._best_splits(histograms)
             return tuple(level), removed
 
-        packed = blocks.rdd
+        packed, most_tasks = blocks.rdd, self.n_cells * len(guesses) // _CELL_LEVELS_PER_TASK + 1
+        if most_tasks < packed.getNumPartitions():
+            packed = packed.coalesce(most_tasks)
         n_choosing = min(len(guesses), packed.getNumPartitions())
         chosen = packed.mapPartitions(add_up).reduceByKey(np.add, n_choosing).mapValues(choose)
         measured = [(Level(*level), removed) for _, (level, removed) in sorted(chosen.collect())]

@@ -206,6 +206,37 @@ def test_more_boosting_passes_leave_no_more_queries_in_memory(spark):
     assert of_eight_passes == of_two_passes
 
 
+def test_a_boosting_pass_takes_as_many_tasks_as_its_work_fills(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_CELLS_PER_TASK", 1)
+    context, booster = spark.sparkContext, Boosting(2, depth=1, rate=0.3, l2=1.0, pilot_cells=20)
+    tracker = context.statusTracker()
+
+    def tasks_and_losses(table):
+        losses = booster.fit_binned(table).train_losses
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        last_jobs = sorted(tracker.getJobIdsForGroup())[-2:]
+        stages = [stage for job in last_jobs for stage in tracker.getJobInfo(job).stageIds]
+        return max(tracker.getStageInfo(stage).numCompletedTasks for stage in stages), losses
+
+    with binned(as_table(spark, *noisy_rows(400, seed=4)), FEATURES) as table:
+        n_tasks, losses = tasks_and_losses(table)
+        assert n_tasks == 1
+        monkeypatch.setattr(boosting, "_CELL_LEVELS_PER_TASK", 1)
+        assert tasks_and_losses(table) == (context.defaultParallelism, pytest.approx(losses))
+
+
+@pytest.mark.parametrize("depth", [5, 8, 9])
+def test_rows_reach_every_leaf_of_a_deep_boosted_tree(depth):
+    leaves = np.arange(1 << depth)
+    bits = np.stack([leaves >> bit & 1 for bit in reversed(range(depth))]).astype(np.uint8)
+    levels = [
+        boosting.Level(np.full(1 << at, at), np.zeros(1 << at, int), np.arange(2.0 * (1 << at)))
+        for at in range(depth)
+    ]
+    model = boosting.BoostedModel(None, 0.0, len(leaves), [], depth, levels)
+    assert model.predict(bits).tolist() == leaves.tolist()
+
+
 @pytest.mark.parametrize("max_collected", [10_000, 10])
 def test_values_get_their_own_bins_if_they_fit_and_else_exact_ranks(
     spark, monkeypatch, max_collected
