@@ -6,7 +6,8 @@ expectation-maximisation on training documents that are *deleted* from the count
 
 The counts are as large as the corpus, so they are never collected, broadcast or pruned:
 
-1. Documents are tokenised once into *chunks* of bounded size.
+1. Documents are tokenised once into *chunks* of bounded size. These are stored in buckets and are
+   never shuffled: their answers come to them.
 2. A chunk counts its own n-grams, and sends each distinct one to the *shard* of its hash. Even the
    commonest word thus reaches its shard only once per chunk.
 3. A shard adds up what it receives, and answers every chunk with the totals in the order asked.
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -38,7 +39,7 @@ from stopcast.llm.arrays import (
 )
 from stopcast.llm.frames import DOC_ID, TEXT, map_groups, map_slices
 from stopcast.llm.words import UNSPACED, Words
-from stopcast.sources.storage import Scratch, materialize
+from stopcast.sources.storage import BucketedScratch, Scratch, materialize
 
 _END, _START = np.uint64(1), np.uint64(2)
 _COUNT_CLASSES = 64
@@ -281,9 +282,10 @@ def score_documents(
     texts = documents.select(F.col(DOC_ID).cast("long"), TEXT, trains, deleted)
     texts = texts.toDF(DOC_ID, TEXT, "trains", "deleted")
     chunks = map_slices(texts, _tokenise, _CHUNKS, max_bytes=chunk_bytes, max_rows=chunk_bytes)
+    chunks = chunks.withColumn("chunk", F.monotonically_increasing_id())
 
-    with Scratch(documents.sparkSession, compression="zstd") as scratch:
-        chunks = scratch.keep(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    with BucketedScratch(documents.sparkSession, "chunk", compression="zstd") as scratch:
+        chunks = scratch.append("chunks", chunks)
         sums = np.zeros((2, 3), np.int64)
         sizes = chunks.groupBy("deleted").sum("n_tokens", "train_tokens", "train_documents")
         for is_deleted, *own in sizes.collect():
@@ -291,13 +293,13 @@ def score_documents(
         n_tokens, *all_totals = sums.sum(axis=0).tolist()
         n_shards = max(_MIN_SHARDS, n_tokens // shard_tokens)
 
-        by_order = []
         for n in range(1, order + 1):
             questions = chunks.mapInArrow(partial(_ask, n, n_shards), _QUESTIONS)
-            answers = scratch.keep(map_groups(questions.groupBy("shard"), _answer, _ANSWERS))
-            by_order.append(answers.withColumn("order", F.lit(n)))
-        n_words = by_order[0].agg(F.sum("n_seen")).first()[0] or 0
-        answers = reduce(DataFrame.union, by_order).drop("n_seen")
+            replies = map_groups(questions.groupBy("shard"), _answer, _ANSWERS)
+            replies = replies.repartition(scratch.n_buckets, "chunk")
+            answers = scratch.append("answers", replies.withColumn("order", F.lit(n)))
+        n_words = answers.where(F.col("order") == 1).agg(F.sum("n_seen")).first()[0] or 0
+        answers = answers.drop("n_seen")
 
         kept = _Counts("kept_counts", order, n_shards, n_words, *sums[0, 1:].tolist())
         evidence = _with_answers(

@@ -202,6 +202,38 @@ class Scratch:
         file_system.delete(location, True)
 
 
+class BucketedScratch(Scratch):
+    """Intermediate tables in the same buckets of one key, on which they meet without a shuffle.
+
+    There is a bucket per shuffle partition. Spark knows of buckets only through its catalog, so
+    the tables have unique names there until the end of the ``with`` block.
+    """
+
+    def __init__(self, spark: SparkSession, key: str, compression: str):
+        super().__init__(spark, compression=compression)
+        limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+        self.n_buckets = min(int(spark.conf.get(limit)) for limit in limits)
+        self._key, self._tables = key, {}
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to the named table, and read all of it. A task writes a file per bucket."""
+        table = self._tables.setdefault(name, f"stopcast_{name}_{uuid.uuid4().hex}")
+        file_system, location = _locate(self._spark, join(self._folder, name))
+        # The catalog would take a relative path to lie in the warehouse.
+        path = file_system.makeQualified(location).toString()
+        writer = rows.write.bucketBy(self.n_buckets, self._key)
+        with _freeing_shuffles(self._spark):
+            writer.saveAsTable(table, "parquet", "append", path=path, compression=self._compression)
+        return self._spark.table(table)
+
+    def __exit__(self, *error) -> None:
+        try:
+            for table in self._tables.values():
+                self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+        finally:
+            super().__exit__(*error)
+
+
 @contextmanager
 def passing_tables(spark: SparkSession) -> Iterator[None]:
     """Free, at the end of a ``with`` block, the tables that this thread materialises in it."""

@@ -1,13 +1,16 @@
 """Deleted interpolation against a model made of dictionaries."""
 
 import math
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stopcast.llm import language_model
 from stopcast.llm.language_model import score_documents
+from stopcast.sources import storage
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
 from tests.llm.corpus import words_of as words
 from tests.support import assert_rows
@@ -85,3 +88,27 @@ def test_without_training_rows_every_row_scores_zero(spark):
     given = table(spark, [(None, "a b"), (1, None), (1, None)], "doc_id long, text string")
     expected = [(None, True, 3, 0, 0, 0.0, 0.0)] + [(1, True, 1, 0, 0, 0.0, 0.0)] * 2
     assert_rows(score_documents(given, F.lit(None)).scores, expected)
+
+
+def test_chunks_meet_their_answers_without_a_shuffle(spark, monkeypatch, capsys):
+    def explained(scores):
+        scores.explain()
+        return storage.materialize(scores)
+
+    monkeypatch.setattr(language_model, "materialize", explained)
+    score_documents(documents(spark, TEXTS[:9]), F.lit(True), max_steps=0)
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroups" in plan and "Exchange" not in plan
+
+
+def test_a_failed_run_leaves_no_tables_or_files(spark, monkeypatch, tmp_path):
+    def fail(*arguments):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(language_model, "_learn_weights", fail)
+    monkeypatch.setattr(storage, "shared_folder", lambda _: os.path.relpath(tmp_path))
+    before = spark.catalog.listTables()
+    with pytest.raises(RuntimeError, match="stopped"):
+        score_documents(documents(spark, TEXTS[:9]), F.lit(True), order=1)
+    assert spark.catalog.listTables() == before
+    assert list((tmp_path / "stopcast").iterdir()) == []
