@@ -12,6 +12,11 @@ The counts are as large as the corpus, so they are never collected, broadcast or
    commonest word thus reaches its shard only once per chunk.
 3. A shard adds up what it receives, and answers every chunk with the totals in the order asked.
 4. A chunk and its answers are all that is needed to score its documents.
+
+Steps 2 and 3 run once per order. An n-gram is *shared* if it occurs in training, and in more than
+one chunk. For any other, a chunk's own count is the total, and the same goes for every longer
+n-gram that contains it. From order 3 on, those longer ones are not sent. For bigrams this would
+not pay, since nearly all running words are shared.
 """
 
 from __future__ import annotations
@@ -106,29 +111,83 @@ def _by_shard(grams: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]
     return shards, np.argsort(shards, kind="stable")
 
 
+def _tally(hashes: np.ndarray, trains: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams, which of them each token has, and their counts in training."""
+    grams, codes = factorize(hashes)
+    return grams, codes, np.bincount(codes[trains], minlength=len(grams)).astype(np.int32)
+
+
+class _Enquiry:
+    """What a chunk asks about one order: the n-grams that end at the ``chosen`` tokens."""
+
+    def __init__(
+        self, chunk: _Chunk, order: int, hashes: np.ndarray, chosen: np.ndarray, n_shards: int
+    ):
+        self.chunk, self.order, self.hashes, self.chosen = chunk, order, hashes, chosen
+        self.trains = np.repeat(chunk.trains, chunk.lengths)
+        self.grams, self.codes, self.counts = _tally(hashes[chosen], self.trains[chosen])
+        self.shards, self.asked = _by_shard(self.grams, n_shards)
+
+    def questions(self) -> pa.RecordBatch:
+        """One row for each shard that has any of the n-grams."""
+        firsts = np.flatnonzero(changes(self.shards[self.asked]))
+        bounds = np.append(firsts, len(self.asked))
+        return pa.record_batch(
+            {
+                "shard": self.shards[self.asked[firsts]].astype(np.int64),
+                "chunk": np.full(len(firsts), self.chunk.number),
+                "deleted": np.full(len(firsts), self.chunk.deleted),
+                "grams": as_lists(self.grams[self.asked].view(np.int64), bounds),
+                "counts": as_lists(self.counts[self.asked], bounds),
+            }
+        )
+
+    def answered(self, answers: pa.Table, column: str) -> np.ndarray:
+        """What the shards answered for each token's n-gram; 0 unless that is shared."""
+        own = answers.filter(pc.equal(answers["order"], self.order)).sort_by("shard")
+        totals = np.empty(len(self.grams), np.int64)
+        totals[self.asked] = unpack(own[column])[0].to_numpy()
+        found = np.zeros(len(self.hashes), np.int64)
+        found[self.chosen] = totals[self.codes]
+        return found
+
+    def own_counts(self) -> np.ndarray:
+        """The count of each token's n-gram, chosen or not, in the chunk's training documents."""
+        _, codes, counts = _tally(self.hashes[~self.chosen], self.trains[~self.chosen])
+        found = np.empty(len(self.hashes), np.int32)
+        found[self.chosen], found[~self.chosen] = self.counts[self.codes], counts[codes]
+        return found
+
+
+def _enquiries(
+    chunk: _Chunk, first: int, n_shards: int, answers: pa.Table | None = None
+) -> Iterator[_Enquiry]:
+    """A chunk's enquiries from the order ``first``, 1 or 2, on. Those above 2 need answers."""
+    may_be_shared = np.ones(len(chunk.tokens), bool)
+    for order, hashes in enumerate(islice(chunk.grams(), first - 1, None), start=first):
+        enquiry = _Enquiry(chunk, order, hashes, may_be_shared, n_shards)
+        yield enquiry
+        if order >= 2:
+            shared = enquiry.answered(answers, "counts") > 0
+            may_be_shared = shared & chunk.previous(shared, True)
+
+
 def _ask(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(len(batch)):
-            chunk = _Chunk(batch, at)
-            grams, codes = factorize(next(islice(chunk.grams(), order - 1, None)))
-            trained = codes[np.repeat(chunk.trains, chunk.lengths)]
-            counts = np.bincount(trained, minlength=len(grams)).astype(np.int32)
-            shards, asked = _by_shard(grams, n_shards)
-            firsts = np.flatnonzero(changes(shards[asked]))
-            bounds = np.append(firsts, len(asked))
-            yield pa.record_batch(
-                {
-                    "shard": shards[asked[firsts]].astype(np.int64),
-                    "chunk": np.full(len(firsts), chunk.number),
-                    "deleted": np.full(len(firsts), chunk.deleted),
-                    "grams": as_lists(grams[asked].view(np.int64), bounds),
-                    "counts": as_lists(counts[asked], bounds),
-                }
-            )
+            yield next(_enquiries(_Chunk(batch, at), order, n_shards)).questions()
+
+
+def _ask_longer(order: int, n_shards: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    enquiry = next(islice(_enquiries(_Chunk(rows), 2, n_shards, answers), order - 2, None))
+    return pa.Table.from_batches([enquiry.questions()])
 
 
 def _answer(questions: pa.Table) -> list:
-    """Total a shard's n-grams. Deleted chunks also learn the totals without the deleted chunks."""
+    """Total a shard's n-grams. Deleted chunks also learn the totals without the deleted chunks.
+
+    The answer for an n-gram that is not shared is 0.
+    """
     asked, bounds = unpack(questions["grams"])
     grams, codes = factorize(asked.to_numpy())
     counts, deleted = unpack(questions["counts"])[0].to_numpy(), questions["deleted"].to_numpy()
@@ -137,6 +196,7 @@ def _answer(questions: pa.Table) -> list:
     kept = totals - np.bincount(codes[from_deleted], counts[from_deleted], len(grams))
     n_seen = np.zeros(len(questions), np.int64)
     n_seen[0] = np.count_nonzero(totals)
+    totals *= np.bincount(codes) > 1
     return [
         questions["chunk"],
         questions["shard"],
@@ -160,12 +220,12 @@ class _Counts:
     def at_tokens(self, chunk: _Chunk, answers: pa.Table) -> list[np.ndarray]:
         """For each order, the count of the n-gram that ends at each token."""
         found = []
-        for order, hashes in enumerate(islice(chunk.grams(), self.order), start=1):
-            grams, codes = factorize(hashes)
-            own = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
-            totals = np.empty(len(grams), np.int64)
-            totals[_by_shard(grams, self.n_shards)[1]] = unpack(own[self.column])[0].to_numpy()
-            found.append(totals[codes])
+        for enquiry in islice(_enquiries(chunk, 1, self.n_shards, answers), self.order):
+            totals = enquiry.answered(answers, self.column)
+            # Kept counts are read by deleted chunks, whose own counts are no part of them.
+            if self.column == "counts":
+                totals = np.where(totals > 0, totals, enquiry.own_counts())
+            found.append(totals)
         return found
 
     def estimates(self, chunk: _Chunk, counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -293,8 +353,14 @@ def score_documents(
         n_tokens, *all_totals = sums.sum(axis=0).tolist()
         n_shards = max(_MIN_SHARDS, n_tokens // shard_tokens)
 
+        answers = None
         for n in range(1, order + 1):
-            questions = chunks.mapInArrow(partial(_ask, n, n_shards), _QUESTIONS)
+            if n <= 2:
+                questions = chunks.mapInArrow(partial(_ask, n, n_shards), _QUESTIONS)
+            else:
+                shorter = answers.where(F.col("order") >= 2).drop("n_seen", "kept_counts")
+                ask = partial(_ask_longer, n, n_shards)
+                questions = _with_answers(chunks, shorter, ask, _QUESTIONS)
             replies = map_groups(questions.groupBy("shard"), _answer, _ANSWERS)
             replies = replies.repartition(scratch.n_buckets, "chunk")
             answers = scratch.append("answers", replies.withColumn("order", F.lit(n)))
@@ -304,7 +370,7 @@ def score_documents(
         kept = _Counts("kept_counts", order, n_shards, n_words, *sums[0, 1:].tolist())
         evidence = _with_answers(
             chunks.where("deleted"),
-            answers.where(F.size("kept_counts") > 0).drop("counts"),
+            answers.where(F.size("kept_counts") > 0),
             kept.evidence,
             "bucket long, estimates binary",
         )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopcast.llm import language_model
+from stopcast.llm.frames import map_groups
 from stopcast.llm.language_model import score_documents
 from stopcast.sources import storage
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
@@ -37,6 +38,16 @@ class PlainModel:
             yield (longest, seen[longest - 1].bit_length()), [1 / (n_words + 1), *shares]
 
 
+def assert_plain_scores(scored, rows, training_texts):
+    model = PlainModel(training_texts)
+
+    def score(text):
+        estimates = model.estimates(text, model.n_words)
+        return sum(math.log10(scored.weights[bucket] @ own) for bucket, own in estimates)
+
+    assert_rows(scored.scores.select("doc_id", "score"), [(at, score(text)) for at, text in rows])
+
+
 @pytest.fixture(scope="module")
 def scored(spark):
     given = with_clashing_columns(documents(spark, TEXTS))
@@ -90,6 +101,36 @@ def test_without_training_rows_every_row_scores_zero(spark):
     assert_rows(score_documents(given, F.lit(None)).scores, expected)
 
 
+@pytest.mark.parametrize(
+    ("texts", "n_sent"),
+    [
+        # Each text sends only the trigrams that end at "a" and at "b".
+        (["a b c d e", "a b x y z"], [12, 12, 4]),
+        (["a b c", "x y z"], [8, 8, 0]),
+    ],
+)
+def test_n_grams_that_no_other_chunk_can_have_are_not_sent(spark, monkeypatch, texts, n_sent):
+    sent = []
+
+    def counted(*arguments):
+        answers = map_groups(*arguments)
+        sent.append(answers.select(F.explode("counts")).count())
+        return answers
+
+    monkeypatch.setattr(language_model, "map_groups", counted)
+    scored = score_documents(documents(spark, texts), F.col("doc_id") == 0, chunk_bytes=1)
+    assert sent == n_sent
+    assert_plain_scores(scored, list(enumerate(texts)), texts[:1])
+
+
+def test_odd_rows_in_chunks_of_their_own_get_the_counts_of_the_corpus(spark):
+    training = [(1, "a b c a b c"), (1, "p q r"), (1, "p q r"), (2, None), (3, ""), (4, "b c d e")]
+    others = [(None, "c d e"), (None, "u v w"), (-1, "u v w"), (-1, None), (-2, "a b c d")]
+    given = table(spark, training + others, "doc_id long, text string")
+    scored = score_documents(given, F.col("doc_id") > 0, deleted_percent=50, chunk_bytes=1)
+    assert_plain_scores(scored, training + others, [text for _, text in training])
+
+
 def test_chunks_meet_their_answers_without_a_shuffle(spark, monkeypatch, capsys):
     def explained(scores):
         scores.explain()
