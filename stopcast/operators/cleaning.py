repeated_keys: stop shuffling whole rows to compare them

Symptom: Listing repeated keys shuffled almost five times the size of the table.
Evidence: On a million visits (33 MB), 136 MB were whole rows on their way to be compared, and 20 MB were one row per key, though few keys repeat.
Fix: A row travels as its key, id, boardings and 128 bits of SHA-256 of the other columns, and keys that occur once leave after the first shuffle. A sketch of the key column finds hot keys, whose rows are spread by id. No table is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 239 -> 185 s, shuffle 1.55 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.38 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 302 -> 135 MB; at 6 GB of input CPU 836 -> 618 s, shuffle 9.54 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 2.29 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 705 -> 237 MB; with hot keys, at 1 GB of input CPU 237 -> 214 s, shuffle 1.55 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.38 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 135 MB.

@@ -29,6 +29,25 @@ def count_nulls(names: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in names))
 
 
+def digest(table: DataFrame, names: Sequence[str]) -> Column:
+    """128 bits of SHA-256 that stand in for some text, number and flag columns in a comparison.
+
+    Text is hashed with its length, so it cannot pass for null or run into the next cell. As in a
+    grouping, null equals null and -0.0 equals 0.0.
+    """
+
+    def written(field: T.StructField) -> str:
+        cell = quoted(field.name)
+        if isinstance(field.dataType, T.StringType):
+            cell = f"concat(octet_length({cell}), ':', {cell})"
+        elif isinstance(field.dataType, T.FloatType | T.DoubleType):
+            cell = f"{cell} + 0"
+        return f"coalesce(string({cell}), '')"
+
+    cells = ", ".join(written(table.schema[name]) for name in names)
+    return F.expr(f"unhex(left(sha2(concat_ws(',', {cells}), 256), 32))")
+
+
 def drop_incomplete(table: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """The rows with nothing missing in any column, or in ``subset`` if it is given."""
     names = table.columns if subset is None else subset

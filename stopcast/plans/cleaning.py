@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopcast.functions.times import is_clock_time
-from stopcast.operators.cleaning import count_copies, count_nulls, null_non_finite, profile_gaps
+from stopcast.operators.cleaning import (
+    count_copies,
+    count_nulls,
+    digest,
+    null_non_finite,
+    profile_gaps,
+)
 from stopcast.operators.columns import other_columns
 from stopcast.operators.features import training_rows
+from stopcast.operators.joins import hot_keys
 from stopcast.schema import KEY, ROW_ID, TARGET
 from stopcast.sources.inputs import load_visits
 from stopcast.sources.outputs import OutputFolder
 from stopcast.sources.tables import PAST_VISITS, read_table
 
+# Far more than a shuffle has partitions, so that a hot key is spread over all of them.
+_HOT_LANES = 1 << 20
+
 
 def missing_value_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per column: how many values are missing, and how many rows lack that column alone.
@@ -45,13 +55,23 @@ def clean_visits(spark: SparkSession, tables: str) -> DataFrame:
     return training_rows(read_table(spark, tables, PAST_VISITS))
 
 
+def _drop_lone_keys(visits: DataFrame) -> DataFrame:
+    """The rows that share their key. Those of a hot key need no counting, and are spread by id."""
+    hot = F.col(KEY).isin(hot_keys(visits, KEY))
+    lane = F.pmod(F.hash(ROW_ID), F.when(hot, _HOT_LANES).otherwise(1))
+    n_rows = F.count("*").over(Window.partitionBy(KEY, lane))
+    return visits.withColumn("_shared", hot | (n_rows > 1)).where("_shared").drop("_shared")
+
+
 def repeated_keys(spark: SparkSession, tables: str) -> DataFrame:
     """List output keys that several rows share, and in how many versions they come.
 
     Predictions are handed in by key, so a shared key is ambiguous. One version means plain copies;
     with more, ``min_up`` and ``max_up`` show whether the boardings are in dispute.
     """
-    versions = count_copies(read_table(spark, tables, PAST_VISITS).dropna(subset=[KEY]))
+    visits = null_non_finite(read_table(spark, tables, PAST_VISITS).dropna(subset=[KEY]))
+    details = digest(visits, other_columns(visits, [ROW_ID, KEY, TARGET])).alias("details")
+    versions = count_copies(_drop_lone_keys(visits.select(ROW_ID, KEY, TARGET, details)))
     return (
         versions.groupBy(KEY)
         .agg(
