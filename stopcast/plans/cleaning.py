cleaning_losses_by_line: compare rows by digest

Symptom: A report of one row per line shuffled three and a half times the size of the table.
Evidence: On a million visits (33 MB), all 117 MB were in the first exchange, whose grouping key held all 19 columns of every complete row.
Fix: Rows are grouped by line, boardings, whether the time is valid, and 128 bits of SHA-256 of the row. It is still one scan, copies are still combined before the shuffle, and no table is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 178 -> 171 s, shuffle 1.12 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 542 -> 464 s, shuffle 6.90 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 156 -> 154 s, shuffle 1.12 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -92,24 +92,23 @@ def cleaning_losses_by_line(spark: SparkSession, tables: str) -> DataFrame:
     """
     visits = null_non_finite(read_table(spark, tables, PAST_VISITS))
     columns = other_columns(visits, [ROW_ID])
-    # Incomplete rows need not be compared, so they collapse into one group per line.
-    version = F.when(count_nulls(columns) == 0, F.struct(*columns))
-    versions = visits.groupBy("line_id", version.alias("version")).agg(
-        F.count("*").alias("copies"),
-        F.count(TARGET).alias("n_targets"),
-        F.sum(F.col(TARGET).cast("double")).alias("boardings"),
-    )
-    complete, kept = F.col("version").isNotNull(), is_clock_time("arrival_time")
+    # Incomplete rows need not be compared, so they collapse into a few groups per line.
+    version = F.when(count_nulls(columns) == 0, digest(visits, columns)).alias("version")
+    timed = is_clock_time("arrival_time").alias("timed")
+    versions = visits.groupBy("line_id", version, timed, TARGET).agg(F.count("*").alias("copies"))
+    complete = F.col("version").isNotNull()
+    kept = complete & F.col("timed")
+    boardings = F.col(TARGET).cast("double") * F.col("copies")
+    n_targets = F.when(F.col(TARGET).isNotNull(), F.col("copies"))
     return (
-        versions.select("*", "version.arrival_time", f"version.{TARGET}")
-        .groupBy("line_id")
+        versions.groupBy("line_id")
         .agg(
             F.sum("copies").alias("n_rows"),
             F.sum(F.when(complete, 0).otherwise(F.col("copies"))).alias("n_incomplete"),
             F.sum(F.when(complete, F.col("copies") - 1).otherwise(0)).alias("n_repeated"),
             F.count_if(complete & ~kept).alias("n_bad_time"),
             F.count_if(kept).alias("n_kept"),
-            F.try_divide(F.sum("boardings"), F.sum("n_targets")).alias("mean_up_before"),
+            F.try_divide(F.sum(boardings), F.sum(n_targets)).alias("mean_up_before"),
             F.avg(F.when(kept, F.col(TARGET))).alias("mean_up_kept"),
         )
     )

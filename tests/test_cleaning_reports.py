@@ -58,7 +58,7 @@ def bytes_shuffled(plan):
     return written + sum(bytes_shuffled(below.apply(at)) for at in range(below.size()))
 
 
-@pytest.mark.parametrize("job", [cleaning.repeated_keys])
+@pytest.mark.parametrize("job", [cleaning.repeated_keys, cleaning.cleaning_losses_by_line])
 def test_compared_columns_are_not_shuffled(spark, tmp_path, job):
     draw, n_rows = random.Random(0), 400
     wide = [{KEY: str(n // 2), "station_name": draw.randbytes(1000).hex()} for n in range(n_rows)]
@@ -73,6 +73,15 @@ def test_versions_of_a_key_are_told_apart_cell_by_cell(spark, look_alikes):
     assert_rows(cleaning.repeated_keys(spark, look_alikes), expected)
 
 
+def test_only_true_copies_are_lost_as_repeated(spark, look_alikes):
+    expected = [
+        (1, 22, 7, 3, 0, 12, 1.0, 1.0),
+        (2, 3, 0, 1, 2, 0, 5.0, None),
+        (None, 2, 2, 0, 0, 0, None, None),
+    ]
+    assert_rows(cleaning.cleaning_losses_by_line(spark, look_alikes), expected)
+
+
 def test_a_hot_key_is_spread_and_counted_in_full(spark, tmp_path):
     hot = [{TARGET: n % 3} for n in range(2000)]
     folder = write(tmp_path, [*hot, {KEY: "lone"}, {KEY: "pair"}, {KEY: "pair"}])
