@@ -105,10 +105,15 @@ class _Chunk:
             hashes = mix(self.previous(hashes, _START) * GOLDEN + self.tokens)
 
 
-def _by_shard(grams: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram's shard, and the order in which a chunk asks for the n-grams."""
+def _by_shard(
+    grams: np.ndarray, counts: np.ndarray, n_shards: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's shard, and the order in which a chunk asks for the n-grams.
+
+    Within a shard that is by count, since runs of equal counts compress well in the shuffle.
+    """
     shards = (grams % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    return shards, np.argsort(shards, kind="stable")
+    return shards, np.lexsort((counts.astype(np.min_scalar_type(counts.max(initial=0))), shards))
 
 
 def _tally(hashes: np.ndarray, trains: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,7 +131,7 @@ class _Enquiry:
         self.chunk, self.order, self.hashes, self.chosen = chunk, order, hashes, chosen
         self.trains = np.repeat(chunk.trains, chunk.lengths)
         self.grams, self.codes, self.counts = _tally(hashes[chosen], self.trains[chosen])
-        self.shards, self.asked = _by_shard(self.grams, n_shards)
+        self.shards, self.asked = _by_shard(self.grams, self.counts, n_shards)
 
     def questions(self) -> pa.RecordBatch:
         """One row for each shard that has any of the n-grams."""

@@ -123,6 +123,13 @@ def test_n_grams_that_no_other_chunk_can_have_are_not_sent(spark, monkeypatch, t
     assert_plain_scores(scored, list(enumerate(texts)), texts[:1])
 
 
+def test_equal_counts_travel_side_by_side():
+    grams, counts = np.arange(8, dtype=np.uint64), np.array([1, 300, 2, 1, 1, 300, 2, 1])
+    shards, asked = language_model._by_shard(grams, counts, n_shards=2)
+    assert shards[asked].tolist() == [0, 0, 0, 0, 1, 1, 1, 1]
+    assert counts[asked].tolist() == [1, 1, 2, 2, 1, 1, 300, 300]
+
+
 def test_odd_rows_in_chunks_of_their_own_get_the_counts_of_the_corpus(spark):
     training = [(1, "a b c a b c"), (1, "p q r"), (1, "p q r"), (2, None), (3, ""), (4, "b c d e")]
     others = [(None, "c d e"), (None, "u v w"), (-1, "u v w"), (-1, None), (-2, "a b c d")]
